@@ -1,0 +1,120 @@
+"""Alerts on the JSON topics: bursts of messages, and booking updates just before departure."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.formats.messages import BOOKINGS, FLIGHTS, Topic, read_messages
+from skyledger.functions.times import MILLIS_PER_DAY, millis_of_wall_clock
+from skyledger.model import LOG_ORDER, POSITION, UPDATE
+from skyledger.operators.frames import pin, union_all
+from skyledger.operators.joins import join_as_of, lookup
+from skyledger.sources.store import REMOVED, Append, Replace, Upsert, Version, Writes
+from skyledger.streaming.increments import unseen
+
+ALERTS = "alerts"
+
+_PARTITION = ["topic", "partition_no"]
+
+
+@dataclass(frozen=True)
+class Bursts:
+    """Alerts on the keys of a topic that get ``threshold`` or more messages within one tumbling window.
+
+    An alert has the key, ``window_start``, ``window_end``, ``record_count`` and each member's last non-null value.
+    """
+
+    topic: Topic
+    window_seconds: int = 30
+    threshold: int = 3
+    retention_seconds: int = 86_400
+
+    def track(self, records: DataFrame, stored: Version) -> Writes:
+        """A step that raises an alert as soon as a window reaches the threshold, and revises it as messages follow.
+
+        A window stays open for the retention time on the clock of its own partition. Spark's watermark is one clock
+        for all partitions, so it would close the windows of a partition that merely lags. A message for a closed
+        window is kept in ``seen`` with ``is_too_late`` set.
+        """
+        key = [*self.topic.key, "window_start", "window_end"]
+        fresh = unseen(read_messages(records, self.topic), stored, "seen")
+        clocks = stored.table("clocks", like=_clocks(fresh))
+        behind = f"unix_millis(clock.record_ts) - unix_millis(record_ts) > {self.retention_seconds * 1000}"
+        is_too_late = F.expr(f"(offset_no > clock.offset_no AND {behind}) IS TRUE")
+        fresh = pin(fresh.join(clocks, _PARTITION, "left").withColumn("is_too_late", is_too_late).drop("clock"))
+
+        windows = self._tally(fresh.where("NOT is_too_late"))
+        if "windows" in stored:
+            earlier = stored.table("windows").join(windows, key, "left_semi")
+            merged = [F.sum("record_count").alias("record_count"), *[F.max(m).alias(m) for m in self.topic.members]]
+            windows = windows.unionByName(earlier).groupBy(*key).agg(*merged)
+        windows = pin(windows)
+        return {
+            "seen": Append(fresh.select(*POSITION, "record_ts", "is_too_late")),
+            "clocks": Replace(clocks.union(_clocks(fresh)).groupBy(*_PARTITION).agg(F.max("clock").alias("clock"))),
+            "windows": Upsert(windows, key),
+            ALERTS: Upsert(self._alerts(windows), key),
+        }
+
+    def watermarked(self, records: DataFrame) -> DataFrame:
+        """The same alerts as a streaming DataFrame for any update-mode sink, with their state in Spark's state store.
+
+        It suits a live feed whose partitions keep pace with each other. It also works on a batch.
+        """
+        messages = read_messages(records, self.topic).withWatermark("record_ts", f"{self.retention_seconds} seconds")
+        return self._alerts(self._tally(messages.dropDuplicates([*POSITION, "record_ts"])))
+
+    def _tally(self, messages: DataFrame) -> DataFrame:
+        """Each window's count and last values. The values carry their position, so that tallies can be merged."""
+        window = F.window("record_ts", f"{self.window_seconds} seconds")
+        tallies = messages.groupBy(*self.topic.key, window).agg(
+            F.count("*").alias("record_count"), *[_last_known(member) for member in self.topic.members]
+        )
+        bounds = ["window.start AS window_start", "window.end AS window_end"]
+        return tallies.selectExpr(*self.topic.key, *bounds, "record_count", *self.topic.members)
+
+    def _alerts(self, windows: DataFrame) -> DataFrame:
+        full = windows.where(F.col("record_count") >= self.threshold)
+        return full.withColumns({member: F.col(member)["value"] for member in self.topic.members})
+
+
+def flag_late_updates(records: DataFrame, stored: Version, notice_ms: int = MILLIS_PER_DAY) -> Writes:
+    """A step that alerts on booking updates made at most ``notice_ms`` before departure, or after it.
+
+    An update is judged by the flight's schedule at the update's own time, so a replay gives the same alerts. A
+    schedule that arrives late has the stored updates from its time on judged again, which may withdraw an alert.
+    """
+    relevant = f"topic = '{FLIGHTS.name}' OR op = '{UPDATE}'"
+    messages = pin(read_messages(records, FLIGHTS, BOOKINGS).where(relevant).distinct())
+
+    def fresh(topic: Topic, table: str) -> DataFrame:
+        rows = messages.where(F.col("topic") == topic.name).select(*POSITION, "record_ts", *topic.key, *topic.members)
+        return pin(unseen(rows, stored, table)) if table in stored else rows
+
+    updates, schedules = fresh(BOOKINGS, "updates"), fresh(FLIGHTS, "schedules")
+    due, known = updates.withColumn("is_new", F.lit(True)), schedules
+    if "updates" in stored:
+        since = schedules.groupBy("flight_id").agg(F.min("record_ts").alias("since"))
+        outdated = lookup(stored.table("updates"), since, ["flight_id"], "inner", POSITION).where("record_ts >= since")
+        due = pin(union_all([due, outdated.drop("since")]))
+        flights = due.select("flight_id").distinct()
+        known = schedules.unionByName(lookup(stored.table("schedules"), flights, ["flight_id"], "left_semi", POSITION))
+
+    judged = join_as_of(due, known, ["flight_id"], F.col("record_ts"), F.col("record_ts"), POSITION)
+    judged = judged.withColumn("departure", F.col("in_force.departure"))
+    judged = judged.withColumn("diff_ms", millis_of_wall_clock(F.col("departure")) - F.unix_millis("record_ts"))
+    verdicts = judged.withColumn(REMOVED, F.expr(f"(diff_ms <= {notice_ms}) IS NOT TRUE"))
+    alerts = verdicts.where(f"NOT {REMOVED} OR is_new IS NULL").drop("in_force", "is_new")
+    return {"updates": Append(updates), "schedules": Append(schedules), ALERTS: Upsert(alerts, POSITION)}
+
+
+def _last_known(member: str) -> Column:
+    return F.max(F.when(F.col(member).isNotNull(), F.struct(*LOG_ORDER, F.col(member).alias("value")))).alias(member)
+
+
+def _clocks(messages: DataFrame) -> DataFrame:
+    """Each partition's newest time, and the offset at which it was seen."""
+    return messages.groupBy(*_PARTITION).agg(F.max(F.struct("record_ts", "offset_no")).alias("clock"))
