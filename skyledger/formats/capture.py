@@ -75,7 +75,7 @@ def read_changes(records: DataFrame, *entities: Entity) -> DataFrame:
     may_name_one = " OR ".join(f"contains(record_key, r'{text}')" for text in [*names, "\\u"])
     routed = _with_entity(records.where(f"record_value IS NOT NULL AND ({may_name_one})"))
     decoded = _with_change(routed.where(parsing.is_one_of("entity", names)), entities)
-    return decoded.where(f"op IS NOT NULL AND {_has_payload(entities)}").select(*_CHANGE_COLUMNS)
+    return decoded.where(f"_is_object AND op IS NOT NULL AND {_has_payload(entities)}").select(*_CHANGE_COLUMNS)
 
 
 def read_images(records: DataFrame, entity: Entity) -> DataFrame:
