@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.formats.attributes import OWNERS, as_versions, value_column, versions
 from skyledger.functions.entities import entity_key
-from skyledger.model import CREATE, DELETE, LOG_ORDER, MUTABLE_ENTITIES, POSITION, Entity
+from skyledger.model import CREATE, DELETE, LOG_ORDER, MUTABLE_ENTITIES, POSITION, ROW_KEY, Entity
 from skyledger.operators.frames import pin
 from skyledger.operators.ordered import following, in_order, preceding, row_number
 from skyledger.session import shuffle_partitions
@@ -81,7 +81,7 @@ def version_combinations(history: DataFrame, table: DataFrame, entity: Entity) -
 def surviving_changes(logged: DataFrame) -> DataFrame:
     """Of stacked images, each key's changes since its last delete, with ``is_last`` and the ``previous`` change."""
     keyed = logged.drop("record_ts").distinct().withColumn("entity_key", entity_key(*MUTABLE_ENTITIES))
-    compared = in_order(keyed, ["entity", "entity_key"], LOG_ORDER).add(
+    compared = in_order(keyed, ROW_KEY, LOG_ORDER).add(
         previous=preceding(F.struct("op", *OWNERS)),
         next_op=following("op"),
         later_delete=following(F.expr(f"if(op = '{DELETE}', true, NULL)")),

@@ -20,6 +20,7 @@ from skyledger.model import (
     MUTABLE_ENTITIES,
     NEVER_PRESENT,
     POSITION,
+    ROW_KEY,
     UPDATE,
     Entity,
     stacked_values,
@@ -28,7 +29,7 @@ from skyledger.operators.frames import latest, pin
 from skyledger.operators.joins import lookup
 from skyledger.operators.ordered import in_order, last_known, preceding
 
-_KEY = ["entity", "entity_key"]
+_NAME = ["entity", "entity_key"]
 _CHANGE = ["op", "before", "after"]
 
 
@@ -37,7 +38,7 @@ def repeated_creates(events: DataFrame) -> DataFrame:
     steps = events.where(F.col("op") != UPDATE).select(*POSITION, "entity_key", "op").distinct()
     takes_key = f"op = '{CREATE}' AND NOT previous_op <=> '{CREATE}'"
     traced = (
-        in_order(steps, ["topic", "entity_key"], LOG_ORDER)
+        in_order(steps, ["entity_key", "topic"], LOG_ORDER)
         .add(previous_op=preceding("op"))
         .add(holder_offset_no=last_known(F.expr(f"if({takes_key}, offset_no, NULL)")))
     )
@@ -49,19 +50,19 @@ def shared_values(events: DataFrame) -> DataFrame:
     """The live clients that share an email and the live bookings that share a seat, with the number of ``holders``."""
     value = per_entity([CLIENT, BOOKING], lambda entity: unique_value(entity.unique))
     state = _created_keys(events.withColumn("shared_value", value), "shared_value")
-    live = pin(state.where("is_live").select(*_KEY, "shared_value"))
-    crowded = live.groupBy("entity", "shared_value").agg(F.count("*").alias("holders")).where("holders > 1")
-    return lookup(live, crowded, ["entity", "shared_value"], "inner", ["entity_key"]).select(*live.columns, "holders")
+    live = pin(state.where("is_live").select(*_NAME, "shared_value"))
+    crowded = live.groupBy("shared_value", "entity").agg(F.count("*").alias("holders")).where("holders > 1")
+    return lookup(live, crowded, ["shared_value", "entity"], "inner", ["entity_key"]).select(*live.columns, "holders")
 
 
 def orphans(events: DataFrame) -> DataFrame:
     """The foreign keys of live rows whose parent was deleted or never created."""
     state = pin(_created_keys(events, *[column for entity in ENTITIES for column in entity.parents]))
-    links = parent_links(state.where("is_live"), *_KEY)
+    links = parent_links(state.where("is_live"), *_NAME)
     parents = state.selectExpr("entity AS parent", "entity_key AS parent_key", "is_live")
-    broken = lookup(links, parents, ["parent", "parent_key"], "left", ["entity_key"]).where("is_live IS NOT TRUE")
+    broken = lookup(links, parents, ["parent_key", "parent"], "left", ["entity_key"]).where("is_live IS NOT TRUE")
     status = f"if(is_live IS NULL, '{NEVER_PRESENT}', '{DELETED}') AS parent_status"
-    return broken.selectExpr(*_KEY, "column_name", "parent_key", status)
+    return broken.selectExpr(*_NAME, "column_name", "parent_key", status)
 
 
 def chain_breaks(changes: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def chain_breaks(changes: DataFrame) -> DataFrame:
              WHEN previous IS NULL THEN 'no_create'
              WHEN previous.op = '{DELETE}' THEN 'after_delete'
              WHEN before <> previous.after THEN 'before_mismatch' END AS problem"""
-    compared = in_order(keyed.distinct(), _KEY, LOG_ORDER).add(previous=previous).rows
-    judged = compared.selectExpr(*POSITION, *_KEY, "op", problem, "previous.offset_no AS previous_offset_no")
+    compared = in_order(keyed.distinct(), ROW_KEY, LOG_ORDER).add(previous=previous).rows
+    judged = compared.selectExpr(*POSITION, *_NAME, "op", problem, "previous.offset_no AS previous_offset_no")
     return judged.where("problem IS NOT NULL")
 
 
@@ -83,11 +84,11 @@ def drift(tables: Mapping[Entity, DataFrame], changes: DataFrame) -> DataFrame:
     values = stacked_values(tables)
     row = F.struct(*values)
     logged = images(changes).withColumn("entity_key", entity_key(*tables))
-    logged = logged.select(*_KEY, *LOG_ORDER, F.when(F.col("op") != DELETE, row).alias("logged"))
-    both = stack(tables).select(*_KEY, row.alias("stored")).join(latest(logged, _KEY), _KEY, "full")
+    logged = logged.select(*_NAME, *LOG_ORDER, F.when(F.col("op") != DELETE, row).alias("logged"))
+    both = stack(tables).select(*_NAME, row.alias("stored")).join(latest(logged, ROW_KEY), ROW_KEY, "full")
     differing = ", ".join(f"if(stored.{column} <> logged.{column}, '{column}', NULL)" for column in values)
     return both.where("NOT stored <=> logged").selectExpr(
-        *_KEY,
+        *_NAME,
         "if(logged IS NULL, 'only_in_table', if(stored IS NULL, 'only_in_log', 'different')) AS drift",
         f"nullif(concat_ws(',', {differing}), '') AS differing_columns",
         "offset_no AS last_offset_no",
@@ -109,9 +110,9 @@ def _created_keys(events: DataFrame, *columns: str) -> DataFrame:
 
     Airports and aircraft cannot be deleted, so they stay live whatever follows their create.
     """
-    state = events.groupBy(*_KEY).agg(
+    state = events.groupBy(*ROW_KEY).agg(
         F.expr(f"bool_or(op = '{CREATE}') AS is_created"),
         F.max_by(F.struct("op", *columns), F.struct(*LOG_ORDER)).alias("last"),
     )
     is_gone = (F.col("last.op") == DELETE) & F.col("entity").isin([entity.name for entity in MUTABLE_ENTITIES])
-    return state.where("is_created").select(*_KEY, (~is_gone).alias("is_live"), *[f"last.{name}" for name in columns])
+    return state.where("is_created").select(*_NAME, (~is_gone).alias("is_live"), *[f"last.{name}" for name in columns])

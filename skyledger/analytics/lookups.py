@@ -22,6 +22,7 @@ from skyledger.model import (
     LOG_ORDER,
     NEVER_PRESENT,
     PRESENT,
+    ROW_KEY,
     SEPARATOR,
     UNKNOWN,
     Entity,
@@ -53,7 +54,8 @@ def seat_holders(
     """
     seat = ["flight_id", "seat_number"]
     asked = requests.select(*seat).distinct()
-    seated = booking.join(asked, seat, "left_semi").join(client.withColumnRenamed("id", "client_id"), "client_id")
+    seated = lookup(booking, asked, seat, "left_semi", BOOKING.key)
+    seated = seated.join(client.withColumnRenamed("id", "client_id"), "client_id")
     present = seated.groupBy(*seat).agg(F.min(F.struct("client_id", *CLIENT.values)).alias("present"))
 
     # A seat's changes come from different partitions, so time decides before log order.
@@ -74,10 +76,9 @@ def statuses(requests: DataFrame, tables: Mapping[Entity, DataFrame], changes: D
 
     ``status_without_log`` shows what the tables alone can tell, for which a missing key is just ``UNKNOWN``.
     """
-    key = ["entity", "entity_key"]
     logged = images(changes).withColumn("entity_key", entity_key(*tables))
-    sightings = stack(tables).selectExpr(*key, "true AS in_table").union(logged.selectExpr(*key, "false"))
-    known = sightings.groupBy(*key).agg(F.bool_or("in_table").alias("in_table"))
+    sightings = stack(tables).selectExpr(*ROW_KEY, "true AS in_table").union(logged.selectExpr(*ROW_KEY, "false"))
+    known = sightings.groupBy(*ROW_KEY).agg(F.bool_or("in_table").alias("in_table"))
 
     # Unlike concat_ws, || gives null for a null id, so such a key matches nothing.
     keys = {e.table: f" || '{SEPARATOR}' || ".join(f"string({c})" for c in e.qualified_key) for e in tables}
@@ -87,7 +88,7 @@ def statuses(requests: DataFrame, tables: Mapping[Entity, DataFrame], changes: D
         f"{case_of('kind', {entity.table: repr(entity.name) for entity in tables})} AS entity",
         f"{case_of('kind', keys)} AS entity_key",
     )
-    return answer(asked, known, key, "left").selectExpr(
+    return answer(asked, known, ROW_KEY, "left").selectExpr(
         "request_id",
         "kind",
         f"CASE WHEN in_table THEN '{PRESENT}' WHEN NOT in_table THEN '{DELETED}' ELSE '{NEVER_PRESENT}' END AS status",

@@ -42,6 +42,15 @@ def fullest(occupancy: DataFrame, count: int = 10) -> DataFrame:
 
 def free_seats(capacity: DataFrame, booking: DataFrame) -> DataFrame:
     """``flight_id`` and ``seat_number`` of every seat from 1 to a flight's capacity that no booking holds."""
+    return _free_seats_by_block(capacity, booking).selectExpr("flight_id", "explode(free) AS seat_number")
+
+
+def flights_with_room(capacity: DataFrame, booking: DataFrame) -> DataFrame:
+    """``flight_id`` of every flight that has a free seat."""
+    return _free_seats_by_block(capacity, booking).where("size(free) > 0").select("flight_id").distinct()
+
+
+def _free_seats_by_block(capacity: DataFrame, booking: DataFrame) -> DataFrame:
     blocks = capacity.where("seats > 0").selectExpr("*", f"explode(sequence(0, (seats - 1) div {_BLOCK})) AS block")
     taken = (
         booking.where("seat_number > 0")
@@ -50,12 +59,5 @@ def free_seats(capacity: DataFrame, booking: DataFrame) -> DataFrame:
     )
     seats_of_block = f"sequence(int(block * {_BLOCK} + 1), int(least((block + 1) * {_BLOCK}, seats)))"
     return blocks.join(taken, ["flight_id", "block"], "left").selectExpr(
-        "flight_id", f"explode(array_except({seats_of_block}, coalesce(taken, array()))) AS seat_number"
+        "flight_id", f"array_except({seats_of_block}, coalesce(taken, array())) AS free"
     )
-
-
-def flights_with_room(capacity: DataFrame, booking: DataFrame) -> DataFrame:
-    """``flight_id`` of every flight that has a free seat, found by counting rather than by listing seats."""
-    held = booking.select("flight_id", "seat_number").distinct().join(capacity, "flight_id")
-    taken = held.where("seat_number BETWEEN 1 AND seats").groupBy("flight_id").count()
-    return capacity.join(taken, "flight_id", "left").where("coalesce(count, 0) < seats").select("flight_id")

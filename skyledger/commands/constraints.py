@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.formats.changes import parent_links, stack
 from skyledger.functions.entities import entity_key, unique_value
-from skyledger.model import CREATE, DUPLICATE_KEY, MISSING_PARENT, NOT_FOUND, TAKEN, Entity
+from skyledger.model import CREATE, DUPLICATE_KEY, MISSING_PARENT, NOT_FOUND, ROW_KEY, TAKEN, Entity
 from skyledger.operators.frames import pin, union_all
 from skyledger.operators.joins import lookup
 
@@ -45,7 +45,7 @@ def require_parents(commands: DataFrame, tables: Mapping[Entity, DataFrame], par
     known = union_all([stack(parents), pending_creates(commands)]).where(F.col("entity").isin(_names(parents)))
     born = known.selectExpr("entity AS parent", "entity_key AS parent_key", "true AS exists", "seq AS born")
     links = parent_links(pending_creates(commands), "seq").where(F.col("parent").isin(_names(parents)))
-    broken = lookup(links, born, ["parent", "parent_key"], "left", ["seq"]).where("exists IS NULL OR born > seq")
+    broken = lookup(links, born, ["parent_key", "parent"], "left", ["seq"]).where("exists IS NULL OR born > seq")
     return refuse_listed(commands, broken.select("seq", F.lit(MISSING_PARENT).alias("outcome")).distinct())
 
 
@@ -53,7 +53,7 @@ def require_new_key(commands: DataFrame, tables: Mapping[Entity, DataFrame], ent
     """Of the creates of ``entities``, admit the first of each key that is not in its table."""
     tables = {entity: tables[entity] for entity in entities}
     contends = F.col("entity").isin(_names(tables)) & (F.col("op") == CREATE)
-    return _admit_first(commands, contends, F.concat_ws(" ", "entity", "entity_key"), stack(tables), DUPLICATE_KEY)
+    return _admit_first(commands, contends, F.concat_ws(" ", *ROW_KEY), stack(tables), DUPLICATE_KEY)
 
 
 def require_new_value(creates: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:

@@ -1,8 +1,8 @@
 """The database that commands act on, and the tables in which their effects are kept.
 
-An output folder starts as a copy of nothing: a table is read from the input until a batch has written it. So several
-command jobs, or the micro-batches of a stream, can share one folder and build on each other. Besides the entity tables
-it holds ``changes``, ``outcomes`` (one row per command ever judged) and ``refused``.
+A table is read from the input until a batch has written it to the output folder. So several command jobs, or the
+micro-batches of a stream, can share one folder and build on each other. Besides the entity tables, the folder
+holds ``changes``, ``outcomes`` (one row per command ever judged) and ``refused``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.commands import queue
 from skyledger.commands.effects import Effects, net_changes, replay
 from skyledger.model import DELETE, ENTITIES, Entity
+from skyledger.operators.frames import pin
 from skyledger.sources.store import REMOVED, Append, Replace, Upsert, Version, Writes
 from skyledger.sources.tables import Tables
 
@@ -46,7 +47,10 @@ class Database:
             side_effect: Adds further writes that must become visible in the same version.
         """
         if "outcomes" in self.stored:
-            commands = commands.distinct().join(self.stored.table("outcomes"), "seq", "left_anti")
+            commands = pin(commands.distinct())
+            lowest = commands.agg(F.min("seq")).first()[0] or 0
+            judged = self.stored.table("outcomes").where(F.col("seq") >= lowest)
+            commands = commands.join(judged, "seq", "left_anti")
         effects = judge(queue.parse(commands), self.tables())
         outcomes = effects.outcomes()
         reasons = outcomes.where("rows_changed = 0").selectExpr("seq", "outcome AS reason")

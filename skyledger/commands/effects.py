@@ -18,6 +18,7 @@ from skyledger.model import (
     DELETE,
     FLIGHT,
     NOT_FOUND,
+    ROW_KEY,
     UPDATE,
     Entity,
     stacked_types,
@@ -60,10 +61,10 @@ def row_changes(writes: DataFrame, tables: Mapping[Entity, DataFrame]) -> DataFr
 
     An update or delete whose row doesn't exist at that point gives no change.
     """
-    key, values = ["entity", "entity_key"], stacked_values(tables)
+    values = stacked_values(tables)
+    touched = stack(tables).join(writes.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
     # A row of the table acts as a create with a null seq, which sorts first.
-    starting_rows = stack(tables).join(writes.select(*key).distinct(), key, "left_semi").withColumn("op", F.lit(CREATE))
-    timeline = in_order(union_all([writes, starting_rows]), key, ["seq"]).add(
+    timeline = in_order(union_all([writes, touched.withColumn("op", F.lit(CREATE))]), ROW_KEY, ["seq"]).add(
         existed=preceding(F.expr(f"if(op = '{UPDATE}', NULL, op = '{CREATE}')")),
         **{f"old_{column}": preceding(column) for column in values},
     )

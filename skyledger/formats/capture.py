@@ -8,7 +8,7 @@ The key's schema name tells the entity, and the value holds the row before and a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,12 @@ OPS = {"c": CREATE, "r": CREATE, "u": UPDATE, "d": DELETE}
 # Server and database, with which topics and schema names begin.
 SOURCE = "dbserver.air"
 
+# The form of nearly every key. Whatever matches it is valid JSON, so only other keys need the much slower parser.
+_ID = r'"\w+":(?:0|[1-9][0-9]*)'
+_COMPACT_KEY = (
+    r'\A\{"schema":\{(?:"type":"struct",)?"name":"\w+\.\w+\.(\w+)\.Key"\},"payload":\{' + rf"{_ID}(?:,{_ID})?\}}\}}\z"
+)
+
 _CHANGE_COLUMNS = (*POSITION, "record_ts", "entity", "op", "changed_at", "before", "after")
 
 
@@ -44,12 +50,12 @@ def classify(records: DataFrame) -> DataFrame:
     verdict = f"""
         CASE WHEN record_value IS NULL THEN '{TOMBSTONE}'
              WHEN NOT _is_object THEN 'bad_json'
-             WHEN _schema_name IS NULL THEN 'bad_key'
+             WHEN _table IS NULL THEN 'bad_key'
              WHEN entity IS NULL THEN 'unknown_table'
              WHEN op IS NULL THEN 'bad_op'
              WHEN {_has_payload(ENTITIES)} THEN '{CHANGE}'
              ELSE 'bad_payload' END"""
-    decoded = _with_change(_with_entity(records), ENTITIES).withColumn("verdict", F.expr(verdict))
+    decoded = _with_change(_with_entity(records), ENTITIES, strangers=True).withColumn("verdict", F.expr(verdict))
     raw = [f"if(verdict = '{CHANGE}', NULL, {text}) AS {text}" for text in ("record_key", "record_value")]
     return decoded.selectExpr(*_CHANGE_COLUMNS, "verdict", *raw)
 
@@ -65,16 +71,19 @@ def rejected(classified: DataFrame) -> DataFrame:
     return unreadable.select(*POSITION, "record_ts", "record_key", "record_value", F.col("verdict").alias("reason"))
 
 
-def read_changes(records: DataFrame, *entities: Entity) -> DataFrame:
-    """The changes of some entities: position, ``record_ts``, ``entity``, ``op``, ``changed_at`` and both images.
+def may_concern(*entities: Entity) -> Column:
+    """A cheap test, which reaches the scan, that every change of some entities passes and most other records fail.
 
-    A key names its entity either literally or through an escape. That test reaches the scan, so the records of other
-    entities are hardly ever parsed.
+    A key names its entity either literally or through an escape.
     """
-    names = [entity.name for entity in entities]
-    may_name_one = " OR ".join(f"contains(record_key, r'{text}')" for text in [*names, "\\u"])
-    routed = _with_entity(records.where(f"record_value IS NOT NULL AND ({may_name_one})"))
-    decoded = _with_change(routed.where(parsing.is_one_of("entity", names)), entities)
+    names = " OR ".join(f"contains(record_key, '{entity.name}')" for entity in entities)
+    return F.expr(rf"record_value IS NOT NULL AND ({names} OR contains(record_key, r'\u'))")
+
+
+def read_changes(records: DataFrame, *entities: Entity) -> DataFrame:
+    """The changes of some entities: position, ``record_ts``, ``entity``, ``op``, ``changed_at`` and both images."""
+    routed = _with_entity(records.where(may_concern(*entities)))
+    decoded = _with_change(routed.where(parsing.is_one_of("entity", (entity.name for entity in entities))), entities)
     return decoded.where(f"_is_object AND op IS NOT NULL AND {_has_payload(entities)}").select(*_CHANGE_COLUMNS)
 
 
@@ -107,17 +116,25 @@ def _wire_image(image: Column, entity: Entity) -> Column:
 
 
 def _with_entity(records: DataFrame) -> DataFrame:
+    """Add ``_table``, the third token of the key's schema name or null for a bad key, and the ``entity`` it names."""
     key = JsonObject("record_key", "schema: struct<name: string>")
-    name = {"_schema_name": f"if({key.is_object()}, {key.string('schema.name')}, NULL)"}
-    named = parsing.with_fields_of(records, key.read(parsing.struct_of(name)))
-    tabled = parsing.with_fields_of(named, parsing.struct_of({"_table": r"get(split(_schema_name, r'\.'), 2)"}))
+    parsed = key.read(f"if({key.is_object()}, split_part({key.string('schema.name')}, '.', 3), NULL)")
+    table = f"coalesce(get(regexp_extract_all(record_key, r'{_COMPACT_KEY}'), 0), {parsed})"
     is_entity = parsing.is_one_of("_table", (entity.name for entity in ENTITIES))
+    tabled = parsing.with_fields_of(records, parsing.struct_of({"_table": table}))
     return tabled.selectExpr("*", f"if({is_entity}, _table, NULL) AS entity")
 
 
-def _with_change(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+def _with_change(records: DataFrame, entities: Sequence[Entity], *, strangers: bool = False) -> DataFrame:
+    """Parse each value once, with the schema of its own entity; with ``strangers`` also those that have none."""
     layout = stacked_types(entities)
-    row = ", ".join(f"{column}: {'bigint' if kind == 'timestamp_ntz' else kind}" for column, kind in layout.items())
+    readers = {entity.name: _read_envelope(entity.types, layout) for entity in entities}
+    otherwise = _read_envelope({}, layout) if strangers else "NULL"
+    return parsing.with_fields_of(records, parsing.case_of("entity", readers, otherwise))
+
+
+def _read_envelope(columns: Mapping[str, str], layout: Mapping[str, str]) -> str:
+    row = ", ".join(f"{column}: {'bigint' if kind == 'timestamp_ntz' else kind}" for column, kind in columns.items())
     value = JsonObject(
         "record_value", f"payload: struct<before: struct<{row}>, after: struct<{row}>, op: string, ts_ms: bigint>"
     )
@@ -129,13 +146,8 @@ def _with_change(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
 
     def image(side: str, unless: str) -> str:
         needed = parsing.is_one_of(value.member("payload.op"), (wire for wire, op in OPS.items() if op != unless))
-        rows = {
-            entity.name: parsing.struct_of(
-                {column: typed(f"payload.{side}.{column}", kind) for column, kind in entity.types.items()}, layout
-            )
-            for entity in entities
-        }
-        return f"if({needed}, {parsing.case_of('entity', rows)}, NULL)"
+        fields = {column: typed(f"payload.{side}.{column}", kind) for column, kind in columns.items()}
+        return f"if({needed}, {parsing.struct_of(fields, layout)}, NULL)"
 
     change = {
         "_is_object": value.is_object(),
@@ -144,7 +156,7 @@ def _with_change(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
         "before": image("before", unless=CREATE),
         "after": image("after", unless=DELETE),
     }
-    return parsing.with_fields_of(records, value.read(parsing.struct_of(change)))
+    return value.read(parsing.struct_of(change))
 
 
 def _has_payload(entities: Sequence[Entity]) -> str:

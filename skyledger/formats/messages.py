@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.formats.records import RECORD, readable
@@ -56,9 +56,14 @@ def decode(records: DataFrame, topics: Sequence[Topic] = TOPICS) -> DataFrame:
     return decoded.selectExpr(*RECORD, *ids, *members, f"{reason} AS reason")
 
 
+def is_on(*topics: Topic) -> Column:
+    """Whether a record belongs to one of some topics."""
+    return F.col("topic").isin([topic.name for topic in topics])
+
+
 def read_messages(records: DataFrame, *topics: Topic) -> DataFrame:
     """The messages of some topics: position, ``record_ts``, their ids, ``op`` and their members."""
-    return readable(decode(records.where(F.col("topic").isin([topic.name for topic in topics])), topics))
+    return readable(decode(records.where(is_on(*topics)), topics))
 
 
 def encode(rows: DataFrame, topic: Topic) -> DataFrame:

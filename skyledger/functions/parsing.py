@@ -32,9 +32,10 @@ def struct_of(fields: Mapping[str, str], layout: Mapping[str, str] | None = None
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
-def case_of(subject: str, branches: Mapping[str, str]) -> str:
-    """The branch that is named by the text in ``subject``, or null."""
-    return f"CASE {subject} {' '.join(f'WHEN {name!r} THEN {value}' for name, value in branches.items())} END"
+def case_of(subject: str, branches: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The branch that is named by the text in ``subject``."""
+    cases = " ".join(f"WHEN {name!r} THEN {value}" for name, value in branches.items())
+    return f"CASE {subject} {cases} ELSE {otherwise} END"
 
 
 def is_one_of(subject: str, names: Iterable[str]) -> str:

@@ -27,6 +27,9 @@ SEPARATOR = "#"
 POSITION = ("topic", "partition_no", "offset_no")
 LOG_ORDER = ("offset_no", "partition_no", "topic")
 
+# What identifies a row among those of several entities. The selective column is first, as sorts cache only that one.
+ROW_KEY = ["entity_key", "entity"]
+
 # Widths of the database's text columns, in characters.
 TEXT_WIDTHS = {
     "iata_code": 3,

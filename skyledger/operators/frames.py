@@ -29,6 +29,18 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than there are cores; a larger scan is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Unite frames by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.entities import any_of
 from skyledger.model import LOG_ORDER
+from skyledger.operators.frames import fits_broadcast
 from skyledger.operators.ordered import greatest, in_order
 from skyledger.session import rows_per_task, shuffle_partitions
 
@@ -19,14 +20,18 @@ MAX_HOT_KEYS = 10_000
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: Sequence[str]) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, salting the keys that are hot among the rows.
 
-    A sample of ``rows`` tells into how many slices each hot key must be split, and only the table rows of those keys
-    are repeated. Adaptive execution cannot do this when the table is the output of an aggregate. Sample and salt are
-    hashes of ``row_id``, so a retried task repeats them. ``rows`` is read twice and should be a scan or pinned.
+    Spark broadcasts a small table anyway. Otherwise a sample of ``rows`` tells into how many slices to split each hot
+    key, and only the table rows of those keys are repeated. Adaptive execution cannot do this when the table is the
+    output of an aggregate. Sample and salt are hashes of ``row_id``, so a retried task repeats them. ``rows`` is read
+    twice and should be a scan or pinned.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         row_id: Columns that tell the rows of one key apart.
     """
+    if fits_broadcast(table):
+        return rows.join(table, list(on), how)
+
     spark = rows.sparkSession
     rows_per_slice = max(rows_per_task(spark) // 10, 1)
     hot_keys = F.broadcast(

@@ -170,7 +170,8 @@ def _with_segments(rows: DataFrame, size: int, key: Sequence[str], order: Sequen
     for bit in reversed(range(most_cuts.bit_length())):
         further = segment + (1 << bit)
         rows = rows.withColumn(_SEGMENT, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(segment))
-    return rows.drop("_cuts")
+    # The generator keeps filters on the segment from being pushed into the search, which would triple them per step.
+    return rows.drop("_cuts").withColumn(_SEGMENT, F.explode(F.array(segment)))
 
 
 def _join_small(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:

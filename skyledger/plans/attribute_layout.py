@@ -20,15 +20,16 @@ def split_attribute_histories(spark: SparkSession, data_dir: str, output: str |
 
     A delete erases its key's history, and an update adds a version only for the attributes that it changes.
     """
+    tables = Tables(spark, data_dir)
 
     def convert(_: Version) -> Writes:
-        logged = images(capture.read_changes(Tables(spark, data_dir)["cdc_log"], *MUTABLE_ENTITIES))
+        logged = images(capture.read_changes(tables["cdc_log"], *MUTABLE_ENTITIES))
         surviving = pin(attributes.surviving_changes(logged))
         live = {entity: rows_of(surviving.where("is_last"), entity) for entity in MUTABLE_ENTITIES}
-        tables = layout.anchor_tables(live) | layout.attribute_tables(pin(attributes.versions_of_changes(surviving)))
-        return {name: Replace(rows) for name, rows in tables.items()}
+        split = layout.anchor_tables(live) | layout.attribute_tables(pin(attributes.versions_of_changes(surviving)))
+        return {name: Replace(rows) for name, rows in split.items()}
 
-    stored = Store(spark, output).publish(f"attribute tables of {data_dir}", convert)
+    stored = Store(spark, output).publish(f"attribute tables of {tables.fingerprint('cdc_log')}", convert)
     return union_all(stored.table(name) for name in layout.TABLES).select(*POSITION, *layout.COLUMNS)
 
 

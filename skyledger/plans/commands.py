@@ -1,7 +1,8 @@
 """Jobs that apply the command queue.
 
 Each publishes one version with the new tables, the ``changes``, every command's ``outcomes`` and the ``refused``
-commands. The input is never modified. Jobs that share an output folder build on each other's tables.
+commands. The input's files are never modified. Jobs that share an output folder build on each other's tables, and
+when the queue has grown, a rerun applies only the commands that are new.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 from skyledger.analytics import history
 from skyledger.commands import batch, seats, serial, side_effects
 from skyledger.commands.database import Database, Judge, SideEffect
-from skyledger.commands.effects import Effects
 from skyledger.commands.queue import COMMANDS
-from skyledger.formats import attributes, capture
-from skyledger.formats.changes import images, rows_of, stack
-from skyledger.model import AIRCRAFT, AIRPORT, BOOKING, CLIENT, FLIGHT, LOG_ORDER, Entity, stacked_values
+from skyledger.formats import capture
+from skyledger.formats.changes import images, rows_of
+from skyledger.model import AIRCRAFT, AIRPORT, BOOKING, CLIENT, FLIGHT, LOG_ORDER, Entity
 from skyledger.operators.frames import pin, union_all
 from skyledger.sources.store import Append, Store, Version, Writes
 from skyledger.sources.tables import Tables
@@ -89,12 +89,8 @@ def delete_flights_cascade(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns the deleted rows, each with the number of its own versions that were erased.
     """
-
-    def erase_and_report(database: Database, effects: Effects) -> Writes:
-        report = _erasures(effects.changes, side_effects.current_history(database))
-        return {**side_effects.keep_attribute_history(database, effects), "erasures": Append(report)}
-
-    stored = _apply(Tables(spark, data_dir), output, ["delete_flight"], batch.delete_flights, erase_and_report)
+    tables = Tables(spark, data_dir)
+    stored = _apply(tables, output, ["delete_flight"], batch.delete_flights, side_effects.erase_and_report)
     return stored.written("erasures")
 
 
@@ -103,11 +99,12 @@ def assign_first_free_seat(spark: SparkSession, data_dir: str, output: str | Non
     tables = Tables(spark, data_dir)
 
     def book(stored: Version) -> Writes:
-        database = Database(tables, stored)
-        assignments = pin(seats.assign_seats(tables.requests("free_seat", *BOOKING.key), database.tables()))
+        database, requests = Database(tables, stored), tables.requests("free_seat", *BOOKING.key)
+        unanswered = requests.join(stored.table("assignments", like=requests), "request_id", "left_anti")
+        assignments = pin(seats.assign_seats(unanswered, database.tables()))
         return {**database.record(seats.new_bookings(assignments), [BOOKING]), "assignments": Append(assignments)}
 
-    return Store(spark, output).publish(f"seat requests of {data_dir}", book).written("assignments")
+    return Store(spark, output).publish(f"seats for {tables.fingerprint('requests')}", book).written("assignments")
 
 
 def apply_commands_in_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -148,7 +145,7 @@ def _apply(
 ) -> Version:
     """Apply the queue's commands of some kinds, or all of them, unless the output shows that this has been done."""
     commands = tables["command_queue"].where(F.col("command").isin(*kinds)) if kinds else tables["command_queue"]
-    label = f"{', '.join(kinds or ['all commands'])} of {tables.folder}"
+    label = f"{', '.join(kinds or ['all commands'])} of {tables.fingerprint('command_queue')}"
     store = Store(tables.spark, output)
     return store.publish(label, lambda stored: Database(tables, stored).execute(commands, judge, side_effect))
 
@@ -170,16 +167,3 @@ def _with_last_seq(stored: Version, entity: Entity, *per_attribute: str) -> Data
     changed = rows_of(images(stored.written("changes")), entity, "seq", "attribute")
     last = changed.groupBy(*entity.key).agg(*map(F.expr, seqs))
     return stored.table(entity.table).join(last, list(entity.key), "left")
-
-
-def _erasures(deletes: DataFrame, attribute_history: DataFrame) -> DataFrame:
-    key, entities = ["entity", "entity_key"], (FLIGHT, BOOKING)
-    counts = {
-        entity: attributes.versions(attribute_history, *entity.mutable)
-        .groupBy(*entity.qualified_key)
-        .count()
-        .toDF(*entity.key, "count")
-        for entity in entities
-    }
-    counted = images(deletes).join(stack(counts).select(*key, "count"), key, "left")
-    return counted.selectExpr(*key, "seq", *stacked_values(entities), "coalesce(count, 0) AS erased_versions")

@@ -15,9 +15,10 @@ from skyledger.sources.tables import Tables
 
 def cdc_route_and_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the capture log into a table of changes per entity and a quarantine, and return each record's verdict."""
+    tables = Tables(spark, data_dir)
 
     def route(_: Version) -> Writes:
-        classified = pin(capture.classify(Tables(spark, data_dir)["cdc_log"]).distinct())
+        classified = pin(capture.classify(tables["cdc_log"]).distinct())
         changes = capture.accepted(classified)
         return {
             **{f"{entity.table}_changes": Replace(changes_of(changes, entity)) for entity in ENTITIES},
@@ -25,7 +26,7 @@ def cdc_route_and_quarantine(spark: SparkSession, data_dir: str, output: str | N
             "verdicts": Replace(classified.select(*POSITION, "entity", "verdict")),
         }
 
-    return Store(spark, output).publish(f"routed capture log of {data_dir}", route).table("verdicts")
+    return Store(spark, output).publish(f"routing of {tables.fingerprint('cdc_log')}", route).table("verdicts")
 
 
 def cdc_client_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +58,14 @@ def cdc_row_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the delimited events of all entities, and set the other records aside with a reason."""
+    tables = Tables(spark, data_dir)
 
     def decode(_: Version) -> Writes:
-        decoded = pin(records.slim(events.decode(Tables(spark, data_dir)["event_log"])).distinct())
+        decoded = pin(records.slim(events.decode(tables["event_log"])).distinct())
         typed = records.readable(decoded).select(*POSITION, "record_ts", "op", "entity_key", *stacked_values())
         return {"events": Replace(typed), "quarantine": Replace(records.unreadable(decoded))}
 
-    return Store(spark, output).publish(f"decoded event log of {data_dir}", decode).table("events")
+    return Store(spark, output).publish(f"decoding of {tables.fingerprint('event_log')}", decode).table("events")
 
 
 def _both_images(tables: Tables, *entities: Entity) -> DataFrame:

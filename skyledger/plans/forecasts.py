@@ -33,16 +33,17 @@ def booking_deletion_model(
 
     Quality is assessed on the bookings created before ``assess_until``, whose two weeks the log should cover.
     """
-    log = Tables(spark, data_dir)["cdc_log"]
+    tables = Tables(spark, data_dir)
 
     def learn(stored: Version) -> Writes:
-        examples = pin(forecasts.booking_examples(capture.read_images(log, BOOKING), capture.read_images(log, FLIGHT)))
+        logged = [capture.read_images(tables["cdc_log"], entity) for entity in (BOOKING, FLIGHT)]
+        examples = pin(forecasts.booking_examples(*logged))
         model = forecasts.train_deletion_model(examples, learn_until)
         scored = forecasts.score_bookings(model, examples.where(F.col("created_at") >= forecasts.midnight(learn_until)))
         quality = forecasts.deletion_quality(scored.where(F.col("created_at") < forecasts.midnight(assess_until)))
         return _results(stored, model, scored, quality)
 
-    label = f"deletion model of {data_dir}, {learn_until} to {assess_until}"
+    label = f"deletion model of {tables.fingerprint('cdc_log')}, {learn_until} to {assess_until}"
     return Store(spark, output).publish(label, learn).table("predictions")
 
 
@@ -69,7 +70,7 @@ def flight_occupancy_forecast(
         quality = forecasts.forecast_quality(forecast.where(day < assess_until), earlier)
         return _results(stored, model, forecast.drop("datetime"), quality)
 
-    label = f"occupancy model of {data_dir}, {learn_until} to {assess_until}"
+    label = f"forecast of {tables.fingerprint('flight', 'aircraft', 'booking')}, {learn_until} to {assess_until}"
     return Store(spark, output).publish(label, learn).table("predictions")
 
 

@@ -9,18 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import lookups
 from skyledger.commands import serial
 from skyledger.commands.database import Database
+from skyledger.formats.capture import may_concern
 from skyledger.formats.changes import stack
-from skyledger.formats.messages import BOOKINGS, CLIENTS, TOPICS
+from skyledger.formats.messages import BOOKINGS, CLIENTS, FLIGHTS, TOPICS, is_on
 from skyledger.model import AIRCRAFT, CLIENT, ENTITIES, MUTABLE_ENTITIES, POSITION, SEPARATOR, stacked_values
-from skyledger.operators.frames import pin, union_all
+from skyledger.operators.frames import pin, spread, union_all
 from skyledger.sources.store import Store, Version, Writes
-from skyledger.sources.tables import LOGS, Tables
+from skyledger.sources.tables import JSON_LOGS, LOGS, Tables
 from skyledger.streaming import alerts, capture, events, messages, positions
 from skyledger.streaming.alerts import ALERTS, Bursts
 from skyledger.streaming.follow import CATCH_UP, Follower, Step, StreamOptions
@@ -31,8 +32,9 @@ def cdc_history_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Follow the capture log and keep the histories of clients, flights and bookings current."""
+    run = _Run(spark, data_dir, output, options)
     names = {entity: capture.history_table(entity) for entity in MUTABLE_ENTITIES}
-    stored = _follow(Tables(spark, data_dir), "cdc_log", capture.extend_histories, [*names.values()], output, options)
+    stored = run.follow("cdc_log", capture.extend_histories, feeds=[*names.values()])
     histories = stack({entity: stored.table(name) for entity, name in names.items()})
     return histories.select(*POSITION, "entity", "entity_key", "op", "changed_at", *stacked_values(MUTABLE_ENTITIES))
 
@@ -41,9 +43,9 @@ def cdc_replica_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep a replica of the five tables current by merging captured changes into it."""
-    feeds = [entity.table for entity in ENTITIES]
-    stored = _follow(Tables(spark, data_dir), "cdc_log", capture.merge_into_replica, feeds, output, options)
-    replica = stack({entity: capture.replica_table(stored, entity) for entity in ENTITIES})
+    run = _Run(spark, data_dir, output, options)
+    stored = run.follow("cdc_log", capture.merge_into_replica, feeds=[entity.table for entity in ENTITIES])
+    replica = stack({entity: stored.table(entity.table) for entity in ENTITIES})
     return replica.select("entity", "entity_key", *stacked_values())
 
 
@@ -51,8 +53,8 @@ def cdc_rekey_republish(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Republish captured aircraft and client changes as flat JSON under their id, with a table of the last records."""
-    feeds = list(capture.REKEYED_TOPICS.values())
-    stored = _follow(Tables(spark, data_dir), "cdc_log", capture.republish_by_id, feeds, output, options)
+    run = _Run(spark, data_dir, output, options)
+    stored = run.follow("cdc_log", capture.republish_by_id, feeds=[*capture.REKEYED_TOPICS.values()])
     values = [*AIRCRAFT.values, *CLIENT.values]
     return capture.republished(stored).select("out_topic", *POSITION, "id", "record_value", *values)
 
@@ -61,9 +63,10 @@ def cdc_to_event_log(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Bridge the two logs during a migration, by republishing captured changes as delimited events."""
-    stored = _follow(Tables(spark, data_dir), "cdc_log", capture.bridge_to_events, ["event_log"], output, options)
-    published = stored.table("event_log")
-    return published.selectExpr(*POSITION, "out_topic", "changed_at AS record_ts", "record_key", "record_value")
+    run = _Run(spark, data_dir, output, options)
+    published = run.follow("cdc_log", capture.bridge_to_events, feeds=["event_log"]).table("event_log")
+    source = ["source_topic AS topic", "partition_no", "offset_no"]
+    return published.selectExpr(*source, "topic AS out_topic", "record_ts", "record_key", "record_value")
 
 
 def table_key_filter(
@@ -75,27 +78,29 @@ def table_key_filter(
     key_condition: str = "id > 51",
 ) -> DataFrame:
     """Keep the latest-value table of the aircraft whose id meets a SQL condition, and republish its changes."""
+    run = _Run(spark, data_dir, output, options)
     step = partial(capture.follow_table, entity=AIRCRAFT, condition=F.expr(key_condition))
-    stored = _follow(Tables(spark, data_dir), "cdc_log", step, ["table_changes"], output, options)
-    return stored.table(AIRCRAFT.table).select(*AIRCRAFT.columns, "offset_no")
+    stored = run.follow("cdc_log", step, feeds=["table_changes"], only=may_concern(AIRCRAFT))
+    return stored.table("latest").select(*AIRCRAFT.columns, "offset_no")
 
 
 def live_flight_occupancy(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep every flight's occupancy current from the captured changes of bookings, flights and aircraft."""
-    stored = _follow(Tables(spark, data_dir), "cdc_log", capture.track_occupancy, ["occupancy"], output, options)
-    return stored.table("occupancy")
+    run = _Run(spark, data_dir, output, options)
+    return run.follow("cdc_log", capture.track_occupancy, feeds=["occupancy"]).table("occupancy")
 
 
 def event_log_fold(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep the state and status of all five entities current from the event log."""
-    folded = events.fold(_stream(Tables(spark, data_dir), "event_log", options))
-    follower = Follower(folded, events.store_folded, [entity.table for entity in ENTITIES], is_stateful=True)
-    stored = follower.run(Store(spark, output), options)
-    states = stack({entity: stored.table(entity.table) for entity in ENTITIES})
+    run = _Run(spark, data_dir, output, options)
+    names = {entity: events.state_table(entity) for entity in ENTITIES}
+    folded = events.fold(run.stream("event_log"))
+    stored = run.finish(Follower(folded, events.store_folded, feeds=[*names.values()], is_stateful=True))
+    states = stack({entity: stored.table(name) for entity, name in names.items()})
     return states.select("entity", "entity_key", "status", *stacked_values())
 
 
@@ -103,25 +108,26 @@ def stream_client_state(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep each client's values, status and per-attribute change times current from the event log."""
+    run = _Run(spark, data_dir, output, options)
     step = partial(events.track_change_times, entity=CLIENT)
-    return events.tracked_state(_follow(Tables(spark, data_dir), "event_log", step, ["state"], output, options))
+    return events.tracked_state(run.follow("event_log", step, feeds=["state"], only=F.col("topic") == CLIENT.name))
 
 
 def json_stream_scan(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Read the JSON topics as typed streams and pass every message on."""
-    stored = _follow(Tables(spark, data_dir), "json_log", messages.deliver_all, [DELIVERED], output, options)
-    return stored.table(DELIVERED)
+    run = _Run(spark, data_dir, output, options)
+    return run.follow("json_log", messages.deliver_all, feeds=[DELIVERED]).table(DELIVERED)
 
 
 def stream_key_trace(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Pass on every message of the requested clients, with its record time."""
-    tables = Tables(spark, data_dir)
-    step = partial(messages.deliver_watched, watched=tables.requests("client", "client_id"))
-    traced = _follow(tables, "json_log", step, [DELIVERED], output, options).table(DELIVERED)
+    run = _Run(spark, data_dir, output, options)
+    step = partial(messages.deliver_watched, watched=run.tables.requests("client", "client_id"))
+    traced = run.follow("json_log", step, feeds=[DELIVERED], only=is_on(CLIENTS)).table(DELIVERED)
     return traced.selectExpr("partition_no", "offset_no", "record_ts", "client_id AS id", *CLIENTS.members, "op")
 
 
@@ -134,8 +140,9 @@ def stream_prefix_filter(
     prefix: str = "A",
 ) -> DataFrame:
     """Pass on the client messages whose first name starts with a given letter."""
+    run = _Run(spark, data_dir, output, options)
     step = partial(messages.deliver_matching, topic=CLIENTS, condition=F.col("firstname").startswith(prefix))
-    matching = _follow(Tables(spark, data_dir), "json_log", step, [DELIVERED], output, options).table(DELIVERED)
+    matching = run.follow("json_log", step, feeds=[DELIVERED], only=is_on(CLIENTS)).table(DELIVERED)
     return matching.selectExpr("partition_no", "offset_no", "client_id AS id", *CLIENTS.members, "op")
 
 
@@ -143,8 +150,8 @@ def json_topics_to_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep a table of the latest value per key for each JSON topic, and pass the changed rows on."""
-    feeds = [topic.name for topic in TOPICS]
-    stored = _follow(Tables(spark, data_dir), "json_log", messages.keep_tables, feeds, output, options)
+    run = _Run(spark, data_dir, output, options)
+    stored = run.follow("json_log", messages.keep_tables, feeds=[topic.name for topic in TOPICS])
     return union_all(
         stored.table(topic.name).select(
             "topic", F.concat_ws(SEPARATOR, *topic.key).alias("entity_key"), "offset_no", *topic.members
@@ -157,11 +164,11 @@ def materialized_pull_query(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep a table of each client's last message, and answer the client requests from it."""
-    tables = Tables(spark, data_dir)
-    changed = messages.latest_messages(_stream(tables, "json_log", options), CLIENTS)
-    follower = Follower(changed, partial(messages.store_latest, topic=CLIENTS), [CLIENTS.name], is_stateful=True)
-    clients = follower.run(Store(spark, output), options).table(CLIENTS.name).drop(*POSITION)
-    return lookups.answer(tables.requests("client", "client_id"), clients, CLIENTS.key)
+    run = _Run(spark, data_dir, output, options)
+    changed = messages.latest_messages(run.stream("json_log"), CLIENTS)
+    step = partial(messages.store_latest, topic=CLIENTS)
+    clients = run.finish(Follower(changed, step, feeds=[CLIENTS.name], is_stateful=True)).table(CLIENTS.name)
+    return lookups.answer(run.tables.requests("client", "client_id"), clients.drop(*POSITION), CLIENTS.key)
 
 
 def client_change_bursts(
@@ -174,8 +181,9 @@ def client_change_bursts(
     threshold: int = 3,
 ) -> DataFrame:
     """Alert on clients with a burst of messages within one window, which stays open for a day."""
-    step = Bursts(CLIENTS, window_seconds, threshold).track
-    raised = _follow(Tables(spark, data_dir), "json_log", step, [ALERTS], output, options).table(ALERTS)
+    run = _Run(spark, data_dir, output, options)
+    bursts = Bursts(CLIENTS, window_seconds, threshold)
+    raised = run.follow("json_log", bursts.track, feeds=[ALERTS], only=is_on(CLIENTS)).table(ALERTS)
     return raised.withColumnsRenamed({"client_id": "id", **{name: f"last_{name}" for name in CLIENTS.members}})
 
 
@@ -189,15 +197,17 @@ def seat_change_bursts(
     threshold: int = 3,
 ) -> DataFrame:
     """Alert on bookings with a burst of messages within one window, which stays open for a day."""
-    step = Bursts(BOOKINGS, window_seconds, threshold).track
-    return _follow(Tables(spark, data_dir), "json_log", step, [ALERTS], output, options).table(ALERTS)
+    run = _Run(spark, data_dir, output, options)
+    bursts = Bursts(BOOKINGS, window_seconds, threshold)
+    return run.follow("json_log", bursts.track, feeds=[ALERTS], only=is_on(BOOKINGS)).table(ALERTS)
 
 
 def late_booking_updates(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Alert on booking updates made at most a day before departure, by the flight's schedule as it then was."""
-    stored = _follow(Tables(spark, data_dir), "json_log", alerts.flag_late_updates, [ALERTS], output, options)
+    run = _Run(spark, data_dir, output, options)
+    stored = run.follow("json_log", alerts.flag_late_updates, feeds=[ALERTS], only=is_on(FLIGHTS, BOOKINGS))
     details = ["seat_number", "record_ts", "departure", "diff_ms"]
     return stored.table(ALERTS).select("partition_no", "offset_no", *BOOKINGS.key, *details)
 
@@ -206,11 +216,10 @@ def log_replay_positions(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Replay and follow all logs, and report how far each partition has been read."""
-    tables = Tables(spark, data_dir)
+    run = _Run(spark, data_dir, output, options)
     logs = LOGS if options.source is None else ["source"]
-    records = union_all(_stream(tables, log, options).withColumn("log_name", F.lit(log)) for log in logs)
-    follower = Follower(records, positions.advance_positions, ["positions"])
-    return follower.run(Store(spark, output), options).table("positions")
+    records = union_all(run.stream(log).withColumn("log_name", F.lit(log)) for log in logs)
+    return run.finish(Follower(records, positions.advance_positions, feeds=["positions"])).table("positions")
 
 
 def stream_apply_commands(
@@ -221,19 +230,32 @@ def stream_apply_commands(
     A batch is applied in ``seq`` order to the tables that the last one left, so a queue that arrives in order gives
     the same tables however it is cut. A command that arrives after later ones takes effect when it arrives.
     """
-    tables = Tables(spark, data_dir)
+    run = _Run(spark, data_dir, output, options)
 
     def apply(commands: DataFrame, stored: Version) -> Writes:
-        return Database(tables, stored).execute(pin(commands), serial.apply_in_order)
+        return Database(run.tables, stored).execute(commands, serial.apply_in_order)
 
-    return _follow(tables, "command_queue", apply, ["changes", "refused"], output, options).table("outcomes")
+    return run.follow("command_queue", apply, feeds=["changes", "refused"]).table("outcomes")
 
 
-def _stream(tables: Tables, name: str, options: StreamOptions) -> DataFrame:
-    return tables.stream(name, options.files_per_batch) if options.source is None else options.source
+class _Run:
+    """One run of a continuous job: where it reads, where it writes, and how."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None, options: StreamOptions):
+        self.tables, self.store, self.options = Tables(spark, data_dir), Store(spark, output), options
 
-def _follow(
-    tables: Tables, name: str, step: Step, feeds: Sequence[str], output: str | None, options: StreamOptions
-) -> Version:
-    return Follower(_stream(tables, name, options), step, feeds).run(Store(tables.spark, output), options)
+    def stream(self, name: str) -> DataFrame:
+        source = self.options.source
+        return self.tables.stream(name, self.options.files_per_batch) if source is None else source
+
+    def finish(self, follower: Follower) -> Version:
+        return follower.run(self.store, self.options)
+
+    def follow(self, name: str, step: Step, feeds: Sequence[str], only: Column | None = None) -> Version:
+        """Run a step on a log. A filter within the step cannot reach the scan, but the condition ``only`` does."""
+
+        def on_all_cores(batch: DataFrame, stored: Version) -> Writes:
+            return step(spread(batch, POSITION) if name in JSON_LOGS else batch, stored)
+
+        records = self.stream(name) if only is None else self.stream(name).where(only)
+        return self.finish(Follower(records, on_all_cores, feeds))

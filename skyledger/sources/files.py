@@ -26,9 +26,19 @@ class Folder:
 
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last name that matches a glob pattern, if any does."""
-        matches = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
+    def extent(self, name: str) -> tuple[int, int, int]:
+        """The number of files and bytes under a name, and when it was last modified."""
+        summary = self._files.getContentSummary(self._child(name))
+        modified = self._files.getFileStatus(self._child(name)).getModificationTime()
+        return summary.getFileCount(), summary.getLength(), modified
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -48,5 +58,8 @@ class Folder:
         if name in self or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

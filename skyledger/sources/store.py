@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -95,6 +97,10 @@ class Version:
             return self.spark.createDataFrame([], like.schema).limit(0)
         return self._content(self._tables[name])
 
+    def parts(self, name: str) -> list[str]:
+        """The folders that make up a table, relative to the output folder."""
+        return list(self._tables[name].parts)
+
     def written(self, name: str) -> DataFrame:
         """The rows that this version wrote to a table. Upserted rows come with their ``REMOVED`` column."""
         table = self._tables[name]
@@ -161,6 +167,18 @@ class Store:
         self._manifests.create_text(f"{number:010d}-{tag}.json", json.dumps(manifest, indent=1))
         return Version(self.spark, self.folder, number, tables)
 
+    def unused_parts(self, keep_versions: int = 1) -> list[str]:
+        """The part folders that none of the last versions needs: those that were merged, replaced or never published.
+
+        Parts that a running job may still publish are not listed. Removing the others is left to the folder's owner.
+        """
+        newest = self.current().number
+        kept = [self.version(number) for number in range(max(newest - keep_versions + 1, 0), newest + 1)]
+        needed = {part for version in kept for t in version._tables.values() for part in (*t.parts, t.written)}
+        paths = Folder(self.spark, self.folder).matches("[^_]*/[0-9]*-*")
+        parts = {path: "/".join(path.split("/")[-2:]) for path in paths}
+        return [path for path, part in parts.items() if part not in needed and _version_of(part) <= newest]
+
     def _load(self, pattern: str) -> Version | None:
         name = self._manifests.last_match(pattern)
         if name is None:
@@ -194,3 +212,9 @@ class Store:
             parts = [*parts[:-MERGE_AFTER], save(before._read(table, parts[-MERGE_AFTER:]))]
             counter //= MERGE_AFTER
         return replace(table, parts=parts, appends=table.appends + 1)
+
+
+def _version_of(part: str) -> float:
+    """The version for which a part was written; infinity for a folder that is not named like a part."""
+    named = re.fullmatch(r"\w+/([0-9]{6,})-[0-9a-f]{8}", part)
+    return int(named[1]) if named else math.inf

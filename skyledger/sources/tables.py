@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.model import ENTITIES, Entity
+from skyledger.model import ENTITIES, POSITION, Entity
+from skyledger.operators.frames import spread
 from skyledger.sources.files import Folder, escape_glob
+from skyledger.sources.store import Store
 from skyledger.sources.text import read_lines
 
 LOGS = ("cdc_log", "event_log", "json_log")
 
+# JSON compresses so well that even a file too small to be split is worth parsing on all cores.
+JSON_LOGS = ("cdc_log", "json_log")
+
 LOG_SCHEMA = (
     "offset_no bigint, topic string, partition_no int, record_ts timestamp, record_key string, record_value string"
 )
@@ -36,15 +41,32 @@ SCHEMAS = {
 
 
 class Tables:
-    """Reads ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
+    """The tables of a folder.
+
+    A table is ``<folder>/<name>.parquet``, one file or a folder of files. Where a job has published a table of that
+    name in the folder, that one is read instead, so the output of one job is a valid input for the next.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._published = Store(spark, self.folder).current()
 
     def __getitem__(self, table: str | Entity) -> DataFrame:
         name = table.table if isinstance(table, Entity) else table
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
+        if name in self._published:
+            return self._published.table(name).select([field.split()[0] for field in SCHEMAS[name].split(",")])
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
+        return spread(rows, POSITION) if name in JSON_LOGS else rows
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes when some tables grow or are replaced, by which a job can tell a rerun from new input."""
+        files = Folder(self.spark, self.folder)
+        states = {
+            name: self._published.parts(name)[-1] if name in self._published else files.extent(f"{name}.parquet")
+            for name in names
+        }
+        return f"{self.folder} {states}"
 
     def database(self) -> dict[Entity, DataFrame]:
         """The table of each entity."""
@@ -61,9 +83,13 @@ class Tables:
         return self["import_lines"]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream: first the files it has, then those that are added."""
+        """A log or queue as a stream: first the files it has, then those that are added.
+
+        Of a published log, the stream sees the parts that exist when it starts, and later ones after a restart.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        paths = self._published.parts(name) if name in self._published else [f"{name}.parquet"]
         # The file source takes a folder or a pattern, but not one file. Braces make a pattern that fits both.
-        return reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
+        return reader.parquet(f"{escape_glob(self.folder)}/{{{','.join(paths)}}}")

@@ -10,13 +10,24 @@ from skyledger.formats import capture, events
 from skyledger.formats.changes import images, rows_of
 from skyledger.formats.records import RECORD, unreadable
 from skyledger.functions.entities import entity_key
-from skyledger.model import AIRCRAFT, BOOKING, CLIENT, DELETE, ENTITIES, FLIGHT, MUTABLE_ENTITIES, POSITION, Entity
+from skyledger.model import (
+    AIRCRAFT,
+    BOOKING,
+    CLIENT,
+    DELETE,
+    ENTITIES,
+    FLIGHT,
+    MUTABLE_ENTITIES,
+    POSITION,
+    ROW_KEY,
+    Entity,
+)
 from skyledger.operators.frames import pin, union_all
 from skyledger.sources.store import REMOVED, Append, Upsert, Version, Writes
 from skyledger.streaming.increments import append_unseen, newer, unseen, upsert_newer
 
 # The topics of re-keyed changes, and the tables that hold them.
-REKEYED_TOPICS = {"aircraft-stream": "aircraft_stream", "client-stream": "client_stream", "client-table": "client_table"}
+REKEYED_TOPICS = {topic: topic.replace("-", "_") for topic in ("aircraft-stream", "client-stream", "client-table")}
 
 
 def history_table(entity: Entity) -> str:
@@ -35,20 +46,19 @@ def extend_histories(records: DataFrame, stored: Version) -> Writes:
 
 
 def merge_into_replica(records: DataFrame, stored: Version) -> Writes:
-    """Keep one table per entity at each key's last change.
+    """Upsert into and delete from the five tables, by each key's last change.
 
-    A deleted key stays behind with op ``d``, so that an older change which arrives late cannot revive it.
+    The table ``merged`` remembers that change's position, also for deleted keys, so that an older change which arrives
+    late can neither overwrite a row nor revive it.
     """
     logged, rejected = _decode(records)
-    writes = append_unseen(stored, quarantine=rejected)
-    for entity in ENTITIES:
-        writes |= upsert_newer(rows_of(logged, entity, *POSITION, "op"), stored, entity.table, entity.key)
-    return writes
-
-
-def replica_table(stored: Version, entity: Entity) -> DataFrame:
-    """The live rows of one table of a replica."""
-    return stored.table(entity.table).where(F.col("op") != DELETE).select(*entity.columns)
+    keyed = logged.withColumn("entity_key", entity_key(*ENTITIES)).drop("record_ts", "changed_at")
+    changed = pin(newer(keyed, stored, "merged", ROW_KEY)).withColumn(REMOVED, F.col("op") == DELETE)
+    return {
+        **{entity.table: Upsert(rows_of(changed, entity, REMOVED), entity.key) for entity in ENTITIES},
+        **append_unseen(stored, quarantine=rejected),
+        "merged": Upsert(changed.select(*ROW_KEY, *POSITION), ROW_KEY),
+    }
 
 
 def republish_by_id(records: DataFrame, stored: Version) -> Writes:
@@ -69,14 +79,18 @@ def republished(stored: Version) -> DataFrame:
 
 
 def bridge_to_events(records: DataFrame, stored: Version) -> Writes:
-    """Republish every change as a delimited event, on its entity's topic and with its source's position.
+    """Republish every change as a delimited event on its entity's topic, stamped with the time of the change.
 
-    ``changed_at`` is the event's time, and ``record_ts`` remains the time at which the change was captured.
+    An event keeps the partition and offset of its source, and names its ``source_topic``.
     """
     logged, rejected = _decode(records)
-    encoded = events.encode(logged).withColumnRenamed("entity", "out_topic")
-    published = encoded.where("reason IS NULL").select(*RECORD, "out_topic", "changed_at")
-    return append_unseen(stored, event_log=published, quarantine=rejected.unionByName(unreadable(encoded)))
+    encoded = events.encode(logged)
+    moved = {"source_topic": F.col("topic"), "topic": F.col("entity"), "record_ts": F.col("changed_at")}
+    published = encoded.where("reason IS NULL").withColumns(moved).select(*RECORD, "source_topic")
+    return {
+        "event_log": Append(unseen(published, stored, "event_log", ["source_topic", "partition_no", "offset_no"])),
+        **append_unseen(stored, quarantine=rejected.unionByName(unreadable(encoded))),
+    }
 
 
 def follow_table(records: DataFrame, stored: Version, entity: Entity, condition: Column) -> Writes:
@@ -85,8 +99,8 @@ def follow_table(records: DataFrame, stored: Version, entity: Entity, condition:
     The condition is applied first, so no state is kept for other keys.
     """
     logged = rows_of(images(capture.read_changes(records, entity)), entity, *POSITION, "record_ts")
-    changed = pin(newer(logged.where(condition), stored, entity.table, entity.key))
-    return {entity.table: Upsert(changed, entity.key), "table_changes": Append(_flat_json(changed, entity))}
+    changed = pin(newer(logged.where(condition), stored, "latest", entity.key))
+    return {"latest": Upsert(changed, entity.key), "table_changes": Append(_flat_json(changed, entity))}
 
 
 def track_occupancy(records: DataFrame, stored: Version) -> Writes:
@@ -95,9 +109,10 @@ def track_occupancy(records: DataFrame, stored: Version) -> Writes:
     logged = pin(images(capture.read_changes(records, *entities)))
     writes, changed, live = {}, {}, {}
     for entity in entities:
-        rows = pin(newer(rows_of(logged, entity, *POSITION, "op"), stored, entity.table, entity.key))
-        untouched = stored.table(entity.table, like=rows).join(rows, list(entity.key), "left_anti")
-        writes[entity.table] = Upsert(rows, entity.key)
+        table = f"latest_{entity.table}"
+        rows = pin(newer(rows_of(logged, entity, *POSITION, "op"), stored, table, entity.key))
+        untouched = stored.table(table, like=rows).join(rows, list(entity.key), "left_anti")
+        writes[table] = Upsert(rows, entity.key)
         changed[entity], live[entity] = rows, untouched.unionByName(rows).where(F.col("op") != DELETE)
 
     refitted = live[FLIGHT].join(changed[AIRCRAFT].selectExpr("id AS aircraft_id"), "aircraft_id", "left_semi")

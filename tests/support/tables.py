@@ -33,7 +33,9 @@ def add_file(folder, table, rows):
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / "_draft")
+    (target / "_draft").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def write_tables(folder, **tables):

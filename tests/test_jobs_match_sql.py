@@ -1,11 +1,10 @@
 """Every job that SQL can state returns exactly what its SQL does, on the sample tables and on the odd airline."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from skyledger.plans.catalog import JOBS
 from skyledger.plans.sql import JOBS_WITH_SQL, expected_sql
+from tests.support.parallel import side_by_side
 from tests.support.tables import assert_same_rows, run_sql
 
 
@@ -15,23 +14,15 @@ def inputs(spark, strained_spark, sample_dir, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def results(request, inputs):
-    """Runs the selected cases side by side, as a small job mostly waits for Spark's scheduler."""
-
-    def run(job, data):
-        return JOBS[job](*inputs[data]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def result_of(request, inputs):
+    yield from side_by_side(request, test_job_matches_sql, lambda job, data: JOBS[job](*inputs[data]).toArrow())
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_job_matches_sql(results, inputs, job, data):
+def test_job_matches_sql(result_of, inputs, job, data):
     expected = run_sql(inputs[data][1], expected_sql(job))
-    actual = results[job, data].result()
+    actual = result_of(job=job, data=data)
 
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
