@@ -1,7 +1,7 @@
 """Two small models: which new bookings will be deleted, and how full a flight will be.
 
-Both are Spark ML models that need no vocabulary, so they accept routes and states they have never seen. Once saved, they
-can be loaded again with ``PipelineModel.load``.
+Both are Spark ML models that need no vocabulary, so they accept routes and states they have never seen. Once saved,
+they can be loaded again with ``PipelineModel.load``.
 """
 
 from __future__ import annotations

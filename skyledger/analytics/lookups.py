@@ -28,12 +28,12 @@ from skyledger.model import (
     Entity,
 )
 from skyledger.operators.frames import latest, pin, union_all
-from skyledger.operators.joins import join_as_of, lookup
+from skyledger.operators.joins import join_as_of, lookup, narrowed
 
 
 def answer(requests: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Each request with the table's row for its key; by default requests without one are left out."""
-    answered = lookup(requests, table, key, how, ["request_id"])
+    answered = lookup(requests, narrowed(table, requests.select(*key)), key, how, ["request_id"])
     return answered.select(*requests.columns, *[column for column in table.columns if column not in key])
 
 
@@ -99,7 +99,8 @@ def statuses(requests: DataFrame, tables: Mapping[Entity, DataFrame], changes: D
 def bookings_as_of(requests: DataFrame, logged: DataFrame) -> DataFrame:
     """What each requested booking looked like at the request's ``as_of``, or at the end of the log if that is null."""
     moment = F.expr(f"coalesce(as_of, timestamp_millis({LAST_MILLI}))")
-    found = join_as_of(requests, logged, BOOKING.key, moment, F.col("changed_at"), ["request_id"])
+    asked_about = narrowed(logged, requests.select(*BOOKING.key))
+    found = join_as_of(requests, asked_about, BOOKING.key, moment, F.col("changed_at"), ["request_id"])
     status = f"if(in_force IS NULL, '{NEVER_PRESENT}', if(in_force.op = '{DELETE}', '{DELETED}', '{PRESENT}'))"
     details = [f"in_force.{column}" for column in (*BOOKING.values, "changed_at")]
     return found.selectExpr(*requests.columns, f"{status} AS status", *details)

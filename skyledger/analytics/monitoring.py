@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
 from skyledger.model import POSITION
+from skyledger.session import shuffle_partitions
 
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -26,21 +27,29 @@ def capture_lag(changes: DataFrame) -> DataFrame:
         F.max("lag").alias("max_ms"),
         F.percentile_approx("lag", list(PERCENTILES.values()), 1000).alias("percentiles"),
     )
-    return daily.withColumns({name: daily["percentiles"][at] for at, name in enumerate(PERCENTILES)}).drop("percentiles")
+    named = {name: F.col("percentiles")[at] for at, name in enumerate(PERCENTILES)}
+    return daily.withColumns(named).drop("percentiles")
 
 
 def hot_keys(records: DataFrame, share: float = 0.0015) -> DataFrame:
     """The keys that hold at least about ``share`` of a log's keyed rows, with ``approx_rows`` and exact ``log_rows``.
 
-    One pass fills a frequent-items sketch per task, and only the sketches are shuffled. They are sized so that a count
-    is off by less than a third of ``share`` of the rows.
+    One pass fills a frequent-items sketch per task. Only the sketches are shuffled, and they are merged in two levels,
+    as there are too many for one task. They are sized so that a count is off by under a third of ``share`` of the rows.
     """
     most_keys = ceil(1.5 / share)
+    tracked = 10 * most_keys
     item = "concat(length(topic), ':', topic, record_key)"
-    sketch = records.where("record_key IS NOT NULL").selectExpr(
-        f"approx_top_k({item}, {most_keys}, {10 * most_keys}) AS top", "count(*) AS log_rows"
+    sketch = (
+        records.where("record_key IS NOT NULL")
+        .groupBy(F.spark_partition_id() % shuffle_partitions(records.sparkSession))
+        .agg(F.expr(f"approx_top_k_accumulate({item}, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        # An ungrouped aggregate would also run on empty partitions, whose empty sketches Spark cannot combine.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("log_rows"))
     )
-    hot = sketch.selectExpr("inline(top)", "log_rows").where(F.col("count") >= share * F.col("log_rows"))
+    top = sketch.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_keys}))", "log_rows")
+    hot = top.where(F.col("count") >= share * F.col("log_rows"))
     parts = hot.selectExpr("*", "int(split(item, ':', 2)[0]) AS topic_length", "split(item, ':', 2)[1] AS text")
     return parts.selectExpr(
         "left(text, topic_length) AS topic",

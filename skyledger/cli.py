@@ -63,8 +63,10 @@ def _add_options(command: argparse.ArgumentParser, parameter: str, default: obje
     elif parameter == "options":
         command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '30 seconds' or so")
         command.add_argument("--files-per-batch", type=int, help="the most input files that one batch takes")
-        command.add_argument("--print-changes", action="store_true", help="print the new rows of each batch")
-        command.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPICS"), help="read comma-separated topics")
+        command.add_argument("--from-kafka", nargs=2, metavar=("SERVERS", "TOPICS"), help="both comma-separated")
+        subscriber = command.add_mutually_exclusive_group()
+        subscriber.add_argument("--print-changes", action="store_true", help="print the new rows of each batch")
+        subscriber.add_argument("--to-kafka", metavar="SERVERS", help="send on the records, if the job republishes any")
     elif parameter == "connection":
         command.add_argument("--jdbc-url", help="the database; by default one inside this process")
         command.add_argument("--jdbc-user", help=f"the user, whose password is read from {PASSWORD_VARIABLE}")
@@ -81,8 +83,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: str, default: obje
 
 def _argument(parameter: str, args: argparse.Namespace, spark: SparkSession) -> object:
     if parameter == "options":
-        source = kafka.read_topics(spark, args.kafka[0], args.kafka[1].split(",")) if args.kafka else None
-        return StreamOptions(args.every, args.files_per_batch, _print_changes if args.print_changes else None, source)
+        return _stream_options(args, spark)
     if parameter == "connection":
         login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE, "")} if args.jdbc_user else {}
         return Connection(args.jdbc_url, login) if args.jdbc_url else None
@@ -91,6 +92,18 @@ def _argument(parameter: str, args: argparse.Namespace, spark: SparkSession) ->
     return getattr(args, parameter)
 
 
+def _stream_options(args: argparse.Namespace, spark: SparkSession) -> StreamOptions:
+    source = subscriber = None
+    if args.from_kafka:
+        servers, topics = args.from_kafka
+        source = kafka.read_topics(spark, servers, topics.split(","))
+    if args.to_kafka:
+        subscriber = kafka.subscriber(args.to_kafka)
+    elif args.print_changes:
+        subscriber = _print_changes
+    return StreamOptions(args.every, args.files_per_batch, subscriber, source)
+
+
 def _print_changes(table: str, rows: DataFrame, version: int) -> None:
     print(f"{table}, version {version}")
     rows.show(truncate=False)

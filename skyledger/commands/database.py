@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from skyledger.commands import queue
 from skyledger.commands.effects import Effects, net_changes, replay
-from skyledger.model import DELETE, ENTITIES, Entity
+from skyledger.functions.entities import unique_value
+from skyledger.model import BOOKING, CLIENT, DELETE, ENTITIES, FLIGHT, Entity
 from skyledger.operators.frames import pin
+from skyledger.operators.joins import few_keys, narrowed
 from skyledger.sources.store import REMOVED, Append, Replace, Upsert, Version, Writes
 from skyledger.sources.tables import Tables
 
@@ -35,9 +37,16 @@ class Database:
         """An entity's current rows."""
         return self.stored.table(entity.table) if entity.table in self.stored else self.source[entity]
 
-    def tables(self) -> dict[Entity, DataFrame]:
-        """The current rows of each entity."""
-        return {entity: self.table(entity) for entity in ENTITIES}
+    def tables_for(self, batch: DataFrame) -> dict[Entity, DataFrame]:
+        """Each entity's current rows, as far as they can matter to the flights, clients and emails that a batch names.
+
+        A small batch thus filters the large tables as they are scanned, and never shuffles them.
+        """
+        tables = {entity: self.table(entity) for entity in ENTITIES}
+        tables[FLIGHT] = narrowed(tables[FLIGHT], batch.selectExpr("flight_id AS id"))
+        tables[BOOKING] = narrowed(tables[BOOKING], batch.select("flight_id"))
+        tables[CLIENT] = _named_clients(tables[CLIENT], batch)
+        return tables
 
     def execute(self, commands: DataFrame, judge: Judge, side_effect: SideEffect | None = None) -> Writes:
         """The writes that apply a batch of queued commands. A ``seq`` that has been judged before is skipped.
@@ -51,7 +60,7 @@ class Database:
             lowest = commands.agg(F.min("seq")).first()[0] or 0
             judged = self.stored.table("outcomes").where(F.col("seq") >= lowest)
             commands = commands.join(judged, "seq", "left_anti")
-        effects = judge(queue.parse(commands), self.tables())
+        effects = judge(queue.parse(commands), self.tables_for(commands))
         outcomes = effects.outcomes()
         reasons = outcomes.where("rows_changed = 0").selectExpr("seq", "outcome AS reason")
         return {
@@ -71,3 +80,15 @@ class Database:
             else:
                 writes[entity.table] = Replace(replay(self.source[entity], changes, entity))
         return writes
+
+
+def _named_clients(client: DataFrame, batch: DataFrame) -> DataFrame:
+    ids = batch.selectExpr("client_id AS id")
+    if "email" not in batch.columns:
+        return narrowed(client, ids)
+    email = unique_value("email").alias("email")
+    emails = few_keys(batch.select(email), client)
+    if emails is None:
+        return client
+    holders = client.select("id", email).join(emails, "email", "left_semi").select("id")
+    return narrowed(client, ids.union(holders))

@@ -25,6 +25,7 @@ from skyledger.model import (
     stacked_values,
 )
 from skyledger.operators.frames import latest, pin, union_all
+from skyledger.operators.joins import without
 from skyledger.operators.ordered import in_order, preceding
 
 
@@ -90,8 +91,8 @@ def net_changes(changes: DataFrame, entity: Entity) -> DataFrame:
 def replay(table: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """The table after the changes."""
     net = net_changes(changes, entity)
-    kept = table.join(net, list(entity.key), "left_anti")
-    return kept.unionByName(net.where(F.col("op") != DELETE).select(*entity.columns))
+    written = net.where(F.col("op") != DELETE).select(*entity.columns)
+    return without(table, net.select(*entity.key)).unionByName(written)
 
 
 def replay_on_history(history: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from skyledger.model import SEPARATOR, Entity
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds, and for no conditions."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where some condition holds."""
     return reduce(operator.or_, conditions, F.lit(False))

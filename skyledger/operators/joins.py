@@ -1,4 +1,4 @@
-"""Joins that stay balanced when many rows ask for the same key."""
+"""Joins that stay balanced when many rows ask for one key, and cheap when few keys meet a large table."""
 
 from __future__ import annotations
 
@@ -9,13 +9,36 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.entities import any_of
 from skyledger.model import LOG_ORDER
-from skyledger.operators.frames import fits_broadcast
+from skyledger.operators.frames import fits_broadcast, pin
 from skyledger.operators.ordered import greatest, in_order
 from skyledger.session import rows_per_task, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+# The most keys that are broadcast to filter a table: some tens of megabytes.
+MAX_FILTER_KEYS = 500_000
+
+
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table that still has all rows of some keys, and if the keys are few no others, so that less is shuffled."""
+    few = few_keys(keys, table)
+    return table if few is None else table.join(few, keys.columns, "left_semi").select(*table.columns)
+
+
+def without(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table without the rows of some keys. If the keys are few, the table is not shuffled."""
+    few = few_keys(keys, table)
+    return table.join(keys.distinct() if few is None else few, keys.columns, "left_anti").select(*table.columns)
+
+
+def few_keys(keys: DataFrame, table: DataFrame) -> DataFrame | None:
+    """The distinct keys, counted and marked for broadcast; None if they are many, or the table is small anyway."""
+    if fits_broadcast(table):
+        return None
+    keys = pin(keys.distinct())
+    return F.broadcast(keys) if keys.count() <= MAX_FILTER_KEYS else None
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: Sequence[str]) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, salting the keys that are hot among the rows.

@@ -101,7 +101,7 @@ def assign_first_free_seat(spark: SparkSession, data_dir: str, output: str | Non
     def book(stored: Version) -> Writes:
         database, requests = Database(tables, stored), tables.requests("free_seat", *BOOKING.key)
         unanswered = requests.join(stored.table("assignments", like=requests), "request_id", "left_anti")
-        assignments = pin(seats.assign_seats(unanswered, database.tables()))
+        assignments = pin(seats.assign_seats(unanswered, database.tables_for(requests)))
         return {**database.record(seats.new_bookings(assignments), [BOOKING]), "assignments": Append(assignments)}
 
     return Store(spark, output).publish(f"seats for {tables.fingerprint('requests')}", book).written("assignments")

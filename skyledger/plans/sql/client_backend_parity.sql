@@ -9,7 +9,8 @@ WITH held AS (
     SELECT 'versions', id, firstname, lastname, email, NULL FROM newest_client_attributes
 ), verdicts AS (
     SELECT id, store,
-           if(h.firstname = c.firstname AND h.lastname = c.lastname AND h.email = c.email, 'same', 'different') AS verdict
+           if(h.firstname = c.firstname AND h.lastname = c.lastname AND h.email = c.email,
+              'same', 'different') AS verdict
     FROM client c JOIN held h USING (id)
     WHERE op IS DISTINCT FROM 'd'
 )

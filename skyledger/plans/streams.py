@@ -19,7 +19,7 @@ from skyledger.formats.capture import may_concern
 from skyledger.formats.changes import stack
 from skyledger.formats.messages import BOOKINGS, CLIENTS, FLIGHTS, TOPICS, is_on
 from skyledger.model import AIRCRAFT, CLIENT, ENTITIES, MUTABLE_ENTITIES, POSITION, SEPARATOR, stacked_values
-from skyledger.operators.frames import pin, spread, union_all
+from skyledger.operators.frames import spread, union_all
 from skyledger.sources.store import Store, Version, Writes
 from skyledger.sources.tables import JSON_LOGS, LOGS, Tables
 from skyledger.streaming import alerts, capture, events, messages, positions
@@ -27,6 +27,9 @@ from skyledger.streaming.alerts import ALERTS, Bursts
 from skyledger.streaming.follow import CATCH_UP, Follower, Step, StreamOptions
 from skyledger.streaming.messages import DELIVERED
 
+# The position of the record that a republished one came from.
+_SOURCE = ("source_topic AS topic", "partition_no", "offset_no")
+
 
 def cdc_history_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
@@ -54,9 +57,9 @@ def cdc_rekey_republish(
 ) -> DataFrame:
     """Republish captured aircraft and client changes as flat JSON under their id, with a table of the last records."""
     run = _Run(spark, data_dir, output, options)
-    stored = run.follow("cdc_log", capture.republish_by_id, feeds=[*capture.REKEYED_TOPICS.values()])
+    stored = run.follow("cdc_log", capture.republish_by_id, feeds=capture.REKEYED_TOPICS)
     values = [*AIRCRAFT.values, *CLIENT.values]
-    return capture.republished(stored).select("out_topic", *POSITION, "id", "record_value", *values)
+    return capture.republished(stored).selectExpr("topic AS out_topic", *_SOURCE, "id", "record_value", *values)
 
 
 def cdc_to_event_log(
@@ -65,8 +68,7 @@ def cdc_to_event_log(
     """Bridge the two logs during a migration, by republishing captured changes as delimited events."""
     run = _Run(spark, data_dir, output, options)
     published = run.follow("cdc_log", capture.bridge_to_events, feeds=["event_log"]).table("event_log")
-    source = ["source_topic AS topic", "partition_no", "offset_no"]
-    return published.selectExpr(*source, "topic AS out_topic", "record_ts", "record_key", "record_value")
+    return published.selectExpr(*_SOURCE, "topic AS out_topic", "record_ts", "record_key", "record_value")
 
 
 def table_key_filter(
@@ -79,8 +81,9 @@ def table_key_filter(
 ) -> DataFrame:
     """Keep the latest-value table of the aircraft whose id meets a SQL condition, and republish its changes."""
     run = _Run(spark, data_dir, output, options)
-    step = partial(capture.follow_table, entity=AIRCRAFT, condition=F.expr(key_condition))
-    stored = run.follow("cdc_log", step, feeds=["table_changes"], only=may_concern(AIRCRAFT))
+    topic = "aircraft-filtered"
+    step = partial(capture.follow_table, entity=AIRCRAFT, condition=F.expr(key_condition), topic=topic)
+    stored = run.follow("cdc_log", step, feeds=[topic], only=may_concern(AIRCRAFT))
     return stored.table("latest").select(*AIRCRAFT.columns, "offset_no")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,13 @@ def read_topics(spark: SparkSession, servers: str, topics: Sequence[str]) -> Dat
     return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
-def write_records(records: DataFrame, servers: str) -> None:
-    """Send log records to their topics. Delivery is at least once, as always with Spark's Kafka sink."""
-    to_kafka(records).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+def subscriber(servers: str) -> Callable[[str, DataFrame, int], None]:
+    """A subscriber for the jobs that republish records, which sends each batch on to its topics, at least once."""
+
+    def send(_table: str, records: DataFrame, _version: int) -> None:
+        to_kafka(records).write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+    return send
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

@@ -40,9 +40,10 @@ MERGE_AFTER = 16
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table, optionally with a subfolder for each value of a column such as the topic."""
 
     rows: DataFrame
+    folder_per: str | None = None
 
 
 @dataclass(frozen=True)
@@ -93,9 +94,11 @@ class Version:
 
     def table(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A whole table. If it doesn't exist yet and ``like`` is given, no rows with the columns of ``like``."""
-        if name not in self and like is not None:
-            return self.spark.createDataFrame([], like.schema).limit(0)
-        return self._content(self._tables[name])
+        if name in self:
+            return self._content(self._tables[name])
+        if like is None:
+            raise KeyError(f"version {self.number} of {self.folder} has no table {name}, only {self.names}")
+        return like.limit(0)
 
     def parts(self, name: str) -> list[str]:
         """The folders that make up a table, relative to the output folder."""
@@ -119,9 +122,10 @@ class Version:
 
     def _read(self, table: _Table, parts: Sequence[str]) -> DataFrame:
         paths = [escape_glob(f"{self.folder}/{part}") for part in parts]
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if not table.key:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        return self.spark.read.schema(f"{table.schema}, {REMOVED} boolean").parquet(*paths).fillna({REMOVED: False})
+            return reader.schema(table.schema).parquet(*paths)
+        return reader.schema(f"{table.schema}, {REMOVED} boolean").parquet(*paths).fillna({REMOVED: False})
 
 
 class Store:
@@ -192,7 +196,11 @@ class Store:
 
         def save(rows: DataFrame) -> str:
             part = f"{name}/{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(f"{self.folder}/{part}")
+            writer = rows.write
+            if isinstance(write, Append) and write.folder_per:
+                # The folders are named after a copy of the column, so that each file is complete on its own.
+                writer = rows.withColumn("for", F.col(write.folder_per)).write.partitionBy("for")
+            writer.parquet(f"{self.folder}/{part}")
             return part
 
         schema = ", ".join(f"{column} {kind}" for column, kind in write.rows.dtypes if column != REMOVED)
@@ -216,5 +224,5 @@ class Store:
 
 def _version_of(part: str) -> float:
     """The version for which a part was written; infinity for a folder that is not named like a part."""
-    named = re.fullmatch(r"\w+/([0-9]{6,})-[0-9a-f]{8}", part)
+    named = re.fullmatch(r"[-\w]+/([0-9]{6,})-[0-9a-f]{8}", part)
     return int(named[1]) if named else math.inf

@@ -87,7 +87,7 @@ class Tables:
 
         Of a published log, the stream sees the parts that exist when it starts, and later ones after a restart.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", name in self._published)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         paths = self._published.parts(name) if name in self._published else [f"{name}.parquet"]

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.formats.messages import BOOKINGS, FLIGHTS, Topic, read_messages
+from skyledger.formats.messages import BOOKINGS, FLIGHTS, Topic, is_on, read_messages
 from skyledger.functions.times import MILLIS_PER_DAY, millis_of_wall_clock
 from skyledger.model import LOG_ORDER, POSITION, UPDATE
 from skyledger.operators.frames import pin, union_all
-from skyledger.operators.joins import join_as_of, lookup
+from skyledger.operators.joins import join_as_of, lookup, narrowed
 from skyledger.sources.store import REMOVED, Append, Replace, Upsert, Version, Writes
 from skyledger.streaming.increments import unseen
 
@@ -48,7 +48,7 @@ class Bursts:
 
         windows = self._tally(fresh.where("NOT is_too_late"))
         if "windows" in stored:
-            earlier = stored.table("windows").join(windows, key, "left_semi")
+            earlier = narrowed(stored.table("windows"), windows.select(*key)).join(windows, key, "left_semi")
             merged = [F.sum("record_count").alias("record_count"), *[F.max(m).alias(m) for m in self.topic.members]]
             windows = windows.unionByName(earlier).groupBy(*key).agg(*merged)
         windows = pin(windows)
@@ -91,17 +91,17 @@ def flag_late_updates(records: DataFrame, stored: Version, notice_ms: int = MILL
     messages = pin(read_messages(records, FLIGHTS, BOOKINGS).where(relevant).distinct())
 
     def fresh(topic: Topic, table: str) -> DataFrame:
-        rows = messages.where(F.col("topic") == topic.name).select(*POSITION, "record_ts", *topic.key, *topic.members)
+        rows = messages.where(is_on(topic)).select(*POSITION, "record_ts", *topic.key, *topic.members)
         return pin(unseen(rows, stored, table)) if table in stored else rows
 
     updates, schedules = fresh(BOOKINGS, "updates"), fresh(FLIGHTS, "schedules")
     due, known = updates.withColumn("is_new", F.lit(True)), schedules
     if "updates" in stored:
         since = schedules.groupBy("flight_id").agg(F.min("record_ts").alias("since"))
-        outdated = lookup(stored.table("updates"), since, ["flight_id"], "inner", POSITION).where("record_ts >= since")
+        candidates = narrowed(stored.table("updates"), schedules.select("flight_id"))
+        outdated = lookup(candidates, since, ["flight_id"], "inner", POSITION).where("record_ts >= since")
         due = pin(union_all([due, outdated.drop("since")]))
-        flights = due.select("flight_id").distinct()
-        known = schedules.unionByName(lookup(stored.table("schedules"), flights, ["flight_id"], "left_semi", POSITION))
+        known = schedules.unionByName(narrowed(stored.table("schedules"), due.select("flight_id")))
 
     judged = join_as_of(due, known, ["flight_id"], F.col("record_ts"), F.col("record_ts"), POSITION)
     judged = judged.withColumn("departure", F.col("in_force.departure"))

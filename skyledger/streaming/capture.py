@@ -23,11 +23,15 @@ from skyledger.model import (
     Entity,
 )
 from skyledger.operators.frames import pin, union_all
+from skyledger.operators.joins import narrowed, without
 from skyledger.sources.store import REMOVED, Append, Upsert, Version, Writes
-from skyledger.streaming.increments import append_unseen, newer, unseen, upsert_newer
+from skyledger.streaming.increments import append_unseen, newer, unseen
 
-# The topics of re-keyed changes, and the tables that hold them.
-REKEYED_TOPICS = {topic: topic.replace("-", "_") for topic in ("aircraft-stream", "client-stream", "client-table")}
+# The topics of re-keyed changes. Like every topic that is published here, each is kept in a table of its name.
+AIRCRAFT_STREAM, CLIENT_STREAM, CLIENT_TABLE = REKEYED_TOPICS = ("aircraft-stream", "client-stream", "client-table")
+
+# A republished record keeps the partition and offset of its source, and names the source's topic.
+_SOURCE_ORDER = ("offset_no", "partition_no", "source_topic")
 
 
 def history_table(entity: Entity) -> str:
@@ -64,61 +68,69 @@ def merge_into_replica(records: DataFrame, stored: Version) -> Writes:
 def republish_by_id(records: DataFrame, stored: Version) -> Writes:
     """Republish aircraft and client changes as flat JSON under their id, and keep each client's last record."""
     logged, rejected = _decode(records)
-    aircraft, clients = (_flat_json(rows_of(logged, e, *POSITION, "record_ts"), e) for e in (AIRCRAFT, CLIENT))
+
+    def rekeyed(entity: Entity, topic: str) -> DataFrame:
+        return _as_flat_json(rows_of(logged, entity, *POSITION, "record_ts"), entity, topic)
+
+    key = ["record_key"]
     return {
-        **append_unseen(stored, quarantine=rejected, aircraft_stream=aircraft, client_stream=clients),
-        **upsert_newer(clients, stored, "client_table", ["record_key"]),
+        AIRCRAFT_STREAM: Append(unseen(rekeyed(AIRCRAFT, AIRCRAFT_STREAM), stored, AIRCRAFT_STREAM, _SOURCE_ORDER)),
+        CLIENT_STREAM: Append(unseen(rekeyed(CLIENT, CLIENT_STREAM), stored, CLIENT_STREAM, _SOURCE_ORDER)),
+        CLIENT_TABLE: Upsert(newer(rekeyed(CLIENT, CLIENT_TABLE), stored, CLIENT_TABLE, key, _SOURCE_ORDER), key),
+        **append_unseen(stored, quarantine=rejected),
     }
 
 
 def republished(stored: Version) -> DataFrame:
-    """The records of the re-keyed topics, each with its ``out_topic`` and the values that its JSON holds."""
-    records = union_all(stored.table(t).withColumn("out_topic", F.lit(topic)) for topic, t in REKEYED_TOPICS.items())
+    """The records of the re-keyed topics, each with the values that its JSON holds."""
     members = ", ".join(f"{column} {kind}" for column, kind in {**AIRCRAFT.types, **CLIENT.types}.items())
+    records = union_all(stored.table(topic) for topic in REKEYED_TOPICS)
     return records.select("*", F.inline(F.array(F.from_json("record_value", members))))
 
 
 def bridge_to_events(records: DataFrame, stored: Version) -> Writes:
-    """Republish every change as a delimited event on its entity's topic, stamped with the time of the change.
-
-    An event keeps the partition and offset of its source, and names its ``source_topic``.
-    """
+    """Republish every change as a delimited event on its entity's topic, stamped with the time of the change."""
     logged, rejected = _decode(records)
     encoded = events.encode(logged)
-    moved = {"source_topic": F.col("topic"), "topic": F.col("entity"), "record_ts": F.col("changed_at")}
-    published = encoded.where("reason IS NULL").withColumns(moved).select(*RECORD, "source_topic")
+    publishable = encoded.where("reason IS NULL").withColumn("record_ts", F.col("changed_at"))
+    published = unseen(_moved(publishable, F.col("entity")), stored, "event_log", _SOURCE_ORDER)
     return {
-        "event_log": Append(unseen(published, stored, "event_log", ["source_topic", "partition_no", "offset_no"])),
+        "event_log": Append(published, folder_per="topic"),
         **append_unseen(stored, quarantine=rejected.unionByName(unreadable(encoded))),
     }
 
 
-def follow_table(records: DataFrame, stored: Version, entity: Entity, condition: Column) -> Writes:
-    """Keep the last image of the keys that meet ``condition``, whatever its op, and publish each change of that table.
+def follow_table(records: DataFrame, stored: Version, entity: Entity, condition: Column, topic: str) -> Writes:
+    """Keep the last image of the keys that meet ``condition``, whatever its op, and publish that table's changes.
 
     The condition is applied first, so no state is kept for other keys.
     """
     logged = rows_of(images(capture.read_changes(records, entity)), entity, *POSITION, "record_ts")
     changed = pin(newer(logged.where(condition), stored, "latest", entity.key))
-    return {"latest": Upsert(changed, entity.key), "table_changes": Append(_flat_json(changed, entity))}
+    return {"latest": Upsert(changed, entity.key), topic: Append(_as_flat_json(changed, entity, topic))}
 
 
 def track_occupancy(records: DataFrame, stored: Version) -> Writes:
-    """Keep the ``occupancy`` table current, by counting again the flights that the batch touches."""
+    """Keep the ``occupancy`` table current, by counting again the flights that the batch touches.
+
+    The counts come from each booking's last change, and not from adding up creates and deletes, which may be lost,
+    late or sent twice.
+    """
     entities = (AIRCRAFT, FLIGHT, BOOKING)
     logged = pin(images(capture.read_changes(records, *entities)))
     writes, changed, live = {}, {}, {}
     for entity in entities:
         table = f"latest_{entity.table}"
         rows = pin(newer(rows_of(logged, entity, *POSITION, "op"), stored, table, entity.key))
-        untouched = stored.table(table, like=rows).join(rows, list(entity.key), "left_anti")
-        writes[table] = Upsert(rows, entity.key)
-        changed[entity], live[entity] = rows, untouched.unionByName(rows).where(F.col("op") != DELETE)
+        merged = rows.unionByName(without(stored.table(table, like=rows), rows.select(*entity.key)))
+        writes[table], changed[entity] = Upsert(rows, entity.key), rows
+        live[entity] = merged.where(F.col("op") != DELETE)
 
     refitted = live[FLIGHT].join(changed[AIRCRAFT].selectExpr("id AS aircraft_id"), "aircraft_id", "left_semi")
     touched = changed[BOOKING].select("flight_id").union(changed[FLIGHT].select("id")).union(refitted.select("id"))
-    current = occupancies(live[BOOKING], capacities(live[FLIGHT], live[AIRCRAFT]))
-    revised = touched.distinct().join(current, "flight_id", "left").withColumn(REMOVED, F.col("booked").isNull())
+    touched = pin(touched.distinct())
+    current = occupancies(narrowed(live[BOOKING], touched), capacities(live[FLIGHT], live[AIRCRAFT]))
+    revised = touched.join(current, "flight_id", "left").withColumn(REMOVED, F.col("booked").isNull())
     return {**writes, "occupancy": Upsert(revised, ["flight_id"])}
 
 
@@ -128,6 +140,10 @@ def _decode(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return capture.accepted(classified), capture.rejected(classified)
 
 
-def _flat_json(rows: DataFrame, entity: Entity) -> DataFrame:
+def _as_flat_json(rows: DataFrame, entity: Entity, topic: str) -> DataFrame:
     texts = {"record_key": entity_key(entity), "record_value": F.to_json(F.struct(*entity.columns))}
-    return rows.withColumns(texts).select(*RECORD)
+    return _moved(rows.withColumns(texts), F.lit(topic))
+
+
+def _moved(records: DataFrame, topic: Column) -> DataFrame:
+    return records.withColumns({"source_topic": F.col("topic"), "topic": topic}).select(*RECORD, "source_topic")

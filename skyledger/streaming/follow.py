@@ -49,13 +49,13 @@ class Follower:
     Attributes:
         stream: Its input.
         step: What it makes of each batch.
-        feeds: The tables whose new rows go to the subscriber.
+        feeds: The tables that hold its result. Their new rows go to the subscriber.
         is_stateful: Whether the stream is an aggregate, whose batches are the rows that changed in Spark's state.
     """
 
     stream: DataFrame
     step: Step
-    feeds: Sequence[str] = ()
+    feeds: Sequence[str]
     is_stateful: bool = False
 
     def start(self, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
@@ -82,7 +82,7 @@ class Follower:
         """Run until the stream ends or is stopped, and return the stored tables, which are empty if no batch came."""
         self.start(store, options).awaitTermination()
         stored = store.current()
-        if stored.names:
+        if all(name in stored for name in self.feeds):
             return stored
         nothing = store.spark.createDataFrame([], self.stream.schema)
         return store.publish("empty tables", lambda empty: self.step(nothing, empty))

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model import LOG_ORDER, POSITION
+from skyledger.model import LOG_ORDER
 from skyledger.operators.frames import latest, pin
-from skyledger.sources.store import Append, Upsert, Version, Writes
+from skyledger.operators.joins import narrowed
+from skyledger.sources.store import Append, Version, Writes
 
 
-def unseen(rows: DataFrame, stored: Version, table: str, identity: Sequence[str] = POSITION) -> DataFrame:
+def unseen(rows: DataFrame, stored: Version, table: str, identity: Sequence[str] = LOG_ORDER) -> DataFrame:
     """The records that ``table`` doesn't hold yet, each once.
 
     A copy has the ``record_ts`` of its original, so only the stored files of the batch's time span are read.
@@ -26,24 +27,22 @@ def unseen(rows: DataFrame, stored: Version, table: str, identity: Sequence[str]
     rows = pin(rows)
     span = rows.selectExpr("unix_micros(min(record_ts))", "unix_micros(max(record_ts))").first()
     recent = stored.table(table).where(F.col("record_ts").between(*[F.timestamp_micros(F.lit(t or 0)) for t in span]))
-    return rows.join(recent, list(identity), "left_anti").select(*rows.columns)
+    return rows.join(narrowed(recent, rows.select(*identity)), list(identity), "left_anti").select(*rows.columns)
 
 
-def newer(rows: DataFrame, stored: Version, table: str, key: Sequence[str]) -> DataFrame:
+def newer(
+    rows: DataFrame, stored: Version, table: str, key: Sequence[str], order: Sequence[str] = LOG_ORDER
+) -> DataFrame:
     """Each key's last record, if it comes after the one that ``table`` holds for the key."""
-    last = latest(rows, key)
+    last = latest(rows, key, order)
     if table not in stored:
         return last
-    held = stored.table(table).select(*key, F.struct(*LOG_ORDER).alias("_held"))
+    last, place = pin(last), F.struct(*order)
+    held = narrowed(stored.table(table), last.select(*key)).select(*key, place.alias("_held"))
     compared = last.join(held, list(key), "left")
-    return compared.where(F.col("_held").isNull() | (F.struct(*LOG_ORDER) > F.col("_held"))).select(*rows.columns)
+    return compared.where(F.col("_held").isNull() | (place > F.col("_held"))).select(*rows.columns)
 
 
 def append_unseen(stored: Version, **tables: DataFrame) -> Writes:
     """The writes that add to each table the records it doesn't hold yet."""
     return {table: Append(unseen(rows, stored, table)) for table, rows in tables.items()}
-
-
-def upsert_newer(rows: DataFrame, stored: Version, table: str, key: Sequence[str]) -> Writes:
-    """The write that keeps a table at each key's last record in log order."""
-    return {table: Upsert(newer(rows, stored, table, key), key)}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.formats import messages
 from skyledger.formats.messages import CLIENTS, TOPICS, Topic
@@ -12,7 +11,7 @@ from skyledger.model import POSITION
 from skyledger.operators.frames import latest, pin
 from skyledger.operators.joins import lookup
 from skyledger.sources.store import Upsert, Version, Writes
-from skyledger.streaming.increments import append_unseen, upsert_newer
+from skyledger.streaming.increments import append_unseen, newer
 
 # The table of the messages that a job has passed on.
 DELIVERED = "delivered"
@@ -41,8 +40,8 @@ def keep_tables(records: DataFrame, stored: Version) -> Writes:
     decoded = pin(slim(messages.decode(records)))
     writes = append_unseen(stored, quarantine=unreadable(decoded))
     for topic in TOPICS:
-        rows = readable(decoded).where(F.col("topic") == topic.name).select(*topic.key, *topic.members, *POSITION)
-        writes |= upsert_newer(rows, stored, topic.name, topic.key)
+        rows = readable(decoded).where(messages.is_on(topic)).select(*topic.key, *topic.members, *POSITION)
+        writes[topic.name] = Upsert(newer(rows, stored, topic.name, topic.key), topic.key)
     return writes
 
 

@@ -110,7 +110,7 @@ class _Maker:
         payload = {"op": self.rng.choice("ccruuuuuddxC"), "ts_ms": _millis(self.instant()), "source": {"ts_ms": 1}}
         for side, row in (("before", before | key), ("after", after)):
             payload[side] = self.spoiled({c: _millis(v) if c == "datetime" else v for c, v in row.items()})
-        name = f"db.air.{entity.name}.Key" if self.chance(0.95) else self.rng.choice(["Client", "a.b.client.Key", "a.b"])
+        name = f"db.air.{entity.name}.Key" if self.chance(0.95) else self.rng.choice(["Client", "a.b.client", "a.b"])
         key_text = self.text_of({"schema": self.spoiled({"name": name, "type": "struct"}), "payload": key})
         return f"db.air.{entity.name}", key, key_text, self.text_of({"payload": self.spoiled(payload)})
 

@@ -36,8 +36,8 @@ class OneByOne:
         for seq, command in sorted({row["seq"]: row for row in read_table(folder, "command_queue")}.items()):
             changed_before = len(self.changes)
             outcome = "invalid" if seq in invalid else self._run(command)
-            changed = len(self.changes) - changed_before
-            self.outcomes.append({"seq": seq, "command": command["command"], "outcome": outcome, "rows_changed": changed})
+            effect = {"outcome": outcome, "rows_changed": len(self.changes) - changed_before}
+            self.outcomes.append({"seq": seq, "command": command["command"], **effect})
 
     def rows(self, table):
         return list(self.tables[table].values())

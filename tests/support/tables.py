@@ -72,12 +72,16 @@ def tuples(result):
 
 def assert_same_rows(actual, expected):
     """Compare two results, or lists of dicts, as bags of rows."""
-    got, wanted = (Counter(map(_frozen, rows if isinstance(rows, list) else dicts(rows))) for rows in (actual, expected))
+    got, wanted = _bag(actual), _bag(expected)
     if got != wanted:
         surplus, missing = (sorted(map(dict, rows), key=repr) for rows in (got - wanted, wanted - got))
         raise AssertionError(f"{len(surplus)} unexpected rows: {surplus[:2]}\n{len(missing)} missing: {missing[:2]}")
 
 
+def _bag(rows):
+    return Counter(map(_frozen, rows if isinstance(rows, list) else dicts(rows)))
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple((name, _frozen(value[name])) for name in sorted(value))

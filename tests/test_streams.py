@@ -133,8 +133,8 @@ def test_late_updates_follow_the_schedule_as_it_then_was(spark, tmp_path):
         add_file(tmp_path, "json_log", records)
         return tuples(streams.late_booking_updates(spark, tmp_path, tmp_path / "output").select("offset_no", "diff_ms"))
 
-    updates = [booking(1, at(hours=23)), booking(2, at(hours=24)), booking(3, at(hours=49)), booking(4, at(days=2), "c")]
-    assert run(updates) == []
+    updates = [booking(1, at(hours=23)), booking(2, at(hours=24)), booking(3, at(hours=49))]
+    assert run([*updates, booking(4, at(hours=47), op="c")]) == []
     assert run([message(0, "flights", 4, at(), departure="2024-01-03T00:00:00")]) == [(2, 86_400_000), (3, -3_600_000)]
     assert run([message(1, "flights", 4, at(hours=30), departure="2024-02-01T00:00:00")]) == [(2, 86_400_000)]
     withdrawn = Store(spark, tmp_path / "output").current().written("alerts")
