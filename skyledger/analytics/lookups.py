@@ -1,4 +1,4 @@
-"""Point lookups in bulk. One request and a billion requests share a plan, and a popular key is salted.
+"""Point lookups in bulk. A popular key is salted, and a few requests filter the log before it is shuffled.
 
 The database wins over the log: a key in its table is ``PRESENT``, a key that only the log knows is ``DELETED``.
 """
@@ -33,16 +33,18 @@ from skyledger.operators.joins import join_as_of, lookup, narrowed
 
 def answer(requests: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Each request with the table's row for its key; by default requests without one are left out."""
-    answered = lookup(requests, narrowed(table, requests.select(*key)), key, how, ["request_id"])
+    answered = lookup(requests, table, key, how, ["request_id"])
     return answered.select(*requests.columns, *[column for column in table.columns if column not in key])
 
 
-def last_known_rows(table: DataFrame, logged: DataFrame, entity: Entity) -> DataFrame:
-    """Every key's current row, or else its last logged image, with its ``status``. Keys have their qualified names."""
+def last_known_rows(requests: DataFrame, table: DataFrame, logged: DataFrame, entity: Entity) -> DataFrame:
+    """Each request with its key's current row, or else its last logged image, and the ``status`` that says which."""
+    key = entity.qualified_key
     candidates = union_all([table.withColumn("in_table", F.lit(True)), logged.select(*LOG_ORDER, *entity.columns)])
-    best = latest(candidates, entity.key, ["in_table", *LOG_ORDER])
-    columns = [f"{column} AS {entity.qualified(column)}" for column in entity.columns]
-    return best.selectExpr(*columns, f"if(in_table, '{PRESENT}', '{DELETED}') AS status")
+    candidates = narrowed(candidates.withColumnsRenamed(dict(zip(entity.key, key))), requests.select(*key))
+    best = latest(candidates, key, ["in_table", *LOG_ORDER])
+    status = f"if(in_table, '{PRESENT}', '{DELETED}') AS status"
+    return answer(requests, best.selectExpr(*key, *entity.values, status), key)
 
 
 def seat_holders(
@@ -76,10 +78,6 @@ def statuses(requests: DataFrame, tables: Mapping[Entity, DataFrame], changes: D
 
     ``status_without_log`` shows what the tables alone can tell, for which a missing key is just ``UNKNOWN``.
     """
-    logged = images(changes).withColumn("entity_key", entity_key(*tables))
-    sightings = stack(tables).selectExpr(*ROW_KEY, "true AS in_table").union(logged.selectExpr(*ROW_KEY, "false"))
-    known = sightings.groupBy(*ROW_KEY).agg(F.bool_or("in_table").alias("in_table"))
-
     # Unlike concat_ws, || gives null for a null id, so such a key matches nothing.
     keys = {e.table: f" || '{SEPARATOR}' || ".join(f"string({c})" for c in e.qualified_key) for e in tables}
     asked = requests.where(F.col("kind").isin(*keys)).selectExpr(
@@ -88,6 +86,9 @@ def statuses(requests: DataFrame, tables: Mapping[Entity, DataFrame], changes: D
         f"{case_of('kind', {entity.table: repr(entity.name) for entity in tables})} AS entity",
         f"{case_of('kind', keys)} AS entity_key",
     )
+    logged = images(changes).withColumn("entity_key", entity_key(*tables))
+    sightings = stack(tables).selectExpr(*ROW_KEY, "true AS in_table").union(logged.selectExpr(*ROW_KEY, "false"))
+    known = narrowed(sightings, asked.select(*ROW_KEY)).groupBy(*ROW_KEY).agg(F.bool_or("in_table").alias("in_table"))
     return answer(asked, known, ROW_KEY, "left").selectExpr(
         "request_id",
         "kind",

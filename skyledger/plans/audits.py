@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.analytics import attributes, audits, history, monitoring
+from skyledger.analytics import attributes, audits, history, integrity, monitoring
 from skyledger.commands import queue
 from skyledger.formats import capture, events, messages
 from skyledger.model import BOOKING, CLIENT, ENTITIES
@@ -33,6 +33,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphans(events.read_events(Tables(spark, data_dir)["event_log"], *ENTITIES))
 
 
+def check_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that break each constraint in a copy of the database, such as an export or a replica."""
+    return integrity.violations(Tables(spark, data_dir).database())
+
+
 def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find captured changes that don't follow from their key's previous one."""
     return audits.chain_breaks(capture.read_changes(Tables(spark, data_dir)["cdc_log"], *ENTITIES))

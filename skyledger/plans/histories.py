@@ -42,10 +42,17 @@ def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the versions and the status of each requested client, also of ids that never existed."""
-    tables = Tables(spark, data_dir)
-    requested = tables.requests("client", "client_id").selectExpr("client_id AS id")
-    versions = history.requested_versions(_logged(tables, CLIENT), tables[CLIENT], CLIENT, requested)
-    return versions.selectExpr("id AS client_id", "version", "op", "changed_at", *CLIENT.values, "status")
+    return _requested_versions(Tables(spark, data_dir), CLIENT)
+
+
+def flight_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the versions and the status of each requested flight, also of ids that never existed."""
+    return _requested_versions(Tables(spark, data_dir), FLIGHT)
+
+
+def booking_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the versions and the status of each requested booking, also of those that never existed."""
+    return _requested_versions(Tables(spark, data_dir), BOOKING)
 
 
 def seat_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +96,10 @@ def _logged(tables: Tables, entity: Entity) -> DataFrame:
 def _versions(tables: Tables, entity: Entity, *extra: str) -> DataFrame:
     versions = history.versions(_logged(tables, entity), tables[entity], entity)
     return versions.select(*entity.key, "version", "op", "changed_at", *extra, *entity.values, "status")
+
+
+def _requested_versions(tables: Tables, entity: Entity) -> DataFrame:
+    requested = tables.requests(entity.table, *entity.qualified_key).drop("request_id").toDF(*entity.key)
+    versions = history.requested_versions(_logged(tables, entity), tables[entity], entity, requested)
+    details = ["version", "op", "changed_at", *entity.values, "status"]
+    return versions.select(*entity.key, *details).toDF(*entity.qualified_key, *details)

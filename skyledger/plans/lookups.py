@@ -8,6 +8,7 @@ from skyledger.analytics import attributes, lookups, occupancy
 from skyledger.formats import capture
 from skyledger.model import AIRCRAFT, BOOKING, CLIENT, FLIGHT, MUTABLE_ENTITIES, Entity
 from skyledger.operators.frames import union_all
+from skyledger.operators.joins import narrowed
 from skyledger.sources.tables import Tables
 
 
@@ -69,13 +70,14 @@ def latest_attributes_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def answers(entity: Entity) -> DataFrame:
-        rows = attributes.current_rows(tables["attribute_history"], tables[entity], entity, complete=False)
-        requests = tables.requests(entity.table, "kind", *entity.qualified_key).toDF("request_id", "kind", "id")
-        return lookups.answer(requests, rows.select(*entity.columns), ["id"])
+        requests = tables.requests(entity.table, "kind", *entity.qualified_key)
+        history = narrowed(tables["attribute_history"], requests.select(*entity.qualified_key))
+        rows = attributes.current_rows(history, tables[entity], entity, complete=False).select(*entity.columns)
+        return lookups.answer(requests.toDF("request_id", "kind", "id"), rows, ["id"])
 
     return union_all([answers(CLIENT), answers(FLIGHT)])
 
 
 def _last_known(tables: Tables, entity: Entity) -> DataFrame:
-    rows = lookups.last_known_rows(tables[entity], capture.read_images(tables["cdc_log"], entity), entity)
-    return lookups.answer(tables.requests(entity.table, *entity.qualified_key), rows, entity.qualified_key)
+    requests = tables.requests(entity.table, *entity.qualified_key)
+    return lookups.last_known_rows(requests, tables[entity], capture.read_images(tables["cdc_log"], entity), entity)

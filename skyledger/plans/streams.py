@@ -20,6 +20,7 @@ from skyledger.formats.changes import stack
 from skyledger.formats.messages import BOOKINGS, CLIENTS, FLIGHTS, TOPICS, is_on
 from skyledger.model import AIRCRAFT, CLIENT, ENTITIES, MUTABLE_ENTITIES, POSITION, SEPARATOR, stacked_values
 from skyledger.operators.frames import spread, union_all
+from skyledger.operators.joins import narrowed
 from skyledger.sources.store import Store, Version, Writes
 from skyledger.sources.tables import JSON_LOGS, LOGS, Tables
 from skyledger.streaming import alerts, capture, events, messages, positions
@@ -171,7 +172,8 @@ def materialized_pull_query(
     changed = messages.latest_messages(run.stream("json_log"), CLIENTS)
     step = partial(messages.store_latest, topic=CLIENTS)
     clients = run.finish(Follower(changed, step, feeds=[CLIENTS.name], is_stateful=True)).table(CLIENTS.name)
-    return lookups.answer(run.tables.requests("client", "client_id"), clients.drop(*POSITION), CLIENTS.key)
+    requests = run.tables.requests("client", "client_id")
+    return lookups.answer(requests, narrowed(clients.drop(*POSITION), requests.select("client_id")), CLIENTS.key)
 
 
 def client_change_bursts(
