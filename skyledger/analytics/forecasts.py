@@ -72,14 +72,18 @@ def booking_examples(logged_bookings: DataFrame, logged_flights: DataFrame) -> D
 
 
 def train_deletion_model(examples: DataFrame, until: date) -> PipelineModel:
-    """Fit a logistic regression to the examples whose whole horizon lies before ``until``."""
+    """Fit a logistic regression to the examples whose whole horizon lies before ``until``.
+
+    Examples with the same rounded features are counted first, so the optimiser iterates over a few hundred weighted
+    rows, however many bookings there are.
+    """
     horizon_end = F.unix_millis("created_at") + HORIZON_DAYS * MILLIS_PER_DAY
     settled = examples.where(horizon_end < F.unix_millis(midnight(until)))
-    # One blank example of each class, so that there is a model even when the log has no examples yet.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    training = union_all([settled.selectExpr("double(deleted) AS label", *_BOOKING_FEATURES), prior]).fillna(0.0)
+    rounded = settled.selectExpr("double(deleted) AS label", *[f"round({n}, 1) AS {n}" for n in _BOOKING_FEATURES])
+    counted = pin(_with_prior(rounded).fillna(0.0).groupBy(*rounded.columns).count())
     assembler = VectorAssembler(inputCols=list(_BOOKING_FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5)]).fit(training)
+    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-5)
+    return Pipeline(stages=[assembler, regression]).fit(counted)
 
 
 def score_bookings(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -118,11 +122,9 @@ def flight_examples(flight: DataFrame, aircraft: DataFrame, booking: DataFrame)
 def train_occupancy_model(examples: DataFrame) -> PipelineModel:
     """Fit a ridge regression of the share of seats booked, which unlike their number carries over between aircraft."""
     shares = examples.where("seats > 0").selectExpr("booked / seats AS label", *_FLIGHT_FEATURES)
-    # One empty and one full flight without features, so that there is a model even without any earlier flights.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     hasher = FeatureHasher(inputCols=list(_FLIGHT_FEATURES), outputCol="features", numFeatures=1 << 15)
     regression = LinearRegression(regParam=0.1, maxIter=25, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(union_all([shares, prior]))
+    return Pipeline(stages=[hasher, regression]).fit(_with_prior(shares))
 
 
 def forecast_bookings(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -139,3 +141,8 @@ def forecast_quality(forecast: DataFrame, learned: DataFrame) -> DataFrame:
         F.expr("avg(abs(predicted_booked - booked)) AS mean_absolute_error"),
         F.avg(F.abs(F.col("booked") - usual)).alias("baseline_error"),
     )
+
+
+def _with_prior(training: DataFrame) -> DataFrame:
+    """Add two examples without features, labelled 0 and 1, so that there is a model even before there is data."""
+    return union_all([training, training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")])

@@ -20,7 +20,7 @@ from skyledger.model import BOOKING, CLIENT, DELETE, ENTITIES, FLIGHT, Entity
 from skyledger.operators.frames import pin
 from skyledger.operators.joins import few_keys, narrowed
 from skyledger.sources.store import REMOVED, Append, Replace, Upsert, Version, Writes
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Tables, published_table
 
 Judge = Callable[[DataFrame, Mapping[Entity, DataFrame]], Effects]
 SideEffect = Callable[["Database", Effects], Writes]
@@ -33,16 +33,17 @@ class Database:
     source: Tables
     stored: Version
 
-    def table(self, entity: Entity) -> DataFrame:
-        """An entity's current rows."""
-        return self.stored.table(entity.table) if entity.table in self.stored else self.source[entity]
+    def table(self, name: str) -> DataFrame:
+        """The current rows of an entity's table, or of ``attribute_history``."""
+        published = published_table(self.stored, name)
+        return self.source[name] if published is None else published
 
     def tables_for(self, batch: DataFrame) -> dict[Entity, DataFrame]:
         """Each entity's current rows, as far as they can matter to the flights, clients and emails that a batch names.
 
         A small batch thus filters the large tables as they are scanned, and never shuffles them.
         """
-        tables = {entity: self.table(entity) for entity in ENTITIES}
+        tables = {entity: self.table(entity.table) for entity in ENTITIES}
         tables[FLIGHT] = narrowed(tables[FLIGHT], batch.selectExpr("flight_id AS id"))
         tables[BOOKING] = narrowed(tables[BOOKING], batch.select("flight_id"))
         tables[CLIENT] = _named_clients(tables[CLIENT], batch)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import pin, pin_as_table, union_all
+from skyledger.operators.frames import pin, pin_as_table
 from skyledger.operators.joins import lookup
 from skyledger.session import rows_per_task
 
@@ -54,17 +52,18 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
 
     A breadth-first search from all nodes at once, in which each pass extends only the paths found by the last one.
     """
-    edges = pin(edges.where(F.col("origin") != F.col("destination")).select("origin", "destination").distinct())
-    onward = edges.toDF("via", "destination")
-    levels = [edges.withColumn("hops", F.lit(1))]
-    for hops in count(2):
-        extended = levels[-1].withColumnRenamed("destination", "via").join(onward, "via")
-        pairs = extended.where(F.col("origin") != F.col("destination")).select("origin", "destination").distinct()
-        found = pin(pairs.join(union_all(levels), ["origin", "destination"], "left_anti"))
-        if found.isEmpty():
-            break
-        levels.append(found.withColumn("hops", F.lit(hops)))
-    return union_all(levels)
+    edges = pin(edges.where("origin <> destination").select("origin", "destination").distinct())
+    onward = edges.toDF("via", "next")
+    if edges.count() <= rows_per_task(edges.sparkSession):
+        onward = F.broadcast(onward)
+
+    paths = edges.selectExpr("*", "1 AS hops", "true AS is_new")
+    while not paths.where("is_new").isEmpty():
+        extended = paths.where("is_new").withColumnRenamed("destination", "via").join(onward, "via")
+        candidates = extended.where("origin <> next").selectExpr("origin", "next", "hops + 1", "true")
+        pairs = paths.withColumn("is_new", F.lit(False)).union(candidates).groupBy("origin", "destination")
+        paths = pin(pairs.agg(F.min("hops").alias("hops"), F.bool_and("is_new").alias("is_new")))
+    return paths.drop("is_new")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from skyledger.formats import attributes as layout
 from skyledger.formats import capture
 from skyledger.formats.changes import images, rows_of
 from skyledger.model import AIRCRAFT, BOOKING, CLIENT, FLIGHT, MUTABLE_ENTITIES, POSITION
-from skyledger.operators.frames import pin, union_all
+from skyledger.operators.frames import pin
 from skyledger.operators.ordered import in_order, row_number
 from skyledger.sources.store import Replace, Store, Version, Writes
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Tables, published_table
 
 
 def split_attribute_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def split_attribute_histories(spark: SparkSession, data_dir: str, output: str |
         return {name: Replace(rows) for name, rows in split.items()}
 
     stored = Store(spark, output).publish(f"attribute tables of {tables.fingerprint('cdc_log')}", convert)
-    return union_all(stored.table(name) for name in layout.TABLES).select(*POSITION, *layout.COLUMNS)
+    return published_table(stored, "attribute_history").select(*POSITION, *layout.COLUMNS)
 
 
 def latest_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from skyledger.formats.changes import images, rows_of
 from skyledger.model import AIRCRAFT, AIRPORT, BOOKING, CLIENT, FLIGHT, LOG_ORDER, Entity
 from skyledger.operators.frames import pin, union_all
 from skyledger.sources.store import Append, Store, Version, Writes
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Tables, published_table
 
 
 def create_airports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ def commands_to_attribute_history(spark: SparkSession, data_dir: str, output: st
     """Apply the whole queue in order to the per-attribute layout, where emails may repeat. Returns the new history."""
     judge = partial(serial.apply_in_order, unique_emails=False)
     stored = _apply(Tables(spark, data_dir), output, None, judge, side_effects.keep_attribute_layout)
-    return side_effects.stored_history(stored)
+    return published_table(stored, "attribute_history")
 
 
 def commands_to_client_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.formats import attributes
 from skyledger.model import ENTITIES, POSITION, Entity
-from skyledger.operators.frames import spread
+from skyledger.operators.frames import spread, union_all
 from skyledger.sources.files import Folder, escape_glob
-from skyledger.sources.store import Store
+from skyledger.sources.store import Store, Version
 from skyledger.sources.text import read_lines
 
 LOGS = ("cdc_log", "event_log", "json_log")
@@ -40,6 +41,12 @@ SCHEMAS = {
 }
 
 
+def published_table(stored: Version, name: str) -> DataFrame | None:
+    """A table of an output folder, if it has one of that name. Its attribute tables count as ``attribute_history``."""
+    pieces = attributes.TABLES if name == "attribute_history" else [name]
+    return union_all(map(stored.table, pieces)) if all(piece in stored for piece in pieces) else None
+
+
 class Tables:
     """The tables of a folder.
 
@@ -54,8 +61,9 @@ class Tables:
 
     def __getitem__(self, table: str | Entity) -> DataFrame:
         name = table.table if isinstance(table, Entity) else table
-        if name in self._published:
-            return self._published.table(name).select([field.split()[0] for field in SCHEMAS[name].split(",")])
+        published = published_table(self._published, name)
+        if published is not None:
+            return published.select([field.split()[0] for field in SCHEMAS[name].split(",")])
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
         return spread(rows, POSITION) if name in JSON_LOGS else rows
 

@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from skyledger.commands.side_effects import stored_history
 from skyledger.plans import commands, reports
 from skyledger.sources.store import Store
+from skyledger.sources.tables import Tables
 from tests.support.tables import add_file, at, tuples, write_tables
 
 NOON = datetime(2024, 1, 2, 12)
@@ -23,6 +23,10 @@ def seat(name, client_id, seat_number=None, flight_id=1):
     return name, {"flight_id": flight_id, "client_id": client_id, "seat_number": seat_number, "state": "pending"}
 
 
+def history_owners(spark, folder):
+    return tuples(Tables(spark, folder)["attribute_history"].select("flight_id", "client_id"))
+
+
 @pytest.fixture
 def airline(tmp_path):
     """Two flights of four seats; clients 1 and 2 sit in seats 1 and 3 of the first, and client 1 is on the second."""
@@ -82,7 +86,7 @@ def test_deleting_a_booking_erases_its_history_and_logs_its_last_image(spark, ai
     stored = Store(spark, tmp_path).current()
     assert tuples(stored.table("changes").select("op", "entity_key", "before.seat_number")) == [("d", "1#2", 3)]
     assert tuples(stored.table("refused").select("seq", "reason")) == [(2, "not_found"), (3, "invalid")]
-    assert tuples(stored_history(stored).select("flight_id", "client_id")) == [(None, 1), (1, None), (1, 1), (2, 1)]
+    assert history_owners(spark, tmp_path) == [(None, 1), (1, None), (1, 1), (2, 1)]
 
 
 def test_nothing_refers_to_a_deleted_flight(spark, airline, tmp_path):
@@ -91,7 +95,7 @@ def test_nothing_refers_to_a_deleted_flight(spark, airline, tmp_path):
     stored = Store(spark, tmp_path).current()
     assert tuples(stored.table("changes").select("step", "entity_key")) == [(0, "1#1"), (0, "1#2"), (1, "1")]
     assert tuples(stored.table("flight").select("id")) == tuples(stored.table("booking").select("flight_id")) == [(2,)]
-    assert tuples(stored_history(stored).select("flight_id", "client_id")) == [(None, 1), (2, 1)]
+    assert history_owners(spark, tmp_path) == [(None, 1), (2, 1)]
 
 
 def test_seats_are_assigned_until_the_flight_is_full(spark, airline):
