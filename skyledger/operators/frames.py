@@ -36,9 +36,10 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether Spark would broadcast ``rows``, by their estimated size and ``spark.sql.autoBroadcastJoinThreshold``."""
+    # The planner compares them itself, as an estimate after many joins has more digits than Python will parse.
+    state = rows.sparkSession._jsparkSession.sessionState()
+    return state.planner().JoinSelection().canBroadcastBySize(rows._jdf.queryExecution().optimizedPlan(), state.conf())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -15,8 +15,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny tasks run faster without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -49,3 +50,9 @@ def sample_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd airline"), **odd_airline(seed=1))
+
+
+@pytest.fixture(scope="session")
+def inputs(spark, strained_spark, sample_dir, odd_dir):
+    """The session and the folder of the two settings in which jobs are checked."""
+    return {"sample": (spark, sample_dir), "odd": (strained_spark, odd_dir)}

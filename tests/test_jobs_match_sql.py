@@ -8,11 +8,6 @@ from tests.support.parallel import side_by_side
 from tests.support.tables import assert_same_rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def inputs(spark, strained_spark, sample_dir, odd_dir):
-    return {"sample": (spark, sample_dir), "odd": (strained_spark, odd_dir)}
-
-
 @pytest.fixture(scope="module")
 def result_of(request, inputs):
     yield from side_by_side(request, test_job_matches_sql, lambda job, data: JOBS[job](*inputs[data]).toArrow())

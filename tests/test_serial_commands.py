@@ -1,5 +1,7 @@
 """Applying a queue in parallel equals applying it one command at a time."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.commands.effects import replay
@@ -15,19 +17,33 @@ from tests.support.one_by_one import KEYS, OneByOne
 from tests.support.tables import add_file, assert_same_rows, dicts, run_sql, tuples, write_tables
 
 
-@pytest.fixture(params=["sample", "odd"])
-def case(request, spark, strained_spark, sample_dir, odd_dir):
-    return (spark, sample_dir) if request.param == "sample" else (strained_spark, odd_dir)
+@pytest.fixture(scope="module")
+def finished(inputs, tmp_path_factory):
+    """Runs the in-order jobs side by side, and yields a function that awaits the result and output of one of them."""
+    root = tmp_path_factory.mktemp("in order")
+
+    def run(job, data):
+        output = root / f"{job.__name__} on {data}"
+        return job(*inputs[data], output).toArrow(), output
 
+    on_both = [commands.apply_commands_in_order, commands.commands_to_client_history]
+    on_odd = [commands.commands_to_event_log, commands.commands_to_attribute_history]
+    cases = [(job, "sample") for job in on_both] + [(job, "odd") for job in on_both + on_odd]
+    with ThreadPoolExecutor(len(cases)) as pool:
+        futures = {case: pool.submit(run, *case) for case in cases}
+        yield lambda job, data: futures[job, data].result()
 
-def test_outcomes_tables_and_change_log(case, tmp_path):
-    spark, folder = case
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_outcomes_tables_and_change_log(inputs, finished, data):
+    spark, folder = inputs[data]
+    outcomes, output = finished(commands.apply_commands_in_order, data)
     model = OneByOne(folder)
 
-    assert_same_rows(commands.apply_commands_in_order(spark, folder, tmp_path), model.outcomes)
+    assert_same_rows(outcomes, model.outcomes)
     assert len({row["outcome"] for row in model.outcomes}) == 6
 
-    stored = Store(spark, tmp_path).current()
+    stored = Store(spark, output).current()
     for entity in ENTITIES:
         replayed = replay(Tables(spark, folder)[entity], stored.table("changes"), entity)
         assert_same_rows(stored.table(entity.table), model.rows(entity.table))
@@ -35,11 +51,11 @@ def test_outcomes_tables_and_change_log(case, tmp_path):
     refused = [(row["seq"], row["outcome"]) for row in model.outcomes if row["outcome"] != "applied"]
     assert tuples(stored.table("refused").select("seq", "reason")) == refused
 
-    assert_same_rows(commands.apply_commands_in_order(spark, folder, tmp_path), model.outcomes)
-    assert Store(spark, tmp_path).current().number == 0
+    assert_same_rows(commands.apply_commands_in_order(spark, folder, output), model.outcomes)
+    assert Store(spark, output).current().number == 0
 
 
-def test_events_of_applied_commands(spark, odd_dir, tmp_path):
+def test_events_of_applied_commands(spark, odd_dir, finished):
     def field(value):
         return value.strftime("%Y-%m-%dT%H:%M:%S").removesuffix(":00") if hasattr(value, "strftime") else str(value)
 
@@ -56,24 +72,28 @@ def test_events_of_applied_commands(spark, odd_dir, tmp_path):
         if not any("#" in str(value) for value in change["row"].values())
     ]
 
-    assert_same_rows(commands.commands_to_event_log(spark, odd_dir, tmp_path), expected)
-    stored = Store(spark, tmp_path).current()
+    events, output = finished(commands.commands_to_event_log, "odd")
+    assert_same_rows(events, expected)
+    stored = Store(spark, output).current()
     assert stored.table("unpublishable").count() == len(changes) - len(expected) > 0
     placed = tuples(stored.table("event_log").select("topic", "record_key", "partition_no", "offset_no", "seq"))
     assert placed == sorted(placed, key=lambda row: (row[0], row[1], row[4]))
     assert len({(topic, partition, offset) for topic, _, partition, offset, _ in placed}) == len(placed)
 
 
-def test_attribute_history_after_commands(spark, odd_dir, tmp_path):
+def test_attribute_history_after_commands(spark, odd_dir, finished):
+    history, output = finished(commands.commands_to_attribute_history, "odd")
     model = OneByOne(odd_dir, unique_emails=False)
 
-    assert_same_rows(commands.commands_to_attribute_history(spark, odd_dir, tmp_path), model.history)
+    assert_same_rows(history, model.history)
     seats = [{column: row[column] for column in row if column != "state"} for row in model.rows("booking")]
-    assert_same_rows(Store(spark, tmp_path).current().table("booking_anchor"), seats)
+    assert_same_rows(Store(spark, output).current().table("booking_anchor"), seats)
 
 
-def test_client_history_is_extended_by_captured_commands(case, tmp_path):
-    spark, folder = case
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_client_history_is_extended_by_captured_commands(inputs, finished, data):
+    spark, folder = inputs[data]
+    history, output = finished(commands.commands_to_client_history, data)
     model = OneByOne(folder)
     captured = [
         {"op": change["op"], "changed_at": change["at"], "seq": change["seq"], **change["row"]}
@@ -88,8 +108,8 @@ def test_client_history_is_extended_by_captured_commands(case, tmp_path):
         details = {column: row.get(column) for column in ("op", "changed_at", "seq", *CLIENT.columns)}
         expected.append({**details, "version": counts[row["id"]], "status": status})
 
-    assert_same_rows(commands.commands_to_client_history(spark, folder, tmp_path), expected)
-    records = Store(spark, tmp_path).current().table("captured")
+    assert_same_rows(history, expected)
+    records = Store(spark, output).current().table("captured")
     decoded = capture.read_images(records, CLIENT).select("op", *CLIENT.columns)
     assert_same_rows(decoded, [{column: row[column] for column in decoded.columns} for row in captured])
 
