@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.frames import pin
+from skyledger.session import rows_per_task
 from skyledger.sources.store import Store, Version, Writes
 
 Step = Callable[[DataFrame, Version], Writes]
@@ -62,8 +63,7 @@ class Follower:
         """Start in the background, from where the last run on this store stopped."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # Spark commits its state as the batch is read, so that must happen once, even for a repeated batch.
-            rows = pin(batch) if self.is_stateful else batch
+            rows = _changed_state(batch) if self.is_stateful else batch
             query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             version = store.publish(f"stream {query_id} batch {batch_id}", lambda stored: self.step(rows, stored))
             for name in self.feeds if options.subscriber else ():
@@ -86,3 +86,12 @@ class Follower:
             return stored
         nothing = store.spark.createDataFrame([], self.stream.schema)
         return store.publish("empty tables", lambda empty: self.step(nothing, empty))
+
+
+def _changed_state(batch: DataFrame) -> DataFrame:
+    """Read a batch of an aggregate exactly once, even a repeated one, because reading it commits Spark's state.
+
+    The batch has a partition per state store however few rows changed, which would make as many files per table.
+    """
+    rows = pin(batch)
+    return rows.coalesce(rows.count() // rows_per_task(rows.sparkSession) + 1)
