@@ -24,6 +24,11 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme and escaped, for libraries that don't know Hadoop's default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last name that matches a glob pattern, if any does."""
         matches = self._glob(pattern)
