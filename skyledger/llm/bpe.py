@@ -21,17 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from skyledger.llm.arrays import as_lists
+from skyledger.llm.arrays import as_lists, from_lists, runs
 from skyledger.llm.frames import Shielded
 from skyledger.llm.pretokens import PATTERN, distinct_words
 from skyledger.llm.words import utf8
 
 # The fold is quadratic in a word's bytes. The rare longer words are merged with a heap, to the same ids.
-LONGEST_FOLDED_WORD = 256
+_INDEX_BITS = 8
+LONGEST_FOLDED_WORD = 1 << _INDEX_BITS
 
 # Spreads the pairs of ids over the buckets of the rank map.
 _SPREAD = 251
 
+_IDS_AT_A_TIME = 1 << 18
+
 
 class BytePairCodec:
     """Encodes and decodes by a table that gives each token's bytes a rank, which is also its id."""
@@ -52,31 +55,55 @@ class BytePairCodec:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, documents: DataFrame) -> DataFrame:
+    def encode(self, documents: DataFrame, packed: bool = False) -> DataFrame:
         """Replace each row's whole ``text`` by its ``token_ids``. There are no special tokens.
 
-        A null or empty text gives no ids. Of pairs with equal rank the leftmost merges first. Every row is encoded,
-        also a repeated one or one without an id. Other columns pass through, except a namesake of the new one. An empty
-        table stays empty.
+        The ids are an array, or if ``packed`` one binary value of little-endian unsigned 32-bit integers, which is
+        cheaper to make and to move. A null or empty text gives no ids. Of pairs with equal rank the leftmost merges
+        first. Every row is encoded, also a repeated one or one without an id. Other columns pass through, except a
+        namesake of the new one. An empty table stays empty.
         """
         shielded = Shielded(documents, ["text"])
+        four_bytes = [base64.b64encode(i.to_bytes(4, "little")).decode() for i in range(1 << self._bits)]
+
+        def encoded(word: Column, ranks: Column) -> Column:
+            as_output = (lambda i: _literal(four_bytes, "array<binary>")[i]) if packed else (lambda i: i.cast("int"))
+            ids = F.transform(self._fold(word, ranks), lambda cell: as_output(cell.bitwiseAND((1 << self._bits) - 1)))
+            return _joined(ids) if packed else ids
 
-        def assembled(folded_words: Column) -> Column:
+        def assembled(words: Column) -> Column:
             def with_ids(row: Column) -> Column:
-                return row.withField("token_ids", F.flatten(F.transform(row["token_ids"], lambda i: folded_words[i])))
+                parts = F.transform(row["token_ids"], lambda i: words[i])
+                return row.withField("token_ids", _joined(parts) if packed else F.flatten(parts))
 
             return F.transform("rows", with_ids)
 
-        folded = _let(self._rank_map(), lambda ranks: F.transform("words", lambda word: self._fold(word, ranks)))
+        folded = _let(self._rank_map(), lambda ranks: F.transform("words", lambda word: encoded(word, ranks)))
         rows = self._blocks(shielded.rows).select(F.inline(_let(folded, assembled)))
         return shielded.restore(rows.withColumn("text", F.lit("")), ["token_ids"]).drop("text")
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes of an array of ids, which need not be whole UTF-8. Null gives null; unknown ids give no bytes."""
-        by_id = {rank: base64.b64encode(token).decode() for token, rank in self._ranks.items()}
-        # Casts between binary and string leave the bytes as they are, and only strings can be joined in linear time.
-        pieces = _literal([by_id.get(i, "") for i in range(max(by_id) + 1)], "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "").cast("binary")
+        """Concatenate the binary pieces of ids, in either form of :meth:`encode`. They need not be whole UTF-8.
+
+        Null, and ids that the vocabulary doesn't have, give no bytes.
+        """
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        pieces = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 2)])
+
+        def concatenated(texts: pa.Array) -> pa.Array:
+            if pa.types.is_list(texts.type):
+                values, offsets = from_lists(texts.fill_null([]).cast(pa.list_(pa.int32())))
+            else:
+                values, byte_offsets = utf8(texts.fill_null(b"").cast(pa.binary()))
+                offsets = byte_offsets // 4
+            parts = []
+            for run in runs(np.diff(offsets), _IDS_AT_A_TIME):
+                own = offsets[run.start : run.stop + 1]
+                taken = pieces.take(np.minimum(values.view("<u4")[own[0] : own[-1]], len(pieces) - 1))
+                parts.append(pc.binary_join(as_lists(taken, own - own[0]), b""))
+            return pa.concat_arrays(parts)
+
+        return F.arrow_udf(concatenated, "binary")(ids)
 
     def _blocks(self, rows: DataFrame) -> DataFrame:
         """One row per batch, with its distinct ``words``, and its ``rows`` whose ``token_ids`` still point at words."""
@@ -84,13 +111,16 @@ class BytePairCodec:
         others = rows.drop("text").schema.fields
         row = StructType([*others, StructField("token_ids", ArrayType(IntegerType()))]).toNullable()
 
+        def as_block(batch: pa.RecordBatch) -> pa.RecordBatch:
+            words, references = distinct_words(batch["text"], regex.compile(PATTERN).findall)
+            indexes = pa.concat_arrays([as_lists(*part) for part in references])
+            members = pa.StructArray.from_arrays([*batch.drop_columns("text").columns, indexes], row.names)
+            columns = {"words": _byte_tokens(words, *shared.value), "rows": members}
+            return pa.record_batch({name: as_lists(values, [0, len(values)]) for name, values in columns.items()})
+
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words, references = distinct_words(batch["text"], regex.compile(PATTERN).findall)
-                indexes = pa.concat_arrays([as_lists(*part) for part in references])
-                packed = pa.StructArray.from_arrays([*batch.drop_columns("text").columns, indexes], row.names)
-                columns = {"words": _byte_tokens(words, *shared.value), "rows": packed}
-                yield pa.record_batch({name: as_lists(values, [0, len(values)]) for name, values in columns.items()})
+            yield from map(as_block, batches)
+            pa.default_memory_pool().release_unused()
 
         block = StructType().add("words", ArrayType(ArrayType(LongType()))).add("rows", ArrayType(row))
         return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(pack, block)
@@ -99,42 +129,43 @@ class BytePairCodec:
         """The merges as a literal array of small maps, since Spark searches a single map entry by entry."""
         buckets = [{} for _ in range(1 << self._bits)]
         for (left, right), rank in self._merges.items():
-            buckets[(left * _SPREAD + right) % len(buckets)][left] = rank << self._bits | left
+            buckets[(left * _SPREAD + right) % len(buckets)][left] = rank << (self._bits + _INDEX_BITS) | left
         return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
 
     def _fold(self, word: Column, ranks: Column) -> Column:
-        """Merge a word's lowest-ranked pair until none is left.
+        """Merge a word's lowest-ranked pair until none is left, and return its cells.
 
-        Each token is one *cell*: its id in the low bits, and above them the rank of its pair with the next token. So
-        the least cell is the next merge, after which only two cells have to be looked up again.
+        Each token is one *cell* of three bit fields: the rank of its pair with the next token, its index in the word,
+        and its id. So the least cell tells the next merge and its place, and only two cells are then looked up again.
         """
-        bits, id_mask = self._bits, (1 << self._bits) - 1
-        unranked = id_mask << bits
+        id_mask, index_unit, rank_shift = (1 << self._bits) - 1, 1 << self._bits, self._bits + _INDEX_BITS
+        unranked = id_mask << rank_shift
 
-        def cell(token: Column, following: Column) -> Column:
+        def cell(token: Column, following: Column, index: Column) -> Column:
             bucket = ranks[(token * _SPREAD + following).bitwiseAND(id_mask)]
-            return F.coalesce(bucket[token], token.bitwiseOR(unranked))
+            return F.coalesce(bucket[token], token.bitwiseOR(unranked)).bitwiseOR(F.shiftleft(index, self._bits))
 
         def merged(cells: Column, at: Column, token: Column) -> Column:
             def moved_up(later: Column, i: Column) -> Column:
-                earlier = F.when(i < at - 1, cells[i]).otherwise(cell(cells[i].bitwiseAND(id_mask), token))
-                return F.when(i > at, later).when(i == at, cell(token, F.get(cells, at + 2))).otherwise(earlier)
+                return (
+                    F.when(i > at, later - index_unit)
+                    .when(i < at - 1, cells[i])
+                    .when(i == at, cell(token, F.get(cells, at + 2), i))
+                    .otherwise(cell(cells[i].bitwiseAND(id_mask), token, i))
+                )
 
             return F.transform(F.slice(cells, 2, LONGEST_FOLDED_WORD), moved_up)
 
         def step(cells: Column, _: Column) -> Column:
             def merge(least: Column) -> Column:
-                at = F.array_position(cells, least).cast("int") - 1
-                after = _let(at, lambda index: merged(cells, index, F.shiftright(least, bits)))
+                at = F.shiftright(least, self._bits).bitwiseAND(LONGEST_FOLDED_WORD - 1).cast("int")
+                after = _let(at, lambda index: merged(cells, index, F.shiftright(least, rank_shift)))
                 return F.when(least < unranked, after).otherwise(cells)
 
             return _let(F.array_min(cells), merge)
 
-        def ids(cells: Column) -> Column:
-            return F.transform(cells, lambda value: value.bitwiseAND(id_mask).cast("int"))
-
-        cells = F.transform(word, lambda token, i: cell(token, F.get(word, i + 1)))
-        return ids(F.when(F.size(word) <= LONGEST_FOLDED_WORD, F.aggregate(word, cells, step)).otherwise(word))
+        cells = F.transform(word, lambda token, i: cell(token, F.get(word, i + 1), i))
+        return F.when(F.size(word) <= LONGEST_FOLDED_WORD, F.aggregate(word, cells, step)).otherwise(word)
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -142,6 +173,11 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _joined(parts: Column) -> Column:
+    """An array of binary values as one. Only strings join in linear time, and the casts leave the bytes as they are."""
+    return F.concat_ws("", parts.cast("array<string>")).cast("binary")
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, in which the value is computed once: the last step of a fold over nothing."""
     return F.aggregate(F.array(), value, lambda same, _: same, body)

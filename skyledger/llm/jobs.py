@@ -6,17 +6,13 @@ The folder holds ``documents``, ``pages`` and ``embeddings`` as Parquet. Vocabul
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import host_rules, mixing, search, sharding
-from skyledger.llm.arrays import from_lists
 from skyledger.llm.bpe import BytePairCodec
 from skyledger.llm.extraction import extract_main_text
 from skyledger.llm.frames import read_table
@@ -72,10 +68,10 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the bytes that these decode to."""
     codec = multilingual_codec(tokenizer_dir)
-    return codec.encode(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    return codec.encode(read_table(spark, folder, "documents").select("doc_id", "text"), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
     )
 
@@ -104,8 +100,3 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _vocabulary(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = from_lists(lists)
-    return pa.array([hashlib.sha256(own.astype("<u4")).hexdigest() for own in np.split(ids, offsets[1:-1])])

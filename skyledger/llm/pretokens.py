@@ -41,6 +41,8 @@ def distinct_words(
     sources = np.arange(len(chunks))
     sources[mixed] = len(chunks) + offsets_of(lengths[mixed])[:-1]
     words = pa.concat_arrays([chunks, matches.flatten()]).take(ranges(sources, lengths)).dictionary_encode()
+    # The hash tables were several times the size of the texts, and the pool would hold on to their memory.
+    pa.default_memory_pool().release_unused()
 
     def references() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts, word_indexes, left = offsets_of(lengths), words.indices.to_numpy(), coded.indices.to_numpy()
