@@ -123,6 +123,8 @@ def _decoded(text: str) -> str:
 def _extended(path: int, tag: str, attributes: str) -> int:
     """A parent's path with the marks of one more element."""
     path |= _UNSEEN if tag in _UNSEEN_TAGS else MARK.get(tag, 0)
+    if tag in ("article", "main"):
+        path = path & ~MARK["near_chrome"] | MARK["near_content"]
     if not attributes or tag in ("html", "body"):
         return path
     hints = 0

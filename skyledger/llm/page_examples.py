@@ -57,7 +57,8 @@ class RandomLayout:
         bottom = some((self._form, 0.15), (self._footer, 0.9), (self._notice, 0.2))
         if self._chance(0.08):
             columns = ["<table><tr>", *[f"<td>{cell}</td>" for cell in columns], "</tr></table>"]
-        page = self._wrapped(top + self._wrapped("".join(columns), "div") + bottom, "div")
+        page = self._framed(top + self._framed("".join(columns)) + bottom)
+        page = f"<form>{page}</form>" if self._chance(0.08) else page
         return f"<body>{page}</body>" if self._chance(0.8) else page
 
     def _article(self, tail: str) -> str:
@@ -112,7 +113,10 @@ class RandomLayout:
         return self._box(f"<p>{text}</p>" if self._chance(0.3) else text, self._random.choice(["div", "aside"]), "chrome")
 
     def _sidebar(self) -> str:
-        parts = [f"<h3>{self._text(1, 4)}</h3>", f"<p>{self._text(5, 70)}</p>", self._menu(12)]
+        blurb = f"<p>{self._text(5, 70)}</p>"
+        if self._chance(0.2):
+            blurb = self._box(f"<h3>{self._link(9)}</h3>{blurb}", "article", "content") * self._length(1, 3)
+        parts = [f"<h3>{self._text(1, 4)}</h3>", blurb, self._menu(12)]
         return self._box("".join(part for part in parts if self._chance(0.7)), "aside", "chrome")
 
     def _comments(self) -> str:
@@ -133,6 +137,10 @@ class RandomLayout:
         text = f"<p>{self._small_print(50)}</p>" if self._chance(0.5) else self._small_print(30)
         return self._box(text + (self._menu(2) if self._chance(0.5) else ""), "footer", "chrome")
 
+    def _framed(self, inner: str) -> str:
+        """A frame around the whole layout may be named after any of its parts, as in ``has-sidebar``."""
+        return self._box(inner, "div", "chrome") if self._chance(0.12) else self._wrapped(inner, "div")
+
     def _wrapped(self, inner: str, tag: str) -> str:
         return self._box(inner, tag, "content") if self._chance(0.35) else inner
 
