@@ -31,7 +31,7 @@ from skyledger.llm.frames import Shielded, one_text_per_id
 from skyledger.llm.words import Words, text_slices
 from skyledger.operators.frames import pin_as_table
 from skyledger.operators.graphs import connected_components
-from skyledger.operators.joins import lookup, narrowed
+from skyledger.operators.joins import few_keys, lookup
 
 # The counted slice of the hash space, as a multiple of the share of its shingles that is a set's slack.
 _PROBES_PER_SLACK = 1.5
@@ -57,7 +57,8 @@ class JaccardJoin:
         texts, _ = one_text_per_id(documents)
         self._loners = pin_as_table(self._proven_loners(texts))
         open_ids = texts.select("doc_id").join(self._loners, "doc_id", "left_anti")
-        sets = pin_as_table(self._sets_of(narrowed(texts, open_ids).join(self._loners, "doc_id", "left_anti")))
+        few_ids = few_keys(open_ids, texts)
+        sets = pin_as_table(self._sets_of(texts.join(open_ids if few_ids is None else few_ids, "doc_id", "left_semi")))
         self._digests = sets.select("doc_id", "n_shingles", "digest")
         classes = sets.where("n_shingles > 0").groupBy("digest", "n_shingles")
         self._sets = pin_as_table(classes.agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")))
