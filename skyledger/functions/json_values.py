@@ -1,8 +1,8 @@
 """Strict reading of JSON that cannot be trusted, as SQL fragments for :mod:`skyledger.functions.parsing`.
 
 Left to itself, ``from_json`` ignores text after the first value, and reads a number or an object into a string field.
-:class:`JsonObject` closes both gaps without leaving the JVM. Sound texts are parsed once; only doubtful ones get a
-second, slower look through the variant type.
+:class:`JsonObject` closes both gaps without leaving the JVM. Sound texts are parsed once and skimmed once; only
+doubtful ones are parsed again.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'faulty')"
 
-# What a string field may hold when the member was a number, a boolean, an object or an array.
-_MAY_NOT_BE_A_STRING = r"\A([{\[]|(true|false|-?[0-9][-+.0-9eE]*)\z)"
+# What a string field may hold when the member was a number, even one beyond doubles, a boolean, an object or an array.
+_MAY_NOT_BE_A_STRING = r'\A([{\[]|(true|false|-?[0-9][-+.0-9eE]*|"?-?Infinity"?)\z)'
 
 
 @dataclass(frozen=True)
@@ -32,15 +32,16 @@ class JsonObject:
 
     def read(self, result: str) -> str:
         """Parse the text once and evaluate ``result`` on it."""
-        # If anything follows the object, or is missing from it, the parser doesn't get to ``complete``.
-        wrapped = f"""concat('{{"content":', {self.column}, ',"complete":true}}')"""
-        schema = f"content struct<{self.members}>, complete boolean, faulty string"
-        return f"transform(array(from_json({wrapped}, '{schema}', {_OPTIONS})), parsed -> {result})[0]"
+        fields = f"content struct<{self.members}>, complete boolean, faulty string"
+        return f"transform(array({_parsed(self._wrapped(), fields)}), parsed -> {result})[0]"
 
     def is_object(self) -> str:
-        """Whether the text is one well-formed object."""
-        well_formed = "parsed.faulty IS NULL OR try_parse_json(parsed.faulty) IS NOT NULL"
-        return f"(parsed.complete IS TRUE AND parsed.content IS NOT NULL AND ({well_formed}))"
+        """Whether the text is one well-formed object and nothing else."""
+        # After a value, an object allows only a comma or a brace, and an array of one element only a bracket.
+        is_alone = f"json_array_length(concat('[', {self.column}, ']')) = 1"
+        # A parse that reads no member can fail on syntax only.
+        is_well_formed = f"parsed.faulty IS NULL OR {_parsed('parsed.faulty', 'complete boolean')}.complete"
+        return f"((parsed.complete AND parsed.content IS NOT NULL AND {is_alone} AND ({is_well_formed})) IS TRUE)"
 
     def numbers_fit(self) -> str:
         """Whether every numeric member is missing, null or an integer of its declared type."""
@@ -56,5 +57,17 @@ class JsonObject:
 
     def is_other_than_string(self, path: str) -> str:
         """Whether a member that is declared a string holds a value of another type."""
-        true_type = f"schema_of_variant(try_variant_get(try_parse_json({self.column}), '$.{path}'))"
-        return f"(({self.member(path)} RLIKE r'{_MAY_NOT_BE_A_STRING}' AND {true_type} <> 'STRING') IS TRUE)"
+        # This puts a space at the start of every member that is a string, and otherwise only between tokens.
+        marked = rf"""regexp_replace({self.column}, r':\s*+"', '$0 ')"""
+        *outer, name = path.split(".")
+        fields = "".join(f"{step}: struct<" for step in outer) + f"{name}: string" + ">" * len(outer)
+        is_unmarked = f"NOT startswith({_parsed(marked, f'struct<{fields}>')}.{path}, ' ')"
+        return f"(({self.member(path)} RLIKE r'{_MAY_NOT_BE_A_STRING}') IS TRUE AND ({is_unmarked}) IS TRUE)"
+
+    def _wrapped(self) -> str:
+        """The text as a member of an object. If it is cut or broken, the parser doesn't get to ``complete``."""
+        return f"""concat('{{"content":', {self.column}, ',"complete":true}}')"""
+
+
+def _parsed(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', {_OPTIONS})"
