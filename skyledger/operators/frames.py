@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.model import LOG_ORDER
@@ -29,6 +29,13 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`pin_as_table` and the number of rows, which are counted in the pass that writes them."""
+    written = Observation()
+    table = pin_as_table(rows.observe(written, F.count("*").alias("rows")))
+    return table, written.get["rows"]
+
+
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores; a larger scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

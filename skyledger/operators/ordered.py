@@ -15,13 +15,13 @@ The rows are shuffled once, as for a plain window. The sample decides only the b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import pin
+from skyledger.operators.frames import pin, pin_counted
 from skyledger.session import rows_per_task, shuffle_partitions
 
 # Bounds both broadcasts: the cuts, and the summaries of the segments between them.
@@ -112,6 +112,10 @@ class Ordered:
         """Keep some rows; columns added afterwards don't see the others."""
         return replace(self, _frame=self._frame.where(condition))
 
+    def with_columns(self, columns: Mapping[str, Column]) -> Ordered:
+        """Add or replace ordinary columns, for later running columns to use."""
+        return replace(self, _frame=self._frame.withColumns(dict(columns)))
+
     def add(self, **columns: Running) -> Ordered:
         """Add running columns, which may use the columns of earlier calls."""
         frame = self._frame.withColumns({_input(name): _as_column(spec.value) for name, spec in columns.items()})
@@ -142,12 +146,12 @@ def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Order
     """Prepare ``rows`` for running columns per ``key``, ascending by ``order``.
 
     ``order`` should be unique within a key, since ties cannot be cut apart. An empty key orders the whole frame.
-    The rows are computed here, once, because the sample and the window both read them.
+    The rows are computed here, once, because the sample and the window both read them. They are stored in columns, so
+    the sample reads only the key and the order, and a later filter on the key reaches the scan.
     """
     if not key:
         rows, key = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE]
-    rows = pin(rows)
-    size = rows.count()
+    rows, size = pin_counted(rows)
     if size > rows_per_task(rows.sparkSession):
         rows = _with_segments(rows, size, key, order)
     return Ordered(rows, tuple(key), tuple(order))

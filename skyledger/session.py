@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -58,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="skyledger-")
     if context.getCheckpointDir() is None:
@@ -69,3 +71,11 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path inside the shared folder."""
     return f"{shared_folder(spark)}/skyledger-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+
+
+def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run functions that start Spark jobs side by side, in the caller's job group, and return their results."""
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(in_this_job_group(action)) for action in actions]
+    return [future.result() for future in running]
