@@ -22,12 +22,19 @@ from skyledger.operators.joins import lookup
 
 def insert(creates: DataFrame, tables: Mapping[Entity, DataFrame], entity: Entity) -> Effects:
     """Insert rows whose parents exist, whose key is new and whose unique attribute is free, checked in that order."""
-    creates = pin(creates)
+    creates, refusals = pin(creates), []
+
+    def survivors() -> DataFrame:
+        return constraints.surviving(creates, *refusals) if refusals else creates
+
     if entity.parents:
-        creates = constraints.require_parents(creates, tables, entity.parents.values())
-    creates = constraints.require_new_key(creates, tables, [entity])
+        parents = {parent: tables[parent] for parent in entity.parents.values()}
+        refusals.append(pin(constraints.without_parents(creates, creates.limit(0), parents)))
+    refusals.append(constraints.with_used_key(survivors(), {entity: tables[entity]}))
     if entity.unique:
-        creates = constraints.require_new_value(creates, tables[entity], entity)
+        refusals[-1] = pin(refusals[-1])
+        refusals.append(constraints.with_used_value(survivors(), tables[entity], entity))
+    creates = constraints.refuse_listed(creates, *refusals)
     return Effects((entity,), creates, insertions(pending(creates), entity))
 
 
@@ -38,8 +45,10 @@ def update(updates: DataFrame, tables: Mapping[Entity, DataFrame], entity: Entit
 
 def update_unique(updates: DataFrame, tables: Mapping[Entity, DataFrame], entity: Entity) -> Effects:
     """Set the entity's unique attribute, without giving one value to two rows."""
-    updates = constraints.require_row(pin(updates), tables[entity], entity)
-    return _write_existing_rows(constraints.require_entitlement(updates, tables[entity], entity), tables, entity)
+    updates = pin(updates)
+    missing = pin(constraints.without_row(updates, tables[entity], entity))
+    taken = constraints.without_entitlement(constraints.surviving(updates, missing), tables[entity], entity)
+    return _write_existing_rows(constraints.refuse_listed(updates, missing, taken), tables, entity)
 
 
 def delete_bookings(deletes: DataFrame, tables: Mapping[Entity, DataFrame]) -> Effects:

@@ -1,7 +1,8 @@
 """The database's constraints as steps over parsed commands.
 
-Each step looks only at the commands that are still *pending*, and sets the ``outcome`` of those it refuses. The steps
-read their input twice, so they expect it pinned and pin what they return.
+Each check looks only at the commands that are still *pending*, and gives the *refusals* among them: narrow rows of
+``seq`` and ``outcome``. Checks are chained by :func:`surviving`, and the wide commands get their outcomes once, from
+:func:`refuse_listed`. The checks read the commands several times, so they expect them pinned.
 """
 
 from __future__ import annotations
@@ -33,66 +34,70 @@ def refuse(commands: DataFrame, outcome: Column) -> DataFrame:
     return commands.withColumn("outcome", F.coalesce("outcome", outcome))
 
 
-def refuse_listed(commands: DataFrame, refusals: DataFrame) -> DataFrame:
-    """Refuse the commands whose ``seq`` is among ``refusals``, with the ``outcome`` given there."""
-    listed = commands.join(refusals.selectExpr("seq", "outcome AS refusal"), "seq", "left")
+def refuse_listed(commands: DataFrame, *refusals: DataFrame) -> DataFrame:
+    """Refuse the commands whose ``seq`` is among some refusals, with the ``outcome`` given there."""
+    listed = commands.join(union_all(refusals).selectExpr("seq", "outcome AS refusal"), "seq", "left")
     return pin(refuse(listed, F.col("refusal")).drop("refusal"))
 
 
-def require_parents(commands: DataFrame, tables: Mapping[Entity, DataFrame], parents: Iterable[Entity]) -> DataFrame:
-    """Refuse creates that point to a row of ``parents`` which is neither in its table nor created before them."""
-    parents = {entity: tables[entity] for entity in parents}
-    known = union_all([stack(parents), pending_creates(commands)]).where(F.col("entity").isin(_names(parents)))
+def surviving(commands: DataFrame, *refusals: DataFrame) -> DataFrame:
+    """The pending commands that are not among some refusals."""
+    return pending(commands).join(union_all(refusals), "seq", "left_anti")
+
+
+def without_parents(creates: DataFrame, admitted: DataFrame, parents: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Refuse creates that point to a row of ``parents`` which is neither in its table nor ``admitted`` before them."""
+    known = union_all([stack(parents), pending_creates(admitted)]).where(F.col("entity").isin(_names(parents)))
     born = known.selectExpr("entity AS parent", "entity_key AS parent_key", "true AS exists", "seq AS born")
-    links = parent_links(pending_creates(commands), "seq").where(F.col("parent").isin(_names(parents)))
+    links = parent_links(pending_creates(creates), "seq").where(F.col("parent").isin(_names(parents)))
     broken = lookup(links, born, ["parent_key", "parent"], "left", ["seq"]).where("exists IS NULL OR born > seq")
-    return refuse_listed(commands, broken.select("seq", F.lit(MISSING_PARENT).alias("outcome")).distinct())
+    return _refusals(broken, MISSING_PARENT).distinct()
 
 
-def require_new_key(commands: DataFrame, tables: Mapping[Entity, DataFrame], entities: Iterable[Entity]) -> DataFrame:
-    """Of the creates of ``entities``, admit the first of each key that is not in its table."""
-    tables = {entity: tables[entity] for entity in entities}
-    contends = F.col("entity").isin(_names(tables)) & (F.col("op") == CREATE)
-    return _admit_first(commands, contends, F.concat_ws(" ", *ROW_KEY), stack(tables), DUPLICATE_KEY)
+def with_used_key(commands: DataFrame, tables: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Of the creates for some tables, refuse all but the first of each key that is not in its table."""
+    creates = pending_creates(commands).where(F.col("entity").isin(_names(tables)))
+    return _all_but_first(creates, F.concat_ws(" ", *ROW_KEY), stack(tables), DUPLICATE_KEY)
 
 
-def require_new_value(creates: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:
-    """Admit the first create for each value of the entity's unique attribute that no row of the table has."""
-    return _admit_first(creates, F.lit(True), unique_value(entity.unique), table, TAKEN)
+def with_used_value(creates: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:
+    """Refuse all but the first create for each value of the entity's unique attribute that no row of the table has."""
+    return _all_but_first(pending(creates), unique_value(entity.unique), table, TAKEN)
 
 
-def require_row(commands: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:
+def without_row(commands: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:
     """Refuse the commands whose key is not in the table."""
-    found = lookup(commands, table.selectExpr(*entity.key, "true AS found"), entity.key, "left", ["seq"])
-    return pin(refuse(found, F.when(F.col("found").isNull(), NOT_FOUND)).drop("found"))
+    return _refusals(lookup(pending(commands), table.select(*entity.key), entity.key, "left_anti", ["seq"]), NOT_FOUND)
 
 
-def require_entitlement(updates: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:
+def without_entitlement(updates: DataFrame, table: DataFrame, entity: Entity) -> DataFrame:
     """Refuse the updates of the unique attribute whose row is not entitled to the value.
 
     A value that the table holds belongs to its holder, and to nobody if it has several. A free value belongs to the
     row that asks for it first.
     """
-    asking = updates.withColumn("value", unique_value(entity.unique))
+    asking = pending(updates).select(unique_value(entity.unique).alias("value"), "entity_key", "seq")
     held = table.select(unique_value(entity.unique).alias("value"), entity_key(entity).alias("holder"))
     entitled = (
-        union_all([held, pending(asking).select("value", "entity_key", "seq")])
+        union_all([held, asking])
         .groupBy("value")
         .agg(F.expr("CASE count(holder) WHEN 0 THEN min_by(entity_key, seq) WHEN 1 THEN min(holder) END AS entitled"))
     )
-    judged = lookup(asking, entitled, ["value"], "left", ["seq"])
-    return pin(refuse(judged, F.when(F.expr("NOT entitled <=> entity_key"), TAKEN)).drop("value", "entitled"))
+    return _refusals(lookup(asking, entitled, ["value"], "left", ["seq"]).where("NOT entitled <=> entity_key"), TAKEN)
 
 
-def _admit_first(commands: DataFrame, contends: Column, value: Column, rows: DataFrame, outcome: str) -> DataFrame:
-    """Among contending commands, refuse all but the first for each value that none of ``rows`` has.
+def _all_but_first(commands: DataFrame, value: Column, rows: DataFrame, outcome: str) -> DataFrame:
+    """Refuse all but the first command for each value that none of ``rows`` has.
 
-    The winners are joined back by their unique ``seq``, so a much wanted value makes no task large.
+    The winners are taken out by their unique ``seq``, so a much wanted value makes no task large.
     """
-    firsts = pending(commands).where(contends).groupBy(value.alias("value")).agg(F.min("seq").alias("seq"))
-    winners = firsts.join(rows.select(value.alias("value")).distinct(), "value", "left_anti")
-    judged = commands.join(winners.selectExpr("seq", "true AS won"), "seq", "left")
-    return pin(refuse(judged, F.when(contends & F.col("won").isNull(), outcome)).drop("won"))
+    wanted = union_all([commands.select(value.alias("value"), "seq"), rows.select(value.alias("value"))])
+    firsts = wanted.groupBy("value").agg(F.min("seq").alias("seq"), F.count_if(F.isnull("seq")).alias("holders"))
+    return _refusals(commands.join(firsts.where("holders = 0"), "seq", "left_anti"), outcome)
+
+
+def _refusals(commands: DataFrame, outcome: str) -> DataFrame:
+    return commands.select("seq", F.lit(outcome).alias("outcome"))
 
 
 def _names(entities: Iterable[Entity]) -> list[str]:

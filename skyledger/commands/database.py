@@ -7,7 +7,7 @@ holds ``changes``, ``outcomes`` (one row per command ever judged) and ``refused`
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,8 @@ from skyledger.functions.entities import unique_value
 from skyledger.model import BOOKING, CLIENT, DELETE, ENTITIES, FLIGHT, Entity
 from skyledger.operators.frames import pin
 from skyledger.operators.joins import few_keys, narrowed
-from skyledger.sources.store import REMOVED, Append, Replace, Upsert, Version, Writes
-from skyledger.sources.tables import Tables, published_table
+from skyledger.sources.store import REMOVED, Append, Replace, Store, Upsert, Version, Writes
+from skyledger.sources.tables import CAPTURE_ORIGIN, Tables, published_table
 
 Judge = Callable[[DataFrame, Mapping[Entity, DataFrame]], Effects]
 SideEffect = Callable[["Database", Effects], Writes]
@@ -83,6 +83,24 @@ class Database:
         return writes
 
 
+def apply_queue(
+    source: Tables, output: str | None, kinds: Sequence[str] | None, judge: Judge, side_effect: SideEffect | None = None
+) -> Version:
+    """Apply the queue's commands of some kinds, or all of them, unless the output shows that this has been done.
+
+    Raises:
+        ConflictError: If commands of these kinds have been applied there with another side effect, as this one would
+            then miss them.
+    """
+    commands = source["command_queue"].where(F.col("command").isin(*kinds)) if kinds else source["command_queue"]
+    label = f"{', '.join(kinds or ['all commands'])} of {source.fingerprint('command_queue')}"
+    effect = side_effect.__name__ if side_effect else "none"
+    terms = {f"the side effect of {kind}": effect for kind in kinds or queue.COMMANDS}
+    store = Store(source.spark, output)
+    terms[CAPTURE_ORIGIN] = store.current().terms.get(CAPTURE_ORIGIN, source.folder)
+    return store.publish(label, lambda stored: Database(source, stored).execute(commands, judge, side_effect), terms)
+
+
 def _named_clients(client: DataFrame, batch: DataFrame) -> DataFrame:
     ids = batch.selectExpr("client_id AS id")
     if "email" not in batch.columns:

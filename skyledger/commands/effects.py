@@ -95,24 +95,34 @@ def replay(table: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     return without(table, net.select(*entity.key)).unionByName(written)
 
 
-def replay_on_history(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """An attribute history after the changes, with the ``seq`` of the command that added each new version.
+class HistoryEdit:
+    """What row changes do to an attribute history.
 
     A create adds a version of every mutable attribute, and an update one of its own. Deleting a booking erases all
     history so far with its two ids, and deleting a flight all history so far with its id.
     """
-    rows = images(changes)
-    added = attributes.as_versions(rows, lambda name: F.expr(f"op = '{CREATE}' OR attribute = '{name}'"), "seq")
-    history = union_all([history, added.withColumn("added_by", F.col("seq"))])
-
-    deletes = rows.where(F.col("op") == DELETE)
-    erasable = history.where("flight_id IS NOT NULL")
-    for entity in (FLIGHT, BOOKING):
-        owner = list(entity.qualified_key)
-        erasures = pin(rows_of(deletes, entity, "seq").groupBy(*entity.key).max("seq").toDF(*owner, "erased_by"))
-        erasable = erasable.join(erasures, owner, "left").where("erased_by IS NULL OR added_by > erased_by")
-        erasable = erasable.drop("erased_by")
-    return history.where("flight_id IS NULL").unionByName(erasable).drop("added_by")
+
+    def __init__(self, changes: DataFrame):
+        rows = images(changes)
+        added = attributes.as_versions(rows, lambda name: F.expr(f"op = '{CREATE}' OR attribute = '{name}'"), "seq")
+        self._added, self._erasures = added.withColumn("added_by", F.col("seq")), {}
+        for entity in (FLIGHT, BOOKING):
+            last_deletes = rows_of(rows.where(F.col("op") == DELETE), entity, "seq").groupBy(*entity.key).max("seq")
+            self._erasures[entity.qualified_key] = pin(last_deletes.toDF(*entity.qualified_key, "erased_by"))
+
+    def touched(self, history: DataFrame) -> DataFrame:
+        """The versions that are added or erased."""
+        erased = [history.join(erasures, list(owner), "left_semi") for owner, erasures in self._erasures.items()]
+        return union_all([self._added, *erased])
+
+    def applied_to(self, history: DataFrame) -> DataFrame:
+        """The history afterwards, with the ``seq`` of the command that added each new version."""
+        history = union_all([history, self._added])
+        erasable = history.where("flight_id IS NOT NULL")
+        for owner, erasures in self._erasures.items():
+            erasable = erasable.join(erasures, list(owner), "left")
+            erasable = erasable.where("erased_by IS NULL OR added_by > erased_by").drop("erased_by")
+        return history.where("flight_id IS NULL").unionByName(erasable).drop("added_by")
 
 
 def _as_changes(writes: DataFrame, before: str, after: str) -> DataFrame:

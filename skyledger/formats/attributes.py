@@ -6,7 +6,7 @@ attribute if it has exactly the ids of the attribute's owner.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +56,17 @@ def as_versions(rows: DataFrame, is_written: Callable[[str], Column], *keep: str
     return written.select(*COLUMNS, *keep)
 
 
-def attribute_tables(history: DataFrame) -> dict[str, DataFrame]:
-    """Split a history into its tables, by name."""
-    name = F.col("attribute_name")
-    return {
-        table: history.where(name == attribute if attribute else ~name.isin(*OWNERS))
-        for table, attribute in TABLES.items()
-    }
+def table_name() -> Column:
+    """The one of the ``TABLES`` to which a row of a history belongs."""
+    known = [F.when(F.col("attribute_name") == attribute, table) for table, attribute in TABLES.items() if attribute]
+    return F.coalesce(*known, F.lit(OTHER_ATTRIBUTES))
+
+
+def in_tables(history: DataFrame, names: Collection[str]) -> DataFrame:
+    """The rows of a history that belong to some of the ``TABLES``, by a filter that reaches the scan."""
+    others = [attribute for table, attribute in TABLES.items() if attribute and table not in names]
+    may_belong = F.isnull("attribute_name") | ~F.col("attribute_name").isin(others)
+    return history.where(may_belong & table_name().isin(*names))
 
 
 def anchor_tables(tables: Mapping[Entity, DataFrame]) -> dict[str, DataFrame]:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from skyledger.formats.changes import images
 from skyledger.functions import parsing
+from skyledger.functions.entities import is_impossible_flight
 from skyledger.functions.json_values import JsonObject
-from skyledger.functions.times import millis_of_wall_clock
+from skyledger.functions.times import FIRST_MILLI, LAST_MILLI, millis_of_wall_clock
 from skyledger.model import CREATE, DELETE, ENTITIES, FLIGHT, POSITION, UPDATE, Entity, stacked_types
 
 CHANGE, TOMBSTONE = "change", "tombstone"
@@ -93,7 +94,10 @@ def read_images(records: DataFrame, entity: Entity) -> DataFrame:
 
 
 def encode(changes: DataFrame, entity: Entity) -> DataFrame:
-    """Add the ``topic``, ``record_ts``, ``record_key`` and ``record_value`` that capture one entity's changes."""
+    """Add the ``topic``, ``record_ts``, ``record_key`` and ``record_value`` that capture one entity's changes.
+
+    ``is_readable`` is false where the record would not be a change, as for a flight that ends where it starts.
+    """
     image = F.coalesce("after", "before")
     key = F.struct(
         F.struct(F.lit(f"{SOURCE}.{entity.name}.Key").alias("name")).alias("schema"),
@@ -101,12 +105,17 @@ def encode(changes: DataFrame, entity: Entity) -> DataFrame:
     )
     sides = [_wire_image(F.col(side), entity).alias(side) for side in ("before", "after")]
     value = F.struct(F.struct(*sides, "op", F.unix_millis("changed_at").alias("ts_ms")).alias("payload"))
+    is_readable = F.unix_millis("changed_at").between(FIRST_MILLI, LAST_MILLI)
+    if entity is FLIGHT:
+        for side in ("before", "after"):
+            is_readable &= ~is_impossible_flight(f"{side}.")
     return changes.withColumns(
         {
             "topic": F.lit(f"{SOURCE}.{entity.name}"),
             "record_ts": F.col("changed_at"),
             "record_key": F.to_json(key),
             "record_value": F.to_json(value, {"ignoreNullFields": "false"}),
+            "is_readable": is_readable,
         }
     )
 

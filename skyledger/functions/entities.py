@@ -32,3 +32,9 @@ def unique_value(attribute: str) -> Column:
     if attribute == "email":
         return F.lower("email")
     return F.concat_ws(SEPARATOR, "flight_id", attribute)
+
+
+def is_impossible_flight(prefix: str = "") -> Column:
+    """Whether columns, optionally those of a struct, are a flight that no log's reader accepts."""
+    in_a_circle = F.col(f"{prefix}departure_iata_code") == F.col(f"{prefix}arrival_iata_code")
+    return F.coalesce(in_a_circle | ~F.year(f"{prefix}datetime").between(1, 9999), F.lit(False))

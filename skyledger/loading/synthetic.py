@@ -5,6 +5,7 @@ Each drawn value is a hash of the seed and the row's id, so one seed always give
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -21,9 +22,6 @@ from skyledger.operators.ordered import in_order, row_number
 
 SLOT = timedelta(minutes=15)
 
-# The domain of the addresses that stand in for unusable ones. It is reserved, so no mail can reach it.
-STAND_IN_DOMAIN = "@stand-in.invalid"
-
 
 @dataclass(frozen=True)
 class Blueprint:
@@ -55,12 +53,12 @@ class Blueprint:
 
 
 def populate(lines: DataFrame, blueprint: Blueprint) -> dict[Entity, DataFrame]:
-    """The five tables of an airline with the airports, brands and clients of the input files.
+    """The five tables of an airline with the airports, brands and clients of the input files, their texts unchanged.
 
     Raises:
         ValueError: If the files hold too few airports, brands or clients.
     """
-    airport = pin(_airports(lines))
+    airport = pin(_airports(lines).select(*AIRPORT.columns))
     client_lines = split_lines(lines, CLIENTS_FILE)
     line_count, client_count = client_lines.selectExpr("count(*)", "count_if(NOT is_short)").first()
     aircraft = pin(draw_aircraft(lines.where(F.col("file_name") == BRANDS_FILE), blueprint))
@@ -74,6 +72,23 @@ def populate(lines: DataFrame, blueprint: Blueprint) -> dict[Entity, DataFrame]:
     }
 
 
+def flawed_lines(lines: DataFrame) -> DataFrame:
+    """The fields that :func:`populate` takes as they are, but that a database with the usual constraints would refuse.
+
+    One row of ``file_name``, ``line_no``, ``column_name`` and ``reason`` for each field that is ``too_long``, and for
+    each email that is a ``duplicate`` of an earlier line's.
+    """
+    clients = split_lines(lines, CLIENTS_FILE).where("NOT is_short")
+    firsts = clients.groupBy(unique_value("email")).agg(F.min("line_no").alias("line_no"))
+    repeats = clients.join(firsts, "line_no", "left_anti")
+    return (
+        repeats.select(F.lit(CLIENTS_FILE), "line_no", F.lit("email"), F.lit("duplicate"))
+        .union(_too_long(clients, CLIENTS_FILE, CLIENT.values))
+        .union(_too_long(_airports(lines), AIRPORTS_FILE, AIRPORT.values))
+        .toDF("file_name", "line_no", "column_name", "reason")
+    )
+
+
 def draw_aircraft(brand_lines: DataFrame, blueprint: Blueprint) -> DataFrame:
     """Aircraft numbered from 1, each with a uniform brand and number of seats."""
     brands, brand_count = _choices(brand_lines, "line_no", "line_text", at_least=1, what="brand")
@@ -145,24 +160,17 @@ def _choices(rows: DataFrame, order: str, value: str, at_least: int, what: str)
 
 
 def _airports(lines: DataFrame) -> DataFrame:
-    """Each three-character code once, with as much of its first name as fits the column."""
+    """Each three-character code once, with the name and the ``line_no`` of its first line."""
     coded = split_lines(lines, AIRPORTS_FILE).where(F.length("iata_code") == TEXT_WIDTHS["iata_code"])
-    return coded.groupBy("iata_code").agg(F.min_by(_fitted("name"), "line_no").alias("name"))
+    return coded.groupBy("iata_code").agg(F.min_by("name", "line_no").alias("name"), F.min("line_no").alias("line_no"))
 
 
 def _clients(client_lines: DataFrame) -> DataFrame:
-    """A client for every line that isn't short, since bookings are drawn from all their ids.
-
-    Names are cut to fit, and an email that is too long or already in use is replaced with a stand-in.
-    """
-    complete = client_lines.where("NOT is_short")
-    unusable = (F.length("email") > TEXT_WIDTHS["email"]) | unique_value("email").endswith(STAND_IN_DOMAIN)
-    firsts = complete.where(~unusable).groupBy(unique_value("email")).agg(F.min("line_no").alias("line_no"))
-    marked = complete.join(firsts.selectExpr("line_no", "true AS keeps_email"), "line_no", "left")
-    numbered = in_order(marked, [], ["line_no"]).add(id=row_number()).rows
-    email = F.expr(f"if(keeps_email, email, concat(id, '{STAND_IN_DOMAIN}'))")
-    return numbered.select("id", _fitted("firstname"), _fitted("lastname"), email).toDF(*CLIENT.columns)
+    """A client for every line that isn't short, since bookings are drawn from all their ids."""
+    numbered = in_order(client_lines.where("NOT is_short"), [], ["line_no"]).add(id=row_number()).rows
+    return numbered.select(*CLIENT.columns)
 
 
-def _fitted(column: str) -> Column:
-    return F.substring(column, 1, TEXT_WIDTHS[column])
+def _too_long(rows: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
+    overlong = F.array(*[F.when(F.length(column) > TEXT_WIDTHS[column], column) for column in columns])
+    return rows.select(F.lit(file_name), "line_no", F.explode(F.array_compact(overlong)), F.lit("too_long"))

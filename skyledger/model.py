@@ -138,3 +138,7 @@ def stacked_types(entities: Iterable[Entity] = ENTITIES) -> dict[str, str]:
 def stacked_values(entities: Iterable[Entity] = ENTITIES) -> list[str]:
     """The columns of the stacked layout that belong to no key."""
     return [column for entity in entities for column in entity.values]
+
+
+# The stacked layout as an entity of its own, so that code for one entity can treat all five in one pass.
+ANY_ROW = Entity("Row", {**dict.fromkeys(ROW_KEY, "string"), **stacked_types()}, key=tuple(ROW_KEY))

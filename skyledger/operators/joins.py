@@ -19,11 +19,20 @@ MAX_HOT_KEYS = 10_000
 # The most keys that are broadcast to filter a table: some tens of megabytes.
 MAX_FILTER_KEYS = 500_000
 
+# The most values that are listed in a filter on a scan, where they let a table that is sorted by them skip pages.
+MAX_LISTED_VALUES = 500
+
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A table that still has all rows of some keys, and if the keys are few no others, so that less is shuffled."""
     few = few_keys(keys, table)
-    return table if few is None else table.join(few, keys.columns, "left_semi").select(*table.columns)
+    if few is None:
+        return table
+    first, kind = few.dtypes[0]
+    if kind in ("bigint", "string"):
+        values = [row[0] for row in few.select(first).distinct().take(MAX_LISTED_VALUES + 1)]
+        table = table.where(F.col(first).isin(values)) if len(values) <= MAX_LISTED_VALUES else table
+    return table.join(few, keys.columns, "left_semi").select(*table.columns)
 
 
 def without(table: DataFrame, keys: DataFrame) -> DataFrame:

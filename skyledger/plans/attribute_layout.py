@@ -22,12 +22,12 @@ def split_attribute_histories(spark: SparkSession, data_dir: str, output: str |
     """
     tables = Tables(spark, data_dir)
 
-    def convert(_: Version) -> Writes:
+    def convert(stored: Version) -> Writes:
         logged = images(capture.read_changes(tables["cdc_log"], *MUTABLE_ENTITIES))
         surviving = pin(attributes.surviving_changes(logged))
         live = {entity: rows_of(surviving.where("is_last"), entity) for entity in MUTABLE_ENTITIES}
-        split = layout.anchor_tables(live) | layout.attribute_tables(pin(attributes.versions_of_changes(surviving)))
-        return {name: Replace(rows) for name, rows in split.items()}
+        anchors = {name: Replace(rows) for name, rows in layout.anchor_tables(live).items()}
+        return anchors | stored.split(attributes.versions_of_changes(surviving), layout.table_name(), layout.TABLES)
 
     stored = Store(spark, output).publish(f"attribute tables of {tables.fingerprint('cdc_log')}", convert)
     return published_table(stored, "attribute_history").select(*POSITION, *layout.COLUMNS)

@@ -2,12 +2,12 @@
 
 Each publishes one version with the new tables, the ``changes``, every command's ``outcomes`` and the ``refused``
 commands. The input's files are never modified. Jobs that share an output folder build on each other's tables, and
-when the queue has grown, a rerun applies only the commands that are new.
+when the queue has grown, a rerun applies only the commands that are new. A command is applied once per folder, so a job
+that would write something else for commands that another has applied there is refused with a ``ConflictError``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import history
 from skyledger.commands import batch, seats, serial, side_effects
-from skyledger.commands.database import Database, Judge, SideEffect
+from skyledger.commands.database import Database, apply_queue
 from skyledger.commands.queue import COMMANDS
 from skyledger.formats import capture
-from skyledger.formats.changes import images, rows_of
-from skyledger.model import AIRCRAFT, AIRPORT, BOOKING, CLIENT, FLIGHT, LOG_ORDER, Entity
+from skyledger.formats.changes import images, rows_of, stack
+from skyledger.functions.entities import entity_key
+from skyledger.model import AIRCRAFT, AIRPORT, ANY_ROW, BOOKING, CLIENT, FLIGHT, LOG_ORDER, Entity
 from skyledger.operators.frames import pin, union_all
 from skyledger.sources.store import Append, Store, Version, Writes
-from skyledger.sources.tables import Tables, published_table
+from skyledger.sources.tables import CAPTURED, Tables, published_table
 
 
 def create_airports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def create_bookings(spark: SparkSession, data_dir: str, output: str | None = Non
 def update_client_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set a batch of first and last names. Returns the new table, with the ``seq`` that last set each name."""
     kinds = ["update_client_firstname", "update_client_lastname"]
-    stored = _apply(Tables(spark, data_dir), output, kinds, partial(batch.update, entity=CLIENT))
+    stored = apply_queue(Tables(spark, data_dir), output, kinds, partial(batch.update, entity=CLIENT))
     return _with_last_seq(stored, CLIENT, "firstname", "lastname")
 
 
@@ -80,7 +81,7 @@ def update_booking_state(spark: SparkSession, data_dir: str, output: str | None
 def delete_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete a batch of bookings with their attribute history. Returns the bookings that remain."""
     tables = Tables(spark, data_dir)
-    stored = _apply(tables, output, ["delete_booking"], batch.delete_bookings, side_effects.keep_attribute_history)
+    stored = apply_queue(tables, output, ["delete_booking"], batch.delete_bookings, side_effects.keep_attribute_history)
     return stored.table(BOOKING.table)
 
 
@@ -90,7 +91,7 @@ def delete_flights_cascade(spark: SparkSession, data_dir: str, output: str | Non
     Returns the deleted rows, each with the number of its own versions that were erased.
     """
     tables = Tables(spark, data_dir)
-    stored = _apply(tables, output, ["delete_flight"], batch.delete_flights, side_effects.erase_and_report)
+    stored = apply_queue(tables, output, ["delete_flight"], batch.delete_flights, side_effects.erase_and_report)
     return stored.written("erasures")
 
 
@@ -109,20 +110,20 @@ def assign_first_free_seat(spark: SparkSession, data_dir: str, output: str | Non
 
 def apply_commands_in_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the whole queue exactly as if its commands ran one by one. Returns each command's outcome."""
-    return _apply(Tables(spark, data_dir), output, None, serial.apply_in_order).written("outcomes")
+    return apply_queue(Tables(spark, data_dir), output, None, serial.apply_in_order).written("outcomes")
 
 
 def commands_to_event_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the whole queue in order and publish every row change as a delimited event. Returns the events."""
     tables = Tables(spark, data_dir)
-    stored = _apply(tables, output, None, side_effects.apply_publishable, side_effects.announce_as_events)
+    stored = apply_queue(tables, output, None, side_effects.apply_publishable, side_effects.announce_as_events)
     return stored.written("event_log").select("seq", "topic", "record_key", "record_value", "record_ts")
 
 
 def commands_to_attribute_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the whole queue in order to the per-attribute layout, where emails may repeat. Returns the new history."""
     judge = partial(serial.apply_in_order, unique_emails=False)
-    stored = _apply(Tables(spark, data_dir), output, None, judge, side_effects.keep_attribute_layout)
+    stored = apply_queue(Tables(spark, data_dir), output, None, judge, side_effects.keep_attribute_layout)
     return published_table(stored, "attribute_history")
 
 
@@ -130,9 +131,9 @@ def commands_to_client_history(spark: SparkSession, data_dir: str, output: str |
     """Apply the client commands in order and capture their changes. Returns each client's extended history."""
     tables = Tables(spark, data_dir)
     kinds = [name for name, command in COMMANDS.items() if command.entity is CLIENT]
-    stored = _apply(tables, output, kinds, serial.apply_to_clients, side_effects.capture_client_changes)
+    stored = apply_queue(tables, output, kinds, serial.apply_to_clients, side_effects.capture_changes)
 
-    captured = images(side_effects.visible_client_changes(stored.table("changes")))
+    captured = images(side_effects.visible_changes(stored.table("changes"), CLIENT))
     details = ["op", "changed_at", "seq", *CLIENT.values]
     changes = union_all([capture.read_images(tables["cdc_log"], CLIENT), captured.select("id", *details)])
     # Logged changes have no seq, so they sort before the captured ones.
@@ -140,25 +141,30 @@ def commands_to_client_history(spark: SparkSession, data_dir: str, output: str |
     return versions.select("id", "version", *details, "status")
 
 
-def _apply(
-    tables: Tables, output: str | None, kinds: Sequence[str] | None, judge: Judge, side_effect: SideEffect | None = None
-) -> Version:
-    """Apply the queue's commands of some kinds, or all of them, unless the output shows that this has been done."""
-    commands = tables["command_queue"].where(F.col("command").isin(*kinds)) if kinds else tables["command_queue"]
-    label = f"{', '.join(kinds or ['all commands'])} of {tables.fingerprint('command_queue')}"
-    store = Store(tables.spark, output)
-    return store.publish(label, lambda stored: Database(tables, stored).execute(commands, judge, side_effect))
+def commands_to_travel_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the whole queue in order and capture every write. Returns the extended histories of flights and bookings.
+
+    Cascaded deletes are captured too. For every job that reads the output folder, its ``cdc_log`` is the input's log
+    followed by the captured changes, and that is also where the result comes from.
+    """
+    stored = apply_queue(Tables(spark, data_dir), output, None, serial.apply_in_order, side_effects.capture_changes)
+    extended, travel = Tables(spark, stored.folder), (FLIGHT, BOOKING)
+    logged = images(capture.read_changes(extended["cdc_log"], *travel)).withColumn("entity_key", entity_key(*travel))
+    versions = history.versions(logged, stack({entity: extended[entity] for entity in travel}), ANY_ROW)
+    versions = versions.join(stored.table(CAPTURED).select(*LOG_ORDER, "seq"), list(LOG_ORDER), "left")
+    values = [*FLIGHT.values, *BOOKING.values]
+    return versions.select("entity", "entity_key", "version", "op", "changed_at", "seq", *values, "status")
 
 
 def _create(tables: Tables, output: str | None, entity: Entity) -> DataFrame:
-    stored = _apply(tables, output, [f"create_{entity.table}"], partial(batch.insert, entity=entity))
+    stored = apply_queue(tables, output, [f"create_{entity.table}"], partial(batch.insert, entity=entity))
     return _with_last_seq(stored, entity)
 
 
 def _update(tables: Tables, output: str | None, kind: str) -> DataFrame:
     entity = COMMANDS[kind].entity
     update = batch.update_unique if COMMANDS[kind].attribute == entity.unique else batch.update
-    return _with_last_seq(_apply(tables, output, [kind], partial(update, entity=entity)), entity)
+    return _with_last_seq(apply_queue(tables, output, [kind], partial(update, entity=entity)), entity)
 
 
 def _with_last_seq(stored: Version, entity: Entity, *per_attribute: str) -> DataFrame:

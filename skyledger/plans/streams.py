@@ -1,7 +1,8 @@
 """Continuous jobs.
 
 By default each catches up with its log and returns the table it keeps; see :class:`StreamOptions` for running on and
-for subscribers. The results don't depend on batch sizes, restarts, copies of records or the order of arrival.
+for subscribers. Restarts and copies of records change no result. Nor do batch sizes and the order of arrival, with two
+exceptions: a burst misses a message that comes over a day late, and a late command takes effect when it arrives.
 """
 
 from __future__ import annotations
@@ -13,21 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import lookups
-from skyledger.commands import serial
-from skyledger.commands.database import Database
-from skyledger.formats.capture import may_concern
+from skyledger.commands import serial, side_effects
+from skyledger.commands.database import Database, apply_queue
 from skyledger.formats.changes import stack
 from skyledger.formats.messages import BOOKINGS, CLIENTS, FLIGHTS, TOPICS, is_on
+from skyledger.loading import publishing
 from skyledger.model import AIRCRAFT, CLIENT, ENTITIES, MUTABLE_ENTITIES, POSITION, SEPARATOR, stacked_values
-from skyledger.operators.frames import spread, union_all
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import narrowed
 from skyledger.sources.store import Store, Version, Writes
-from skyledger.sources.tables import JSON_LOGS, LOGS, Tables
+from skyledger.sources.tables import LOGS, Tables
 from skyledger.streaming import alerts, capture, events, messages, positions
 from skyledger.streaming.alerts import ALERTS, Bursts
 from skyledger.streaming.follow import CATCH_UP, Follower, Step, StreamOptions
 from skyledger.streaming.messages import DELIVERED
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 # The position of the record that a republished one came from.
 _SOURCE = ("source_topic AS topic", "partition_no", "offset_no")
 
@@ -48,7 +51,8 @@ def cdc_replica_merge(
 ) -> DataFrame:
     """Keep a replica of the five tables current by merging captured changes into it."""
     run = _Run(spark, data_dir, output, options)
-    stored = run.follow("cdc_log", capture.merge_into_replica, feeds=[entity.table for entity in ENTITIES])
+    changes = capture.last_changes(run.stream("cdc_log"))
+    stored = run.keep(changes, capture.merge_into_replica, feeds=[entity.table for entity in ENTITIES])
     replica = stack({entity: stored.table(entity.table) for entity in ENTITIES})
     return replica.select("entity", "entity_key", *stacked_values())
 
@@ -58,7 +62,8 @@ def cdc_rekey_republish(
 ) -> DataFrame:
     """Republish captured aircraft and client changes as flat JSON under their id, with a table of the last records."""
     run = _Run(spark, data_dir, output, options)
-    stored = run.follow("cdc_log", capture.republish_by_id, feeds=capture.REKEYED_TOPICS)
+    changes = capture.rekeyed_changes(run.stream("cdc_log"))
+    stored = run.keep(changes, capture.republish_by_id, feeds=capture.REKEYED_TOPICS)
     values = [*AIRCRAFT.values, *CLIENT.values]
     return capture.republished(stored).selectExpr("topic AS out_topic", *_SOURCE, "id", "record_value", *values)
 
@@ -83,8 +88,8 @@ def table_key_filter(
     """Keep the latest-value table of the aircraft whose id meets a SQL condition, and republish its changes."""
     run = _Run(spark, data_dir, output, options)
     topic = "aircraft-filtered"
-    step = partial(capture.follow_table, entity=AIRCRAFT, condition=F.expr(key_condition), topic=topic)
-    stored = run.follow("cdc_log", step, feeds=[topic], only=may_concern(AIRCRAFT))
+    changes = capture.filtered_table(run.stream("cdc_log"), AIRCRAFT, F.expr(key_condition))
+    stored = run.keep(changes, partial(capture.publish_table, entity=AIRCRAFT, topic=topic), feeds=[topic])
     return stored.table("latest").select(*AIRCRAFT.columns, "offset_no")
 
 
@@ -93,7 +98,8 @@ def live_flight_occupancy(
 ) -> DataFrame:
     """Keep every flight's occupancy current from the captured changes of bookings, flights and aircraft."""
     run = _Run(spark, data_dir, output, options)
-    return run.follow("cdc_log", capture.track_occupancy, feeds=["occupancy"]).table("occupancy")
+    changes = capture.last_seating_changes(run.stream("cdc_log"))
+    return run.keep(changes, capture.track_occupancy, feeds=["occupancy"]).table("occupancy")
 
 
 def event_log_fold(
@@ -102,8 +108,7 @@ def event_log_fold(
     """Keep the state and status of all five entities current from the event log."""
     run = _Run(spark, data_dir, output, options)
     names = {entity: events.state_table(entity) for entity in ENTITIES}
-    folded = events.fold(run.stream("event_log"))
-    stored = run.finish(Follower(folded, events.store_folded, feeds=[*names.values()], is_stateful=True))
+    stored = run.keep(events.fold(run.stream("event_log")), events.store_folded, feeds=[*names.values()])
     states = stack({entity: stored.table(name) for entity, name in names.items()})
     return states.select("entity", "entity_key", "status", *stacked_values())
 
@@ -155,7 +160,8 @@ def json_topics_to_tables(
 ) -> DataFrame:
     """Keep a table of the latest value per key for each JSON topic, and pass the changed rows on."""
     run = _Run(spark, data_dir, output, options)
-    stored = run.follow("json_log", messages.keep_tables, feeds=[topic.name for topic in TOPICS])
+    changes = messages.topic_tables(run.stream("json_log"))
+    stored = run.keep(changes, messages.store_topic_tables, feeds=[topic.name for topic in TOPICS])
     return union_all(
         stored.table(topic.name).select(
             "topic", F.concat_ws(SEPARATOR, *topic.key).alias("entity_key"), "offset_no", *topic.members
@@ -171,7 +177,7 @@ def materialized_pull_query(
     run = _Run(spark, data_dir, output, options)
     changed = messages.latest_messages(run.stream("json_log"), CLIENTS)
     step = partial(messages.store_latest, topic=CLIENTS)
-    clients = run.finish(Follower(changed, step, feeds=[CLIENTS.name], is_stateful=True)).table(CLIENTS.name)
+    clients = run.keep(changed, step, feeds=[CLIENTS.name]).table(CLIENTS.name)
     requests = run.tables.requests("client", "client_id")
     return lookups.answer(requests, narrowed(clients.drop(*POSITION), requests.select("client_id")), CLIENTS.key)
 
@@ -187,8 +193,7 @@ def client_change_bursts(
 ) -> DataFrame:
     """Alert on clients with a burst of messages within one window, which stays open for a day."""
     run = _Run(spark, data_dir, output, options)
-    bursts = Bursts(CLIENTS, window_seconds, threshold)
-    raised = run.follow("json_log", bursts.track, feeds=[ALERTS], only=is_on(CLIENTS)).table(ALERTS)
+    raised = run.alert_on(Bursts(CLIENTS, window_seconds, threshold))
     return raised.withColumnsRenamed({"client_id": "id", **{name: f"last_{name}" for name in CLIENTS.members}})
 
 
@@ -202,9 +207,7 @@ def seat_change_bursts(
     threshold: int = 3,
 ) -> DataFrame:
     """Alert on bookings with a burst of messages within one window, which stays open for a day."""
-    run = _Run(spark, data_dir, output, options)
-    bursts = Bursts(BOOKINGS, window_seconds, threshold)
-    return run.follow("json_log", bursts.track, feeds=[ALERTS], only=is_on(BOOKINGS)).table(ALERTS)
+    return _Run(spark, data_dir, output, options).alert_on(Bursts(BOOKINGS, window_seconds, threshold))
 
 
 def late_booking_updates(
@@ -243,6 +246,30 @@ def stream_apply_commands(
     return run.follow("command_queue", apply, feeds=["changes", "refused"]).table("outcomes")
 
 
+def event_sourced_airline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the database and then the queue's changes as events, while a reader follows that log and folds it.
+
+    The reader keeps its state tables in the subfolder ``reader`` and knows nothing but the log. Returns their rows,
+    each with its status and its number of versions. After a stop, both sides go on from where they were.
+    """
+    source, writer = Tables(spark, data_dir), Store(spark, output)
+    reader = Store(spark, f"{writer.folder}/reader")
+    names = {entity: events.state_table(entity) for entity in ENTITIES}
+
+    def publish_starting_rows(stored: Version) -> Writes:
+        rows = publishing.as_created(source.database()).withColumn("seq", F.lit(None).cast("long"))
+        return publishing.publish_events(rows, stored, order=["seq"], strict=True)
+
+    terms = {"the starting database": source.fingerprint(*[entity.table for entity in ENTITIES])}
+    writer.publish("starting rows", publish_starting_rows, terms)
+    follower = Follower(Tables(spark, writer.folder).stream("event_log"), events.track_versions, [*names.values()])
+    with follower.running(reader):
+        apply_queue(source, writer.folder, None, side_effects.apply_publishable, side_effects.announce_readable_events)
+
+    states = stack({entity: follower.stored(reader).table(name) for entity, name in names.items()})
+    return states.select("entity", "entity_key", "status", "versions", *stacked_values())
+
+
 class _Run:
     """One run of a continuous job: where it reads, where it writes, and how."""
 
@@ -250,17 +277,26 @@ class _Run:
         self.tables, self.store, self.options = Tables(spark, data_dir), Store(spark, output), options
 
     def stream(self, name: str) -> DataFrame:
-        source = self.options.source
-        return self.tables.stream(name, self.options.files_per_batch) if source is None else source
+        if self.options.source is not None:
+            return self.options.source
+        default_bytes = _BATCH_BYTES_PER_CORE * self.store.spark.sparkContext.defaultParallelism
+        return self.tables.stream(name, self.options.files_per_batch, self.options.bytes_per_batch or default_bytes)
 
     def finish(self, follower: Follower) -> Version:
         return follower.run(self.store, self.options)
 
+    def keep(self, changes: DataFrame, step: Step, feeds: Sequence[str]) -> Version:
+        """Run a step on the rows that change in a stateful stream."""
+        return self.finish(Follower(changes, step, feeds, is_stateful=True))
+
     def follow(self, name: str, step: Step, feeds: Sequence[str], only: Column | None = None) -> Version:
         """Run a step on a log. A filter within the step cannot reach the scan, but the condition ``only`` does."""
+        records = self.stream(name) if only is None else self.stream(name).where(only)
+        return self.finish(Follower(records, step, feeds))
 
-        def on_all_cores(batch: DataFrame, stored: Version) -> Writes:
-            return step(spread(batch, POSITION) if name in JSON_LOGS else batch, stored)
+    def alert_on(self, bursts: Bursts) -> DataFrame:
+        def whole_log() -> DataFrame:
+            return Tables(self.store.spark, self.tables.folder)["json_log"]
 
-        records = self.stream(name) if only is None else self.stream(name).where(only)
-        return self.finish(Follower(records, on_all_cores, feeds))
+        step = partial(bursts.track, replay=whole_log if self.options.source is None else None)
+        return self.follow("json_log", step, feeds=[ALERTS], only=is_on(bursts.topic)).table(ALERTS)

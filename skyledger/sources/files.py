@@ -29,14 +29,9 @@ class Folder:
         """The folder with its scheme and escaped, for libraries that don't know Hadoop's default file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The alphabetically last name that matches a glob pattern, if any does."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def matches(self, pattern: str) -> list[str]:
-        """The full paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
+    def size(self, name: str) -> int:
+        """The bytes of all files under a name."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def extent(self, name: str) -> tuple[int, int, int]:
         """The number of files and bytes under a name, and when it was last modified."""
@@ -54,17 +49,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a new file so that it appears whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if name in self or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
 
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that nothing has yet."""
+        self._files.mkdirs(self._child(new_name).getParent())
+        if new_name in self or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -6,7 +6,7 @@ every write goes to a new *part* folder, and a version exists only once a small
     output/
         booking/000000-3f9c1a2b/        parts: ordinary Parquet folders, never changed or removed
         changes/000000-8d41e07c/
-        _versions/0000000000-<label hash>.json
+        _versions/0000000000.json
 
 Each version has a label, and a label is published at most once, which makes reruns and replayed micro-batches
 harmless. A folder has one writer at a time, and any number of readers.
@@ -16,34 +16,44 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
-import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import latest, union_all
-from skyledger.session import scratch_folder
+from skyledger.operators.frames import latest
+from skyledger.session import at_once, scratch_folder
 from skyledger.sources.files import Folder, escape_glob
 
 # An optional boolean column of upserted rows: true takes the row's key out of the table.
 REMOVED = "_removed"
 
-# How many parts may pile up before they are rewritten as one.
-MERGE_AFTER = 16
+# Where a log's part waits until its version is certain.
+_STAGING = "_staging"
+
+
+class ConflictError(ValueError):
+    """An output folder was written for other input, or under other rules, than a job now brings."""
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table, optionally with a subfolder for each value of a column such as the topic."""
+    """Add rows to a table."""
+
+    rows: DataFrame
+
+
+@dataclass(frozen=True)
+class AppendToLog:
+    """Add records to a log, with a subfolder per topic.
+
+    The log's folder only ever gains files, and only those of published versions, so a stream can simply watch it.
+    """
 
     rows: DataFrame
-    folder_per: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,24 +65,29 @@ class Replace:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Insert, replace or remove the rows of some keys, one row per key, without rewriting the others."""
+    """Insert, replace or remove the rows of some keys, one row per key.
+
+    Such a table is a snapshot and the changes since. It gets a new snapshot only once they outweigh the old one, so on
+    average a write costs in proportion to its own rows. Files are sorted by key, so a filter on keys skips most pages.
+    """
 
     rows: DataFrame
     key: Sequence[str]
 
 
-Writes = dict[str, Append | Replace | Upsert]
-
-
 @dataclass(frozen=True)
-class _Table:
-    """A manifest's entry for one table. With a ``key``, a later part's row hides that of an earlier part."""
+class Stored:
+    """A table whose parts are written. With a ``key``, the first part is a snapshot and the others are changes."""
 
     schema: str
     parts: list[str]
-    key: list[str] = field(default_factory=list)
-    appends: int = 0
     written: str | None = None
+    key: list[str] = field(default_factory=list)
+    change_bytes: int = 0
+
+
+Write = Append | AppendToLog | Replace | Upsert | Stored
+Writes = dict[str, Write]
 
 
 @dataclass(frozen=True)
@@ -82,7 +97,8 @@ class Version:
     spark: SparkSession
     folder: str
     number: int = -1
-    _tables: Mapping[str, _Table] = field(default_factory=dict)
+    terms: Mapping[str, str] = field(default_factory=dict)
+    _tables: Mapping[str, Stored] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -107,25 +123,34 @@ class Version:
     def written(self, name: str) -> DataFrame:
         """The rows that this version wrote to a table. Upserted rows come with their ``REMOVED`` column."""
         table = self._tables[name]
-        return self._read(table, [table.written]) if table.written else self._read(table, table.parts[:1]).limit(0)
+        return self._read(table, [table.written] if table.written else []).drop("_version")
+
+    def split(self, rows: DataFrame, table: Column, names: Iterable[str]) -> Writes:
+        """Write rows in one pass as the next content of several tables, each row for the ``table`` that it names."""
+        part = self._new_part("split")
+        rows.withColumn("for", table).write.partitionBy("for").parquet(f"{self.folder}/{part}")
+        files, parts = Folder(self.spark, self.folder), {name: f"{part}/for={name}" for name in names}
+        return {name: Stored(_schema_of(rows), [own] if own in files else []) for name, own in parts.items()}
 
-    def _content(self, table: _Table) -> DataFrame:
+    def _new_part(self, name: str) -> str:
+        return f"{name}/{self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _content(self, table: Stored) -> DataFrame:
         if not table.key:
             return self._read(table, table.parts)
-        rows, *later = (self._read(table, [part]) for part in table.parts)
-        if later:
-            # Only the small later parts are reduced; the large first one is merely filtered.
-            aged = union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(later))
-            newest = latest(aged, table.key, ["_age"]).drop("_age")
-            rows = newest.unionByName(rows.join(newest, table.key, "left_anti"))
-        return rows.where(~F.col(REMOVED)).drop(REMOVED)
-
-    def _read(self, table: _Table, parts: Sequence[str]) -> DataFrame:
+        rows = self._read(table, table.parts[:1])
+        if table.parts[1:]:
+            changes = self._read(table, table.parts[1:])
+            rows = latest(changes, table.key, ["_version"]).unionByName(rows.join(changes, table.key, "left_anti"))
+        return rows.where(~F.col(REMOVED)).drop(REMOVED, "_version")
+
+    def _read(self, table: Stored, parts: Sequence[str]) -> DataFrame:
         paths = [escape_glob(f"{self.folder}/{part}") for part in parts]
         reader = self.spark.read.option("recursiveFileLookup", True)
         if not table.key:
             return reader.schema(table.schema).parquet(*paths)
-        return reader.schema(f"{table.schema}, {REMOVED} boolean").parquet(*paths).fillna({REMOVED: False})
+        rows = reader.schema(f"{table.schema}, {REMOVED} boolean, _version int").parquet(*paths)
+        return rows.fillna({REMOVED: False})
 
 
 class Store:
@@ -134,95 +159,122 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        self._files = Folder(spark, self.folder)
         self._manifests = Folder(spark, f"{self.folder}/_versions")
+        self._newest = -1
 
     def current(self) -> Version:
-        """The newest complete version."""
-        return self._load("*.json") or Version(self.spark, self.folder)
+        """The newest complete version. It is found by galloping on from the last one seen, and not by a listing."""
+        step = 1
+        while step:
+            if _manifest_name(self._newest + step) in self._manifests:
+                self._newest, step = self._newest + step, 2 * step
+            else:
+                step //= 2
+        return self.version(self._newest) or Version(self.spark, self.folder)
 
     def version(self, number: int) -> Version | None:
         """An earlier version, which later ones leave readable."""
-        return self._load(f"{number:010d}-*.json")
+        if _manifest_name(number) not in self._manifests:
+            return None
+        manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
+        tables = {table: Stored(**entry) for table, entry in manifest["tables"].items()}
+        return Version(self.spark, self.folder, number, manifest["terms"], tables)
 
-    def publish(self, label: str, build: Callable[[Version], Writes]) -> Version:
+    def publish(
+        self, label: str, build: Callable[[Version], Writes], terms: Mapping[str, str] | None = None
+    ) -> Version:
         """Publish what ``build`` makes of the current version, unless ``label`` has been published before.
 
         Returns the version that carries the label. If a write fails, readers keep seeing the version before it.
+
+        Args:
+            terms: Facts to which the folder is bound from now on, such as the input that it was loaded from.
+
+        Raises:
+            ConflictError: If an earlier version has bound one of the terms to another value.
         """
-        tag = hashlib.sha256(label.encode()).hexdigest()[:24]
-        published = self._load(f"*-{tag}.json")
-        if published:
-            return published
-
-        before = self.current()
-        writes = build(before)
-        with ThreadPoolExecutor() as pool:
-            in_this_job_group = inheritable_thread_target(self.spark)
-            running = {
-                name: pool.submit(in_this_job_group(self._write), before, name, write) for name, write in writes.items()
-            }
+        self._reveal(self.current().number + 1)
+        before, terms = self.current(), terms or {}
+        for subject, value in terms.items():
+            if before.terms.get(subject, value) != value:
+                raise ConflictError(
+                    f"in {self.folder}, {subject} is {before.terms[subject]}, but for this run it is {value}; "
+                    "use another output folder"
+                )
+        if _label_name(label) in self._manifests:
+            return self.version(int(self._manifests.read_text(_label_name(label))))
+
+        writes, number = build(before), before.number + 1
+        written = at_once(self.spark, *[partial(self._write, before, name, write) for name, write in writes.items()])
         tables = {name: replace(table, written=None) for name, table in before._tables.items()}
-        tables.update({name: future.result() for name, future in running.items()})
+        tables.update(zip(writes, written))
 
-        number = before.number + 1
         if self.version(number):
             raise RuntimeError(f"another job wrote to {self.folder} while {label!r} was running")
-        manifest = {"number": number, "label": label, "tables": {name: asdict(t) for name, t in tables.items()}}
-        self._manifests.create_text(f"{number:010d}-{tag}.json", json.dumps(manifest, indent=1))
-        return Version(self.spark, self.folder, number, tables)
-
-    def unused_parts(self, keep_versions: int = 1) -> list[str]:
-        """The part folders that none of the last versions needs: those that were merged, replaced or never published.
-
-        Parts that a running job may still publish are not listed. Removing the others is left to the folder's owner.
-        """
-        newest = self.current().number
-        kept = [self.version(number) for number in range(max(newest - keep_versions + 1, 0), newest + 1)]
-        needed = {part for version in kept for t in version._tables.values() for part in (*t.parts, t.written)}
-        paths = Folder(self.spark, self.folder).matches("[^_]*/[0-9]*-*")
-        parts = {path: "/".join(path.split("/")[-2:]) for path in paths}
-        return [path for path, part in parts.items() if part not in needed and _version_of(part) <= newest]
-
-    def _load(self, pattern: str) -> Version | None:
-        name = self._manifests.last_match(pattern)
-        if name is None:
-            return None
-        manifest = json.loads(self._manifests.read_text(name))
-        tables = {table: _Table(**entry) for table, entry in manifest["tables"].items()}
-        return Version(self.spark, self.folder, manifest["number"], tables)
-
-    def _write(self, before: Version, name: str, write: Append | Replace | Upsert) -> _Table:
-        """Write one table's new part, and merge its parts if they have piled up."""
-
-        def save(rows: DataFrame) -> str:
-            part = f"{name}/{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-            writer = rows.write
-            if isinstance(write, Append) and write.folder_per:
-                # The folders are named after a copy of the column, so that each file is complete on its own.
-                writer = rows.withColumn("for", F.col(write.folder_per)).write.partitionBy("for")
-            writer.parquet(f"{self.folder}/{part}")
-            return part
-
-        schema = ", ".join(f"{column} {kind}" for column, kind in write.rows.dtypes if column != REMOVED)
-        old = _Table(schema, []) if isinstance(write, Replace) else before._tables.get(name, _Table(schema, []))
+        manifest = {
+            "label": label,
+            "terms": {**before.terms, **terms},
+            "staged": [tables[name].written for name, write in writes.items() if isinstance(write, AppendToLog)],
+            "tables": {name: asdict(table) for name, table in tables.items()},
+        }
+        self._manifests.create_text(f"{number}.decided", json.dumps(manifest, indent=1))
+        self._reveal(number)
+        return Version(self.spark, self.folder, number, manifest["terms"], tables)
+
+    def _reveal(self, number: int) -> None:
+        """Show a version that has been decided, if there is one. After a stop, the next writer takes this up again."""
+        decided = f"{number}.decided"
+        if decided not in self._manifests:
+            return
+        manifest = json.loads(self._manifests.read_text(decided))
+        for part in manifest["staged"]:
+            if part not in self._files:
+                self._files.move(f"{_STAGING}/{part}", part)
+        if _label_name(manifest["label"]) not in self._manifests:
+            self._manifests.create_text(_label_name(manifest["label"]), str(number))
+        self._manifests.move(decided, _manifest_name(number))
+
+    def _write(self, before: Version, name: str, write: Write) -> Stored:
+        """Write one table's new part."""
+        if isinstance(write, Stored):
+            return write
+        schema, part = _schema_of(write.rows), before._new_part(name)
+        old = Stored(schema, []) if isinstance(write, Replace) else before._tables.get(name, Stored(schema, []))
         if old.schema != schema:
-            raise ValueError(f"table {name} in {self.folder} has the columns ({old.schema}), not ({schema})")
-        part = save(write.rows)
+            raise ConflictError(f"table {name} in {self.folder} has the columns ({old.schema}), not ({schema})")
         table = replace(old, parts=[*old.parts, part], written=part)
 
         if isinstance(write, Upsert):
-            table = replace(table, key=list(write.key))
-            return replace(table, parts=[save(before._content(table))]) if len(table.parts) > MERGE_AFTER else table
-
-        # Appended parts are merged as the digits of a counter carry, so a row is rewritten only a few times.
-        parts, counter = table.parts, table.appends + 1
-        while counter % MERGE_AFTER == 0:
-            parts = [*parts[:-MERGE_AFTER], save(before._read(table, parts[-MERGE_AFTER:]))]
-            counter //= MERGE_AFTER
-        return replace(table, parts=parts, appends=table.appends + 1)
-
-
-def _version_of(part: str) -> float:
-    """The version for which a part was written; infinity for a folder that is not named like a part."""
-    named = re.fullmatch(r"[-\w]+/([0-9]{6,})-[0-9a-f]{8}", part)
-    return int(named[1]) if named else math.inf
+            return self._upsert(before, name, replace(table, key=list(write.key)), write.rows)
+        if isinstance(write, AppendToLog):
+            # The folders are named after a copy of the column, so that each file is complete on its own.
+            by_topic = write.rows.withColumn("for", F.col("topic")).write.partitionBy("for")
+            by_topic.parquet(f"{self.folder}/{_STAGING}/{part}")
+        else:
+            write.rows.write.parquet(f"{self.folder}/{part}")
+        return table
+
+    def _upsert(self, before: Version, name: str, table: Stored, rows: DataFrame) -> Stored:
+        changes = rows.withColumn("_version", F.lit(before.number + 1))
+        changes.sortWithinPartitions(*table.key).write.parquet(f"{self.folder}/{table.written}")
+        if len(table.parts) == 1:
+            return table
+        if table.change_bytes <= self._files.size(table.parts[0]):
+            return replace(table, change_bytes=table.change_bytes + self._files.size(table.written))
+        snapshot = before._new_part(name)
+        by_key = before._content(table).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+        by_key.write.parquet(f"{self.folder}/{snapshot}")
+        return replace(table, parts=[snapshot], change_bytes=0)
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes if column != REMOVED)
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _label_name(label: str) -> str:
+    return f"{hashlib.sha256(label.encode()).hexdigest()[:24]}.label"

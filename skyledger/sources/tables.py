@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ LOGS = ("cdc_log", "event_log", "json_log")
 
 # JSON compresses so well that even a file too small to be split is worth parsing on all cores.
 JSON_LOGS = ("cdc_log", "json_log")
+_SPLIT_BYTES = 2 << 20
+
+# The log of the changes that commands made, and the term that names the folder whose capture log it continues.
+CAPTURED, CAPTURE_ORIGIN = "captured", "the origin of the capture log"
 
 LOG_SCHEMA = (
     "offset_no bigint, topic string, partition_no int, record_ts timestamp, record_key string, record_value string"
@@ -51,30 +57,24 @@ class Tables:
     """The tables of a folder.
 
     A table is ``<folder>/<name>.parquet``, one file or a folder of files. Where a job has published a table of that
-    name in the folder, that one is read instead, so the output of one job is a valid input for the next.
+    name in the folder, that one is read instead, so the output of one job is a valid input for the next. Where a job
+    has captured its changes, ``cdc_log`` is the log of that job's input followed by them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = Folder(spark, self.folder)
         self._published = Store(spark, self.folder).current()
 
     def __getitem__(self, table: str | Entity) -> DataFrame:
         name = table.table if isinstance(table, Entity) else table
-        published = published_table(self._published, name)
-        if published is not None:
-            return published.select([field.split()[0] for field in SCHEMAS[name].split(",")])
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
-        return spread(rows, POSITION) if name in JSON_LOGS else rows
+        return spread(self._scan(name), POSITION) if name in JSON_LOGS else self._scan(name)
 
     def fingerprint(self, *names: str) -> str:
         """A text that changes when some tables grow or are replaced, by which a job can tell a rerun from new input."""
-        files = Folder(self.spark, self.folder)
-        states = {
-            name: self._published.parts(name)[-1] if name in self._published else files.extent(f"{name}.parquet")
-            for name in names
-        }
-        return f"{self.folder} {states}"
+        digest = hashlib.sha256(repr([self._state(name) for name in names]).encode()).hexdigest()[:16]
+        return f"{self.folder} in the state {digest}"
 
     def database(self) -> dict[Entity, DataFrame]:
         """The table of each entity."""
@@ -86,18 +86,53 @@ class Tables:
 
     def lines(self) -> DataFrame:
         """The numbered lines of the import files: those in ``<folder>/import`` if it exists, else ``import_lines``."""
-        if "import" in Folder(self.spark, self.folder):
+        if "import" in self._files:
             return read_lines(self.spark, f"{escape_glob(self.folder)}/import")
         return self["import_lines"]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A log or queue as a stream: first the files it has, then those that are added.
+    def stream(self, name: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+        """A log or queue as a stream: first the files it has, then those that are added or published.
 
-        Of a published log, the stream sees the parts that exist when it starts, and later ones after a restart.
+        A batch is limited by its number of files if that is given, and else by their bytes.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", name in self._published)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        paths = self._published.parts(name) if name in self._published else [f"{name}.parquet"]
+        elif bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        places = [name] if name in self._published else [f"{name}.parquet", CAPTURED if name == "cdc_log" else name]
         # The file source takes a folder or a pattern, but not one file. Braces make a pattern that fits both.
-        return reader.parquet(f"{escape_glob(self.folder)}/{{{','.join(paths)}}}")
+        rows = reader.parquet(f"{escape_glob(self.folder)}/{{{','.join(places)}}}")
+        if origin := self._origin(name):
+            return origin.stream(name, files_per_batch, bytes_per_batch).union(rows)
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = name in JSON_LOGS and places[0] in self._files and self._files.size(places[0]) < cores * _SPLIT_BYTES
+        return rows.repartition(cores, *POSITION) if is_small else rows
+
+    def _scan(self, name: str) -> DataFrame:
+        columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+        published = published_table(self._published, name)
+        if published is not None:
+            return published.select(columns)
+        if origin := self._origin(name):
+            rows = origin._scan(name)
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
+        return rows.union(self._published.table(CAPTURED).select(columns)) if self._is_continued(name) else rows
+
+    def _state(self, name: str) -> object:
+        if name in self._published:
+            return self._published.parts(name)[-1:]
+        if name == "import_lines" and "import" in self._files:
+            return self._files.extent("import")
+        origin = self._origin(name)
+        given = origin._state(name) if origin else self._files.extent(f"{name}.parquet")
+        return (given, self._state(CAPTURED)) if self._is_continued(name) else given
+
+    def _is_continued(self, name: str) -> bool:
+        return name == "cdc_log" and CAPTURED in self._published
+
+    def _origin(self, name: str) -> Tables | None:
+        """The other folder in which a log begins, if it does."""
+        folder = self._published.terms[CAPTURE_ORIGIN] if self._is_continued(name) else self.folder
+        return None if folder == self.folder else Tables(self.spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from skyledger.model import LOG_ORDER, POSITION, UPDATE
 from skyledger.operators.frames import pin, union_all
 from skyledger.operators.joins import join_as_of, lookup, narrowed
 from skyledger.sources.store import REMOVED, Append, Replace, Upsert, Version, Writes
-from skyledger.streaming.increments import unseen
+from skyledger.streaming.increments import in_time_span, unseen
 
 ALERTS = "alerts"
 
@@ -32,53 +33,68 @@ class Bursts:
     threshold: int = 3
     retention_seconds: int = 86_400
 
-    def track(self, records: DataFrame, stored: Version) -> Writes:
+    def track(self, records: DataFrame, stored: Version, replay: Callable[[], DataFrame] | None = None) -> Writes:
         """A step that raises an alert as soon as a window reaches the threshold, and revises it as messages follow.
 
-        A window stays open for the retention time on the clock of its own partition. Spark's watermark is one clock
-        for all partitions, so it would close the windows of a partition that merely lags. A message for a closed
-        window is kept in ``seen`` with ``is_too_late`` set.
+        The only state is one clock per partition and ``open``, the messages of the windows that ended less than the
+        retention time before their own partition's clock. Spark's watermark is one clock for all partitions, so it
+        would close the windows of a partition that merely lags.
+
+        A message for a closed window goes to ``too_late``, unless it was sent before the message that closed it and
+        merely arrives after it. Files can do that, brokers cannot. Its window is then counted again from ``replay()``,
+        which reads the log itself.
         """
-        key = [*self.topic.key, "window_start", "window_end"]
-        fresh = unseen(read_messages(records, self.topic), stored, "seen")
-        clocks = stored.table("clocks", like=_clocks(fresh))
-        behind = f"unix_millis(clock.record_ts) - unix_millis(record_ts) > {self.retention_seconds * 1000}"
-        is_too_late = F.expr(f"(offset_no > clock.offset_no AND {behind}) IS TRUE")
-        fresh = pin(fresh.join(clocks, _PARTITION, "left").withColumn("is_too_late", is_too_late).drop("clock"))
-
-        windows = self._tally(fresh.where("NOT is_too_late"))
-        if "windows" in stored:
-            earlier = narrowed(stored.table("windows"), windows.select(*key)).join(windows, key, "left_semi")
-            merged = [F.sum("record_count").alias("record_count"), *[F.max(m).alias(m) for m in self.topic.members]]
-            windows = windows.unionByName(earlier).groupBy(*key).agg(*merged)
-        windows = pin(windows)
+        arrived = read_messages(records, self.topic).select("*", F.inline(F.array(self._window()))).distinct()
+        clocks = stored.table("clocks", like=_clocks(arrived))
+        is_overtaken = F.lit(replay is not None) & F.expr("offset_no < clock.offset_no")
+        standing = F.when(~self._is_closed(), "open").when(is_overtaken, "overtaken").otherwise("too_late")
+        arrived = pin(arrived.join(clocks, _PARTITION, "left").select(*arrived.columns, standing.alias("standing")))
+        fresh, overtaken, too_late = (
+            arrived.where(F.col("standing") == name).drop("standing") for name in ("open", "overtaken", "too_late")
+        )
+
+        held, counted = stored.table("open", like=fresh), fresh
+        if "open" in stored:
+            counted = counted.union(self._in_windows_of(held, fresh))
+            if not overtaken.isEmpty():
+                logged = read_messages(replay(), self.topic).select("*", F.inline(F.array(self._window())))
+                counted = counted.union(self._in_windows_of(logged, overtaken))
+            counted = counted.distinct()
+
+        clocks = clocks.union(_clocks(fresh)).groupBy(*_PARTITION).agg(F.max("clock").alias("clock"))
+        candidates = union_all([fresh.withColumn(REMOVED, F.lit(False)), held.withColumn(REMOVED, F.lit(True))])
+        moves = candidates.join(clocks, _PARTITION).where(F.col(REMOVED) == self._is_closed())
         return {
-            "seen": Append(fresh.select(*POSITION, "record_ts", "is_too_late")),
-            "clocks": Replace(clocks.union(_clocks(fresh)).groupBy(*_PARTITION).agg(F.max("clock").alias("clock"))),
-            "windows": Upsert(windows, key),
-            ALERTS: Upsert(self._alerts(windows), key),
+            "clocks": Replace(clocks),
+            "open": Upsert(moves.select(*candidates.columns), POSITION),
+            ALERTS: Upsert(self._alerts(counted), self._window_key),
+            "too_late": Append(too_late),
         }
 
-    def watermarked(self, records: DataFrame) -> DataFrame:
-        """The same alerts as a streaming DataFrame for any update-mode sink, with their state in Spark's state store.
+    @property
+    def _window_key(self) -> list[str]:
+        return [*self.topic.key, "window_start", "window_end"]
 
-        It suits a live feed whose partitions keep pace with each other. It also works on a batch.
-        """
-        messages = read_messages(records, self.topic).withWatermark("record_ts", f"{self.retention_seconds} seconds")
-        return self._alerts(self._tally(messages.dropDuplicates([*POSITION, "record_ts"])))
-
-    def _tally(self, messages: DataFrame) -> DataFrame:
-        """Each window's count and last values. The values carry their position, so that tallies can be merged."""
-        window = F.window("record_ts", f"{self.window_seconds} seconds")
-        tallies = messages.groupBy(*self.topic.key, window).agg(
-            F.count("*").alias("record_count"), *[_last_known(member) for member in self.topic.members]
+    def _window(self) -> Column:
+        length, now = self.window_seconds * 1_000_000, F.unix_micros("record_ts")
+        start = now - F.pmod(now, F.lit(length))
+        return F.struct(
+            F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + length).alias("window_end")
         )
-        bounds = ["window.start AS window_start", "window.end AS window_end"]
-        return tallies.selectExpr(*self.topic.key, *bounds, "record_count", *self.topic.members)
 
-    def _alerts(self, windows: DataFrame) -> DataFrame:
-        full = windows.where(F.col("record_count") >= self.threshold)
-        return full.withColumns({member: F.col(member)["value"] for member in self.topic.members})
+    def _is_closed(self) -> Column:
+        age = "unix_micros(clock.record_ts) - unix_micros(window_end)"
+        return F.expr(f"({age} >= {self.retention_seconds * 1_000_000}) IS TRUE")
+
+    def _in_windows_of(self, messages: DataFrame, arrivals: DataFrame) -> DataFrame:
+        nearby = in_time_span(messages, arrivals, self.window_seconds)
+        windows = arrivals.select(*self._window_key).distinct()
+        return nearby.join(windows, self._window_key, "left_semi").select(*arrivals.columns)
+
+    def _alerts(self, messages: DataFrame) -> DataFrame:
+        last_values = [_last_known(member) for member in self.topic.members]
+        windows = messages.groupBy(*self._window_key).agg(F.count("*").alias("record_count"), *last_values)
+        return windows.where(F.col("record_count") >= self.threshold)
 
 
 def flag_late_updates(records: DataFrame, stored: Version, notice_ms: int = MILLIS_PER_DAY) -> Writes:
@@ -98,7 +114,9 @@ def flag_late_updates(records: DataFrame, stored: Version, notice_ms: int = MILL
     due, known = updates.withColumn("is_new", F.lit(True)), schedules
     if "updates" in stored:
         since = schedules.groupBy("flight_id").agg(F.min("record_ts").alias("since"))
-        candidates = narrowed(stored.table("updates"), schedules.select("flight_id"))
+        earliest = F.lit(schedules.selectExpr("unix_micros(min(record_ts))").first()[0]).cast("long")
+        later = stored.table("updates").where(F.col("record_ts") >= F.timestamp_micros(earliest))
+        candidates = narrowed(later, schedules.select("flight_id"))
         outdated = lookup(candidates, since, ["flight_id"], "inner", POSITION).where("record_ts >= since")
         due = pin(union_all([due, outdated.drop("since")]))
         known = schedules.unionByName(narrowed(stored.table("schedules"), due.select("flight_id")))
@@ -108,11 +126,15 @@ def flag_late_updates(records: DataFrame, stored: Version, notice_ms: int = MILL
     judged = judged.withColumn("diff_ms", millis_of_wall_clock(F.col("departure")) - F.unix_millis("record_ts"))
     verdicts = judged.withColumn(REMOVED, F.expr(f"(diff_ms <= {notice_ms}) IS NOT TRUE"))
     alerts = verdicts.where(f"NOT {REMOVED} OR is_new IS NULL").drop("in_force", "is_new")
-    return {"updates": Append(updates), "schedules": Append(schedules), ALERTS: Upsert(alerts, POSITION)}
+    return {
+        "updates": Append(updates.sortWithinPartitions("flight_id")),
+        "schedules": Append(schedules.sortWithinPartitions("flight_id")),
+        ALERTS: Upsert(alerts, POSITION),
+    }
 
 
 def _last_known(member: str) -> Column:
-    return F.max(F.when(F.col(member).isNotNull(), F.struct(*LOG_ORDER, F.col(member).alias("value")))).alias(member)
+    return F.max_by(member, F.when(F.col(member).isNotNull(), F.struct(*LOG_ORDER))).alias(member)
 
 
 def _clocks(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ from skyledger.model import (
     Entity,
 )
 from skyledger.operators.frames import pin, union_all
-from skyledger.operators.joins import narrowed, without
-from skyledger.sources.store import REMOVED, Append, Upsert, Version, Writes
-from skyledger.streaming.increments import append_unseen, newer, unseen
+from skyledger.operators.joins import lookup, narrowed, without
+from skyledger.sources.store import REMOVED, Append, AppendToLog, Upsert, Version, Writes
+from skyledger.streaming.increments import apart, append_unseen, changed_latest, together, unseen
 
 # The topics of re-keyed changes. Like every topic that is published here, each is kept in a table of its name.
 AIRCRAFT_STREAM, CLIENT_STREAM, CLIENT_TABLE = REKEYED_TOPICS = ("aircraft-stream", "client-stream", "client-table")
@@ -33,6 +35,9 @@ AIRCRAFT_STREAM, CLIENT_STREAM, CLIENT_TABLE = REKEYED_TOPICS = ("aircraft-strea
 # A republished record keeps the partition and offset of its source, and names the source's topic.
 _SOURCE_ORDER = ("offset_no", "partition_no", "source_topic")
 
+# What a flight's occupancy depends on.
+_SEATING = (AIRCRAFT, FLIGHT, BOOKING)
+
 
 def history_table(entity: Entity) -> str:
     """The table in which :func:`extend_histories` keeps an entity's changes."""
@@ -49,36 +54,37 @@ def extend_histories(records: DataFrame, stored: Version) -> Writes:
     return append_unseen(stored, quarantine=rejected, **histories)
 
 
-def merge_into_replica(records: DataFrame, stored: Version) -> Writes:
-    """Upsert into and delete from the five tables, by each key's last change.
+def last_changes(records: DataFrame) -> DataFrame:
+    """A stateful stream of the last change of every row of the database, and of the unreadable records.
 
-    The table ``merged`` remembers that change's position, also for deleted keys, so that an older change which arrives
-    late can neither overwrite a row nor revive it.
+    The state also remembers deletes, so an older change that arrives late can neither overwrite a row nor revive it.
     """
-    logged, rejected = _decode(records)
-    keyed = logged.withColumn("entity_key", entity_key(*ENTITIES)).drop("record_ts", "changed_at")
-    changed = pin(newer(keyed, stored, "merged", ROW_KEY)).withColumn(REMOVED, F.col("op") == DELETE)
-    return {
-        **{entity.table: Upsert(rows_of(changed, entity, REMOVED), entity.key) for entity in ENTITIES},
-        **append_unseen(stored, quarantine=rejected),
-        "merged": Upsert(changed.select(*ROW_KEY, *POSITION), ROW_KEY),
-    }
+    classified = images(capture.classify(records))
+    return together(_last_of_each_row(capture.accepted(classified), ENTITIES), capture.rejected(classified))
 
 
-def republish_by_id(records: DataFrame, stored: Version) -> Writes:
-    """Republish aircraft and client changes as flat JSON under their id, and keep each client's last record."""
-    logged, rejected = _decode(records)
+def merge_into_replica(batch: DataFrame, stored: Version) -> Writes:
+    """Upsert a batch of :func:`last_changes` into the five tables, or delete from them."""
+    changed, rejected = apart(batch)
+    return {**_as_upserts(changed, ENTITIES), **append_unseen(stored, quarantine=rejected)}
 
-    def rekeyed(entity: Entity, topic: str) -> DataFrame:
-        return _as_flat_json(rows_of(logged, entity, *POSITION, "record_ts"), entity, topic)
 
-    key = ["record_key"]
-    return {
-        AIRCRAFT_STREAM: Append(unseen(rekeyed(AIRCRAFT, AIRCRAFT_STREAM), stored, AIRCRAFT_STREAM, _SOURCE_ORDER)),
-        CLIENT_STREAM: Append(unseen(rekeyed(CLIENT, CLIENT_STREAM), stored, CLIENT_STREAM, _SOURCE_ORDER)),
-        CLIENT_TABLE: Upsert(newer(rekeyed(CLIENT, CLIENT_TABLE), stored, CLIENT_TABLE, key, _SOURCE_ORDER), key),
-        **append_unseen(stored, quarantine=rejected),
-    }
+def rekeyed_changes(records: DataFrame) -> DataFrame:
+    """A stateful stream of each client's last record, and of all aircraft, client and unreadable records."""
+    clients = _as_flat_json(images(capture.read_changes(records, CLIENT)), CLIENT, CLIENT_TABLE)
+    is_wanted = (F.col("verdict") != capture.CHANGE) | F.col("entity").isin(AIRCRAFT.name, CLIENT.name)
+    passing = images(capture.classify(records)).where(is_wanted)
+    return together(changed_latest(clients, ["record_key"], _SOURCE_ORDER), passing)
+
+
+def republish_by_id(batch: DataFrame, stored: Version) -> Writes:
+    """Republish a batch of :func:`rekeyed_changes` as flat JSON under each row's id."""
+    changed, classified = apart(batch)
+    writes = {CLIENT_TABLE: Upsert(changed, ["record_key"])}
+    for entity, topic in ((AIRCRAFT, AIRCRAFT_STREAM), (CLIENT, CLIENT_STREAM)):
+        records = _as_flat_json(rows_of(capture.accepted(classified), entity, *POSITION, "record_ts"), entity, topic)
+        writes[topic] = Append(unseen(records, stored, topic, _SOURCE_ORDER))
+    return {**writes, **append_unseen(stored, quarantine=capture.rejected(classified))}
 
 
 def republished(stored: Version) -> DataFrame:
@@ -95,45 +101,62 @@ def bridge_to_events(records: DataFrame, stored: Version) -> Writes:
     publishable = encoded.where("reason IS NULL").withColumn("record_ts", F.col("changed_at"))
     published = unseen(_moved(publishable, F.col("entity")), stored, "event_log", _SOURCE_ORDER)
     return {
-        "event_log": Append(published, folder_per="topic"),
+        "event_log": AppendToLog(published),
         **append_unseen(stored, quarantine=rejected.unionByName(unreadable(encoded))),
     }
 
 
-def follow_table(records: DataFrame, stored: Version, entity: Entity, condition: Column, topic: str) -> Writes:
-    """Keep the last image of the keys that meet ``condition``, whatever its op, and publish that table's changes.
-
-    The condition is applied first, so no state is kept for other keys.
-    """
+def filtered_table(records: DataFrame, entity: Entity, condition: Column) -> DataFrame:
+    """A stateful stream of the last image, whatever its op, of the keys that meet a condition. Others have no state."""
     logged = rows_of(images(capture.read_changes(records, entity)), entity, *POSITION, "record_ts")
-    changed = pin(newer(logged.where(condition), stored, "latest", entity.key))
+    return changed_latest(logged.where(condition), entity.key)
+
+
+def publish_table(changed: DataFrame, _: Version, entity: Entity, topic: str) -> Writes:
+    """Upsert a batch of :func:`filtered_table`, and republish it."""
     return {"latest": Upsert(changed, entity.key), topic: Append(_as_flat_json(changed, entity, topic))}
 
 
-def track_occupancy(records: DataFrame, stored: Version) -> Writes:
-    """Keep the ``occupancy`` table current, by counting again the flights that the batch touches.
+def last_seating_changes(records: DataFrame) -> DataFrame:
+    """A stateful stream of the last change of every aircraft, flight and booking."""
+    return _last_of_each_row(images(capture.read_changes(records, *_SEATING)), _SEATING)
+
+
+def track_occupancy(changed: DataFrame, stored: Version) -> Writes:
+    """Keep the ``occupancy`` table current, by counting again the flights that a batch of these changes touches.
 
     The counts come from each booking's last change, and not from adding up creates and deletes, which may be lost,
-    late or sent twice.
+    late or sent twice. Only the touched flights' rows are read, and all flights only when an aircraft changes.
     """
-    entities = (AIRCRAFT, FLIGHT, BOOKING)
-    logged = pin(images(capture.read_changes(records, *entities)))
-    writes, changed, live = {}, {}, {}
-    for entity in entities:
-        table = f"latest_{entity.table}"
-        rows = pin(newer(rows_of(logged, entity, *POSITION, "op"), stored, table, entity.key))
-        merged = rows.unionByName(without(stored.table(table, like=rows), rows.select(*entity.key)))
-        writes[table], changed[entity] = Upsert(rows, entity.key), rows
-        live[entity] = merged.where(F.col("op") != DELETE)
-
-    refitted = live[FLIGHT].join(changed[AIRCRAFT].selectExpr("id AS aircraft_id"), "aircraft_id", "left_semi")
-    touched = changed[BOOKING].select("flight_id").union(changed[FLIGHT].select("id")).union(refitted.select("id"))
+    writes = _as_upserts(changed, _SEATING)
+
+    def live(entity: Entity, keys: DataFrame | None = None) -> DataFrame:
+        rows = writes[entity.table].rows
+        held = stored.table(entity.table, like=rows.drop(REMOVED))
+        held = without(held if keys is None else narrowed(held, keys), rows.select(*entity.key))
+        return rows.where(~F.col(REMOVED)).drop(REMOVED).unionByName(held)
+
+    touched = rows_of(changed, BOOKING).select("flight_id").union(rows_of(changed, FLIGHT).select("id"))
+    refitted = rows_of(changed, AIRCRAFT).selectExpr("id AS aircraft_id")
+    if FLIGHT.table in stored and not refitted.isEmpty():
+        flown = lookup(stored.table(FLIGHT.table), refitted, ["aircraft_id"], "inner", ["id"])
+        touched = touched.union(flown.select("id"))
     touched = pin(touched.distinct())
-    current = occupancies(narrowed(live[BOOKING], touched), capacities(live[FLIGHT], live[AIRCRAFT]))
+    current = occupancies(live(BOOKING, touched), capacities(live(FLIGHT, touched.toDF("id")), live(AIRCRAFT)))
     revised = touched.join(current, "flight_id", "left").withColumn(REMOVED, F.col("booked").isNull())
     return {**writes, "occupancy": Upsert(revised, ["flight_id"])}
 
 
+def _last_of_each_row(logged: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    keyed = logged.withColumn("entity_key", entity_key(*entities))
+    return changed_latest(keyed.drop("record_ts", "changed_at"), ROW_KEY)
+
+
+def _as_upserts(changed: DataFrame, entities: Sequence[Entity]) -> dict[str, Upsert]:
+    marked = changed.withColumn(REMOVED, F.col("op") == DELETE)
+    return {entity.table: Upsert(rows_of(marked, entity, REMOVED), entity.key) for entity in entities}
+
+
 def _decode(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse a batch once, into the stacked images of its changes and its unreadable records."""
     classified = pin(images(capture.classify(records)))

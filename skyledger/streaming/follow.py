@@ -6,7 +6,8 @@ labelled with the batch's id. A batch that Spark repeats after a stop finds its
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,12 +33,15 @@ class StreamOptions:
         files_per_batch: The most input files that one batch takes.
         subscriber: Is pushed the job's new rows once they are stored.
         source: A stream to read in place of the input folder's, such as Kafka topics.
+        bytes_per_batch: Else the most bytes of input files. A backlog is worked off in batches of this size, so a stop
+            loses the work of one at most. By default it is 256 MB for each core.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     subscriber: Subscriber | None = None
     source: DataFrame | None = None
+    bytes_per_batch: int | None = None
 
 
 CATCH_UP = StreamOptions()
@@ -79,8 +83,22 @@ class Follower:
         )
 
     def run(self, store: Store, options: StreamOptions = CATCH_UP) -> Version:
-        """Run until the stream ends or is stopped, and return the stored tables, which are empty if no batch came."""
+        """Run until the stream ends or is stopped, and return the stored tables."""
         self.start(store, options).awaitTermination()
+        return self.stored(store)
+
+    @contextmanager
+    def running(self, store: Store, interval: str = "1 second") -> Iterator[StreamingQuery]:
+        """Follow the stream while the block runs, and at its end catch up with all that has come and stop."""
+        query = self.start(store, StreamOptions(interval))
+        try:
+            yield query
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def stored(self, store: Store) -> Version:
+        """The tables as they are now. If no batch has come yet, they are published empty."""
         stored = store.current()
         if all(name in stored for name in self.feeds):
             return stored

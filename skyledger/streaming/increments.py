@@ -1,6 +1,6 @@
-"""Compare a batch with what is stored, so that copies and late records do no harm, however late they are.
+"""What is new in a batch, so that copies and late records do no harm, however late they are.
 
-A watermark would do this only up to its delay, and drop what comes after.
+A watermark would tell this only up to its delay, and drop what comes after.
 """
 
 from __future__ import annotations
@@ -11,11 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.model import LOG_ORDER
-from skyledger.operators.frames import latest, pin
+from skyledger.operators.frames import latest, pin, union_all
 from skyledger.operators.joins import narrowed
 from skyledger.sources.store import Append, Version, Writes
 
 
+def changed_latest(stream: DataFrame, key: Sequence[str], order: Sequence[str] = LOG_ORDER) -> DataFrame:
+    """A streaming aggregate that holds each key's last row in Spark's state store, and emits it when it is replaced.
+
+    A batch thus costs only its own keys. Of two copies the earlier arrival wins, so a copy emits nothing.
+    """
+    earliness = -F.unix_micros(F.current_timestamp())
+    held = latest(stream.withColumn("_earliness", earliness), key, [*order, "_earliness"])
+    return held.where(F.col("_earliness") == earliness).drop("_earliness")
+
+
+def together(changed: DataFrame, passing: DataFrame) -> DataFrame:
+    """One stream of an aggregate's changed rows and of rows that pass by its state, such as unreadable records."""
+    return union_all([changed.select(F.struct("*").alias("changed")), passing.select(F.struct("*").alias("passing"))])
+
+
+def apart(batch: DataFrame) -> list[DataFrame]:
+    """The changed and the passing rows in a batch of :func:`together`."""
+    return [batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("changed", "passing")]
+
+
+def in_time_span(table: DataFrame, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    """The records of a table from the earliest to the latest ``record_ts`` of some rows, as a filter on its scan."""
+    first, last = rows.selectExpr("unix_micros(min(record_ts))", "unix_micros(max(record_ts))").first()
+    if first is None:
+        return table.limit(0)
+    ends = (first - margin_seconds * 1_000_000, last + margin_seconds * 1_000_000)
+    return table.where(F.col("record_ts").between(*[F.timestamp_micros(F.lit(end)) for end in ends]))
+
+
 def unseen(rows: DataFrame, stored: Version, table: str, identity: Sequence[str] = LOG_ORDER) -> DataFrame:
     """The records that ``table`` doesn't hold yet, each once.
 
@@ -25,22 +54,8 @@ def unseen(rows: DataFrame, stored: Version, table: str, identity: Sequence[str]
     if table not in stored:
         return rows
     rows = pin(rows)
-    span = rows.selectExpr("unix_micros(min(record_ts))", "unix_micros(max(record_ts))").first()
-    recent = stored.table(table).where(F.col("record_ts").between(*[F.timestamp_micros(F.lit(t or 0)) for t in span]))
-    return rows.join(narrowed(recent, rows.select(*identity)), list(identity), "left_anti").select(*rows.columns)
-
-
-def newer(
-    rows: DataFrame, stored: Version, table: str, key: Sequence[str], order: Sequence[str] = LOG_ORDER
-) -> DataFrame:
-    """Each key's last record, if it comes after the one that ``table`` holds for the key."""
-    last = latest(rows, key, order)
-    if table not in stored:
-        return last
-    last, place = pin(last), F.struct(*order)
-    held = narrowed(stored.table(table), last.select(*key)).select(*key, place.alias("_held"))
-    compared = last.join(held, list(key), "left")
-    return compared.where(F.col("_held").isNull() | (place > F.col("_held"))).select(*rows.columns)
+    recent = narrowed(in_time_span(stored.table(table), rows), rows.select(*identity))
+    return rows.join(recent, list(identity), "left_anti").select(*rows.columns)
 
 
 def append_unseen(stored: Version, **tables: DataFrame) -> Writes:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from skyledger.formats import messages
-from skyledger.formats.messages import CLIENTS, TOPICS, Topic
+from skyledger.formats.messages import BOOKINGS, CLIENTS, TOPICS, Topic
 from skyledger.formats.records import readable, slim, unreadable
 from skyledger.model import POSITION
-from skyledger.operators.frames import latest, pin
+from skyledger.operators.frames import pin
 from skyledger.operators.joins import lookup
 from skyledger.sources.store import Upsert, Version, Writes
-from skyledger.streaming.increments import append_unseen, newer
+from skyledger.streaming.increments import apart, append_unseen, changed_latest, together
 
 # The table of the messages that a job has passed on.
 DELIVERED = "delivered"
@@ -35,21 +35,26 @@ def deliver_watched(records: DataFrame, stored: Version, watched: DataFrame) ->
     return append_unseen(stored, delivered=traced)
 
 
-def keep_tables(records: DataFrame, stored: Version) -> Writes:
-    """Keep a table per topic of each key's last message. Its op is ignored, so a table never loses a key."""
-    decoded = pin(slim(messages.decode(records)))
-    writes = append_unseen(stored, quarantine=unreadable(decoded))
+def topic_tables(records: DataFrame) -> DataFrame:
+    """A stateful stream of each key's last message, whatever its op, and of the records that are no message."""
+    decoded = messages.decode(records)
+    return together(changed_latest(readable(decoded), ["topic", *BOOKINGS.key]), unreadable(decoded))
+
+
+def store_topic_tables(batch: DataFrame, stored: Version) -> Writes:
+    """Upsert a batch of :func:`topic_tables` into one table per topic, which never loses a key."""
+    changed, rejected = apart(batch)
+    writes = append_unseen(stored, quarantine=rejected)
     for topic in TOPICS:
-        rows = readable(decoded).where(messages.is_on(topic)).select(*topic.key, *topic.members, *POSITION)
-        writes[topic.name] = Upsert(newer(rows, stored, topic.name, topic.key), topic.key)
+        writes |= store_latest(changed.where(messages.is_on(topic)), stored, topic)
     return writes
 
 
 def latest_messages(records: DataFrame, topic: Topic) -> DataFrame:
-    """A streaming aggregate that holds each key's last message in Spark's state store."""
-    return latest(messages.read_messages(records, topic).select(*topic.key, *topic.members, *POSITION), topic.key)
+    """A stateful stream of the last message of each key of one topic."""
+    return changed_latest(messages.read_messages(records, topic), topic.key)
 
 
 def store_latest(changed: DataFrame, _: Version, topic: Topic) -> Writes:
-    """Upsert the changed rows of :func:`latest_messages`, which takes no look at the stored table."""
-    return {topic.name: Upsert(changed, topic.key)}
+    """Upsert a batch of :func:`latest_messages`, which takes no look at the stored table."""
+    return {topic.name: Upsert(changed.select(*topic.key, *topic.members, *POSITION), topic.key)}

@@ -1,7 +1,6 @@
 """A brute-force database that applies commands one at a time, to compare the distributed jobs with."""
 
-from skyledger.plans.sql import expected_sql
-from tests.support.tables import read_table, run_sql
+from tests.support.tables import read_table
 
 KEYS = {
     "airport": ("iata_code",),
@@ -22,6 +21,12 @@ PARENTS = {
     "booking": {"flight_id": "flight", "client_id": "client"},
 }
 VERSIONED = {"client": VALUES["client"], "flight": ("datetime",), "booking": VALUES["booking"]}
+COMMANDS = {
+    *(f"create_{table}" for table in KEYS),
+    *(f"update_{table}_{name.removesuffix('_number')}" for table, names in VERSIONED.items() for name in names),
+    "delete_booking",
+    "delete_flight",
+}
 
 
 class OneByOne:
@@ -32,10 +37,9 @@ class OneByOne:
         self.tables = {table: {_key(table, row): row for row in read_table(folder, table)} for table in KEYS}
         self.history = [{**row, "seq": None} for row in read_table(folder, "attribute_history")]
         self.outcomes, self.changes = [], []
-        invalid = set(run_sql(folder, expected_sql("check_rows"))["seq"].to_pylist())
         for seq, command in sorted({row["seq"]: row for row in read_table(folder, "command_queue")}.items()):
             changed_before = len(self.changes)
-            outcome = "invalid" if seq in invalid else self._run(command)
+            outcome = self._run(command) if command["command"] in COMMANDS else "invalid"
             effect = {"outcome": outcome, "rows_changed": len(self.changes) - changed_before}
             self.outcomes.append({"seq": seq, "command": command["command"], **effect})
 
@@ -49,6 +53,8 @@ class OneByOne:
         old = self.tables[table].get(_key(table, given))
         new = None if verb == "delete" else {**(old or {}), **given}
 
+        if not _is_valid(given):
+            return "invalid"
         if self.forbidden and any(self.forbidden in str(value) for value in given.values()):
             return "forbidden"
         if verb != "create" and old is None:
@@ -92,3 +98,12 @@ class OneByOne:
 
 def _key(table, row):
     return tuple(row[column] for column in KEYS[table])
+
+
+def _is_valid(arguments):
+    def fits(column, value):
+        width = 3 if column.endswith("iata_code") else 100 if column == "name" else 45
+        return len(value) <= width if isinstance(value, str) else value is not None
+
+    airports = [value for column, value in arguments.items() if column.endswith("_iata_code")]
+    return all(map(fits, arguments, arguments.values())) and len(set(airports)) == len(airports)

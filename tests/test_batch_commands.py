@@ -4,9 +4,12 @@ from datetime import datetime
 
 import pytest
 
-from skyledger.plans import commands, reports
-from skyledger.sources.store import Store
+from skyledger.formats import attributes
+from skyledger.model import BOOKING
+from skyledger.plans import commands, histories, reports, streams
+from skyledger.sources.store import ConflictError, Store
 from skyledger.sources.tables import Tables
+from tests.support.records import captured
 from tests.support.tables import add_file, at, tuples, write_tables
 
 NOON = datetime(2024, 1, 2, 12)
@@ -113,3 +116,43 @@ def test_seats_are_assigned_until_the_flight_is_full(spark, airline):
     changes = Store(spark, folder).current().table("changes")
     assert tuples(changes.select("op", "entity_key")) == [("c", "1#4"), ("c", "1#5")]
     assert tuples(reports.available_seats(spark, folder)) == [(2, 2), (2, 3), (2, 4)]
+
+
+def test_a_second_delete_leaves_the_files_of_untouched_attribute_tables_alone(spark, airline, tmp_path):
+    folder = airline(command_queue=queue(seat("delete_booking", 2)))
+    commands.delete_bookings(spark, folder, tmp_path)
+    add_file(folder, "command_queue", queue(seat("delete_booking", 1), first_seq=2))
+    commands.delete_bookings(spark, folder, tmp_path)
+
+    first, second = (Store(spark, tmp_path).version(number) for number in (0, 1))
+    assert [name for name in attributes.TABLES if first.parts(name) != second.parts(name)] == ["booking_seat_number"]
+    assert history_owners(spark, tmp_path) == [(None, 1), (1, None), (2, 1)]
+
+
+def test_whole_queue_jobs_with_other_side_effects_refuse_to_share_a_folder(spark, airline, tmp_path):
+    folder = airline(command_queue=queue(seat("update_booking_seat", 1, 2)))
+    applied = tuples(commands.apply_commands_in_order(spark, folder, tmp_path))
+
+    for job in (commands.commands_to_event_log, commands.commands_to_attribute_history):
+        with pytest.raises(ConflictError, match="side effect"):
+            job(spark, folder, tmp_path)
+    assert tuples(commands.apply_commands_in_order(spark, folder, tmp_path)) == applied
+    assert (applied, Store(spark, tmp_path).current().number) == ([(1, "update_booking_seat", "applied", 1)], 0)
+
+
+def test_commands_reach_every_reader_of_the_capture_log(spark, airline, tmp_path):
+    moves = [seat("update_booking_seat", 1, 2), seat("update_booking_seat", 1, 2), ("delete_flight", {"flight_id": 2})]
+    created = captured(7, BOOKING, "c", (1, 1, 1, "pending"))
+    folder = airline(command_queue=queue(*moves), cdc_log=[created, created])
+    for _ in range(2):
+        extended = commands.commands_to_travel_history(spark, folder, tmp_path)
+
+    assert tuples(extended.select("entity", "entity_key", "version", "op", "seq", "seat_number", "status")) == [
+        ("Booking", "1#1", 1, "c", None, 1, "PRESENT"),
+        ("Booking", "1#1", 2, "u", 1, 2, "PRESENT"),
+        ("Booking", "2#1", 1, "d", 3, 1, "DELETED"),
+        ("Flight", "2", 1, "d", 3, None, "DELETED"),
+    ]
+    history = histories.booking_history(spark, tmp_path).where("flight_id = 1")
+    assert tuples(history.select("version", "seat_number", "changed_at")) == [(1, 1, at()), (2, 2, at(seconds=-1))]
+    assert streams.cdc_history_ingest(spark, tmp_path).count() == 4

@@ -1,20 +1,23 @@
 """Importing files, generating an airline, and moving it between stores."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import time
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from skyledger.loading import synthetic
 from skyledger.loading.synthetic import Blueprint
-from skyledger.model import BOOKING, CLIENT, ENTITIES, POSITION
+from skyledger.model import AIRPORT, BOOKING, CLIENT, ENTITIES, POSITION
 from skyledger.plans import loading, streams
 from skyledger.plans.sql import expected_sql
 from skyledger.sources.jdbc import RelationalDatabase, embedded_database
-from skyledger.sources.store import Store
+from skyledger.sources.store import ConflictError, Store
 from skyledger.sources.tables import Tables
 from skyledger.sources.text import read_lines
-from tests.support.tables import assert_same_rows, dicts, read_table, run_sql, tuples
+from tests.support.tables import add_file, assert_same_rows, at, dicts, read_table, run_sql, tuples, write_tables
 
 
 def test_lines_are_numbered_in_file_order_however_the_file_is_split(spark, tmp_path):
@@ -66,6 +69,19 @@ def test_an_interrupted_append_is_completed_without_doubles(spark, odd_dir):
         assert_same_rows(database.scan(entity), tables[entity])
 
 
+def test_one_huge_id_does_not_unbalance_a_scan_and_text_keys_are_guarded(spark):
+    ids = [*range(1, 400), 2**62]
+    clients = spark.createDataFrame([(n, "A", "B", "C") for n in ids], CLIENT.schema)
+    airports = spark.createDataFrame([("AB", "x"), ("AB ", "x"), ("ab", "x")], AIRPORT.schema)
+    database = RelationalDatabase(spark, replace(embedded_database(spark), attempts=1))
+    database.append_all({CLIENT: clients, AIRPORT: airports})
+
+    assert [count for _, count in tuples(database.scan(CLIENT).groupBy(F.spark_partition_id()).count())] == [100] * 4
+    assert_same_rows(database.scan(AIRPORT), airports)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append(AIRPORT, spark.createDataFrame([("NEW", "x")] * 2, AIRPORT.schema))
+
+
 def test_a_generated_airline_keeps_every_constraint(spark, sample_dir, tmp_path):
     bookings = dicts(loading.populate_airline(spark, sample_dir, tmp_path))
     airports, aircraft, clients, flights, _ = (dicts(Tables(spark, tmp_path)[entity]) for entity in ENTITIES)
@@ -75,8 +91,8 @@ def test_a_generated_airline_keeps_every_constraint(spark, sample_dir, tmp_path)
     for rows, count in ((aircraft, 50), (clients, client_count), (flights, len(lines) // 10)):
         assert sorted(row["id"] for row in rows) == list(range(1, count + 1))
     assert all(50 <= row["seats"] <= 100 for row in aircraft)
-    assert len({row["email"].lower() for row in clients}) == client_count
-    assert all(len(row[column]) <= 45 for row in clients for column in CLIENT.values)
+    given = [fields[:3] for line in lines if len(fields := line.rstrip(",").split(",")) >= 3]
+    assert sorted([row[column] for column in CLIENT.values] for row in clients) == sorted(given)
 
     codes = {row["iata_code"] for row in airports}
     for flight in flights:
@@ -91,6 +107,53 @@ def test_a_generated_airline_keeps_every_constraint(spark, sample_dir, tmp_path)
     assert len({row["client_id"] for row in bookings}) > 0.95 * client_count
 
 
+def test_a_generated_airline_keeps_long_names_and_lists_the_flawed_lines(spark, tmp_path):
+    # The people and addresses are made up.
+    files = {
+        "airports.csv": ["N" * 101 + ",AAA", "South,BBB", "S" * 101 + ",BBB"],
+        "aircraft_brands.txt": ["Heron"],
+        "clients.csv": ["A" * 200 + ",Stone,a@example.com", "short", "Bo,Reed,A@example.com"],
+    }
+    add_file(tmp_path, "import_lines", [(n, name, text) for name in files for n, text in enumerate(files[name], 1)])
+    loading.populate_airline(spark, tmp_path, tmp_path / "output")
+
+    stored = Store(spark, tmp_path / "output").current()
+    assert tuples(stored.table("client")) == [
+        (1, "A" * 200, "Stone", "a@example.com"),
+        (2, "Bo", "Reed", "A@example.com"),
+    ]
+    assert tuples(stored.table("airport")) == [("AAA", "N" * 101), ("BBB", "South")]
+    assert tuples(stored.table("flawed_lines")) == [
+        ("airports.csv", 1, "name", "too_long"),
+        ("clients.csv", 1, "firstname", "too_long"),
+        ("clients.csv", 3, "email", "duplicate"),
+    ]
+
+    add_file(tmp_path, "import_lines", [(4, "clients.csv", "Cy,Moor,c@example.com")])
+    loading.populate_airline(spark, tmp_path, tmp_path / "output")
+    assert Store(spark, tmp_path / "output").current().table("client").count() == 3
+
+
+@pytest.mark.parametrize(
+    "job", ["initial_load", "migrate_database_to_event_log", "json_stream_insert", "attribute_history_to_event_log"]
+)
+def test_a_loader_publishes_once_and_refuses_input_that_has_grown(spark, tmp_path, job):
+    def made_up_client(number):
+        return {
+            "client": [(number, "A", "B", f"{number}@example.com")],
+            "import_lines": [(number, "clients.csv", f"A,B,{number}@example.com")],
+            "attribute_history": [(name, None, number, at(), "x") for name in CLIENT.mutable],
+        }
+
+    folder, output = write_tables(tmp_path / "input", **made_up_client(1)), tmp_path / "output"
+    first, again = (tuples(getattr(loading, job)(spark, folder, output)) for _ in range(2))
+    write_tables(folder, **made_up_client(2))
+
+    with pytest.raises(ConflictError, match="use another output folder"):
+        getattr(loading, job)(spark, folder, output)
+    assert first == again and len(first) == 1 and Store(spark, output).current().number == 0
+
+
 def test_one_seed_gives_one_airline_however_the_input_is_split(spark, strained_spark, odd_dir):
     def bookings(session, seed, splits):
         lines = Tables(session, odd_dir).lines().repartition(splits)

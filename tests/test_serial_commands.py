@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.commands.effects import replay
 from skyledger.formats import capture
-from skyledger.model import CLIENT, ENTITIES
+from skyledger.model import CLIENT, ENTITIES, stacked_values
 from skyledger.plans import commands, streams
 from skyledger.plans.sql import expected_sql
 from skyledger.sources.store import Store
@@ -14,7 +14,7 @@ from skyledger.sources.tables import Tables
 from skyledger.streaming.follow import StreamOptions
 from tests.support.odd_airline import odd_airline
 from tests.support.one_by_one import KEYS, OneByOne
-from tests.support.tables import add_file, assert_same_rows, dicts, run_sql, tuples, write_tables
+from tests.support.tables import add_file, assert_same_rows, dicts, read_table, run_sql, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +131,25 @@ def test_a_queue_that_arrives_in_order_gives_the_same_tables_however_it_is_cut(s
         assert_same_rows(Store(spark, output).current().table(entity.table), model.rows(entity.table))
     assert sum(count for _, name, count in pushed if name == "changes") == len(model.changes)
     assert {version for version, _, _ in pushed} == {0, 1}
+
+
+def test_the_reader_of_the_event_sourced_airline_ends_with_the_writers_rows(spark, odd_dir, tmp_path):
+    starting = [{"table": table, "op": "c", "row": row} for table in KEYS for row in read_table(odd_dir, table)]
+    expected = {}
+    for change in starting + OneByOne(odd_dir, forbidden="#").changes:
+        table, row = change["table"], change["row"]
+        key = (table.title(), "#".join(str(row[column]) for column in KEYS[table]))
+        goes_nowhere = table == "flight" and row["departure_iata_code"] == row["arrival_iata_code"]
+        if goes_nowhere or any(
+            "#" in str(value) for value in row.values()
+        ) or change["op"] != "c" and key not in expected:
+            continue
+        versions = 1 if change["op"] == "c" else expected[key]["versions"] + (change["op"] == "u")
+        values = {column: row.get(column) for column in stacked_values()}
+        values["datetime"] = values["datetime"] and values["datetime"].replace(microsecond=0)
+        expected[key] = {"status": "DELETED" if change["op"] == "d" else "PRESENT", "versions": versions, **values}
+    rows = [{"entity": entity, "entity_key": key, **state} for (entity, key), state in expected.items()]
+
+    for _ in range(2):
+        assert_same_rows(streams.event_sourced_airline(spark, odd_dir, tmp_path), rows)
+    assert [Store(spark, folder).current().number for folder in (tmp_path, tmp_path / "reader")] == [1, 1]

@@ -1,13 +1,10 @@
 """An output folder shows whole versions only, and publishes nothing twice."""
 
-import shutil
-from urllib.parse import urlparse
-
 import pytest
 from pyspark.errors import PySparkException
 
-from skyledger.sources import store as store_module
-from skyledger.sources.store import REMOVED, Append, Replace, Store, Upsert
+from skyledger.sources.files import escape_glob
+from skyledger.sources.store import REMOVED, Append, AppendToLog, ConflictError, Replace, Store, Upsert
 from tests.support.tables import tuples
 
 
@@ -50,8 +47,7 @@ def test_a_second_writer_and_other_columns_are_refused(spark, store):
         store.publish("renamed", lambda _: {"a": Append(spark.range(1).toDF("other"))})
 
 
-def test_merging_parts_changes_no_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_AFTER", 3)
+def test_a_new_snapshot_changes_no_table_and_appended_parts_are_never_rewritten(spark, store):
     expected = {}
     for batch in range(10):
         key, is_removed = batch % 4, batch % 3 == 2
@@ -61,10 +57,37 @@ def test_merging_parts_changes_no_table(spark, store, monkeypatch):
         expected = {k: v for k, v in {**expected, key: batch}.items() if not (k == key and is_removed)}
         assert dict(tuples(stored.table("state"))) == expected
 
-    assert len(stored.parts("state")) <= 3 and len(stored.parts("log")) == 2
-    unused = store.unused_parts()
-    assert len(unused) > 20
-    for path in unused:
-        shutil.rmtree(urlparse(path).path)
-    assert dict(tuples(stored.table("state"))) == expected
+    assert len(stored.parts("state")) <= 4
+    assert stored.parts("log") == [store.version(number).parts("log")[-1] for number in range(10)]
     assert tuples(stored.table("log")) == [(batch,) for batch in range(10)]
+    assert Store(spark, store.folder).current().number == 9
+
+
+def test_a_log_shows_nothing_of_a_failed_version_and_all_of_a_decided_one(spark, store, monkeypatch):
+    def visible():
+        return tuples(spark.read.option("recursiveFileLookup", True).parquet(escape_glob(f"{store.folder}/log")))
+
+    def record(number):
+        return AppendToLog(spark.sql(f"SELECT 'a' AS topic, {number} AS number"))
+
+    store.publish("first", lambda _: {"log": record(1)})
+    with pytest.raises(PySparkException, match="lost"):
+        store.publish(
+            "failed", lambda _: {"log": record(2), "b": Replace(spark.sql("SELECT int(raise_error('lost')) n"))}
+        )
+    assert visible() == [("a", 1)]
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Store, "_reveal", lambda *_: None)
+        store.publish("decided", lambda _: {"log": record(3)})
+    assert (visible(), store.current().number) == ([("a", 1)], 0)
+
+    resumed = Store(spark, store.folder).publish("decided", lambda _: pytest.fail("built twice"))
+    assert visible() == tuples(resumed.table("log")) == [("a", 1), ("a", 3)]
+
+
+def test_a_folder_keeps_its_terms(spark, store):
+    store.publish("first", lambda _: {"a": Append(spark.range(1))}, {"the input": "old"})
+    store.publish("second", lambda _: {"a": Append(spark.range(1))})
+    with pytest.raises(ConflictError, match="the input is old, but for this run it is new"):
+        store.publish("first", lambda _: pytest.fail("built"), {"the input": "new"})

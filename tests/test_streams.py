@@ -1,31 +1,28 @@
 """Continuous jobs give the same results however their records arrive, and survive being stopped at any point."""
 
-import json
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from skyledger.formats.messages import CLIENTS
+from skyledger.formats.messages import CLIENTS, read_messages
+from skyledger.loading.publishing import appended
 from skyledger.plans import reports, streams
 from skyledger.plans.catalog import jobs_of
 from skyledger.plans.sql import JOBS_WITH_SQL, expected_sql
 from skyledger.sources.store import REMOVED, Store
 from skyledger.sources.tables import LOGS, Tables
-from skyledger.streaming import messages
-from skyledger.streaming.alerts import Bursts
+from skyledger.streaming import messages, positions
 from skyledger.streaming.follow import Follower, StreamOptions
 from tests.support.odd_airline import odd_airline
 from tests.support.parallel import side_by_side
+from tests.support.records import message
 from tests.support.tables import add_file, assert_same_rows, at, run_sql, tuples, write_tables
 
 STREAM_JOBS = {name: job for name, job in jobs_of(streams).items() if name in JOBS_WITH_SQL}
 
 
-def message(offset, topic, key, time, partition=0, **members):
-    return (offset, topic, partition, time, json.dumps(key), json.dumps(members))
-
-
 @pytest.fixture(scope="module")
 def after_instalments(request, spark, tmp_path_factory):
     """Feeds each job its shuffled log in three overlapping instalments, with a restart after each."""
@@ -76,12 +73,14 @@ def test_a_running_job_pushes_only_the_rows_that_change(spark, tmp_path):
     folder = write_tables(tmp_path / "input", json_log=[message(5, "clients", 1, at(), email="new")])
     pushed = []
     options = StreamOptions("1 second", subscriber=lambda _, rows, __: pushed.append(tuples(rows.select("email"))))
-    follower = Follower(Tables(spark, folder).stream("json_log"), messages.keep_tables, feeds=["clients"])
+    changes = messages.topic_tables(Tables(spark, folder).stream("json_log"))
+    follower = Follower(changes, messages.store_topic_tables, feeds=["clients"], is_stateful=True)
 
     query = follower.start(Store(spark, tmp_path / "output"), options)
     try:
         query.processAllAvailable()
-        add_file(folder, "json_log", [message(4, "clients", 1, at(), email="old"), message(6, "clients", 2, at())])
+        late, copy = message(4, "clients", 1, at(), email="old"), message(5, "clients", 1, at(), email="new")
+        add_file(folder, "json_log", [late, copy, message(6, "clients", 2, at())])
         query.processAllAvailable()
     finally:
         query.stop()
@@ -112,17 +111,79 @@ def test_a_burst_is_raised_revised_and_closed_after_a_day_of_its_own_partition(s
 
     end = at(seconds=30)
     assert pushed == [[], [(1, end, 3, "b")], [(1, end, 4, "c")], [(2, end, 3, None)]]
-    seen = Store(spark, tmp_path / "output").current().table("seen")
-    assert tuples(seen.where("is_too_late").select("offset_no")) == [(7,)]
+    assert tuples(Store(spark, tmp_path / "output").current().table("too_late").select("offset_no")) == [(7,)]
+
+
+def test_bursts_fall_into_the_windows_that_spark_itself_would_use(spark, odd_dir):
+    windows = read_messages(Tables(spark, odd_dir)["json_log"], CLIENTS).distinct()
+    windows = windows.groupBy("client_id", F.window("record_ts", "70 seconds")).count().where("count >= 2")
+    alerts = streams.client_change_bursts(spark, odd_dir, window_seconds=70, threshold=2)
+
+    expected = tuples(windows.select("client_id", "window.*", "count"))
+    assert tuples(alerts.select("id", "window_start", "window_end", "record_count")) == expected != []
+
+
+def test_after_a_month_bursts_hold_one_day_and_neither_a_lagging_partition_nor_a_slow_file_loses(spark, tmp_path):
+    def run(records):
+        add_file(tmp_path, "json_log", records)
+        return tuples(streams.client_change_bursts(spark, tmp_path, tmp_path / "output").select("id", "record_count"))
+
+    hourly = [message(10 * hour, "clients", 1, at(hours=hour)) for hour in range(720)]
+    lagging = [message(offset, "clients", 2, at(), partition=1) for offset in range(3)]
+    assert run(hourly[:240] + lagging[:2]) == run(hourly[240:480]) == run(hourly[480:]) == []
+    held = Store(spark, tmp_path / "output").current().table("open")
+    assert tuples(held.groupBy("partition_no").count()) == [(0, 25), (1, 2)]
+
+    sent_long_ago = [message(offset, "clients", 1, at(seconds=offset)) for offset in (1, 2)]
+    assert run([lagging[2], *sent_long_ago, hourly[0]]) == [(1, 3), (2, 3)]
+
+
+def test_broken_events_go_to_the_quarantine_and_not_into_the_state(spark, tmp_path):
+    values = ["c#AAA#North", "u#BBB#ignored", "broken", None]
+    add_file(tmp_path, "event_log", [(offset, "Airport", 0, at(), None, value) for offset, value in enumerate(values)])
+    streams.event_log_fold(spark, tmp_path, tmp_path / "output")
+
+    assert spark.read.format("statestore").load(str(tmp_path / "output/_stream")).count() == 1
+    assert tuples(Store(spark, tmp_path / "output").current().table("quarantine").select("offset_no")) == [(2,), (3,)]
+
+
+def test_small_batches_do_not_rewrite_a_large_table(strained_spark, tmp_path):
+    add_file(tmp_path, "json_log", [message(n, "clients", n, at(), email=f"{n}@example.com") for n in range(30_000)])
+    for batch in range(20):
+        add_file(tmp_path, "json_log", [message(30_000 + batch, "clients", batch, at(), email="moved")])
+    add_file(tmp_path, "requests", [(client, "client", None, client) for client in (19, 20)])
+
+    answers = streams.materialized_pull_query(
+        strained_spark, tmp_path, tmp_path / "output", StreamOptions(files_per_batch=1)
+    )
+
+    store = Store(strained_spark, tmp_path / "output")
+    assert tuples(answers.select("request_id", "email")) == [(19, "moved"), (20, "20@example.com")]
+    assert store.current().number == 20
+    assert store.current().parts("clients")[:1] == store.version(0).parts("clients")
+    assert strained_spark.read.parquet(f"{store.folder}/clients/*").count() == 30_020
+
+
+def publish_one_event(store, number):
+    record = store.spark.sql(
+        f"SELECT 'Airport' topic, now() record_ts, 'AAA' record_key, 'c#AAA#{number}' record_value"
+    )
+    store.publish(f"event {number}", lambda stored: {"event_log": appended(record, stored, "event_log", ())})
+
 
+def test_a_published_log_is_delivered_once_across_restarts_and_to_a_running_reader(strained_spark, tmp_path):
+    folder = write_tables(tmp_path / "logs")
+    writer, live = Store(strained_spark, folder), Store(strained_spark, tmp_path / "live")
+    records = Tables(strained_spark, folder).stream("event_log").withColumn("log_name", F.lit("event_log"))
 
-def test_watermarked_bursts_equal_the_stored_ones(spark, odd_dir, tmp_path):
-    updates = []
-    alerts = Bursts(CLIENTS, window_seconds=60, threshold=2).watermarked(Tables(spark, odd_dir).stream("json_log"))
-    writer = alerts.writeStream.outputMode("update").foreachBatch(lambda rows, _: updates.extend(tuples(rows)))
-    writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+    with Follower(records, positions.advance_positions, feeds=["positions"]).running(live, "3 seconds"):
+        for number in range(1, 21):
+            publish_one_event(writer, number)
+            if number in (15, 16, 20):
+                restarted = streams.log_replay_positions(strained_spark, folder, tmp_path / "restarted")
+                assert tuples(restarted.select("row_count", "record_count")) == [(number, number)]
 
-    assert updates == tuples(streams.client_change_bursts(spark, odd_dir, window_seconds=60, threshold=2))
+    assert tuples(live.current().table("positions").select("row_count", "last_offset")) == [(20, 19)]
 
 
 def test_late_updates_follow_the_schedule_as_it_then_was(spark, tmp_path):
