@@ -66,7 +66,8 @@ class Messages:
     def required_paths(self) -> set[str]:
         """The fields that a record of this layout must have."""
         text = f"{self.path}[].{self.text_field}"
-        return {f"{self.path}[].{self.role_field}", text} | ({f"{text}[].{self.part_field}"} if self.part_field else set())
+        parts = [f"{text}[].{self.part_field}"] if self.part_field else []
+        return {f"{self.path}[].{self.role_field}", text, *parts}
 
     def turns(self, record: Column) -> Column:
         """An array of turns."""
@@ -92,8 +93,8 @@ LAYOUTS: Mapping[str, Layout] = {
     "message_parts": [_SYSTEM, Messages("messages", "role", "content", part_field="text")],
     "speakers": [_SYSTEM, Messages("conversations", "from", "value", aliases={"human": "user", "gpt": "assistant"})],
     "turns": [_SYSTEM, Messages("turns", "role", "text")],
-    "instruction": [_SYSTEM, Speech("user", "instruction", appended="input"), Speech("assistant", "output")],
-    "instruction_context": [_SYSTEM, Speech("user", "instruction", appended="context"), Speech("assistant", "response")],
+    "instruction": [_SYSTEM, Speech("user", "instruction", "input"), Speech("assistant", "output")],
+    "instruction_context": [_SYSTEM, Speech("user", "instruction", "context"), Speech("assistant", "response")],
     "prompt_response": [_SYSTEM, Speech("user", "prompt"), Speech("assistant", "response")],
     "prompt_completion": [_SYSTEM, Speech("user", "prompt"), Speech("assistant", "completion")],
     "question_answer": [_SYSTEM, Speech("user", "question"), Speech("assistant", "answer")],

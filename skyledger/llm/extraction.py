@@ -61,7 +61,8 @@ def fit_labeller(
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "html"), 11) / float(1 << 53)
     drawn = pages.select(draw.alias("draw"), F.col("html").cast("string"))
-    drawn = drawn.where((F.col("draw") * pages.count() < 2 * sample_size) & (F.octet_length("html") <= sample_page_bytes))
+    drawn = drawn.where(F.col("draw") * pages.count() < 2 * sample_size)
+    drawn = drawn.where(F.octet_length("html") <= sample_page_bytes)
     sample = [leaf_blocks(row.html) for row in drawn.distinct().orderBy("draw").limit(sample_size).collect()]
 
     words, random = [word for blocks in sample for block in blocks for word in block.text.split()], Random(seed)
@@ -75,8 +76,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
 
     Character references are decoded, white space within a block becomes one space, and blocks are trimmed and joined by
     blank lines in page order. A page that is null, empty or without main blocks gives an empty text. A block at even
-    odds is kept. Every row is treated by itself, so repeated rows agree and ids may be null. Other columns pass through,
-    except a namesake of the new one. An empty table stays empty.
+    odds is kept. Every row is treated by itself, so repeated rows agree and ids may be null. Other columns pass
+    through, except a namesake of the new one. An empty table stays empty.
     """
     labeller = labeller or fit_labeller(pages)
 
@@ -84,7 +85,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
         return pa.concat_arrays([pa.array(labeller.main_texts(part.to_pylist())) for part in text_slices(htmls)])
 
     # As a nondeterministic function it is not copied into the filters that follow, and so runs once per row.
-    return pages.withColumn("text", F.arrow_udf(main_texts, "string").asNondeterministic()(F.col("html").cast("string")))
+    main_text = F.arrow_udf(main_texts, "string").asNondeterministic()
+    return pages.withColumn("text", main_text(F.col("html").cast("string")))
 
 
 def _vectors(pages: Sequence[list[Block]]) -> tuple[np.ndarray, np.ndarray]:

@@ -66,7 +66,8 @@ class Evidence:
         size = self.words.counts + _EXTRA_WORDS
         share = {kind: self.words.per_text(is_kind) / size for kind, is_kind in self._kinds().items()}
         share["any"] = self.words.counts / size
-        votes = [np.where(applies(share) & (self.words.counts > 0), vote, ABSTAIN) for vote, applies in LABELLERS.values()]
+        has_words = self.words.counts > 0
+        votes = [np.where(has_words & applies(share), vote, ABSTAIN) for vote, applies in LABELLERS.values()]
         return np.stack(votes, axis=1).astype(np.int8)
 
     def features(self, bits: int) -> np.ndarray:

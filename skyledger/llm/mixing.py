@@ -135,7 +135,7 @@ def _pareto_rank(mix: Mix) -> Column:
 
 
 def _last_ranks_taken(draws: DataFrame, mix: Mix) -> DataFrame:
-    """For each ``_source``, the ``_last_rank`` up to which its sample comes nearest to the words that it should have."""
+    """For each ``_source``, the ``_last_rank`` up to which its sample comes nearest to the words it should have."""
     ranked = draws.select("source", "size", _pareto_rank(mix).alias("rank"), _sample_words().alias("wanted"))
     ranks = ranked.where("rank IS NOT NULL").groupBy("source", "rank", "wanted").agg(F.sum("size").alias("words"))
     running = in_order(ranks, ["source"], ["rank"]).add(so_far=total(F.col("words"))).rows

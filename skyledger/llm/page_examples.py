@@ -110,7 +110,8 @@ class RandomLayout:
 
     def _advert(self) -> str:
         text = self._link(15) if self._chance(0.5) else self._small_print(25)
-        return self._box(f"<p>{text}</p>" if self._chance(0.3) else text, self._random.choice(["div", "aside"]), "chrome")
+        inner = f"<p>{text}</p>" if self._chance(0.3) else text
+        return self._box(inner, self._random.choice(["div", "aside"]), "chrome")
 
     def _sidebar(self) -> str:
         blurb = f"<p>{self._text(5, 70)}</p>"

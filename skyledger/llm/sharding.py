@@ -68,7 +68,8 @@ def rows_to_move(rows: DataFrame, shards: int, grown: int, key: str = "doc_id")
 
 def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
     """Write rows as Parquet into a new folder, in one subfolder per shard. A large shard becomes several files."""
-    rows.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    placed = rows.withColumn("shard", shard_of(key, shards))
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
 def _next_random(state: Column) -> Column:

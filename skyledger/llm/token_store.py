@@ -64,7 +64,8 @@ class TokenStore:
         files = StoreFiles(target.uri)
 
         texts, count = one_text_per_id(documents)
-        shards = max(math.ceil(count / documents_per_shard), min(count // 1000 + 1, spark.sparkContext.defaultParallelism))
+        busy_cores = min(count // 1000 + 1, spark.sparkContext.defaultParallelism)
+        shards = max(math.ceil(count / documents_per_shard), busy_cores)
         ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
         entries = pin_as_table(_write_shards(ordered, files, definition, end_id, id_type))
         parts = count // keys_per_index_part + 1

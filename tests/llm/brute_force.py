@@ -48,7 +48,9 @@ def links(sets, threshold):
             holders[shingle].append(doc_id)
     overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     least = Fraction(str(threshold))
-    return {(a, b) for a, b in overlapping if len(sets[a] & sets[b]) * (1 + least) >= least * (len(sets[a]) + len(sets[b]))}
+    return {
+        (a, b) for a, b in overlapping if len(sets[a] & sets[b]) * (1 + least) >= least * (len(sets[a]) + len(sets[b]))
+    }
 
 
 def components(texts, width, threshold):
