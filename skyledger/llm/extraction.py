@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import offsets_of, owners_of
 from skyledger.llm.html_blocks import PATH_MARKS, Block, Element, leaf_blocks
 from skyledger.llm.lstm import BiLSTM
-from skyledger.llm.page_examples import Example, RandomLayout, self_labelled
+from skyledger.llm.page_examples import Example, training_examples
 from skyledger.llm.words import Words, text_slices
 
 _WORD_BUCKETS = 128
@@ -33,13 +33,18 @@ _MOST_STEPS = 4
 class BlockLabeller:
     """Tells the blocks of a page's article from all others."""
 
-    def __init__(self, examples: Sequence[Example], epochs: int = 6, seed: int = 0):
+    def __init__(self, network: BiLSTM):
+        self.network = network
+
+    @staticmethod
+    def train(examples: Sequence[Example], epochs: int = 6, seed: int = 0) -> BlockLabeller:
         """Train on pages, given as their blocks and whether each is main text."""
         random = np.random.default_rng(seed)
         rows, offsets = _vectors([blocks for blocks, _ in examples])
         labels = np.array([label for _, page_labels in examples for label in page_labels], np.float32)
-        self._network = BiLSTM(rows.shape[1], random)
-        self._network.train(rows, offsets, labels, random, epochs)
+        network = BiLSTM.untrained(rows.shape[1], random)
+        network.train(rows, offsets, labels, random, epochs)
+        return BlockLabeller(network)
 
     def main_texts(self, htmls: Sequence[str]) -> list[str]:
         """The main blocks of each page, joined by blank lines."""
@@ -47,7 +52,7 @@ class BlockLabeller:
         if not any(pages):
             return [""] * len(pages)
         rows, offsets = _vectors(pages)
-        verdicts = np.split(self._network.log_odds(rows, offsets) >= 0, offsets[1:-1])
+        verdicts = np.split(self.network.log_odds(rows, offsets) >= 0, offsets[1:-1])
         return ["\n\n".join(block.text for block in compress(*page)) for page in zip(pages, verdicts)]
 
 
@@ -63,12 +68,15 @@ def fit_labeller(
     drawn = pages.select(draw.alias("draw"), F.col("html").cast("string"))
     drawn = drawn.where(F.col("draw") * pages.count() < 2 * sample_size)
     drawn = drawn.where(F.octet_length("html") <= sample_page_bytes)
-    sample = [leaf_blocks(row.html) for row in drawn.distinct().orderBy("draw").limit(sample_size).collect()]
+    sample = drawn.distinct().orderBy("draw").limit(sample_size)
+    sample = sample.agg(F.sort_array(F.collect_list("html")).alias("htmls"))
+
+    # The matrices are so small that threads only get in each other's way. Within a task, NumPy runs on one.
+    def train(htmls: pa.Array) -> pa.Array:
+        examples = training_examples(htmls.flatten().to_pylist(), layouts, Random(seed))
+        return pa.array([BlockLabeller.train(examples, seed=seed).network.to_bytes()])
 
-    words, random = [word for blocks in sample for block in blocks for word in block.text.split()], Random(seed)
-    words = [word for word in words if len(word) < 40] + [str(number) for number in range(_WORD_BUCKETS)]
-    generated = [RandomLayout(words, random).example() for _ in range(layouts)]
-    return BlockLabeller([*filter(None, map(self_labelled, sample)), *generated], seed=seed)
+    return BlockLabeller(BiLSTM.from_bytes(sample.select(F.arrow_udf(train, "binary")("htmls")).first()[0]))
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -> DataFrame:

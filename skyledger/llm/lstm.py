@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -19,11 +20,17 @@ class BiLSTM:
     costs only its own steps. Weights of the LSTM have the direction as their first axis.
     """
 
-    def __init__(self, inputs: int, random: np.random.Generator, embedding: int = 32, hidden: int = 16):
+    def __init__(self, weights: Weights):
+        self.weights = weights
+
+    @staticmethod
+    def untrained(inputs: int, random: np.random.Generator, embedding: int = 32, hidden: int = 16) -> BiLSTM:
+        """A network with random weights, for rows of so many inputs."""
+
         def drawn(*shape: int, scale: float) -> np.ndarray:
             return (scale * random.standard_normal(shape)).astype(np.float32)
 
-        self.weights = {
+        weights = {
             "embed": drawn(inputs, embedding, scale=0.1),
             "embed_bias": drawn(embedding, scale=0),
             "input": drawn(2, embedding, 4 * hidden, scale=embedding**-0.5),
@@ -33,7 +40,19 @@ class BiLSTM:
             "read_bias": drawn(1, scale=0),
         }
         # The gates are input, forget, output and candidate. At first the cell remembers.
-        self.weights["gate_bias"][..., hidden : 2 * hidden] = 1
+        weights["gate_bias"][..., hidden : 2 * hidden] = 1
+        return BiLSTM(weights)
+
+    def to_bytes(self) -> bytes:
+        """The weights in NumPy's archive format."""
+        stream = io.BytesIO()
+        np.savez(stream, **self.weights)
+        return stream.getvalue()
+
+    @staticmethod
+    def from_bytes(data: bytes) -> BiLSTM:
+        """The inverse of :meth:`to_bytes`."""
+        return BiLSTM(dict(np.load(io.BytesIO(data))))
 
     def log_odds(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One number per row, given its whole sequence."""

@@ -18,12 +18,20 @@ Example = tuple[list[Block], list[bool]]
 _NEVER_MAIN = sum(MARK[name] for name in "aside button chrome comment dialog footer form menu nav".split())
 
 # Starts the text of each main block of a generated page, until it has been parsed.
-_MAIN = ""
+_MAIN = "\ue000"
 
 # Typical wording of notices and footers.
 _STOCK_PHRASES = ("We use cookies", "Accept all", "Sign in", "Subscribe", "Advertisement", "© All rights reserved")
 
 
+def training_examples(htmls: Sequence[str], layouts: int, random: Random) -> list[Example]:
+    """Those of some pages that label themselves, and so many random layouts of their words and of some numbers."""
+    pages = [leaf_blocks(html) for html in htmls]
+    words = [word for blocks in pages for block in blocks for word in block.text.split() if len(word) < 40]
+    words += map(str, range(100))
+    return [*filter(None, map(self_labelled, pages)), *(RandomLayout(words, random).example() for _ in range(layouts))]
+
+
 def self_labelled(blocks: list[Block]) -> Example | None:
     """A page with an ``article`` element, labelled by it; None for any other page."""
     labels = [bool(block.path & MARK["article"]) and not block.path & _NEVER_MAIN for block in blocks]

@@ -70,7 +70,7 @@ def test_blocks_of_untidy_markup(page, texts):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network, offsets = BiLSTM(3, random, embedding=4, hidden=2), offsets_of(np.array([2, 0, 5, 1]))
+    network, offsets = BiLSTM.untrained(3, random, embedding=4, hidden=2), offsets_of(np.array([2, 0, 5, 1]))
     network.weights = {
         name: value + 0.3 * random.standard_normal(value.shape) for name, value in network.weights.items()
     }
@@ -90,7 +90,7 @@ def test_the_network_learns_labels_that_depend_on_both_ends_of_a_sequence():
     random, offsets = np.random.default_rng(0), offsets_of(np.full(600, 7))
     rows, owners = random.integers(0, 2, (4200, 1)).astype(np.float32), owners_of(offsets)
     labels = rows[offsets[owners], 0] * rows[offsets[owners + 1] - 1, 0]
-    network = BiLSTM(1, random)
+    network = BiLSTM.untrained(1, random)
     network.train(rows[:3500], offsets[:501], labels[:3500], random, epochs=15)
 
     assert np.mean((network.log_odds(rows[3500:], offsets[:101]) > 0) == labels[3500:]) > 0.99
