@@ -115,9 +115,9 @@ def judge(measured: DataFrame, host: str = "source", rules: Rules = Rules()) ->
     base rules. Rows without a host are one host together. A rate that equals a limit does not exceed it. Other columns
     pass through, except namesakes of the new ones. An empty table stays empty. ``measured`` is read twice.
     """
-    shielded = Shielded(measured, [host, *MEASURES])
+    shielded = Shielded(measured, ["doc_id", host, *MEASURES])
     verdicts = host_verdicts(shielded.rows, host, rules).select(host, "host_rate", "host_verdict")
-    rows = attach(shielded.rows, verdicts, host, F.xxhash64(*MEASURES))
+    rows = attach(shielded.rows, verdicts, host, F.xxhash64("doc_id", *MEASURES))
     verdict = F.col("host_verdict")
     kept = F.when(verdict == "trusted", ~rules.base_failed()).otherwise((verdict == "suspect") & ~rules.any_failed())
     added = {"base_failed": rules.base_failed(), "kept": kept, "any_failed": rules.any_failed()}
@@ -126,7 +126,7 @@ def judge(measured: DataFrame, host: str = "source", rules: Rules = Rules()) ->
 
 def keep_passing(documents: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """The documents that :func:`judge` keeps, with their columns unchanged."""
-    shielded = Shielded(documents, ["text", host])
+    shielded = Shielded(documents, ["doc_id", "text", host])
     return shielded.restore(judge(measure(shielded.rows), host, rules).where("kept"))
 
 
