@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a folder, with production settings and a result that is easy to audit.
 
-The folder holds ``documents``, ``pages`` and ``embeddings`` as Parquet. Vocabulary files are looked for in the folder
-``tokenizer_dir``, by default the one that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``pages``, ``embeddings`` or ``chat_records`` as Parquet. Vocabulary files are looked
+for in the folder ``tokenizer_dir``, by default the one that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import host_rules, mixing, search, sharding
 from skyledger.llm.bpe import BytePairCodec
+from skyledger.llm.chat_layouts import canonical_turns
+from skyledger.llm.chat_template import ChatTemplate
 from skyledger.llm.extraction import extract_main_text
 from skyledger.llm.frames import read_table
 from skyledger.llm.jaccard import JaccardJoin
@@ -86,6 +88,11 @@ def stored_token_ids(
     return store.fetch(documents).select("doc_id", "start", "n_tokens", F.crc32("payload").alias("ids_crc32"))
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation of the table ``chat_records`` as a training text with its loss mask, whatever its layout."""
+    return ChatTemplate().format(canonical_turns(read_table(spark, folder, "chat_records"))).drop("record", "turns")
+
+
 def best_inner_products(spark: SparkSession, folder: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, the ``k`` others with the highest inner product."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", search.quantize("embedding", 64).alias("vector"))
@@ -100,3 +107,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _vocabulary(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+JOBS = (
+    page_main_texts,
+    document_shards,
+    host_rule_verdicts,
+    source_mix,
+    similar_document_groups,
+    bpe_round_trip,
+    stored_token_ids,
+    formatted_chats,
+    best_inner_products,
+    quality_scores,
+)

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from skyledger.llm.__main__ import main
 from skyledger.llm.chat_layouts import Speech, canonical_turns, gather_turns, layout_census
 from skyledger.llm.chat_template import ChatTemplate
 from tests.llm.samples import ODD_TEXTS, dicts, with_clashing_columns
@@ -147,6 +148,14 @@ def test_any_roles_and_texts_read_back_exactly(spark):
         assert row["formatted"].count("</s>") == len(chat) and "[INST]" not in row["formatted"]
 
 
+def test_the_command_line_formats_a_table_of_records(spark, tmp_path):
+    records(spark, [{"prompt": "Hi", "response": "Yes?"}]).write.parquet(str(tmp_path / "chat_records.parquet"))
+    main(["formatted_chats", str(tmp_path), "--save", str(tmp_path / "result")])
+
+    saved = spark.read.parquet(str(tmp_path / "result")).first()
+    assert saved.formatted == "<|turn|>user<|text|>Hi</s><|turn|>assistant<|text|>Yes?</s>"
+
+
 def test_no_rows_and_unsafe_templates(spark):
     assert dicts(ChatTemplate().format(canonical_turns(records(spark, [])))) == []
     with pytest.raises(ValueError, match="overlap"):
