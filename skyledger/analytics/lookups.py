@@ -56,8 +56,8 @@ def seat_holders(
     """
     seat = ["flight_id", "seat_number"]
     asked = requests.select(*seat).distinct()
-    seated = lookup(booking, asked, seat, "left_semi", BOOKING.key)
-    seated = seated.join(client.withColumnRenamed("id", "client_id"), "client_id")
+    seated = pin(lookup(booking.drop("state"), asked, seat, "left_semi", BOOKING.key))
+    seated = lookup(seated, client.withColumnRenamed("id", "client_id"), ["client_id"], "inner", seat)
     present = seated.groupBy(*seat).agg(F.min(F.struct("client_id", *CLIENT.values)).alias("present"))
 
     # A seat's changes come from different partitions, so time decides before log order.

@@ -27,13 +27,10 @@ def assign_seats(requests: DataFrame, tables: Mapping[Entity, DataFrame]) -> Dat
     """
     pair = list(BOOKING.key)
     capacity = capacities(tables[FLIGHT], tables[AIRCRAFT])
-    known_pairs = pin(
-        requests.groupBy(*pair)
-        .agg(F.min("request_id").alias("first_request"))
-        .join(tables[BOOKING].selectExpr(*pair, "true AS is_booked"), pair, "left")
-        .join(tables[CLIENT].selectExpr("id AS client_id"), "client_id", "left_semi")
-        .join(capacity, "flight_id", "left_semi")
-    )
+    firsts = requests.groupBy(*pair).agg(F.min("request_id").alias("first_request"))
+    pairs = pin(firsts.join(tables[BOOKING].selectExpr(*pair, "true AS is_booked"), pair, "left"))
+    of_clients = lookup(pairs, tables[CLIENT].selectExpr("id AS client_id"), ["client_id"], "left_semi", pair)
+    known_pairs = pin(lookup(of_clients, capacity, ["flight_id"], "left_semi", pair))
     waiting = known_pairs.where("is_booked IS NULL")
     queue = in_order(waiting, ["flight_id"], ["first_request"]).add(place=row_number()).rows
     vacant = _lowest_free_seats(waiting, capacity, tables[BOOKING])

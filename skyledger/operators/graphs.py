@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import pin, pin_as_table
+from skyledger.operators.frames import pin, pin_as_table, pin_counted
 from skyledger.operators.joins import lookup
 from skyledger.session import rows_per_task
 
@@ -21,18 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining edges fit one task, it finishes them.
     """
     spark = edges.sparkSession
-    edges = pin(_simplified(edges))
+    edges, size = pin_counted(_simplified(edges))
     merges = []
-    while edges.count() > rows_per_task(spark):
+    while size > rows_per_task(spark):
         merged = pin_as_table(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         for end in ("a", "b"):
-            edges = edges.join(merged.withColumnRenamed("node", end), end).withColumn(end, F.col("into")).drop("into")
-        edges = pin_as_table(_simplified(edges))
+            edges = lookup(edges, merged.toDF(end, f"new_{end}"), [end], "inner", ["a", "b"])
+        edges, size = pin_counted(_simplified(edges.selectExpr("new_a AS a", "new_b AS b")))
 
     labels = _label_in_one_task(edges)
     for merged in reversed(merges):
-        inherited = merged.join(pin_as_table(labels).withColumnRenamed("node", "into"), "into", "left")
+        inherited = lookup(merged, pin_as_table(labels).withColumnRenamed("node", "into"), ["into"], "left", ["node"])
         # A node that ran out of edges names its component, unless it was itself merged into a node that goes on.
         labels = inherited.select("node", F.coalesce("component", "into").alias("component"))
     return labels
