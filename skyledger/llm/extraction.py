@@ -37,7 +37,7 @@ class BlockLabeller:
         self.network = network
 
     @staticmethod
-    def train(examples: Sequence[Example], epochs: int = 6, seed: int = 0) -> BlockLabeller:
+    def train(examples: Sequence[Example], epochs: int = 10, seed: int = 0) -> BlockLabeller:
         """Train on pages, given as their blocks and whether each is main text."""
         random = np.random.default_rng(seed)
         rows, offsets = _vectors([blocks for blocks, _ in examples])
@@ -57,7 +57,7 @@ class BlockLabeller:
 
 
 def fit_labeller(
-    pages: DataFrame, sample_size: int = 200, sample_page_bytes: int = 200_000, layouts: int = 1200, seed: int = 0
+    pages: DataFrame, sample_size: int = 200, sample_page_bytes: int = 200_000, layouts: int = 2000, seed: int = 0
 ) -> BlockLabeller:
     """Train a labeller as :mod:`skyledger.llm.page_examples` describes.
 
@@ -114,18 +114,20 @@ def _vectors(pages: Sequence[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _places(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Per block: its link share, how much of the page's unlinked text its parent holds, and the way from the last."""
-    held, children = Counter(), Counter()
+    """Per block: its link share, how much unlinked text lies around it, and the way to it from the block before."""
+    held, held_below, children = Counter(), Counter(), Counter()
     for block in blocks:
-        held[block.box.parent] += len(block.text) * (1 - block.link_share)
-        children[block.box.parent] += 1
-    most = max(held.values(), default=0) or 1
+        parent, unlinked = block.box.parent, len(block.text) * (1 - block.link_share)
+        held[parent] += unlinked
+        held_below[parent and parent.parent] += unlinked
+        children[parent] += 1
+    most, whole = max(held.values(), default=0) or 1, held.total() or 1
     places = []
     for before, block in zip(blocks[:1] + blocks, blocks):
-        up, down = _way(before.box, block.box)
-        siblings = min(math.log(children[block.box.parent]), 2) / 2
-        share = held[block.box.parent] / most
-        places.append((block.link_share, share, share == 1, siblings, up == down == 1, up / 2, down / 2))
+        parent, (up, down) = block.box.parent, _way(before.box, block.box)
+        shares = (held[parent] / most, held[parent] == most, held_below[parent and parent.parent] / whole)
+        siblings = min(math.log(children[parent]), 2) / 2
+        places.append((block.link_share, *shares, siblings, up == down == 1, up == down, up / 2, down / 2))
     return places
 
 

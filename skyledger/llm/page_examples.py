@@ -7,7 +7,7 @@ are known by construction, and whose marks are often left out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from html import escape
 from random import Random
 
@@ -71,17 +71,23 @@ class RandomLayout:
 
     def _article(self, tail: str) -> str:
         title = f"<h1>{_MAIN}{self._text(1, 14)}</h1>" if self._chance(0.85) else ""
-        if self._tagged == 1 and self._chance(0.2):
-            title = f"<header>{title}</header>"
+        if self._chance(0.25):
+            title = self._box(title, "header", "content", "head")
         parts = [self._main_part() for _ in range(self._length(1, 24))]
+        if self._chance(0.3):
+            parts = list(self._sections(parts, self._random.choice([1, 4, 12])))
         for make in (self._advert, self._sidebar):
             if self._chance(0.2):
                 parts.insert(self._random.randrange(len(parts) + 1), make())
-        if self._chance(0.15):
-            parts = [self._box("".join(parts[i : i + 4]), "section", "content") for i in range(0, len(parts), 4)]
         inner = title + self._wrapped("".join(parts), "div") + tail
         return self._box(inner, "article", "content") if self._tagged == 1 or self._chance(0.85) else inner
 
+    def _sections(self, parts: list[str], longest: int) -> Iterator[str]:
+        while parts:
+            length = self._length(1, longest)
+            yield self._box("".join(parts[:length]), "section", "content")
+            parts = parts[length:]
+
     def _main_part(self) -> str:
         def main(tag: str, most: int) -> str:
             return f"<{tag}>{_MAIN}{self._text(1, most)}</{tag}>"
@@ -130,13 +136,16 @@ class RandomLayout:
 
     def _comments(self) -> str:
         tag, signed = self._random.choice(["div", "div", "li", "article"]), self._chance(0.8)
+        is_list = self._chance(0.2)
 
         def comment() -> str:
             author = f"<div>{self._link(2) if self._chance(0.4) else self._text(1, 5)}</div>" if signed else ""
-            return self._box(f"{author}<p>{self._text(3, 120)}</p>", tag, "comment")
+            said = self._text(3, 120)
+            return f"<li>{said}</li>" if is_list else self._box(f"{author}<p>{said}</p>", tag, "comment")
 
         heading = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3"]), self._text(1, 3)) * self._chance(0.6)
-        return self._box(heading + "".join(comment() for _ in range(self._length(1, 7))), "section", "comment")
+        thread = "".join(comment() for _ in range(self._length(1, 7)))
+        return self._box(heading + (f"<ul>{thread}</ul>" if is_list else thread), "section", "comment")
 
     def _form(self) -> str:
         lead = f"<p>{self._small_print(30)}</p>" if self._chance(0.5) else ""
@@ -153,9 +162,9 @@ class RandomLayout:
     def _wrapped(self, inner: str, tag: str) -> str:
         return self._box(inner, tag, "content") if self._chance(0.35) else inner
 
-    def _box(self, inner: str, tag: str, hint: str) -> str:
+    def _box(self, inner: str, tag: str, *hints: str) -> str:
         tag = tag if self._chance(self._tagged) else "div"
-        name = self._random.choice(HINTS[hint]) if self._chance(self._hinted) else ""
+        name = "-".join(self._random.choice(HINTS[hint]) for hint in hints) if self._chance(self._hinted) else ""
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _link(self, most_words: int) -> str:

@@ -20,7 +20,7 @@ PAGE = "page_id long, url string, html string"
 LINKS = "<a href='/'>Home</a> <a href='/news'>News</a> <a href='/about'>About us</a>"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/about'>About us</a></ul>"
 
-# Written by hand, so that neither the sample nor the generator of training layouts has them.
+# Written by hand. The labeller trains on random layouts with parts of these kinds, but never on these pages.
 LAYOUTS = {
     "semantic": """<header><h2>Daily Paper</h2>{menu}</header><div id="cookie-bar"><p>{other}</p></div><main><article>
         <h1>{title}</h1>{first}<aside><p>{other}</p></aside>{rest}</article><section id="comments"><h3>3 comments</h3>
