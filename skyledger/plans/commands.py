@@ -113,6 +113,27 @@ def apply_commands_in_order(spark: SparkSession, data_dir: str, output: str | No
     return apply_queue(Tables(spark, data_dir), output, None, serial.apply_in_order).written("outcomes")
 
 
+def apply_command_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the command feed delivery by delivery, each in ``seq`` order and as one version. Returns all outcomes.
+
+    A late command takes effect with its delivery, after higher ones. Of a ``seq`` that comes again, even with other
+    content, only the first delivery counts. A rerun goes on with the deliveries that are new.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, output)
+    feed = tables.command_feed()
+
+    def apply(number: int, stored: Version) -> Writes:
+        delivery = feed.where(F.col("delivery_no") == number).drop("delivery_no")
+        return Database(tables, stored).execute(delivery, serial.apply_in_order)
+
+    # An empty feed counts as one empty delivery, so that the folder has its tables.
+    number = feed.agg(F.coalesce(F.min("delivery_no"), F.lit(-1))).first()[0]
+    while number is not None:
+        stored = store.publish(f"delivery {number}", partial(apply, number))
+        number = feed.where(F.col("delivery_no") > number).agg(F.min("delivery_no")).first()[0]
+    return stored.table("outcomes").join(feed.groupBy("seq").agg(F.min("delivery_no").alias("delivery_no")), "seq")
+
+
 def commands_to_event_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the whole queue in order and publish every row change as a delimited event. Returns the events."""
     tables = Tables(spark, data_dir)

@@ -46,6 +46,9 @@ SCHEMAS = {
     "import_lines": "line_no bigint, file_name string, line_text string",
 }
 
+# The commands as they reach a running job: those of a queue, each with the number of the delivery that brought it.
+FEED_SCHEMA = f"{SCHEMAS['command_queue']}, delivery_no int"
+
 
 def published_table(stored: Version, name: str) -> DataFrame | None:
     """A table of an output folder, if it has one of that name. Its attribute tables count as ``attribute_history``."""
@@ -84,6 +87,10 @@ class Tables:
         """The ``request_id`` and some columns of all requests of one kind."""
         return self["requests"].where(F.col("kind") == kind).select("request_id", *columns)
 
+    def command_feed(self) -> DataFrame:
+        """The deliveries of commands, which only some folders have."""
+        return self.spark.read.schema(FEED_SCHEMA).parquet(f"{escape_glob(self.folder)}/command_feed.parquet")
+
     def lines(self) -> DataFrame:
         """The numbered lines of the import files: those in ``<folder>/import`` if it exists, else ``import_lines``."""
         if "import" in self._files:

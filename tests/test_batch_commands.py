@@ -8,7 +8,7 @@ from skyledger.formats import attributes
 from skyledger.model import BOOKING
 from skyledger.plans import commands, histories, reports, streams
 from skyledger.sources.store import ConflictError, Store
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import FEED_SCHEMA, Tables
 from tests.support.records import captured
 from tests.support.tables import add_file, at, tuples, write_tables
 
@@ -156,3 +156,15 @@ def test_commands_reach_every_reader_of_the_capture_log(spark, airline, tmp_path
     history = histories.booking_history(spark, tmp_path).where("flight_id = 1")
     assert tuples(history.select("version", "seat_number", "changed_at")) == [(1, 1, at()), (2, 2, at(seconds=-1))]
     assert streams.cdc_history_ingest(spark, tmp_path).count() == 4
+
+
+def test_a_late_command_applies_with_its_delivery_and_a_repeated_seq_only_once(spark, airline, tmp_path):
+    late, first, third = queue(*[seat("update_booking_seat", *move) for move in [(1, 2), (2, 2), (1, 4)]])
+    feed = [{**first, "delivery_no": 3}, {**late, "delivery_no": 7}, {**third, "seq": 2, "delivery_no": 7}]
+    folder = airline()
+    spark.createDataFrame(feed, FEED_SCHEMA).write.parquet(f"{folder}/command_feed.parquet")
+
+    for _ in range(2):
+        outcomes = commands.apply_command_deliveries(spark, folder, tmp_path)
+        assert tuples(outcomes.select("seq", "delivery_no", "outcome")) == [(1, 7, "taken"), (2, 3, "applied")]
+    assert Store(spark, tmp_path).current().number == 1

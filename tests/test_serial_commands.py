@@ -1,12 +1,13 @@
 """Applying a queue in parallel equals applying it one command at a time."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skyledger.commands.effects import replay
 from skyledger.formats import capture
-from skyledger.model import CLIENT, ENTITIES, stacked_values
+from skyledger.model import BOOKING, CLIENT, ENTITIES, FLIGHT, stacked_values
 from skyledger.plans import commands, streams
 from skyledger.plans.sql import expected_sql
 from skyledger.sources.store import Store
@@ -27,6 +28,7 @@ def finished(inputs, tmp_path_factory):
         return job(*inputs[data], output).toArrow(), output
 
     on_both = [commands.apply_commands_in_order, commands.commands_to_client_history]
+    on_both.append(commands.commands_to_travel_history)
     on_odd = [commands.commands_to_event_log, commands.commands_to_attribute_history]
     cases = [(job, "sample") for job in on_both] + [(job, "odd") for job in on_both + on_odd]
     with ThreadPoolExecutor(len(cases)) as pool:
@@ -114,6 +116,35 @@ def test_client_history_is_extended_by_captured_commands(inputs, finished, data)
     assert_same_rows(decoded, [{column: row[column] for column in decoded.columns} for row in captured])
 
 
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_travel_histories_are_extended_by_captured_commands(inputs, finished, data):
+    folder = inputs[data][1]
+    model, expected, counts = OneByOne(folder), [], Counter()
+
+    def in_millis(time):
+        return time and time.replace(microsecond=time.microsecond // 1000 * 1000)
+
+    for table in ("flight", "booking"):
+        logged = sorted(dicts(run_sql(folder, expected_sql(f"{table}_history"))), key=lambda row: row["version"])
+        captured = [
+            {**change["row"], "op": change["op"], "changed_at": in_millis(change["at"]), "seq": change["seq"]}
+            for change in model.changes
+            if change["table"] == table and (change["op"] != "u" or change["old"] != change["row"])
+            if table == "booking" or change["row"]["departure_iata_code"] != change["row"]["arrival_iata_code"]
+        ]
+        for row in logged + captured:
+            key = tuple(row[column] for column in KEYS[table])
+            counts[key] += 1
+            details = {
+                column: row.get(column) for column in ("op", "changed_at", "seq", *FLIGHT.values, *BOOKING.values)
+            }
+            name = {"entity": table.title(), "entity_key": "#".join(map(str, key)), "version": counts[key]}
+            status = "PRESENT" if key in model.tables[table] else "DELETED"
+            expected.append({**name, **details, "datetime": in_millis(details["datetime"]), "status": status})
+
+    assert_same_rows(finished(commands.commands_to_travel_history, data)[0], expected)
+
+
 def test_a_queue_that_arrives_in_order_gives_the_same_tables_however_it_is_cut(spark, tmp_path):
     tables = odd_airline(seed=2, size=300)
     queue = sorted(tables["command_queue"], key=lambda command: command["seq"])
