@@ -142,17 +142,18 @@ class Ordered:
         return summaries.select(*self._key, _SEGMENT, carried.alias("_carried"))
 
 
-def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Ordered:
+def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], split_above: int | None = None) -> Ordered:
     """Prepare ``rows`` for running columns per ``key``, ascending by ``order``.
 
     ``order`` should be unique within a key, since ties cannot be cut apart. An empty key orders the whole frame.
     The rows are computed here, once, because the sample and the window both read them. They are stored in columns, so
-    the sample reads only the key and the order, and a later filter on the key reaches the scan.
+    the sample reads only the key and the order, and a later filter on the key reaches the scan. Hot keys are
+    looked for once there are more rows than one task may take, or than ``split_above`` if that is less.
     """
     if not key:
         rows, key = rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE]
     rows, size = pin_counted(rows)
-    if size > rows_per_task(rows.sparkSession):
+    if size > min(rows_per_task(rows.sparkSession), split_above or size):
         rows = _with_segments(rows, size, key, order)
     return Ordered(rows, tuple(key), tuple(order))
 
