@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import contained, from_lists, offsets_of, owners_of, ranges, row_sums
 from skyledger.operators.frames import pin_as_table
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, narrowed
 
 # A set weighs as much as one average set, and as one more for each so many shingles.
 _SHINGLES_PER_SET = 2048
@@ -53,7 +53,8 @@ def compare(members: DataFrame, sets: DataFrame, threshold: Fraction, block_size
     def links(tile: pa.Table) -> pa.Table:
         return links_in_tile(tile, threshold, spanning)
 
-    tiles = _seats(members, block_size).join(sets.select("doc_id", "shingles"), "doc_id").groupBy(*_TILE)
+    own_sets = narrowed(sets.select("doc_id", "shingles"), members.select("doc_id"))
+    tiles = _seats(members, block_size).join(own_sets, "doc_id").groupBy(*_TILE)
     return tiles.applyInArrow(links, "a long, b long, n_shared long, similarity double")
 
 
