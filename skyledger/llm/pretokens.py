@@ -25,7 +25,7 @@ _ONE_MATCH = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 def distinct_words(
     texts: pa.Array, split: Callable[[str], list[str]]
 ) -> tuple[pa.BinaryArray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """The distinct words of some texts, and for each slice of the texts their words' indexes with offsets.
+    """The sorted distinct words of some texts, and for each slice of the texts their words' indexes with offsets.
 
     The texts are first cut where a match must end. ``split``, which applies ``PATTERN``, then sees each distinct chunk
     once, and only if it could hold several matches.
@@ -41,16 +41,20 @@ def distinct_words(
     sources = np.arange(len(chunks))
     sources[mixed] = len(chunks) + offsets_of(lengths[mixed])[:-1]
     words = pa.concat_arrays([chunks, matches.flatten()]).take(ranges(sources, lengths)).dictionary_encode()
+    # In sorted order, neighbours look up the same merges, which then are still in the processor's cache.
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
     # The hash tables were several times the size of the texts, and the pool would hold on to their memory.
     pa.default_memory_pool().release_unused()
 
     def references() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        starts, word_indexes, left = offsets_of(lengths), words.indices.to_numpy(), coded.indices.to_numpy()
+        starts, word_indexes, left = offsets_of(lengths), places[words.indices.to_numpy()], coded.indices.to_numpy()
         for offsets in text_offsets:
             used, left = left[: offsets[-1]], left[offsets[-1] :]
             yield word_indexes[ranges(starts[used], lengths[used])], offsets_of(lengths[used])[offsets]
 
-    return words.dictionary.cast(pa.binary()), references()
+    return words.dictionary.take(order).cast(pa.binary()), references()
 
 
 def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
