@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import lookup
 from skyledger.sources.files import escape_glob
 
+# From so many rows on, a window cuts its hot keys into segments.
+SPLIT_ABOVE = 10_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""

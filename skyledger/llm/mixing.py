@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import Shielded, attach
+from skyledger.llm.frames import SPLIT_ABOVE, Shielded, attach
 from skyledger.llm.words import Words, text_slices
 from skyledger.operators.frames import pin_as_table
 from skyledger.operators.ordered import in_order, row_number, total
@@ -138,6 +138,6 @@ def _last_ranks_taken(draws: DataFrame, mix: Mix) -> DataFrame:
     """For each ``_source``, the ``_last_rank`` up to which its sample comes nearest to the words it should have."""
     ranked = draws.select("source", "size", _pareto_rank(mix).alias("rank"), _sample_words().alias("wanted"))
     ranks = ranked.where("rank IS NOT NULL").groupBy("source", "rank", "wanted").agg(F.sum("size").alias("words"))
-    running = in_order(ranks, ["source"], ["rank"]).add(so_far=total(F.col("words"))).rows
+    running = in_order(ranks, ["source"], ["rank"], SPLIT_ABOVE).add(so_far=total(F.col("words"))).rows
     taken = running.where("so_far - words / 2 <= wanted")
     return taken.groupBy(F.col("source").alias("_source")).agg(F.max("rank").alias("_last_rank"))

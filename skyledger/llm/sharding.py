@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import Shielded
+from skyledger.llm.frames import SPLIT_ABOVE, Shielded
 from skyledger.operators.ordered import in_order, row_number
 
 # The multiplier of the paper's linear congruential generator.
@@ -56,7 +56,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: Seque
     """
     shielded = Shielded(rows, [key, *ties])
     placed = shielded.rows.withColumns({"shard": shard_of(key, shards), "_row": F.monotonically_increasing_id()})
-    numbered = in_order(placed, ["shard"], [key, *ties, "_row"]).add(slot=row_number()).rows
+    numbered = in_order(placed, ["shard"], [key, *ties, "_row"], SPLIT_ABOVE).add(slot=row_number()).rows
     return shielded.restore(numbered.withColumn("slot", F.col("slot") - 1), ["shard", "slot"])
 
 
