@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.model import LOG_ORDER
@@ -30,10 +30,12 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
 
 
 def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`pin_as_table` and the number of rows, which are counted in the pass that writes them."""
-    written = Observation()
-    table = pin_as_table(rows.observe(written, F.count("*").alias("rows")))
-    return table, written.get["rows"]
+    """:func:`pin_as_table` and the number of rows, which comes from the files' footers and reads no column.
+
+    An ``Observation`` could count while writing, but it leaves the session unserializable, which breaks MLlib's models.
+    """
+    table = pin_as_table(rows)
+    return table, table.count()
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
