@@ -55,13 +55,15 @@ class BytePairCodec:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, documents: DataFrame, packed: bool = False) -> DataFrame:
+    def encode(self, documents: DataFrame, packed: bool = False, block_bytes: int = 48 << 20) -> DataFrame:
         """Replace each row's whole ``text`` by its ``token_ids``. There are no special tokens.
 
         The ids are an array, or if ``packed`` one binary value of little-endian unsigned 32-bit integers, which is
         cheaper to make and to move. A null or empty text gives no ids. Of pairs with equal rank the leftmost merges
         first. Every row is encoded, also a repeated one or one without an id. Other columns pass through, except a
         namesake of the new one. An empty table stays empty.
+
+        ``block_bytes`` of text are encoded at a time. Larger blocks fold fewer words in all, and need more memory.
         """
         shielded = Shielded(documents, ["text"])
         four_bytes = [base64.b64encode(i.to_bytes(4, "little")).decode() for i in range(1 << self._bits)]
@@ -79,7 +81,7 @@ class BytePairCodec:
             return F.transform("rows", with_ids)
 
         folded = _let(self._rank_map(), lambda ranks: F.transform("words", lambda word: encoded(word, ranks)))
-        rows = self._blocks(shielded.rows).select(F.inline(_let(folded, assembled)))
+        rows = self._blocks(shielded.rows, block_bytes).select(F.inline(_let(folded, assembled)))
         return shielded.restore(rows.withColumn("text", F.lit("")), ["token_ids"]).drop("text")
 
     def decode(self, ids: Column | str) -> Column:
@@ -105,8 +107,8 @@ class BytePairCodec:
 
         return F.arrow_udf(concatenated, "binary")(ids)
 
-    def _blocks(self, rows: DataFrame) -> DataFrame:
-        """One row per batch, with its distinct ``words``, and its ``rows`` whose ``token_ids`` still point at words."""
+    def _blocks(self, rows: DataFrame, block_bytes: int) -> DataFrame:
+        """One row per block, with its distinct ``words``, and its ``rows`` whose ``token_ids`` still point at words."""
         shared = rows.sparkSession.sparkContext.broadcast((self._ranks, self._unreachable))
         others = rows.drop("text").schema.fields
         row = StructType([*others, StructField("token_ids", ArrayType(IntegerType()))]).toNullable()
@@ -119,7 +121,9 @@ class BytePairCodec:
             return pa.record_batch({name: as_lists(values, [0, len(values)]) for name, values in columns.items()})
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from map(as_block, batches)
+            for batch in batches:
+                sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+                yield from (as_block(batch[run]) for run in runs(sizes, block_bytes))
             pa.default_memory_pool().release_unused()
 
         block = StructType().add("words", ArrayType(ArrayType(LongType()))).add("rows", ArrayType(row))

@@ -31,7 +31,7 @@ def as_bytes(ids):
 def test_odd_texts_round_trip(spark, codec, library, packed):
     lengths = [LONGEST_FOLDED_WORD - 1, LONGEST_FOLDED_WORD, LONGEST_FOLDED_WORD + 1, 5000]
     texts = ODD_TEXTS + ["".join(Random(length).choices("aeinrst", k=length)) for length in lengths]
-    encoded = codec.encode(documents(spark, texts), packed).orderBy("doc_id")
+    encoded = codec.encode(documents(spark, texts), packed, block_bytes=4000).orderBy("doc_id")
     rows = dicts(encoded.withColumn("decoded", codec.decode("token_ids")))
 
     assert [row["token_ids"] for row in rows] == [(as_bytes if packed else list)(library(text or "")) for text in texts]
