@@ -66,17 +66,18 @@ class BytePairCodec:
         ``block_bytes`` of text are encoded at a time. Larger blocks fold fewer words in all, and need more memory.
         """
         shielded = Shielded(documents, ["text"])
-        four_bytes = [base64.b64encode(i.to_bytes(4, "little")).decode() for i in range(1 << self._bits)]
 
         def encoded(word: Column, ranks: Column) -> Column:
-            as_output = (lambda i: _literal(four_bytes, "array<binary>")[i]) if packed else (lambda i: i.cast("int"))
-            ids = F.transform(self._fold(word, ranks), lambda cell: as_output(cell.bitwiseAND((1 << self._bits) - 1)))
-            return _joined(ids) if packed else ids
+            cells, id_mask = self._fold(word, ranks), (1 << self._bits) - 1
+            if packed:
+                return F.array_join(F.transform(cells, lambda cell: self._packed_ids()[cell.bitwiseAND(id_mask)]), "")
+            return F.transform(cells, lambda cell: cell.bitwiseAND(id_mask).cast("int"))
 
         def assembled(words: Column) -> Column:
             def with_ids(row: Column) -> Column:
                 parts = F.transform(row["token_ids"], lambda i: words[i])
-                return row.withField("token_ids", _joined(parts) if packed else F.flatten(parts))
+                ids = F.array_join(parts, "").cast("binary") if packed else F.flatten(parts)
+                return row.withField("token_ids", ids)
 
             return F.transform("rows", with_ids)
 
@@ -136,6 +137,11 @@ class BytePairCodec:
             buckets[(left * _SPREAD + right) % len(buckets)][left] = rank << (self._bits + _INDEX_BITS) | left
         return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
 
+    def _packed_ids(self) -> Column:
+        """The four bytes of every id. Only strings join in linear time, and the casts leave the bytes as they are."""
+        in_base_64 = [base64.b64encode(i.to_bytes(4, "little")).decode() for i in range(1 << self._bits)]
+        return _literal(in_base_64, "array<binary>").cast("array<string>")
+
     def _fold(self, word: Column, ranks: Column) -> Column:
         """Merge a word's lowest-ranked pair until none is left, and return its cells.
 
@@ -149,22 +155,23 @@ class BytePairCodec:
             bucket = ranks[(token * _SPREAD + following).bitwiseAND(id_mask)]
             return F.coalesce(bucket[token], token.bitwiseOR(unranked)).bitwiseOR(F.shiftleft(index, self._bits))
 
-        def merged(cells: Column, at: Column, token: Column) -> Column:
-            def moved_up(later: Column, i: Column) -> Column:
+        def merged(cells: Column, least: Column, at: Column) -> Column:
+            token = F.shiftright(least, rank_shift)
+
+            def revised(own: Column, i: Column) -> Column:
                 return (
-                    F.when(i > at, later - index_unit)
-                    .when(i < at - 1, cells[i])
+                    F.when(i > at, own - index_unit)
+                    .when(i < at - 1, own)
                     .when(i == at, cell(token, F.get(cells, at + 2), i))
-                    .otherwise(cell(cells[i].bitwiseAND(id_mask), token, i))
+                    .otherwise(cell(own.bitwiseAND(id_mask), token, i))
                 )
 
-            return F.transform(F.slice(cells, 2, LONGEST_FOLDED_WORD), moved_up)
+            return F.transform(F.array_remove(cells, least), revised)
 
         def step(cells: Column, _: Column) -> Column:
             def merge(least: Column) -> Column:
                 at = F.shiftright(least, self._bits).bitwiseAND(LONGEST_FOLDED_WORD - 1).cast("int")
-                after = _let(at, lambda index: merged(cells, index, F.shiftright(least, rank_shift)))
-                return F.when(least < unranked, after).otherwise(cells)
+                return F.when(least < unranked, _let(at, lambda index: merged(cells, least, index))).otherwise(cells)
 
             return _let(F.array_min(cells), merge)
 
@@ -177,11 +184,6 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _joined(parts: Column) -> Column:
-    """An array of binary values as one. Only strings join in linear time, and the casts leave the bytes as they are."""
-    return F.concat_ws("", parts.cast("array<string>")).cast("binary")
-
-
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, in which the value is computed once: the last step of a fold over nothing."""
     return F.aggregate(F.array(), value, lambda same, _: same, body)
