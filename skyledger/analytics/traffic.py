@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import rounded_ratio
-from skyledger.model import FLIGHT
+from skyledger.model import BOOKING, FLIGHT
 from skyledger.operators.graphs import fewest_hops
+from skyledger.operators.joins import lookup
 
 ROUTE = ("departure_iata_code", "arrival_iata_code")
 
@@ -37,8 +38,8 @@ def flights_by_airport(flight: DataFrame, airport: DataFrame, end: str) -> DataF
 
 
 def flights_of_clients(booking: DataFrame, flight: DataFrame) -> DataFrame:
-    """Each booking's ``client_id`` with its flight. Both sides are scans, so adaptive execution splits a hot flight."""
-    booked = booking.join(flight.withColumnRenamed("id", "flight_id"), "flight_id")
+    """Each booking's ``client_id`` with its flight."""
+    booked = lookup(booking, flight.withColumnRenamed("id", "flight_id"), ["flight_id"], "inner", BOOKING.key)
     return booked.select("client_id", "flight_id", *FLIGHT.values)
 
 

@@ -24,10 +24,13 @@ from skyledger.model import (
     stacked_types,
     stacked_values,
 )
-from skyledger.operators.frames import latest, pin, union_all
-from skyledger.operators.joins import without
+from skyledger.operators.frames import latest, pin_as_table, union_all
+from skyledger.operators.joins import lookup, without
 from skyledger.operators.ordered import in_order, preceding
 
+# What tells the versions of an attribute history apart.
+_VERSION = ("attribute_name", *attributes.IDS, "changed_at")
+
 
 @dataclass(frozen=True)
 class Effects:
@@ -108,11 +111,12 @@ class HistoryEdit:
         self._added, self._erasures = added.withColumn("added_by", F.col("seq")), {}
         for entity in (FLIGHT, BOOKING):
             last_deletes = rows_of(rows.where(F.col("op") == DELETE), entity, "seq").groupBy(*entity.key).max("seq")
-            self._erasures[entity.qualified_key] = pin(last_deletes.toDF(*entity.qualified_key, "erased_by"))
+            owner = entity.qualified_key
+            self._erasures[owner] = pin_as_table(last_deletes.toDF(*owner, "erased_by"))
 
     def touched(self, history: DataFrame) -> DataFrame:
         """The versions that are added or erased."""
-        erased = [history.join(erasures, list(owner), "left_semi") for owner, erasures in self._erasures.items()]
+        erased = [lookup(history, last, owner, "left_semi", _VERSION) for owner, last in self._erasures.items()]
         return union_all([self._added, *erased])
 
     def applied_to(self, history: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ class HistoryEdit:
         history = union_all([history, self._added])
         erasable = history.where("flight_id IS NOT NULL")
         for owner, erasures in self._erasures.items():
-            erasable = erasable.join(erasures, list(owner), "left")
+            erasable = lookup(erasable, erasures, owner, "left", _VERSION)
             erasable = erasable.where("erased_by IS NULL OR added_by > erased_by").drop("erased_by")
         return history.where("flight_id IS NULL").unionByName(erasable).drop("added_by")
 
