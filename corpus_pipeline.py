@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and their number, ``n_tokens``."""
-    return multilingual_codec().encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each row's text by its ``token_ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``."""
+    encoded = multilingual_codec().encode(docs, packed=True, block_bytes=16 << 20)
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
 
 
 STAGES = [
