@@ -1,5 +1,6 @@
 """Each stage of the pipeline removes what was planted for it and nothing else. All texts are made up."""
 
+import struct
 from collections import Counter
 
 import corpus_pipeline
@@ -32,7 +33,10 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     copies = Counter(row["doc_id"] for row in results["source_mix"] if row["source"] == "a")
     assert len(copies) == 31 and set(copies.values()) == {3}
     encode = brute_force.rank_encoder(brute_force.ranks_of("byte_bpe_multi_50k.tiktoken"))
-    encoded = Counter((row["doc_id"], row["kept"], *row["token_ids"]) for row in results["bpe_encoding"])
+    encoded = Counter(
+        (row["doc_id"], row["kept"], *struct.unpack(f"<{row['n_tokens']}I", row["token_ids"]))
+        for row in results["bpe_encoding"]
+    )
     assert encoded == Counter((row["doc_id"], "kept", *encode(row["text"])) for row in results["source_mix"])
 
 
