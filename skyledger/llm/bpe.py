@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from skyledger.llm.arrays import as_lists, from_lists, runs
 from skyledger.llm.frames import Shielded
@@ -55,7 +55,7 @@ class BytePairCodec:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, documents: DataFrame, packed: bool = False, block_bytes: int = 48 << 20) -> DataFrame:
+    def encode(self, documents: DataFrame, packed: bool = False, block_bytes: int = 24 << 20) -> DataFrame:
         """Replace each row's whole ``text`` by its ``token_ids``. There are no special tokens.
 
         The ids are an array, or if ``packed`` one binary value of little-endian unsigned 32-bit integers, which is
@@ -63,7 +63,7 @@ class BytePairCodec:
         first. Every row is encoded, also a repeated one or one without an id. Other columns pass through, except a
         namesake of the new one. An empty table stays empty.
 
-        ``block_bytes`` of text are encoded at a time. Larger blocks fold fewer words in all, and need more memory.
+        Up to ``block_bytes`` of text are encoded at a time. Larger blocks fold fewer words, and need more memory.
         """
         shielded = Shielded(documents, ["text"])
 
@@ -104,7 +104,10 @@ class BytePairCodec:
                 own = offsets[run.start : run.stop + 1]
                 taken = pieces.take(np.minimum(values.view("<u4")[own[0] : own[-1]], len(pieces) - 1))
                 parts.append(pc.binary_join(as_lists(taken, own - own[0]), b""))
-            return pa.concat_arrays(parts)
+            decoded = pa.concat_arrays(parts)
+            parts.clear()
+            pa.default_memory_pool().release_unused()
+            return decoded
 
         return F.arrow_udf(concatenated, "binary")(ids)
 
@@ -124,10 +127,11 @@ class BytePairCodec:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-                yield from (as_block(batch[run]) for run in runs(sizes, block_bytes))
+                even_share = sizes.sum() // (sizes.sum() // block_bytes + 1) + sizes.max()
+                yield from (as_block(batch[run]) for run in runs(sizes, min(even_share, block_bytes)))
             pa.default_memory_pool().release_unused()
 
-        block = StructType().add("words", ArrayType(ArrayType(LongType()))).add("rows", ArrayType(row))
+        block = StructType().add("words", ArrayType(ArrayType(IntegerType()))).add("rows", ArrayType(row))
         return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(pack, block)
 
     def _rank_map(self) -> Column:
@@ -175,7 +179,7 @@ class BytePairCodec:
 
             return _let(F.array_min(cells), merge)
 
-        cells = F.transform(word, lambda token, i: cell(token, F.get(word, i + 1), i))
+        cells = F.transform(word, lambda token, i: cell(token.cast("long"), F.get(word, i + 1), i))
         return F.when(F.size(word) <= LONGEST_FOLDED_WORD, F.aggregate(word, cells, step)).otherwise(word)
 
 
@@ -192,7 +196,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _byte_tokens(words: pa.BinaryArray, ranks: Mapping[bytes, int], unreachable: list[bytes]) -> pa.ListArray:
     """Each word as the ids of its bytes. An overlong word, or a token that no merges lead to, gets its final ids."""
     data, offsets = utf8(words)
-    tokens = as_lists(np.array([ranks[bytes([byte])] for byte in range(256)])[data], offsets)
+    tokens = as_lists(np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data], offsets)
     is_token = pc.is_in(words, pa.array(unreachable, pa.binary())).to_numpy(zero_copy_only=False)
     special = np.flatnonzero(is_token | (np.diff(offsets) > LONGEST_FOLDED_WORD))
     if not len(special):
