@@ -12,6 +12,7 @@ from datetime import date, time
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.loading.synthetic import Blueprint
+from skyledger.operators.frames import temporary_tables
 from skyledger.plans.catalog import JOBS, Job
 from skyledger.session import build_session
 from skyledger.sources import kafka
@@ -27,11 +28,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(c.split("=", 1) for c in args.conf))
     job = JOBS[args.job]
-    result = job(spark, args.data_dir, **{name: _argument(name, args, spark) for name in _parameters(job)})
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=False)
+    with temporary_tables(spark):
+        result = job(spark, args.data_dir, **{name: _argument(name, args, spark) for name in _parameters(job)})
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model import LOG_ORDER
 from skyledger.session import scratch_folder, shared_folder
+from skyledger.sources.files import temporary_folder
+
+_TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -22,13 +28,25 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`pin`, for loops that join a result with itself.
 
     A checkpoint inherits its plan's size estimate, which such a loop squares on every pass until planning stalls.
-    A written table starts again from its real size.
+    A written table starts again from its real size. It stays unless it is made within :func:`temporary_tables`.
     """
-    folder = scratch_folder(rows.sparkSession)
+    parent = _TEMPORARY_FOLDER.get()
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are pinned within a block when it ends, so its results must be stored or read by then."""
+    with temporary_folder(spark) as folder:
+        outer = _TEMPORARY_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _TEMPORARY_FOLDER.reset(outer)
+
+
 def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`pin_as_table` and the number of rows, which comes from the files' footers and reads no column.
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -74,8 +75,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run functions that start Spark jobs side by side, in the caller's job group, and return their results."""
+    """Run functions that start Spark jobs side by side, in the caller's job group and context; give their results."""
     in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(in_this_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
     return [future.result() for future in running]

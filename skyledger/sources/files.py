@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from skyledger.session import scratch_folder
+
 
 def escape_glob(path: str) -> str:
     """Protect the characters that Hadoop would read as a pattern."""
@@ -65,3 +69,15 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that every executor can reach, and remove it with its content when the block ends."""
+    folder = Folder(spark, scratch_folder(spark))
+    made = folder._hadoop_path(folder.path)
+    folder._files.mkdirs(made)
+    try:
+        yield folder.path
+    finally:
+        folder._files.delete(made, True)

@@ -24,7 +24,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import latest
+from skyledger.operators.frames import latest, temporary_tables
 from skyledger.session import at_once, scratch_folder
 from skyledger.sources.files import Folder, escape_glob
 
@@ -187,6 +187,7 @@ class Store:
         """Publish what ``build`` makes of the current version, unless ``label`` has been published before.
 
         Returns the version that carries the label. If a write fails, readers keep seeing the version before it.
+        The tables that ``build`` pins on the way are removed, so a stream doesn't pile them up batch after batch.
 
         Args:
             terms: Facts to which the folder is bound from now on, such as the input that it was loaded from.
@@ -205,8 +206,10 @@ class Store:
         if _label_name(label) in self._manifests:
             return self.version(int(self._manifests.read_text(_label_name(label))))
 
-        writes, number = build(before), before.number + 1
-        written = at_once(self.spark, *[partial(self._write, before, name, write) for name, write in writes.items()])
+        number = before.number + 1
+        with temporary_tables(self.spark):
+            writes = build(before)
+            written = at_once(self.spark, *[partial(self._write, before, *named) for named in writes.items()])
         tables = {name: replace(table, written=None) for name, table in before._tables.items()}
         tables.update(zip(writes, written))
 

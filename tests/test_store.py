@@ -1,8 +1,13 @@
 """An output folder shows whole versions only, and publishes nothing twice."""
 
+from contextlib import suppress
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
+from skyledger.operators.frames import pin_as_table
+from skyledger.session import at_once
 from skyledger.sources.files import escape_glob
 from skyledger.sources.store import REMOVED, Append, AppendToLog, ConflictError, Replace, Store, Upsert
 from tests.support.tables import tuples
@@ -24,6 +29,28 @@ def test_a_label_is_published_once(spark, store):
     assert (tuples(second.written("log")), tuples(second.written("state"))) == ([(2,)], [])
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_tables_pinned_for_a_version_are_removed_and_no_others(spark, store, fails):
+    def pinned():
+        table = pin_as_table(spark.range(2))
+        files.append(Path(table.inputFiles()[0].removeprefix("file:")))
+        return table
+
+    def build(_):
+        rows = earlier.union(pinned()).union(*at_once(spark, pinned))
+        if fails:
+            raise InterruptedError
+        return {"rows": Replace(rows)}
+
+    files = []
+    earlier = pinned()
+    with suppress(InterruptedError):
+        assert store.publish("only", build).table("rows").count() == 6
+    pinned()
+
+    assert [file.exists() for file in files] == [True, False, False, True]
+
+
 def test_a_failed_write_leaves_every_table_as_it_was(spark, store):
     store.publish("sound", lambda _: {"a": Replace(spark.range(1)), "b": Replace(spark.range(1))})
     failing = spark.range(1).where("raise_error('lost') IS NULL")
