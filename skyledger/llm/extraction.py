@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import cache
 from itertools import compress
 from random import Random
 
@@ -18,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import offsets_of, owners_of
+from skyledger.llm.arrays import contained, offsets_of, owners_of
 from skyledger.llm.html_blocks import PATH_MARKS, Block, Element, leaf_blocks
 from skyledger.llm.lstm import BiLSTM
-from skyledger.llm.page_examples import Example, training_examples
+from skyledger.llm.page_examples import WORDING, Example, training_examples
 from skyledger.llm.words import Words, text_slices
 
 _WORD_BUCKETS = 128
@@ -104,30 +105,50 @@ def _vectors(pages: Sequence[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     tag_path = np.unpackbits(paths, axis=1, count=len(PATH_MARKS), bitorder="little")
 
     words = Words(pa.array([block.text for block in blocks], pa.string()))
-    cells = owners_of(words.offsets) * _WORD_BUCKETS + (words.hashes() % _WORD_BUCKETS).view(np.int64)
+    hashes = words.hashes()
+    cells = owners_of(words.offsets) * _WORD_BUCKETS + (hashes % _WORD_BUCKETS).view(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
-    length = np.minimum(np.log(words.counts), 5) / 2.5 - 1
+    # Typical wording would drown among the other words of its buckets, so each kind of it also has one to itself.
+    typical = np.column_stack([words.per_text(contained(hashes, _hashes_of(kind))) for kind in WORDING])
+    sizes = words.counts[:, None]
+    wording = [counts / (sizes + 3), np.minimum(6 * typical / sizes, 2), np.minimum(np.log(sizes), 5) / 2.5 - 1]
 
     places = np.array([place for page in pages for place in _places(page)])
-    columns = [tag_path, counts / (words.counts[:, None] + 3), length[:, None], places]
-    return np.concatenate(columns, axis=1, dtype=np.float32), offsets_of(np.array([len(page) for page in pages]))
+    rows = np.concatenate([tag_path, *wording, places], axis=1, dtype=np.float32)
+    return rows, offsets_of(np.array([len(page) for page in pages]))
+
+
+@cache
+def _hashes_of(kind: str) -> np.ndarray:
+    """The ascending hashes of one kind of wording, in its common spellings."""
+    spellings = [cased for word in WORDING[kind] for cased in (word, word.title(), word.upper())]
+    return np.unique(Words(pa.array([word + end for word in spellings for end in ("", *".,:!")])).hashes())
 
 
 def _places(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Per block: its link share, how much unlinked text lies around it, and the way to it from the block before."""
+    """Per block: its link share, how much unlinked text lies around it, and the ways that lead to it.
+
+    These start from the block before, from the last title, and from the element that holds the most text.
+    """
+    if not blocks:
+        return []
     held, held_below, children = Counter(), Counter(), Counter()
     for block in blocks:
         parent, unlinked = block.box.parent, len(block.text) * (1 - block.link_share)
         held[parent] += unlinked
         held_below[parent and parent.parent] += unlinked
         children[parent] += 1
-    most, whole = max(held.values(), default=0) or 1, held.total() or 1
-    places = []
+    fullest = max(held, key=held.get)
+    most, whole = held[fullest] or 1, held.total() or 1
+    places, title = [], None
     for before, block in zip(blocks[:1] + blocks, blocks):
         parent, (up, down) = block.box.parent, _way(before.box, block.box)
+        title = block.box if block.box.tag == "h1" else title
         shares = (held[parent] / most, held[parent] == most, held_below[parent and parent.parent] / whole)
         siblings = min(math.log(children[parent]), 2) / 2
-        places.append((block.link_share, *shares, siblings, up == down == 1, up == down, up / 2, down / 2))
+        step = (up == down == 1, up == down, up > 1, up / 2, down / 2)
+        inside = [_way(origin, block.box)[0] == 0 if origin else 0 for origin in (title and title.parent, fullest)]
+        places.append((block.link_share, *shares, siblings, *step, *inside))
     return places
 
 

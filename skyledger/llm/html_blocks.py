@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -23,23 +24,35 @@ _UNSEEN_TAGS = frozenset("audio canvas datalist noscript object select svg templ
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 
-# Words in an element's class, id or role that hint at its purpose.
+# Words in an element's class, id, role or label that hint at its purpose.
 HINTS = {
-    "chrome": "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
-    "cookies copyright foot footer login masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo recommended related search share side sidebar signup social sponsor sponsored subscribe tags toolbar topbar "
-    "widget".split(),
-    "comment": "comment comments discussion replies reply responses".split(),
+    "chrome": "ad ads advert advertisement alert banner breadcrumb complementary consent contentinfo cookie copyright "
+    "dialog foot footer gdpr login masthead menu modal nav navigation newsletter notice pagination popup promo "
+    "recommended related search share side sidebar signup social sponsor subscribe tags toolbar topbar widget".split(),
+    "comment": "comment discussion replies reply responses thread".split(),
     "head": "head header top".split(),
     "content": "article body content entry main post story text".split(),
 }
 
 # What a path records: the tags and hints on the way to a block, and which kind of hint is the nearest.
-PATH_MARKS = (*sorted(BLOCK_TAGS), "a", "button", "label", "small", "time", *HINTS, "near_chrome", "near_content")
+_INLINE_MARKS = ("a", "button", "cite", "ins", "label", "small", "time")
+PATH_MARKS = (*sorted(BLOCK_TAGS), *_INLINE_MARKS, *HINTS, "near_chrome", "near_content")
 MARK = {name: 1 << bit for bit, name in enumerate(PATH_MARKS)}
 _UNSEEN = 1 << len(PATH_MARKS)
 _HINT_OF_WORD = {word: MARK[kind] for kind, words in HINTS.items() for word in words}
 
+# Words are often run together, as in "commentlist" or "leftnav". A short hint also occurs within other words, as in
+# "shadow" or "inside", so it counts only beside one of these words for places and containers.
+_FILLERS = "area bar block bottom box col container inline left list main page right site slot sub top wrap wrapper"
+_FILLER = f"(?:{_FILLERS.replace(' ', '|')})"
+_LONGEST_FIRST = sorted(_HINT_OF_WORD, key=len, reverse=True)
+_HINT = re.compile(
+    f"^{_FILLER}??({'|'.join(_LONGEST_FIRST)}){_FILLER}?$|({'|'.join(w for w in _LONGEST_FIRST if len(w) > 5)})(?!ary)"
+)
+
+# A name like "has-sidebar" or "tag-social" tells what an element holds or is about, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -131,9 +144,8 @@ def _extended(path: int, tag: str, attributes: str) -> int:
     hints = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role"):
-            for word in _NAME_PART.findall(value):
-                hints |= _HINT_OF_WORD.get(word.lower(), 0)
+        if name in ("class", "id", "role", "aria-label"):
+            hints |= _hints_in(value)
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             path |= _UNSEEN
     if hints & (MARK["chrome"] | MARK["comment"]):
@@ -141,3 +153,13 @@ def _extended(path: int, tag: str, attributes: str) -> int:
     elif hints & MARK["content"]:
         path = path & ~MARK["near_chrome"] | MARK["near_content"]
     return path | hints
+
+
+@lru_cache(maxsize=1024)
+def _hints_in(names: str) -> int:
+    """The marks of the hints in an attribute's value."""
+    hints = 0
+    for word in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names)):
+        for alone, within in _HINT.findall(word.lower()):
+            hints |= _HINT_OF_WORD[alone or within]
+    return hints

@@ -20,15 +20,39 @@ _NEVER_MAIN = sum(MARK[name] for name in "aside button chrome comment dialog foo
 # Starts the text of each main block of a generated page, until it has been parsed.
 _MAIN = "\ue000"
 
-# Typical wording of notices and footers.
-_STOCK_PHRASES = ("We use cookies", "Accept all", "Sign in", "Subscribe", "Advertisement", "© All rights reserved")
+# Typical wording of the parts around an article.
+WORDING = {
+    "discussion": "comment comments discussion replies reply responses said says wrote".split(),
+    "small print": "© accept contact cookie cookies copyright policy privacy reserved rights terms".split(),
+    "selling": "ad advertisement buy newsletter offer sponsored subscribe".split(),
+    "onward": "about archive follow popular recommended related share tags trending".split(),
+}
+
+# Ways to mark up a thread: the tag around it, unless each comment has a box of its own, and one comment.
+_COMMENT_SHAPES = (
+    ("", "<p>{said}</p>{reply}"),
+    ("", "<div>{author}</div><p>{said}</p>{reply}"),
+    ("", "<div>{author}</div><div><p>{said}</p><p>{said}</p></div>{reply}"),
+    ("", "<h4>{author}</h4><p>{said}</p>{reply}"),
+    ("", "<p>{author}</p><p>{said}</p>{reply}"),
+    ("", "{author}<p>{said}</p>{reply}"),
+    ("", "{author} {said} {reply}"),
+    ("span", "<p>{author} {said} {reply}</p>"),
+    ("span", "<blockquote>{said} {reply}</blockquote>"),
+    ("ul", "<li>{said} {reply}</li>"),
+    ("ul", "<li><div>{author}</div><p>{said}</p>{reply}</li>"),
+    ("ol", "<li>{author}<p>{said}</p>{reply}</li>"),
+    ("dl", "<dt>{author}</dt><dd>{said} {reply}</dd>"),
+    ("table", "<tr><td>{author}</td><td>{said} {reply}</td></tr>"),
+)
 
 
 def training_examples(htmls: Sequence[str], layouts: int, random: Random) -> list[Example]:
     """Those of some pages that label themselves, and so many random layouts of their words and of some numbers."""
     pages = [leaf_blocks(html) for html in htmls]
     words = [word for blocks in pages for block in blocks for word in block.text.split() if len(word) < 40]
-    words += map(str, range(100))
+    # Articles use the typical wording too, so that no single word condemns a paragraph.
+    words += [*map(str, range(100)), *random.choices(sum(WORDING.values(), []), k=len(words) // 200)]
     return [*filter(None, map(self_labelled, pages)), *(RandomLayout(words, random).example() for _ in range(layouts))]
 
 
@@ -59,7 +83,8 @@ class RandomLayout:
             return "".join(make() for make, chance in parts if self._chance(chance * busy))
 
         top = some((self._notice, 0.3), (self._header, 0.7), (self._menu, 0.6), (self._advert, 0.3))
-        after = some((self._menu, 0.2), (self._advert, 0.2), (self._comments, 0.5), (self._form, 0.2))
+        after = some((self._link_line, 0.2), (self._menu, 0.15), (self._advert, 0.2), (self._sidebar, 0.1))
+        after += some((self._comments, 0.6), (self._form, 0.2))
         column = self._article(after) if self._chance(0.25) else self._article("") + after
         columns = [some((self._sidebar, 0.25)), self._wrapped(column, "main"), some((self._sidebar, 0.5))]
         bottom = some((self._form, 0.15), (self._footer, 0.9), (self._notice, 0.2))
@@ -70,17 +95,20 @@ class RandomLayout:
         return f"<body>{page}</body>" if self._chance(0.8) else page
 
     def _article(self, tail: str) -> str:
-        title = f"<h1>{_MAIN}{self._text(1, 14)}</h1>" if self._chance(0.85) else ""
+        title = self._tag(_MAIN + self._text(1, 14), "h1", "h1", "h1", "h1", "h2") if self._chance(0.9) else ""
         if self._chance(0.25):
             title = self._box(title, "header", "content", "head")
         parts = [self._main_part() for _ in range(self._length(1, 24))]
-        if self._chance(0.3):
+        if in_sections := self._chance(0.35):
+            if self._chance(0.4):
+                title, parts[0] = "", title + parts[0]
             parts = list(self._sections(parts, self._random.choice([1, 4, 12])))
-        for make in (self._advert, self._sidebar):
-            if self._chance(0.2):
+        for make, chance in ((self._advert, 0.3), (self._sidebar, 0.15), (self._link_line, 0.15)):
+            if self._chance(chance):
                 parts.insert(self._random.randrange(len(parts) + 1), make())
         inner = title + self._wrapped("".join(parts), "div") + tail
-        return self._box(inner, "article", "content") if self._tagged == 1 or self._chance(0.85) else inner
+        is_boxed = in_sections or self._tagged == 1 or self._chance(0.8)
+        return self._box(inner, "article", "content") if is_boxed else inner
 
     def _sections(self, parts: list[str], longest: int) -> Iterator[str]:
         while parts:
@@ -92,7 +120,8 @@ class RandomLayout:
         def main(tag: str, most: int) -> str:
             return f"<{tag}>{_MAIN}{self._text(1, most)}</{tag}>"
 
-        kind = self._random.choices(["paragraph", "heading", "list", "quote", "code", "table"], [40, 4, 2, 1, 1, 1])[0]
+        odds = {"paragraph": 40, "heading": 4, "list": 2, "quote": 1, "code": 1, "table": 1, "figure": 1}
+        (kind,) = self._random.choices(list(odds), odds.values())
         if kind == "heading":
             return main(self._random.choice(["h2", "h2", "h3", "h4"]), 9)
         if kind == "list":
@@ -102,6 +131,8 @@ class RandomLayout:
             return f"<blockquote>{main('p', 60)}</blockquote>" if self._chance(0.5) else main("blockquote", 60)
         if kind == "code":
             return main("pre", 60)
+        if kind == "figure":
+            return f"<figure><img>{main('figcaption', 25)}</figure>"
         if kind == "table":
             return f"<table><tr>{main('th', 3)}{main('th', 3)}<tr>{main('td', 8)}{main('td', 8)}</table>"
         if self._chance(0.15):
@@ -118,41 +149,58 @@ class RandomLayout:
         listed = f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.7) else " | ".join(links)
         return self._box(listed, "nav", "chrome") if most_words == 3 else listed
 
+    def _link_line(self) -> str:
+        lead = self._worded("onward", 2) if self._chance(0.5) else ""
+        return self._tag(" ".join([lead, *(self._link(2) for _ in range(self._length(2, 6)))]), "p", "div")
+
     def _notice(self) -> str:
-        text = f"<p>{self._small_print(40)}</p>" if self._chance(0.5) else self._small_print(40)
+        text = self._tag(self._worded("small print", 40), "p", "span")
         return self._box(text + self._random.choice(["", self._link(2), "<button>OK</button>"]), "div", "chrome")
 
     def _advert(self) -> str:
-        text = self._link(15) if self._chance(0.5) else self._small_print(25)
-        inner = f"<p>{text}</p>" if self._chance(0.3) else text
-        return self._box(inner, self._random.choice(["div", "aside"]), "chrome")
+        label = self._tag(self._worded("selling", 1), "span", "small", "div") if self._chance(0.3) else ""
+        text = self._link(15) if self._chance(0.5) else self._worded("selling", 40)
+        inner = f"{label} {self._tag(text, 'p', 'span', 'span')}"
+        if self._chance(0.05):
+            return f"<ins>{inner}</ins>"
+        if self._hinted == 1 and self._chance(0.2):
+            return f"<figure class='{self._name('chrome')}'><figcaption>{inner}</figcaption></figure>"
+        return self._box(inner, self._random.choice(["div", "div", "aside", "aside", "section"]), "chrome")
 
     def _sidebar(self) -> str:
-        blurb = f"<p>{self._text(5, 70)}</p>"
+        blurb = "".join(f"<p>{self._text(5, 150)}</p>" for _ in range(self._length(1, 3)))
         if self._chance(0.2):
-            blurb = self._box(f"<h3>{self._link(9)}</h3>{blurb}", "article", "content") * self._length(1, 3)
-        parts = [f"<h3>{self._text(1, 4)}</h3>", blurb, self._menu(12)]
-        return self._box("".join(part for part in parts if self._chance(0.7)), "aside", "chrome")
+            teaser = f"<h3>{self._link(9)}</h3><p>{self._text(5, 70)}</p>"
+            blurb = self._box(teaser, "article", "content") * self._length(1, 3)
+        parts = [self._tag(self._worded("onward", 4), "h2", "h3", "h3", "h4", "b"), blurb, self._menu(12)]
+        inner = self._wrapped("".join(part for part in parts if self._chance(0.7)), "div")
+        if self._chance(0.15):
+            return f"<div><div><div class='{self._name('content')}'>{inner}</div></div></div>"
+        return self._box(inner, "aside", "chrome")
 
     def _comments(self) -> str:
-        tag, signed = self._random.choice(["div", "div", "li", "article"]), self._chance(0.8)
-        is_list = self._chance(0.2)
+        outer, shape = self._random.choice(_COMMENT_SHAPES)
+        tag, answerable = self._random.choice(["div", "div", "article"]), self._chance(0.25)
 
         def comment() -> str:
-            author = f"<div>{self._link(2) if self._chance(0.4) else self._text(1, 5)}</div>" if signed else ""
-            said = self._text(3, 120)
-            return f"<li>{said}</li>" if is_list else self._box(f"{author}<p>{said}</p>", tag, "comment")
+            author = self._link(2) if self._chance(0.4) else self._worded("discussion", 5)
+            written = shape.format(author=author, said=self._text(3, 160), reply=self._link(1) * answerable)
+            return written if outer else self._box(written, tag, "comment")
 
-        heading = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3"]), self._text(1, 3)) * self._chance(0.6)
+        heading = self._tag(self._worded("discussion", 3), "h2", "h3", "h4") * self._chance(0.7)
         thread = "".join(comment() for _ in range(self._length(1, 7)))
-        return self._box(heading + (f"<ul>{thread}</ul>" if is_list else thread), "section", "comment")
+        return self._box(heading + (self._tag(thread, outer) if outer else thread), "section", "comment")
 
     def _form(self) -> str:
-        lead = f"<p>{self._small_print(30)}</p>" if self._chance(0.5) else ""
-        return f"<form>{lead}<label>{self._text(1, 5)}</label><input><button>{self._text(1, 2)}</button></form>"
+        lead = f"<p>{self._worded('selling', 30)}</p>" if self._chance(0.5) else ""
+        fields = f"{lead}<label>{self._text(1, 5)}</label><input><button>{self._text(1, 2)}</button>"
+        return self._tag(fields, "form", "form", "form", "div")
 
     def _footer(self) -> str:
-        text = f"<p>{self._small_print(50)}</p>" if self._chance(0.5) else self._small_print(30)
+        text = self._worded("small print", 50)
+        if self._chance(0.15):
+            return self._tag(f"<small>{text}</small>", "p", "div", "center", "address")
+        text = self._tag(text, "p", "p", "span", "span", "address")
         return self._box(text + (self._menu(2) if self._chance(0.5) else ""), "footer", "chrome")
 
     def _framed(self, inner: str) -> str:
@@ -164,14 +212,25 @@ class RandomLayout:
 
     def _box(self, inner: str, tag: str, *hints: str) -> str:
         tag = tag if self._chance(self._tagged) else "div"
-        name = "-".join(self._random.choice(HINTS[hint]) for hint in hints) if self._chance(self._hinted) else ""
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{self._name(*hints) if self._chance(self._hinted) else ""}">{inner}</{tag}>'
+
+    def _name(self, *hints: str) -> str:
+        """Anything may also be named like content, as in ``comment-body``."""
+        return "-".join(self._random.choice(HINTS[hint]) for hint in hints + ("content",) * self._chance(0.2))
+
+    def _tag(self, inner: str, *tags: str) -> str:
+        return "<{0}>{1}</{0}>".format(self._random.choice(tags), inner)
 
     def _link(self, most_words: int) -> str:
         return f"<a>{self._text(1, most_words)}</a>"
 
-    def _small_print(self, most_words: int) -> str:
-        return f"{self._random.choice(_STOCK_PHRASES) if self._chance(0.4) else ''} {self._text(3, most_words)}"
+    def _worded(self, kind: str, most_words: int) -> str:
+        """Half of these texts have no typical wording, as on a page in another language."""
+        words = self._text(min(3, most_words // 3 + 1), most_words).split()
+        if self._chance(0.5):
+            for place in self._random.sample(range(len(words)), len(words) // 6 + 1):
+                words[place] = self._random.choice(WORDING[kind])
+        return " ".join(words)
 
     def _text(self, fewest: int, most: int) -> str:
         words = self._random.choices(self._words, k=self._length(fewest, most))

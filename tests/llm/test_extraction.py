@@ -11,7 +11,7 @@ from skyledger.llm import jobs
 from skyledger.llm.arrays import offsets_of, owners_of
 from skyledger.llm.extraction import extract_main_text, fit_labeller
 from skyledger.llm.frames import read_table
-from skyledger.llm.html_blocks import leaf_blocks
+from skyledger.llm.html_blocks import HINTS, MARK, leaf_blocks
 from skyledger.llm.lstm import BiLSTM
 from tests.llm.samples import dicts, prose, table, with_clashing_columns
 
@@ -39,6 +39,18 @@ LAYOUTS = {
     "misleading wrappers": """<form id="page"><div class="layout has-sidebar"><nav>{menu}</nav><div class="content">
         <article><h1>{title}</h1>{first}{rest}</article></div><div class="sidebar"><p>{other}</p></div></div>
         <footer>&copy; Daily Paper</footer></form>""",
+    "listed comments": """<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div><section><h2>2 comments</h2>
+        <ul><li>{other}<li>{other}</ul></section><div>&copy; Daily Paper</div>""",
+    "quoted comments": """<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div><div><h4>2 responses</h4>
+        <blockquote>{other}</blockquote><blockquote>{other}</blockquote></div>""",
+    "names run together": """<div id="topnav">{links}</div><div id="cookiebar">{other}</div><div id="maincontent">
+        <h1>{title}</h1>{first}<div class="adbox"><p>{other}</p></div>{rest}</div><div id="rightsidebar"><p>{other}</p>
+        </div><ol class="commentlist"><li><cite>Ann</cite> says:<p>{other}</p></ol><p id="pagefooter">{other}</p>""",
+    "descriptive names": """<nav>{menu}</nav><article class="post category-social tag-search has-comments">
+        <h1>{title}</h1>{first}{rest}</article><aside><p>{other}</p></aside>""",
+    "roles": """<div role="dialog"><p>{other}</p></div><div role="main"><h1>{title}</h1>{first}{rest}</div>
+        <div role="complementary"><p>{other}</p><p>{other}</p></div><div role="contentinfo">{other}</div>""",
+    "flat": """<body><p>{links}</p><h1>{title}</h1>{first}{rest}<p><small>Copyright Daily Paper</small></p></body>""",
 }
 
 
@@ -68,6 +80,21 @@ def test_blocks_of_untidy_markup(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+@pytest.mark.parametrize(
+    ("names", "hints"),
+    [
+        ("commentlist", {"comment"}),
+        ("leftnav", {"chrome"}),
+        ("adBox entry", {"chrome", "content"}),
+        ("shadow inside navy commentary", set()),
+        ("post has-sidebar tag-social", {"content"}),
+    ],
+)
+def test_hints_in_class_names(names, hints):
+    (block,) = leaf_blocks(f"<div class='{names}'>text</div>")
+    assert {kind for kind in HINTS if block.path & MARK[kind]} == hints
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     network, offsets = BiLSTM.untrained(3, random, embedding=4, hidden=2), offsets_of(np.array([2, 0, 5, 1]))
@@ -119,6 +146,16 @@ def test_held_out_layouts(labeller, layout):
     assert sum(found == article for found, article in zip(labeller.main_texts(pages), articles)) >= 90
 
 
+def test_an_article_about_cookies_and_comments_stays_whole(labeller):
+    paragraphs = [
+        "The new privacy policy changes how cookies are stored, the company says, and who may read them afterwards.",
+        prose(1, 60),
+        "Asked for comment, the minister wrote that readers have rights, and that the terms on offer were too vague.",
+    ]
+    page = f"<div>{MENU}</div><div><h1>Cookies and privacy</h1><p>{'<p>'.join(paragraphs)}</div><div>{LINKS}</div>"
+    assert labeller.main_texts([page]) == ["\n\n".join(["Cookies and privacy", *paragraphs])]
+
+
 def test_null_empty_repeated_and_very_long_pages(spark, labeller):
     paragraphs = [prose(seed, 30) for seed in range(5000)]
     long_page = f"<nav>{MENU}</nav><article><p>{'<p>'.join(paragraphs)}</article>"
