@@ -27,6 +27,8 @@ _WAVE_GROWTH = 8
 # A task takes a tree once for so many blocks of queries.
 _BLOCKS_PER_TREE = 4
 
+_INTEGER_TYPES = {8: "byte", 16: "short", 32: "int", 64: "long"}
+
 _FOUND = "query_id long, distance long, vec_id long"
 
 
@@ -61,13 +63,11 @@ def top_k(
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"k must be positive, and the metric {INNER_PRODUCT!r} or {EUCLIDEAN!r}")
     queries, vectors = _usable(queries), _usable(vectors)
-    (n_queries, query_width), (n_vectors, vector_width) = (
-        rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, vectors)
-    )
-    width = max(query_width or 1, vector_width or 1)
+    (n_queries, query_width, query_type), (n_vectors, vector_width, vector_type) = map(_shape, (queries, vectors))
+    width = max(query_width, vector_width)
     shards, blocks = math.ceil(n_vectors / shard_size) or 1, math.ceil(n_queries / block_size) or 1
-    trees = pin_as_table(_trees(_dealt(vectors, width, shards, "shard"), width, leaf_size))
-    queries = pin_as_table(_dealt(queries, width, blocks, "block")).withColumnRenamed("vec_id", "query_id")
+    trees = pin_as_table(_trees(_dealt(vectors, width, vector_type, shards, "shard"), width, leaf_size))
+    queries = pin_as_table(_dealt(queries, width, query_type, blocks, "block")).withColumnRenamed("vec_id", "query_id")
 
     best, visited = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0), 0
     while visited < shards:
@@ -85,11 +85,22 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
-def _dealt(rows: DataFrame, width: int, groups: int, name: str) -> DataFrame:
+def _shape(rows: DataFrame) -> tuple[int, int, str]:
+    """The number of vectors, their greatest length, and the narrowest type that holds them.
+
+    A block of queries is shuffled once for every shard, so the bytes of a component decide the traffic of a search.
+    """
+    extremes = [F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))]
+    count, width, lowest, highest = (value or 0 for value in rows.agg(F.count("*"), *extremes).first())
+    component = next(name for bits, name in _INTEGER_TYPES.items() if max(~lowest, highest).bit_length() < bits)
+    return count, max(width, 1), f"array<{component}>"
+
+
+def _dealt(rows: DataFrame, width: int, vector_type: str, groups: int, name: str) -> DataFrame:
     """One vector per id, with the number of its group. It is a hash of the id, so equal vectors don't gather."""
     largest = math.isqrt(2**60 // width)
     rows = rows.where(F.forall("vector", lambda x: x.between(-largest, largest)))
-    rows = rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    rows = rows.groupBy("vec_id").agg(F.max(F.col("vector").cast(vector_type)).alias("vector"))
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
 
 

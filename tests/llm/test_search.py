@@ -73,6 +73,13 @@ def test_unusable_repeated_short_and_huge_vectors(spark):
     assert rows_of(top_k(given.limit(0), given, 5)) == rows_of(top_k(given, given.limit(0), 5)) == []
 
 
+@pytest.mark.parametrize("extreme", [-128, 128, -32_769])
+def test_components_at_the_edge_of_an_integer_type(spark, extreme):
+    vectors = {1: [extreme, 127], 2: [extreme, extreme], 3: [1, -1]}
+    given = spark.createDataFrame(list(vectors.items()), VECTORS)
+    assert rows_of(top_k(given, given, 2)) == brute_force.top_k(vectors, vectors, 2, math.sumprod, -1)
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], [], [3e38]]
     given = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
