@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from skyledger.llm import jobs
+from skyledger.operators.frames import temporary_tables
 from skyledger.session import build_session
 
 
@@ -23,11 +24,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     args = parser.parse_args(argv)
 
-    result = args.job(SparkSession.getActiveSession() or build_session(args.master), args.folder)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    with temporary_tables(spark):
+        result = args.job(spark, args.folder)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":
