@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from skyledger.llm import host_rules, jaccard, mixing, quality
 from skyledger.llm.frames import read_table
 from skyledger.llm.jobs import SOURCE_MIX, multilingual_codec
-from skyledger.operators.frames import pin_as_table
+from skyledger.operators.frames import temporary_tables
+from skyledger.session import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each one's result is stored as Parquet and read by the next."""
+    """Apply all stages to the folder's ``documents``. Each one's result is stored as Parquet and read by the next.
+
+    A stage's intermediate tables are removed before the next one starts.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = pin_as_table(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with temporary_tables(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
