@@ -24,7 +24,7 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_as_table(rows: DataFrame) -> DataFrame:
+def pin_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`pin`, for loops that join a result with itself.
 
     A checkpoint inherits its plan's size estimate, which such a loop squares on every pass until planning stalls.
@@ -32,7 +32,7 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     """
     parent = _TEMPORARY_FOLDER.get()
     folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
