@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(str(folder).rstrip('/'))}/{name}.parquet")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, in which the value is computed once: the last step of a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
+
+
 class Shielded:
     """A caller's rows, with the columns that an operator doesn't use renamed, so that no name of its own can clash."""
 

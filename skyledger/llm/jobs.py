@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a folder, with production settings and a result that is easy to audit.
 
-The folder holds ``documents``, ``pages``, ``embeddings`` or ``chat_records`` as Parquet. Vocabulary files are looked
-for in the folder ``tokenizer_dir``, by default the one that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` or ``chat_records`` as Parquet. Vocabulary files
+are looked for in the folder ``tokenizer_dir``, by default the one that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import host_rules, mixing, search, sharding
+from skyledger.llm.alignment import TokenAlignment
 from skyledger.llm.bpe import BytePairCodec
 from skyledger.llm.chat_layouts import canonical_turns
 from skyledger.llm.chat_template import ChatTemplate
+from skyledger.llm.decontamination import Benchmark
 from skyledger.llm.extraction import extract_main_text
 from skyledger.llm.frames import read_table
+from skyledger.llm.infilling import FillInMiddle
 from skyledger.llm.jaccard import JaccardJoin
 from skyledger.llm.quality import QualityClassifier
 from skyledger.llm.token_store import TokenStore
@@ -105,6 +108,45 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return QualityClassifier.fit(documents).score(documents).drop("text")
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a piece model cut every document, and how usual its links are in the whole corpus."""
+    files = [_vocabulary(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    alignment = TokenAlignment(read_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = alignment.groups(as_text=True).withColumn("groups_sha256", digest).drop("groups")
+    rows = digested.join(alignment.agreement(), "doc_id", "left").fillna(0)
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of benchmark items, where, and of which items."""
+    overlaps = Benchmark(read_table(spark, folder, "benchmark")).overlaps(read_table(spark, folder, "documents"))
+    names = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return overlaps.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, with digests of its output and of the text restored from it."""
+    infilling = FillInMiddle()
+    return infilling.transform(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _vocabulary(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
@@ -120,4 +162,7 @@ JOBS = (
     formatted_chats,
     best_inner_products,
     quality_scores,
+    tokenizer_alignment,
+    benchmark_overlaps,
+    infilling_examples,
 )

@@ -57,17 +57,20 @@ def distinct_words(
     return words.dictionary.take(order).cast(pa.binary()), references()
 
 
+def may_end_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes could be the last of a white space character, of ASCII or beyond."""
+    # Every space beyond ASCII ends in two bytes of which the first is one of these.
+    before, maybe_space = data[:-1], is_space(data)
+    maybe_space[1:] |= ((before == 0x80) | (before == 0x81) | (before == 0x9A) | (before == 0xC2)) & (data[1:] > 127)
+    return maybe_space
+
+
 def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts where white space begins and where an ASCII letter meets other ASCII; also give each text's offset."""
     data, text_starts = utf8(texts)
     space, letter = is_space(data), (data | 32) - np.uint8(97) < 26
-    # Every space beyond ASCII ends in two bytes of which the first is one of these.
-    before = data[:-1]
-    maybe_space = space.copy()
-    maybe_space[1:] |= ((before == 0x80) | (before == 0x81) | (before == 0x9A) | (before == 0xC2)) & (data[1:] > 127)
-
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (space[1:] & ~maybe_space[:-1]) | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
+    is_cut[1:-1] = (space[1:] & ~may_end_space(data)[:-1]) | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

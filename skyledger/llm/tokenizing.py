@@ -27,7 +27,7 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarra
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _works_word_by_word(tokenizer):
+    if works_word_by_word(tokenizer):
         yield from _by_distinct_words(tokenizer, texts)
         return
     for part in text_slices(texts):
@@ -35,7 +35,15 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarra
         yield from_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
 
 
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+def token_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    to_latin_1 = {ord(letter): byte for byte, letter in enumerate(_ALPHABET)}
+    entries = tokenizer.get_vocab(with_added_tokens=False)
+    return {token_id: entry.translate(to_latin_1).encode("latin-1", "ignore") for entry, token_id in entries.items()}
+
+
+def works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer leaves texts as they are, and encodes each match of the byte-level pattern on its own."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None

@@ -1,15 +1,17 @@
 """Plain, slow versions of the operators, against which the real ones are checked."""
 
 import base64
+import hashlib
 import math
 import os
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 from pathlib import Path
 
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,3 +106,70 @@ def library_encoder(name):
     tokenizer = Tokenizer.from_file(str(vocabulary(name)))
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def alignments(texts):
+    """The groups ``(a ids, b ids)`` and the links ``(a id, b id)`` of texts by id, from the token at every byte."""
+    encode_a = library_encoder("byte_bpe_50k.json")
+    a_bytes = {rank: token for token, rank in ranks_of("byte_bpe_50k.tiktoken").items()}
+    model = SentencePieceProcessor(model_file=str(vocabulary("piece_bpe_32k.model")))
+    b_bytes = [
+        bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+        for piece in map(model.id_to_piece, range(len(model)))
+    ]
+
+    def align(text):
+        a, b = encode_a(f" {text}"), model.encode(text)
+        spelled = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
+        if any(b"".join(pieces) != f" {text}".encode() for pieces in spelled):
+            return [], []
+        at_each_byte = [[place for place, piece in enumerate(pieces) for _ in piece] for pieces in spelled]
+        groups, links, last = [], [], (-1, -1)
+        for (i, j), _ in groupby(zip(*at_each_byte)):
+            if i != last[0] and j != last[1]:
+                groups.append(([], []))
+            groups[-1][0].extend(a[last[0] + 1 : i + 1])
+            groups[-1][1].extend(b[last[1] + 1 : j + 1])
+            links.append((a[i], b[j]))
+            last = i, j
+        return groups, links
+
+    return {doc_id: align(text or "") for doc_id, text in texts.items()}
+
+
+def benchmark_hits(text, items, width):
+    """A text's number of words, the places of those in a window of ``(item_id, text)`` items, and these items' ids."""
+
+    def split(any_text):
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), any_text or "")
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
+
+    own, starts, places, ids = split(text), defaultdict(list), set(), set()
+    for place, word in enumerate(own):
+        starts[word].append(place)
+    for item_id, item in items:
+        item = split(item)
+        for first in range(max(len(item) - width + 1, bool(item))):
+            window = item[first : first + width]
+            for start in starts.get(window[0], []):
+                if own[start : start + len(window)] == window:
+                    places.update(range(start, start + len(window)))
+                    ids.add(item_id)
+    return len(own), sorted(places), sorted(ids - {None})
+
+
+def infilled(doc_id, units):
+    """``(n, form, prefix size, middle size, output)`` of a text that is given as its units."""
+    digest, text = sha256(f"1:{'' if doc_id is None else doc_id}"), "".join(units)
+    draws = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    first, second = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = map("".join, (units[:first], units[first:second], units[second:]))
+    if draws[3] % 100 < 20:
+        return len(units), "spm", first, second - first, f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", first, second - first, f"<P>{prefix}<S>{suffix}<M>{middle}"
