@@ -1,14 +1,15 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-The comparing is done by :mod:`skyledger.llm.tiles`. Tiles over a whole corpus would be quadratic, so it is first split
-into clusters that no link can cross. A set of ``n`` shingles can lack at most ``n - ceil(threshold * n)`` of them in a
-partner, its *slack*, and so:
+The comparing is done by :mod:`skyledger.llm.tiles`. Tiles over a whole corpus would be quadratic, so the sets are first
+sorted into small circles, such that the two ends of every link share one. A set of ``n`` shingles can lack at most
+``n - ceil(threshold * n)`` of them in a partner, its *slack*, and so:
 
 1. A document with more private shingles than its slack has no partner. Counting a fixed slice of the hash space proves
    that for most documents, which never have their sets stored.
 2. Of the other documents, those with equal sets form a class, and only its lowest id goes on.
-3. Two similar sets share one of their ``slack + 1`` rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). Sets that are
-   connected by such shingles form a cluster. Boilerplate is never rare, so it connects only what has little else.
+3. Two similar sets share one of their ``slack + 1`` rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). The holders of
+   such a shingle in two neighbouring size bands form a circle. Circles overlap, but never chain. Boilerplate is never
+   rare, so it brings together only what has little else.
 
 None of the steps can lose a link. Shingles are compared by 64-bit hashes.
 """
@@ -29,9 +30,9 @@ from skyledger.llm import tiles
 from skyledger.llm.arrays import as_lists, owners_of
 from skyledger.llm.frames import Shielded, one_text_per_id
 from skyledger.llm.words import Words, text_slices
-from skyledger.operators.frames import pin_as_table
+from skyledger.operators.frames import pin_as_table, pin_counted
 from skyledger.operators.graphs import connected_components
-from skyledger.operators.joins import few_keys, lookup
+from skyledger.operators.joins import few_keys, lookup, narrowed, without
 
 # The counted slice of the hash space, as a multiple of the share of its shingles that is a set's slack.
 _PROBES_PER_SLACK = 1.5
@@ -45,7 +46,7 @@ class JaccardJoin:
     linked with nothing. Rows without a ``doc_id`` take no part, and rows that repeat one are a single document with the
     greatest of their texts. Other columns are ignored, and an empty table gives empty results.
 
-    Creating the join reads the texts twice and stores its clusters. ``block_size`` changes no result.
+    Creating the join reads the texts twice and stores its circles. ``block_size`` changes no result.
     """
 
     def __init__(self, documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_size: int = 512):
@@ -54,15 +55,16 @@ class JaccardJoin:
         self._width, self._block_size = shingle_words, block_size
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
 
-        texts, _ = one_text_per_id(documents)
+        texts, self.n_documents = one_text_per_id(documents)
         self._loners = pin_as_table(self._proven_loners(texts))
         open_ids = texts.select("doc_id").join(self._loners, "doc_id", "left_anti")
         few_ids = few_keys(open_ids, texts)
         sets = pin_as_table(self._sets_of(texts.join(open_ids if few_ids is None else few_ids, "doc_id", "left_semi")))
         self._digests = sets.select("doc_id", "n_shingles", "digest")
         classes = sets.where("n_shingles > 0").groupBy("digest", "n_shingles")
-        self._sets = pin_as_table(classes.agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")))
-        self._members = pin_as_table(self._clusters())
+        shared = [F.first(name).alias(name) for name in ("shingles", "signature")]
+        self._sets = pin_as_table(classes.agg(F.min("doc_id").alias("doc_id"), *shared))
+        self._members = pin_as_table(self._circles())
 
     def membership(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and its ``representative``, the lowest id with an equal set."""
@@ -73,7 +75,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between representatives, once: ``a < b``, ``n_shared`` and ``similarity``."""
-        return self._compare(self._members.withColumn("is_lead", F.lit(True)), spanning=False)
+        seats = self._promising_seats(self._members.withColumn("part", F.col("doc_id")))
+        return tiles.intersect(seats, self._sets, self._threshold, spanning=False).distinct()
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to."""
@@ -111,13 +114,14 @@ class JaccardJoin:
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, shingles, offsets in _shingled(batches, width):
                 digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])]
-                columns = [ids, np.diff(offsets), digests, as_lists(shingles, offsets)]
-                yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "shingles"])
+                lists = {"shingles": as_lists(shingles, offsets), "signature": tiles.own_signatures(shingles, offsets)}
+                yield pa.record_batch({"doc_id": ids, "n_shingles": np.diff(offsets), "digest": digests, **lists})
 
-        return texts.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, shingles array<long>")
+        lists = "shingles array<long>, signature array<long>"
+        return texts.mapInArrow(sets, f"doc_id long, n_shingles long, digest binary, {lists}")
 
-    def _clusters(self) -> DataFrame:
-        """``doc_id``, ``n_shingles``, ``cluster`` and ``band`` of the sets that share one of their rarest shingles."""
+    def _circles(self) -> DataFrame:
+        """``doc_id``, ``n_shingles``, ``circles`` and their lowest id, the ``home``, of the sets that are in any."""
         uses = self._sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         # Shingles with as many holders and the same outermost ones, as in a copied passage, are taken as one *bundle*.
         bundle = F.xxhash64(F.count("*"), F.min("doc_id"), F.max("doc_id")).alias("bundle")
@@ -128,40 +132,38 @@ class JaccardJoin:
         # A set's private shingles come first in the order of rarity, so count what is left from the common end.
         as_common = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bundle"))
         rarest = bundles.withColumn("rarer", F.col("n_shingles") - as_common).where(F.col("rarer") <= self._slack())
-        rarest = pin_as_table(rarest.select("doc_id", "bundle"))
-        lowest = pin_as_table(rarest.groupBy("bundle").agg(F.min("doc_id").alias("b")))
-        stars = lookup(rarest, lowest, ["bundle"], "inner", ["doc_id"]).withColumnRenamed("doc_id", "a")
-        clusters = connected_components(stars).toDF("doc_id", "cluster")
-        members = self._sets.select("doc_id", "n_shingles").join(clusters, "doc_id")
-        return members.withColumn("band", tiles.size_band(F.col("n_shingles"), self._threshold))
+        band = tiles.size_band(F.col("n_shingles"), self._threshold)
+        buckets = F.explode(F.array(F.xxhash64("bundle", band), F.xxhash64("bundle", band + 1))).alias("bucket")
+        rarest = pin_as_table(rarest.select("doc_id", "n_shingles", buckets))
+        outermost = rarest.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
+        visits = lookup(rarest, pin_as_table(outermost.where("lowest < highest")), ["bucket"], "inner", ["doc_id"])
+        # Near copies share many buckets, which become one circle where they have the same outermost holders.
+        circles = F.sort_array(F.collect_set(F.xxhash64("lowest", "highest"))).alias("circles")
+        return visits.groupBy("doc_id", "n_shingles").agg(circles, F.min("lowest").alias("home"))
 
     def _component_labels(self) -> DataFrame:
         """``node`` and ``component`` of the representatives that have a link.
 
-        A large group of near copies has quadratically many links, but few are needed to connect it. So at first only
-        one block of each band leads. What that leaves uncompared needs a look only if it is still outside the largest
-        component of its cluster.
+        A large group of near copies has quadratically many links, but few are needed to connect it. So at first each
+        set meets only one block of those with the same home. After that, only circles with several components need a
+        look, and only the sets whose signatures promise a link between two of them travel again.
         """
-        loads = self._members.groupBy("cluster", "band").agg(F.sum(tiles.load()).alias("load"))
-        crowded = pin_as_table(loads.where(F.col("load") > self._block_size))
-        members = lookup(self._members, crowded, ["cluster", "band"], "left", ["doc_id"])
-        block = F.pmod(F.hash("doc_id"), F.ceil(F.col("load") / self._block_size))
-        members = pin_as_table(members.withColumn("is_lead", F.coalesce(block == 0, F.lit(True))).drop("load"))
-        links = pin_as_table(self._compare(members, spanning=True))
+        homes = self._members.withColumn("circle", F.explode(F.array_distinct(F.array("home", "doc_id"))))
+        seats = tiles.seats_with_one_lead_block(homes.select("doc_id", "n_shingles", "circle"), self._block_size)
+        links = pin_as_table(tiles.intersect(seats, self._sets, self._threshold, spanning=True))
         labels = pin_as_table(connected_components(links))
-        if crowded.isEmpty():
-            return labels
 
-        rest = members.where("NOT is_lead").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        rest = pin_as_table(rest.withColumn("component", F.coalesce("component", "doc_id")))
-        sizes = rest.groupBy("cluster", "component").count()
-        largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        rest = lookup(rest, pin_as_table(largest), ["cluster"], "inner", ["doc_id"])
-        rest = pin_as_table(rest.withColumn("is_lead", F.col("component") != F.col("largest")))
-        return pin_as_table(connected_components(links.union(self._compare(rest, spanning=True))))
+        members = self._members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        seats, count = pin_counted(self._promising_seats(members.withColumn("part", F.coalesce("component", "doc_id"))))
+        if not count:
+            return labels
+        bridges = tiles.intersect(seats, narrowed(self._sets, seats.select("doc_id")), self._threshold, spanning=True)
+        return pin_as_table(connected_components(links.union(bridges)))
 
-    def _compare(self, members: DataFrame, spanning: bool) -> DataFrame:
-        return tiles.compare(members, self._sets, self._threshold, self._block_size, spanning)
+    def _promising_seats(self, members: DataFrame) -> DataFrame:
+        visits = pin_as_table(members.select("doc_id", "n_shingles", "part", F.explode("circles").alias("circle")))
+        sketches = self._members.select("doc_id", "circles").join(self._sets.select("doc_id", "signature"), "doc_id")
+        return tiles.promising_seats(visits, sketches, self._threshold, self._block_size)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -171,9 +173,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     """
     shielded = Shielded(documents, ["doc_id", "text"])
     rows = shielded.rows
-    kept_ids = JaccardJoin(rows, shingle_words, threshold).components().where("doc_id = component_id").select("doc_id")
-    one_row = F.max_by(F.struct(*rows.columns), F.struct("text")).alias("row")
-    kept = rows.groupBy("doc_id").agg(one_row).join(kept_ids, "doc_id", "left_semi").select("row.*")
+    join, keyed = JaccardJoin(rows, shingle_words, threshold), rows.where("doc_id IS NOT NULL")
+    if keyed.count() > join.n_documents:
+        one_row = F.max_by(F.struct(*rows.columns), F.struct("text")).alias("row")
+        keyed = keyed.groupBy("doc_id").agg(one_row).select("row.*")
+    kept = without(keyed, join.components().where("doc_id <> component_id").select("doc_id"))
     return shielded.restore(kept.union(rows.where("doc_id IS NULL")))
 
 

@@ -1,12 +1,13 @@
 """Compare shingle sets in size-banded tiles, behind a bitmap filter (Sandes, Teodoro and Melo, 2020).
 
 Two sets can only be similar if their sizes are. So sizes are cut into geometric *bands*, wide enough for all partners
-of a set to lie in its own band or a neighbouring one. A band with many sets is hashed into blocks, and a *tile* sets
-one block against one block of the surrounding bands. A tile is the unit of work, and its size is bounded.
+of a set to lie in its own band or a neighbouring one. A *circle* has the sets of neighbouring bands that may be similar.
+A large one is hashed into blocks, and a *tile* sets one block of its *leads*, on the left, against one block of all its
+sets, on the right. A tile is the unit of work, and its size is bounded. A set's place in a tile is a *seat*.
 
-Within a tile every set gets a bitmap signature, in which each shingle flips one bit. Every bit in which two signatures
-differ needs a shingle that only one of the sets has, so a bit count bounds their overlap from above. Only the pairs
-whose bound reaches the threshold are intersected exactly, as sorted arrays.
+Every set has a bitmap signature, in which each shingle flips one bit. Every bit in which two signatures differ needs a
+shingle that only one of the sets has, so a bit count bounds their overlap from above. Only the pairs whose bound
+reaches the threshold are intersected exactly, as sorted arrays.
 """
 
 from __future__ import annotations
@@ -16,17 +17,27 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import contained, from_lists, offsets_of, owners_of, ranges, row_sums
+from skyledger.llm.arrays import as_lists, contained, from_lists, offsets_of, owners_of, ranges, row_sums, runs
 from skyledger.operators.frames import pin_as_table
-from skyledger.operators.joins import lookup, narrowed
+from skyledger.operators.joins import lookup
 
 # A set weighs as much as one average set, and as one more for each so many shingles.
-_SHINGLES_PER_SET = 2048
+_LOAD = "1 + n_shingles DIV 2048"
 
-_TILE = ("cluster", "band", "left_block", "right_block")
+_SEAT = {
+    "tile": "long",
+    "doc_id": "long",
+    "part": "long",
+    "is_lead": "boolean",
+    "is_left": "boolean",
+    "is_right": "boolean",
+}
+
+# So many words of signatures are compared at a time.
+_WORDS_AT_A_TIME = 1 << 18
 
 
 def size_band(size: Column, threshold: Fraction) -> Column:
@@ -34,85 +45,146 @@ def size_band(size: Column, threshold: Fraction) -> Column:
     return F.floor(F.log(size) / math.log(1.05 / threshold))
 
 
-def load() -> Column:
-    """How much room a set with ``n_shingles`` takes in a block, in sets."""
-    return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SET)
+def seats_with_one_lead_block(visits: DataFrame, block_size: int) -> DataFrame:
+    """Seats for ``doc_id`` and ``n_shingles`` in each ``circle`` that they visit, about two per visit at most."""
+    loads = visits.groupBy("circle").agg(F.count("*").alias("sets"), F.sum(F.expr(_LOAD)).alias("load"))
+    grids = loads.where("sets > 1").selectExpr("circle", "1L AS left_blocks", f"ceil(load / {block_size}) AS right_blocks")
+    visits = lookup(visits, pin_as_table(grids), ["circle"], "inner", ["doc_id"])
+    return _seats(visits.selectExpr("*", "doc_id AS part", "pmod(hash(doc_id), right_blocks) = 0 AS is_lead"))
 
 
-def compare(members: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int, spanning: bool) -> DataFrame:
-    """The links ``(a, b, n_shared, similarity)`` within clusters that have a *lead* at one end or both.
+def promising_seats(visits: DataFrame, sketches: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """The seats that every link between different parts needs, found without moving a set.
 
     Args:
-        members: A stored table of ``doc_id``, ``n_shingles``, ``cluster``, ``band`` and ``is_lead``.
-        sets: ``doc_id`` and ascending ``shingles``.
+        visits: A stored table of ``circle``, ``doc_id``, ``n_shingles`` and ``part``. All but the largest part of a
+            circle lead it, so a circle with one part has no seats.
+        sketches: ``doc_id``, ``signature``, and all ``circles`` that it visits in ascending order.
         threshold: The least similarity of a link.
         block_size: About how many sets a block holds.
-        spanning: Skip pairs that a tile has already connected, which leaves the components as they are.
     """
+    parts = visits.groupBy("circle", "part").agg(F.sum(F.expr(_LOAD)).alias("load"), F.min("n_shingles").alias("least"))
+    circles = parts.groupBy("circle").agg(
+        F.sum("load").alias("load"), F.max(F.struct("load", "part")).alias("largest"), F.min("least").alias("least")
+    )
+    grids = pin_as_table(circles.where("load > largest.load"))
+    visits = lookup(visits, grids, ["circle"], "inner", ["doc_id"]).selectExpr(
+        "*",
+        "part <> largest.part AS is_lead",
+        f"ceil((load - largest.load) / {block_size}) AS left_blocks",
+        f"ceil(load / {block_size}) AS right_blocks",
+    )
 
-    def links(tile: pa.Table) -> pa.Table:
-        return links_in_tile(tile, threshold, spanning)
+    def screen(lot: pa.Table) -> pa.Table:
+        return _promising_in_lot(lot, threshold)
 
-    own_sets = narrowed(sets.select("doc_id", "shingles"), members.select("doc_id"))
-    tiles = _seats(members, block_size).join(own_sets, "doc_id").groupBy(*_TILE)
-    return tiles.applyInArrow(links, "a long, b long, n_shared long, similarity double")
+    # Most tiles are tiny, so those with sets of like sizes are screened together, in *lots* of about a block.
+    lots = grids.selectExpr(f"sum(load * ceil((load - largest.load) / {block_size})) DIV {block_size}").first()[0] or 1
+    lot = F.xxhash64(F.floor(F.log2("least")), F.pmod("tile", F.lit(lots))).alias("lot")
+    seats = _seats(visits).select(*_SEAT, "circle", "n_shingles", lot).join(sketches, "doc_id")
+    return seats.groupBy("lot").applyInArrow(screen, ", ".join(map(" ".join, _SEAT.items())))
 
 
-def _seats(members: DataFrame, block_size: int) -> DataFrame:
-    """The tiles of each member. Leads sit on the left in their own band; everyone sits on the right in three bands."""
-    lead_load = F.sum(F.when(F.col("is_lead"), load())).alias("lead_load")
-    bands = members.groupBy("cluster", "band").agg(F.sum(load()).alias("load"), lead_load)
-    around = Window.partitionBy("cluster").orderBy("band").rangeBetween(-1, 1)
-    grids = bands.select(
-        "cluster",
-        "band",
-        F.ceil(F.col("lead_load") / block_size).alias("left_blocks"),
-        F.ceil(F.sum("load").over(around) / block_size).alias("right_blocks"),
-    )
-    visits = members.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn("band", F.col("band") + F.col("step"))
-    visits = lookup(visits, pin_as_table(grids.where("left_blocks > 0")), ["cluster", "band"], "inner", ["doc_id"])
+def intersect(seats: DataFrame, sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+    """The links ``(a, b, n_shared, similarity)`` within tiles, given each ``doc_id``'s ascending ``shingles``.
 
-    def seated(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64("doc_id"), F.col(f"{side}_blocks")).alias(f"{side}_block")
-        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return rows.select("doc_id", "is_lead", "cluster", "band", own_block, every_block, F.lit(side).alias("side"))
+    With ``spanning``, pairs that a tile has already connected are skipped, which leaves the components as they are.
+    """
 
-    seats = seated(visits.where("is_lead AND step = 0"), "left", "right").unionByName(seated(visits, "right", "left"))
-    sides = [F.bool_or(F.col("side") == side).alias(f"is_{side}") for side in ("left", "right")]
-    return seats.repartition("doc_id").groupBy("doc_id", "is_lead", *_TILE).agg(*sides)
+    def links(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, threshold, spanning)
+
+    tiles = seats.select(*_SEAT).join(sets.select("doc_id", "shingles"), "doc_id").groupBy("tile")
+    return tiles.applyInArrow(links, "a long, b long, n_shared long, similarity double")
+
+
+def own_signatures(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """One bitmap per set, as a list of 64-bit words, with at least two bits for each of its own shingles."""
+    widths = _width_for(np.diff(offsets))
+    return as_lists(_bitmaps(shingles, offsets, widths).view(np.int64), offsets_of(widths))
 
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One bitmap per set, as a row of 64-bit words, with at least two bits per shingle of the largest set."""
-    width = max(64, 1 << int(2 * np.diff(offsets).max() - 1).bit_length())
-    bits = owners_of(offsets) * width + (shingles & (width - 1))
-    words = np.zeros((len(offsets) - 1) * width // 64, np.uint64)
-    np.bitwise_xor.at(words, bits >> 6, np.uint64(1) << (bits & 63).view(np.uint64))
-    return words.reshape(-1, width // 64)
+    width = _width_for(np.diff(offsets)).max()
+    return _bitmaps(shingles, offsets, np.full(len(offsets) - 1, width)).reshape(-1, width)
+
+
+def _width_for(sizes: np.ndarray) -> np.ndarray:
+    return 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+
 
+def _bitmaps(shingles: np.ndarray, offsets: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    owners, words = owners_of(offsets), np.zeros(widths.sum(), np.uint64)
+    places = offsets_of(widths)[owners] + (shingles >> 6 & widths[owners] - 1)
+    np.bitwise_xor.at(words, places, np.uint64(1) << (shingles & 63).view(np.uint64))
+    return words
 
-def links_in_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
+
+def _folded(bitmaps: pa.ListArray) -> np.ndarray:
+    """Bitmaps as rows of the least width among them. Folding one in half gives what half the width would have."""
+    words, offsets = from_lists(bitmaps)
+    width = np.diff(offsets).min()
+    return np.bitwise_xor.reduceat(words.view(np.uint64).reshape(-1, width), offsets[:-1] // width)
+
+
+def _seats(visits: DataFrame) -> DataFrame:
+    """Every set sits on the right of each left block, and a lead also on the left of each right block."""
+    left, right = (f"pmod(xxhash64(doc_id), {side}_blocks)" for side in ("left", "right"))
+    as_right = f"transform(sequence(0, left_blocks - 1), other -> array(other, {right}))"
+    as_left = f"transform(array_remove(sequence(0, right_blocks - 1), {right}), other -> array({left}, other))"
+    seated = visits.selectExpr("*", f"explode(if(is_lead, concat({as_right}, {as_left}), {as_right})) AS blocks")
+    sides = [f"is_lead AND blocks[0] = {left} AS is_left", f"blocks[1] = {right} AS is_right"]
+    return seated.selectExpr("*", "xxhash64(circle, blocks) AS tile", *sides)
+
+
+def _reaches(shared: np.ndarray, both: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return threshold.denominator * shared >= threshold.numerator * (both - shared)
+
+
+def _may_reach(bitmaps: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: Fraction) -> np.ndarray:
+    both, differing = sizes[a] + sizes[b], np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64)
+    return _reaches((both - np.maximum(differing, abs(sizes[a] - sizes[b]))) // 2, both, threshold)
+
+
+def _promising_in_lot(lot: pa.Table, threshold: Fraction) -> pa.Table:
+    """The seats of the pairs that may reach the threshold, and that meet in no earlier circle."""
+    lot = lot.sort_by("tile")
+    tile, ids, parts, is_lead, is_left, is_right, sizes = (lot[name].to_numpy() for name in (*_SEAT, "n_shingles"))
+    bitmaps, (circles, offsets) = _folded(lot["signature"].combine_chunks()), from_lists(lot["circles"].combine_chunks())
+    earlier = row_sums(circles < np.repeat(lot["circle"].to_numpy(), np.diff(offsets)), offsets)
+
+    def earlier_circles_by_pair(seats: np.ndarray) -> np.ndarray:
+        return circles[ranges(offsets[seats], earlier[seats])] + owners_of(offsets_of(earlier[seats]))
+
+    left, right, is_needed = np.flatnonzero(is_left), np.flatnonzero(is_right), np.zeros(len(lot), bool)
+    firsts, ends = (np.searchsorted(tile[right], tile[left], side) for side in ("left", "right"))
+    for run in runs(ends - firsts, _WORDS_AT_A_TIME // bitmaps.shape[1]):
+        counts = ends[run] - firsts[run]
+        a, b = pairs = np.stack([np.repeat(left[run], counts), right[ranges(firsts[run], counts)]])
+        pairs = pairs[:, (~is_lead[b] | (ids[b] > ids[a])) & (parts[a] != parts[b]) & ~(is_needed[a] & is_needed[b])]
+        a, b = pairs = pairs[:, _may_reach(bitmaps, sizes, *pairs, threshold)]
+        met = contained(earlier_circles_by_pair(b), np.sort(earlier_circles_by_pair(a)))
+        is_needed[pairs[:, row_sums(met, offsets_of(earlier[b])) == 0]] = True
+    return lot.select(list(_SEAT)).filter(is_needed)
+
+
+def _links_in_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     """The links between the left and the right side of one tile. Two leads meet only with the lower id on the left."""
-    ids, is_lead = tile["doc_id"].to_numpy(), tile["is_lead"].to_numpy()
+    ids, is_lead, parts = tile["doc_id"].to_numpy(), tile["is_lead"].to_numpy(), tile["part"].to_numpy().copy()
     shingles, offsets = from_lists(tile["shingles"].combine_chunks())
     sizes, bitmaps = np.diff(offsets), signatures(shingles, offsets)
     right = np.flatnonzero(tile["is_right"].to_numpy())
-    parts = np.arange(len(ids))
-
-    def reaches(shared: np.ndarray, both: np.ndarray) -> np.ndarray:
-        return threshold.denominator * shared >= threshold.numerator * (both - shared)
 
     found = [np.empty((3, 0), np.int64)]
     for own in np.flatnonzero(tile["is_left"].to_numpy()):
         others = right[(~is_lead[right] | (ids[right] > ids[own])) & (parts[right] != parts[own])]
-        both = sizes[own] + sizes[others]
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[own]).sum(axis=1, dtype=np.int64)
-        others = others[reaches((both - np.maximum(differing, abs(sizes[others] - sizes[own]))) // 2, both)]
+        others = others[_may_reach(bitmaps, sizes, own, others, threshold)]
         if not len(others):
             continue
         hits = contained(shingles[ranges(offsets[others], sizes[others])], shingles[offsets[own] : offsets[own + 1]])
         shared = row_sums(hits, offsets_of(sizes[others]))
-        linked = np.flatnonzero(reaches(shared, sizes[own] + sizes[others]))
+        linked = np.flatnonzero(_reaches(shared, sizes[own] + sizes[others], threshold))
         if spanning:
             joined, first = np.unique(parts[others[linked]], return_index=True)
             parts[contained(parts, joined)] = parts[own]

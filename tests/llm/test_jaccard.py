@@ -1,6 +1,7 @@
 """The Jaccard join loses no link and invents none. All texts are made up."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 
@@ -51,6 +52,22 @@ def test_odd_texts_ties_chains_boilerplate_and_a_group_of_many_tiles(spark):
     assert sorted((row["a"], row["b"], row["n_shared"]) for row in dicts(join.links())) == sorted(expected)
 
 
+def test_where_every_shingle_recurs_the_sets_that_travel_grow_with_the_documents(spark, monkeypatch):
+    intersect, travelled = tiles.intersect, Counter()
+
+    def counting(seats, *arguments, **options):
+        travelled[size] += seats.count()
+        return intersect(seats, *arguments, **options)
+
+    monkeypatch.setattr(tiles, "intersect", counting)
+    for size in (2000, 8000):
+        texts = [" ".join(Random(seed).choices("abcdefghijklmno", k=100)) for seed in range(size)]
+        texts += [with_words_changed(text, 1, 0) for text in texts[-50:]]
+        linked = JaccardJoin(documents(spark, texts), 4, 0.85).components().where("doc_id <> component_id")
+        assert dict(linked.select("doc_id", "component_id").collect()) == {i: i - 50 for i in range(size, size + 50)}
+        assert travelled[size] < 1.5 * size
+
+
 def test_bit_counts_never_overstate_a_difference_and_nearly_reach_it():
     random = np.random.default_rng(0)
     pool = random.integers(-(2**63), 2**63, 330)
