@@ -1,7 +1,7 @@
 """A KD-tree over the integer vectors of one shard, searched by a block of queries at once.
 
 Every score is turned into a *distance*, of which less is better: the negated inner product, or the squared Euclidean
-distance. All arithmetic is exact.
+distance. All arithmetic is exact: where 64 bits might not do, it goes over to Python's integers.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 # The distance and the id of a neighbour that has not been found yet.
 NOTHING = np.iinfo(np.int64).max
 
+# Stands for every distance from this magnitude on.
+OUT_OF_RANGE = NOTHING - 1
+
 
 class KDTree:
     """A balanced tree in heap order: node ``i`` has the children ``2i + 1`` and ``2i + 2``.
@@ -47,7 +50,7 @@ class KDTree:
 
     def to_bytes(self) -> bytes:
         """The tree with its points in the narrowest type that holds them."""
-        narrow = self.points.astype(np.min_scalar_type(-1 - int(np.abs(self.points).max())))
+        narrow = self.points.astype(np.min_scalar_type(min(self.points.min(), ~self.points.max(), -1)))
         stream = io.BytesIO()
         np.savez(stream, self.ids, narrow, self.spans, self.lows, self.highs)
         return stream.getvalue()
@@ -66,8 +69,8 @@ class KDTree:
         so far. ``limits`` has a ``(distance, id)`` per query, from other shards, with which that distance starts.
         Places that nothing has beaten still hold the limit. Ties go to the lower id.
         """
-        nearest = np.repeat(limits[:, None, :], k, axis=1)
-        frontier = [(0, 0, np.arange(len(queries)), self._bounds(0, queries, metric))]
+        nearest, largest = np.repeat(limits[:, None, :], k, axis=1), _magnitude(queries)
+        frontier = [(0, 0, np.arange(len(queries)), self._bounds(0, self._widened(0, queries, largest), metric))]
         while frontier:
             _, node, active, bounds = heapq.heappop(frontier)
             active = active[bounds <= nearest[active, -1, 0]]
@@ -75,11 +78,11 @@ class KDTree:
                 continue
             if 2 * node + 1 < len(self.spans):
                 for child in (2 * node + 1, 2 * node + 2):
-                    bounds = self._bounds(child, queries[active], metric)
+                    bounds = self._bounds(child, self._widened(child, queries[active], largest), metric)
                     heapq.heappush(frontier, (bounds.min(), child, active, bounds))
                 continue
-            rows = slice(*self.spans[node])
-            ids, distances = self.ids[rows], _distances(queries[active], self.points[rows], metric)
+            rows, asking = slice(*self.spans[node]), self._widened(node, queries[active], largest)
+            ids, distances = self.ids[rows], _distances(asking, self.points[rows], metric)
             kth_distance, kth_id = nearest[active, -1].T[:, :, None]
             is_better = (distances < kth_distance) | ((distances == kth_distance) & (ids < kth_id))
             if own_ids is not None:
@@ -92,19 +95,33 @@ class KDTree:
         """For each query, the least distance that any point in a node's box can have."""
         low, high = self.lows[node], self.highs[node]
         if metric == INNER_PRODUCT:
-            return -(np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low)
-        return np.square(queries - np.clip(queries, low, high)).sum(axis=1)
+            return _in_range(-(np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low))
+        return _in_range(np.square(queries - np.clip(queries, low, high)).sum(axis=1))
+
+    def _widened(self, node: int, queries: np.ndarray, largest: int) -> np.ndarray:
+        """Queries, none with a component beyond ``largest``, in a type that holds their distances to a node's box."""
+        span = largest + max(-int(self.lows[node].min()), int(self.highs[node].max()))
+        return queries if span**2 * queries.shape[1] < OUT_OF_RANGE else queries.astype(object)
+
+
+def _magnitude(values: np.ndarray) -> int:
+    return max(-int(values.min()), int(values.max()))
+
+
+def _in_range(distances: np.ndarray) -> np.ndarray:
+    return distances.clip(-OUT_OF_RANGE, OUT_OF_RANGE).astype(np.int64) if distances.dtype == object else distances
 
 
 def _distances(queries: np.ndarray, points: np.ndarray, metric: str) -> np.ndarray:
+    points = points.astype(queries.dtype, copy=False)
     # Doubles multiply much faster, and are exact while no sum can reach 2**53.
-    if int(np.abs(queries).max()) * int(np.abs(points).max()) * points.shape[1] < 1 << 53:
+    if _magnitude(queries) * _magnitude(points) * points.shape[1] < 1 << 53:
         products = (queries.astype(float) @ points.T.astype(float)).astype(np.int64)
     else:
         products = queries @ points.T
     if metric == INNER_PRODUCT:
-        return -products
-    return np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1) - 2 * products
+        return _in_range(-products)
+    return _in_range(np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1) - 2 * products)
 
 
 def _admit(nearest: np.ndarray, queries: np.ndarray, newcomers: np.ndarray) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import from_lists
-from skyledger.llm.kd_tree import EUCLIDEAN, INNER_PRODUCT, NOTHING, KDTree
+from skyledger.llm.kd_tree import EUCLIDEAN, INNER_PRODUCT, NOTHING, OUT_OF_RANGE, KDTree
 from skyledger.operators.frames import pin_as_table
 from skyledger.session import shuffle_partitions
 
@@ -33,10 +33,14 @@ _FOUND = "query_id long, distance long, vec_id long"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for a vector that is null or has a null or non-finite one."""
+    """``floor(scale * x)`` for each component; null for a vector that is null or has a null or non-finite one.
+
+    A finite vector whose result does not fit 64 bits fails the job.
+    """
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    fits = F.forall(vector, lambda x: F.abs(x.cast("double") * scale) < 2.0**63)
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return F.when(is_finite, scaled)
+    return F.when(fits, scaled).when(is_finite, F.raise_error(f"a component times {scale} does not fit 64 bits"))
 
 
 def top_k(
@@ -55,10 +59,9 @@ def top_k(
     ``metric="euclidean"`` the squared distance, lowest first. Ties go to the smaller id. The three sizes change no
     result.
 
-    Rows with a null id, a null vector or a null component take no part, and neither do vectors with a component so
-    large (about ``2**30 / sqrt(dimensions)``) that a score could exceed 64 bits. Shorter vectors are padded with zeros.
-    Rows that repeat an id count once, with their greatest vector. Other columns are ignored. Without queries or vectors
-    the result is empty.
+    Rows with a null id, a null vector or a null component take no part. Shorter vectors are padded with zeros. Rows that
+    repeat an id count once, with their greatest vector. Other columns are ignored. Without queries or vectors the result
+    is empty. Scores are exact for components of any size. If one of the result does not fit 64 bits, the job fails.
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"k must be positive, and the metric {INNER_PRODUCT!r} or {EUCLIDEAN!r}")
@@ -66,8 +69,8 @@ def top_k(
     (n_queries, query_width, query_type), (n_vectors, vector_width, vector_type) = map(_shape, (queries, vectors))
     width = max(query_width, vector_width)
     shards, blocks = math.ceil(n_vectors / shard_size) or 1, math.ceil(n_queries / block_size) or 1
-    trees = pin_as_table(_trees(_dealt(vectors, width, vector_type, shards, "shard"), width, leaf_size))
-    queries = pin_as_table(_dealt(queries, width, query_type, blocks, "block")).withColumnRenamed("vec_id", "query_id")
+    trees = pin_as_table(_trees(_dealt(vectors, vector_type, shards, "shard"), width, leaf_size))
+    queries = pin_as_table(_dealt(queries, query_type, blocks, "block")).withColumnRenamed("vec_id", "query_id")
 
     best, visited = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0), 0
     while visited < shards:
@@ -77,6 +80,8 @@ def top_k(
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
         best, visited = pin_as_table(found.withColumn("rank", rank).where(F.col("rank") <= k)), wave.stop
     score = -F.col("distance") if metric == INNER_PRODUCT else F.col("distance")
+    overflow = F.format_string("the score of query %d and vector %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("distance") < OUT_OF_RANGE, score).otherwise(F.raise_error(overflow))
     return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
@@ -96,10 +101,8 @@ def _shape(rows: DataFrame) -> tuple[int, int, str]:
     return count, max(width, 1), f"array<{component}>"
 
 
-def _dealt(rows: DataFrame, width: int, vector_type: str, groups: int, name: str) -> DataFrame:
+def _dealt(rows: DataFrame, vector_type: str, groups: int, name: str) -> DataFrame:
     """One vector per id, with the number of its group. It is a hash of the id, so equal vectors don't gather."""
-    largest = math.isqrt(2**60 // width)
-    rows = rows.where(F.forall("vector", lambda x: x.between(-largest, largest)))
     rows = rows.groupBy("vec_id").agg(F.max(F.col("vector").cast(vector_type)).alias("vector"))
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
 

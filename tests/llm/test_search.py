@@ -5,12 +5,13 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from skyledger.llm import jobs, kd_tree, statements
 from skyledger.llm.kd_tree import EUCLIDEAN, INNER_PRODUCT, NOTHING, KDTree
 from skyledger.llm.search import quantize, top_k
 from tests.llm import brute_force
-from tests.llm.samples import with_clashing_columns
+from tests.llm.samples import table, with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -23,11 +24,13 @@ def rows_of(result):
     return sorted(map(tuple, result.collect()))
 
 
-def test_the_job_matches_its_sql(spark, sample_dir):
+def test_the_job_equals_brute_force_and_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
         expected = sorted(connection.sql(statements.BEST_INNER_PRODUCTS).fetchall())
-    assert rows_of(jobs.best_inner_products(spark, sample_dir)) == expected
+    vectors = {row["vec_id"]: brute_force.quantized(row["embedding"], 64) for row in table(sample_dir, "embeddings")}
+    queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 20 == 0}
+    assert rows_of(jobs.best_inner_products(spark, sample_dir)) == brute_force.top_k(queries, vectors, 20) == expected
 
 
 @pytest.mark.parametrize(
@@ -62,17 +65,26 @@ def test_boxes_and_a_propagated_limit_prune_the_tree(monkeypatch):
 def test_unusable_repeated_short_and_huge_vectors(spark):
     big = 2**29 + 1
     rows = [(1, [big, 1]), (1, [big, 1]), (1, [0, 0]), (2, [big]), (3, []), (4, None), (5, [1, None]), (None, [1, 1])]
-    given = with_clashing_columns(spark.createDataFrame([*rows, (6, [2**62, 0])], VECTORS), "rank", "shard", "query_id")
-
-    assert rows_of(top_k(given.where("vec_id <> 2"), given, 5)) == [
-        (1, 1, 2, big * big),
-        (1, 2, 3, 0),
-        (3, 1, 1, 0),
-        (3, 2, 2, 0),
-    ]
+    given = with_clashing_columns(spark.createDataFrame([*rows, (6, [2**33, 0])], VECTORS), "rank", "shard", "query_id")
+
+    vectors = {1: [big, 1], 2: [big, 0], 3: [0, 0], 6: [2**33, 0]}
+    assert rows_of(top_k(given, given, 5)) == brute_force.top_k(vectors, vectors, 5)
     assert rows_of(top_k(given.limit(0), given, 5)) == rows_of(top_k(given, given.limit(0), 5)) == []
 
 
+@pytest.mark.parametrize(
+    ("metric", "score", "sign", "fitting"), [(INNER_PRODUCT, math.sumprod, -1, 4), (EUCLIDEAN, squared_distance, 1, 1)]
+)
+def test_every_score_that_fits_is_exact_and_one_that_does_not_fails_the_job(spark, metric, score, sign, fitting):
+    vectors = {1: [2**62, 1 - 2**62], 2: [2**31, 0], 3: [-(2**63), 2**63 - 1], 4: [2**59, 0], 5: [-(2**62), 0]}
+    given, query = (spark.createDataFrame(rows, VECTORS) for rows in (list(vectors.items()), [(0, [5, 5])]))
+
+    found = top_k(query, given, fitting, metric, leaf_size=2)
+    assert rows_of(found) == brute_force.top_k({0: [5, 5]}, vectors, fitting, score, sign)
+    with pytest.raises(PySparkException, match="query 0 and vector . does not fit 64 bits"):
+        top_k(query, given, fitting + 1, metric).collect()
+
+
 @pytest.mark.parametrize("extreme", [-128, 128, -32_769])
 def test_components_at_the_edge_of_an_integer_type(spark, extreme):
     vectors = {1: [extreme, 127], 2: [extreme, extreme], 3: [1, -1]}
@@ -81,7 +93,9 @@ def test_components_at_the_edge_of_an_integer_type(spark, extreme):
 
 
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
-    vectors = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], [], [3e38]]
+    vectors = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], [], [3e6]]
     given = spark.createDataFrame([(vector,) for vector in vectors], "embedding array<float>")
-    expected = [[32, -1], None, None, None, None, [], [2**63 - 1]]
+    expected = [[32, -1], None, None, None, None, [], [192_000_000]]
     assert [row[0] for row in given.select(quantize("embedding", 64)).collect()] == expected
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        spark.sql("SELECT array(3e38) AS embedding").select(quantize("embedding", 64)).collect()
