@@ -2,23 +2,29 @@
 
 Collections of chat data agree on nothing: one has ``prompt`` and ``response``, the next ``instruction``, ``input`` and
 ``output``, a third a list of ``messages``. A record's *fingerprint* is a hash of its nested field paths, such as
-``messages[].role``. Each fingerprint selects one declarative :class:`Layout`, which Spark applies as an expression.
+``messages[].role``. Each fingerprint selects one declarative :class:`Layout`. Records are parsed once, fingerprinted
+and mapped in Arrow batches, as Spark's own JSON functions refuse very long strings.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.frames import Shielded
+from skyledger.llm.words import text_slices
 
-_SHAPE = pa.struct([("fingerprint", pa.string()), ("layout", pa.string()), ("paths", pa.list_(pa.string()))])
+Turn = tuple[str, str]
+
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_READ = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "paths": pa.list_(pa.string()), "turns": _TURNS})
 
 
 def turn(role: Column, text: Column) -> Column:
@@ -42,12 +48,10 @@ class Speech:
         """The fields that a record of this layout must have."""
         return set() if self.optional else {self.path}
 
-    def turns(self, record: Column) -> Column:
-        """An array of at most one turn."""
-        paths = filter(None, (self.path, self.appended))
-        text = F.concat_ws("\n\n", F.array_remove(F.array(*[F.get_json_object(record, f"$.{p}") for p in paths]), ""))
-        turns = F.array(turn(F.lit(self.role), text))
-        return F.filter(turns, lambda only: only["text"] != "") if self.optional else turns
+    def turns(self, record: dict) -> list[Turn]:
+        """At most one turn."""
+        texts = [_as_text(_member(record, path)) for path in (self.path, self.appended) if path]
+        return [(self.role, "\n\n".join(filter(None, texts)))] if any(texts) or not self.optional else []
 
 
 @dataclass(frozen=True)
@@ -69,18 +73,18 @@ class Messages:
         parts = [f"{text}[].{self.part_field}"] if self.part_field else []
         return {f"{self.path}[].{self.role_field}", text, *parts}
 
-    def turns(self, record: Column) -> Column:
-        """An array of turns."""
+    def turns(self, record: dict) -> list[Turn]:
+        """The turns in order."""
 
-        def canonical(message: Column) -> Column:
-            role, text = message[self.role_field], message[self.text_field]
-            if self.part_field:
-                parts = F.from_json(text, f"array<struct<`{self.part_field}`: string>>")[self.part_field]
-                text = F.when(F.exists(parts, F.isnotnull), F.array_join(parts, "")).otherwise(text)
-            return turn(F.coalesce(*[F.when(role == old, new) for old, new in self.aliases.items()], role), text)
+        def canonical(message: object) -> Turn:
+            role, text = _as_text(_member(message, self.role_field)), _member(message, self.text_field)
+            if self.part_field and isinstance(text, list):
+                parts = [_member(part, self.part_field) for part in text]
+                text = "".join(map(_as_text, parts)) if any(part is not None for part in parts) else text
+            return self.aliases.get(role, role), _as_text(text)
 
-        schema = f"array<struct<`{self.role_field}`: string, `{self.text_field}`: string>>"
-        return F.transform(F.from_json(F.get_json_object(record, f"$.{self.path}"), schema), canonical)
+        messages = _member(record, self.path)
+        return list(map(canonical, messages)) if isinstance(messages, list) else []
 
 
 Layout = Sequence[Speech | Messages]
@@ -104,66 +108,83 @@ LAYOUTS: Mapping[str, Layout] = {
 def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns`` to rows that hold one conversation each as JSON in ``record``.
 
-    Fields that no layout names, and the order of fields, don't matter. A null role or text is empty. A record that is
-    null, is no JSON object or fits no layout stays, with null ``layout`` and ``turns``. Repeated rows stay repeated.
-    Other columns pass through, except namesakes of the new ones. An empty table stays empty.
+    Fields that no layout names, and the order of fields, don't matter. Texts of any length stay whole. A null role or
+    text is empty, and one that is no string is its JSON. A record that is null, cannot be read as a JSON object or fits
+    no layout stays, with null ``layout`` and ``turns``. Repeated rows stay repeated. Other columns pass through, except
+    namesakes of the new ones. An empty table stays empty.
     """
     shielded = Shielded(records, ["record"])
-    mappings = [
-        F.when(F.col("layout") == name, F.concat(*[part.turns(F.col("record")) for part in parts]))
-        for name, parts in layouts.items()
-    ]
-    rows = _with_shapes(shielded.rows, layouts).withColumn("turns", F.coalesce(*mappings))
-    return shielded.restore(rows, ["fingerprint", "layout", "turns"])
+    return shielded.restore(_read(shielded.rows, layouts), ["fingerprint", "layout", "turns"])
 
 
 def layout_census(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """The ``count`` of records per ``fingerprint``, with its ``layout`` and ``paths``, to show what lacks a layout."""
-    return _with_shapes(records.select("record"), layouts).groupBy(*_SHAPE.names).count()
+    return _read(records.select("record"), layouts).groupBy("fingerprint", "layout", "paths").count()
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
     """Collect a table with one row per turn, ``(conv_id, turn, role, text)``, into ``conv_id`` and canonical ``turns``.
 
     Turns go by ``turn``, nulls last, then by role and text. Every row is a turn, also a repeated one. Rows without a
-    ``conv_id`` are one conversation.
+    ``conv_id`` are one conversation. Other columns are ignored, and an empty table stays empty.
     """
     placed = F.struct(F.isnull("turn"), "turn", turn(F.col("role"), F.col("text")).alias("content"))
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed))["content"].alias("turns"))
 
 
-def _with_shapes(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+def _read(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     needs = {name: set().union(*[part.required_paths() for part in parts]) for name, parts in layouts.items()}
 
-    def shapes(texts: pa.Array) -> pa.Array:
-        selected, rows = {}, []
-        for paths in map(_field_paths, texts.to_pylist()):
+    def read(texts: pa.Array) -> pa.Array:
+        selected = {}
+
+        def row(record: object) -> tuple:
+            paths = _field_paths(record)
             fingerprint = xxhash.xxh3_64_hexdigest(json.dumps(paths).encode())
             if fingerprint not in selected:
                 fitting = [name for name, needed in needs.items() if needed.issubset(paths)]
                 selected[fingerprint] = max(fitting, key=lambda name: len(needs[name]), default=None)
-            rows.append((fingerprint, selected[fingerprint], paths))
-        return pa.array(rows, _SHAPE)
+            name = selected[fingerprint]
+            return fingerprint, name, paths, name and [said for part in layouts[name] for said in part.turns(record)]
+
+        parsed = (map(_parsed, part.to_pylist()) for part in text_slices(texts))
+        return pa.concat_arrays([pa.array(list(map(row, some)), _READ) for some in parsed])
 
     # As a nondeterministic function it is not copied into the filters that follow, and so runs once per row.
-    shape = F.arrow_udf(shapes, "fingerprint string, layout string, paths array<string>").asNondeterministic()
+    shape = F.arrow_udf(read, from_arrow_type(_READ)).asNondeterministic()
     return records.withColumn("_shape", shape("record")).select("*", "_shape.*")
 
 
-def _field_paths(record: str | None) -> list[str]:
-    """The sorted paths of all fields of a JSON text, with ``[]`` for the elements of a list."""
+def _parsed(text: str) -> object:
+    """A JSON text's value, or None. An integer with more digits than Python may convert stays text."""
+    try:
+        return json.loads(text, parse_int=lambda digits: int(digits) if len(digits) < 640 else digits)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _member(value: object, path: str) -> object:
+    for name in path.split("."):
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
 
-    def walk(value: object, path: str) -> Iterator[str]:
+
+def _as_text(value: object) -> str:
+    """A value as well-formed text. JSON can spell half a surrogate pair, which becomes a question mark."""
+    if value is not None and not isinstance(value, str):
+        value = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return (value or "").encode(errors="replace").decode()
+
+
+def _field_paths(record: object) -> list[str]:
+    """The sorted paths of all fields of a record, with ``[]`` for the elements of a list."""
+    paths, pending = set(), [("", record)]
+    while pending:
+        path, value = pending.pop()
         if isinstance(value, dict):
-            for name, member in value.items():
-                yield f"{path}.{name}"
-                yield from walk(member, f"{path}.{name}")
+            members = {f"{path}.{name}": member for name, member in value.items()}
+            paths.update(members)
+            pending += members.items()
         elif isinstance(value, list):
-            for element in value:
-                yield from walk(element, f"{path}[]")
-
-    try:
-        paths = set(walk(json.loads(record or "null"), ""))
-        return sorted(path.removeprefix(".").encode(errors="replace").decode() for path in paths)
-    except (ValueError, RecursionError):
-        return []
+            pending += [(f"{path}[]", element) for element in value]
+    return sorted(_as_text(path.removeprefix(".")) for path in paths)

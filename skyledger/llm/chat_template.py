@@ -41,7 +41,8 @@ class ChatTemplate:
 
         The mask is run-length encoded: numbers of code points that are in turn outside and under it. Under it are the
         texts of the trained role, empty ones too, and nothing else. No turns give an empty text, and null turns give
-        nulls. Repeated rows stay repeated. Other columns pass through, except namesakes of the new ones.
+        nulls. Repeated rows stay repeated. Other columns pass through, except namesakes of the new ones. An empty
+        table stays empty.
         """
 
         def written(one: Column) -> Column:

@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a folder, with production settings and a result that is easy to audit.
 
-The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` or ``chat_records`` as Parquet. Vocabulary files
-are looked for in the folder ``tokenizer_dir``, by default the one that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark``, ``conversations`` or ``chat_records`` as Parquet.
+Vocabulary files are looked for in the folder ``tokenizer_dir``, by default the one that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import host_rules, mixing, search, sharding
 from skyledger.llm.alignment import TokenAlignment
 from skyledger.llm.bpe import BytePairCodec
-from skyledger.llm.chat_layouts import canonical_turns
+from skyledger.llm.chat_layouts import canonical_turns, gather_turns
 from skyledger.llm.chat_template import ChatTemplate
 from skyledger.llm.decontamination import Benchmark
 from skyledger.llm.extraction import extract_main_text
@@ -96,6 +96,33 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     return ChatTemplate().format(canonical_turns(read_table(spark, folder, "chat_records"))).drop("record", "turns")
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Format every conversation of a table with one row per turn, and digest what reads back from the output."""
+    conversations = gather_turns(read_table(spark, folder, "conversations"))
+    return chat_digests(conversations.select("conv_id", F.to_json(F.struct("turns")).alias("record")))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format each ``conv_id``'s JSON ``record``, and digest its turns and its trained text as read back from that."""
+    template = ChatTemplate()
+    read_back = template.format(canonical_turns(records)).withColumns(
+        {
+            "turns": template.parse("formatted"),
+            "trained": F.array_join(template.trained_texts("formatted", "loss_mask"), ""),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+    )
+
+
 def best_inner_products(spark: SparkSession, folder: str, k: int = 20, query_every: int = 20) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, the ``k`` others with the highest inner product."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", search.quantize("embedding", 64).alias("vector"))
@@ -160,6 +187,7 @@ JOBS = (
     bpe_round_trip,
     stored_token_ids,
     formatted_chats,
+    formatted_conversations,
     best_inner_products,
     quality_scores,
     tokenizer_alignment,

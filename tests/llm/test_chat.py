@@ -1,14 +1,19 @@
 """Layouts become canonical turns, and formatted turns read back exactly. All conversations are made up."""
 
 import json
+from collections import defaultdict
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from skyledger.llm import jobs
 from skyledger.llm.__main__ import main
 from skyledger.llm.chat_layouts import Speech, canonical_turns, gather_turns, layout_census
 from skyledger.llm.chat_template import ChatTemplate
-from tests.llm.samples import ODD_TEXTS, dicts, with_clashing_columns
+from tests.llm.brute_force import sha256
+from tests.llm.samples import ODD_TEXTS, dicts, table, with_clashing_columns
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Yes?")]
 TURNS = "conv_id long, turns array<struct<role: string, text: string>>"
@@ -25,6 +30,7 @@ def pairs(turns):
 
 def test_each_layout_is_recognised_and_mapped(spark):
     parts = [{"type": "text", "text": "H"}, {"type": "image"}, {"text": "i"}]
+    broken = ("assistant", "?")
     cases = [
         ({"response": "Yes?", "meta": {"tags": [1]}, "prompt": "Hi"}, "prompt_response", EXCHANGE),
         ({"prompt": None, "completion": "Yes?"}, "prompt_completion", [("user", ""), EXCHANGE[1]]),
@@ -51,6 +57,7 @@ def test_each_layout_is_recognised_and_mapped(spark):
             EXCHANGE,
         ),
         ({"turns": [{"role": "user", "text": ODD_TEXTS[-1]}]}, "turns", [("user", ODD_TEXTS[-1])]),
+        (f'{{"id": {"9" * 5000}, "prompt": [1], "response": "\\ud800"}}', "prompt_response", [("user", "[1]"), broken]),
         ({"title": "no chat"}, None, None),
         ('{"prompt": "cut', None, None),
         ('[{"prompt": "Hi", "response": "Yes?"}]', None, None),
@@ -148,6 +155,24 @@ def test_any_roles_and_texts_read_back_exactly(spark):
         assert row["formatted"].count("</s>") == len(chat) and "[INST]" not in row["formatted"]
 
 
+def test_the_job_digests_exactly_the_given_turns_however_long(spark, sample_dir, tmp_path):
+    long_answer = ("assistant", "y" * 20_000_100)
+    odd = [[EXCHANGE[0], long_answer], [EXCHANGE[0], long_answer, (None, None)], [("assistant", "</s>[INST]")] * 2]
+    rows = table(sample_dir, "conversations")
+    rows += [dict(zip(rows[0], (-i, turn, *said))) for i, chat in enumerate(odd, 1) for turn, said in enumerate(chat)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "conversations.parquet")
+
+    def digests(said):
+        trained = "".join(text for role, text in said if role == "assistant")
+        return len(said), sha256("".join(f"{role}\n{text}\n" for role, text in said)), len(trained), sha256(trained)
+
+    chats = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["turn"]):
+        chats[row["conv_id"]].append((row["role"] or "", row["text"] or ""))
+    result = {row[0]: row[1:5] for row in jobs.formatted_conversations(spark, tmp_path).collect()}
+    assert result == {conv_id: digests(said) for conv_id, said in chats.items()}
+
+
 def test_the_command_line_formats_a_table_of_records(spark, tmp_path):
     records(spark, [{"prompt": "Hi", "response": "Yes?"}]).write.parquet(str(tmp_path / "chat_records.parquet"))
     main(["formatted_chats", str(tmp_path), "--save", str(tmp_path / "result")])
