@@ -36,11 +36,16 @@ HINTS = {
 
 # What a path records: the tags and hints on the way to a block, and which kind of hint is the nearest.
 _INLINE_MARKS = ("a", "button", "cite", "ins", "label", "small", "time")
-PATH_MARKS = (*sorted(BLOCK_TAGS), *_INLINE_MARKS, *HINTS, "near_chrome", "near_content")
+PATH_MARKS = (*sorted(BLOCK_TAGS), *_INLINE_MARKS, *HINTS, "near_chrome", "near_content", "hint_in_anchor")
 MARK = {name: 1 << bit for bit, name in enumerate(PATH_MARKS)}
 _UNSEEN = 1 << len(PATH_MARKS)
 _HINT_OF_WORD = {word: MARK[kind] for kind, words in HINTS.items() for word in words}
 
+# The id of such an element is mostly an anchor that is named after its topic, as "related-work" is. So a hint in it has
+# a mark of its own, unless the id speaks of comments.
+_ANCHORED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_IN_HEADING = sum(MARK[tag] for tag in _ANCHORED_TAGS - {"section"})
+
 # Words are often run together, as in "commentlist" or "leftnav". A short hint also occurs within other words, as in
 # "shadow" or "inside", so it counts only beside one of these words for places and containers.
 _FILLERS = "area bar block bottom box col container inline left list main page right site slot sub top wrap wrapper"
@@ -131,7 +136,9 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def _decoded(text: str) -> str:
     """Decode character references. One with more digits than any character has becomes the replacement character."""
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text
+    if "&" not in text:
+        return text
+    return unescape(re.sub(r"&#[0-9]{8,};?", "�", re.sub(r"&#0+(?=[0-9])", "&#", text)))
 
 
 def _extended(path: int, tag: str, attributes: str) -> int:
@@ -144,7 +151,9 @@ def _extended(path: int, tag: str, attributes: str) -> int:
     hints = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "aria-label"):
+        if name == "id" and (tag in _ANCHORED_TAGS or path & _IN_HEADING) and "comments" not in value.lower():
+            path |= MARK["hint_in_anchor"] if _hints_in(value) & ~MARK["content"] else 0
+        elif name in ("class", "id", "role", "aria-label"):
             hints |= _hints_in(value)
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             path |= _UNSEEN

@@ -95,7 +95,7 @@ class RandomLayout:
         return f"<body>{page}</body>" if self._chance(0.8) else page
 
     def _article(self, tail: str) -> str:
-        title = self._tag(_MAIN + self._text(1, 14), "h1", "h1", "h1", "h1", "h2") if self._chance(0.9) else ""
+        title = self._heading("h1" if self._chance(0.8) else "h2", 14, linked=0.25) if self._chance(0.9) else ""
         if self._chance(0.25):
             title = self._box(title, "header", "content", "head")
         parts = [self._main_part() for _ in range(self._length(1, 24))]
@@ -103,7 +103,7 @@ class RandomLayout:
             if self._chance(0.4):
                 title, parts[0] = "", title + parts[0]
             parts = list(self._sections(parts, self._random.choice([1, 4, 12])))
-        for make, chance in ((self._advert, 0.3), (self._sidebar, 0.15), (self._link_line, 0.15)):
+        for make, chance in ((self._chapter, 0.2), (self._advert, 0.3), (self._sidebar, 0.15), (self._link_line, 0.15)):
             if self._chance(chance):
                 parts.insert(self._random.randrange(len(parts) + 1), make())
         inner = title + self._wrapped("".join(parts), "div") + tail
@@ -116,14 +116,28 @@ class RandomLayout:
             yield self._box("".join(parts[:length]), "section", "content")
             parts = parts[length:]
 
+    def _chapter(self) -> str:
+        parts = [self._heading("h2", 9), *(self._main_part() for _ in range(self._length(1, 6)))]
+        return f"<section{self._anchor(0.7)}>{''.join(parts)}</section>"
+
+    def _heading(self, tag: str, most_words: int, linked: float = 0.1) -> str:
+        text = _MAIN + self._text(1, most_words)
+        return f"<{tag}{self._anchor(0.2)}>{self._tag(text, 'a') if self._chance(linked) else text}</{tag}>"
+
+    def _anchor(self, probability: float) -> str:
+        """Sometimes an id that happens to hold a hint."""
+        return f' id="{self._name("chrome")}"' if self._chance(probability) else ""
+
     def _main_part(self) -> str:
         def main(tag: str, most: int) -> str:
             return f"<{tag}>{_MAIN}{self._text(1, most)}</{tag}>"
 
-        odds = {"paragraph": 40, "heading": 4, "list": 2, "quote": 1, "code": 1, "table": 1, "figure": 1}
+        odds = {"paragraph": 40, "heading": 4, "list": 2, "link": 2, "quote": 1, "code": 1, "table": 1, "figure": 1}
         (kind,) = self._random.choices(list(odds), odds.values())
         if kind == "heading":
-            return main(self._random.choice(["h2", "h2", "h3", "h4"]), 9)
+            return self._heading(self._random.choice(["h2", "h2", "h3", "h4"]), 9)
+        if kind == "link":
+            return f"<p><a>{_MAIN}{self._text(8, 150)}</a></p>"
         if kind == "list":
             tag = self._random.choice(["ul", "ol"])
             return f"<{tag}>{''.join(main('li', 25) for _ in range(self._length(2, 6)))}</{tag}>"
@@ -212,7 +226,8 @@ class RandomLayout:
 
     def _box(self, inner: str, tag: str, *hints: str) -> str:
         tag = tag if self._chance(self._tagged) else "div"
-        return f'<{tag} class="{self._name(*hints) if self._chance(self._hinted) else ""}">{inner}</{tag}>'
+        attribute, name = self._random.choice(["class", "class", "id"]), self._name(*hints) * self._chance(self._hinted)
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
 
     def _name(self, *hints: str) -> str:
         """Anything may also be named like content, as in ``comment-body``."""

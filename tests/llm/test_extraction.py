@@ -53,6 +53,43 @@ LAYOUTS = {
     "flat": """<body><p>{links}</p><h1>{title}</h1>{first}{rest}<p><small>Copyright Daily Paper</small></p></body>""",
 }
 
+# Article text that looks like its surroundings. ``one`` and ``two`` are further paragraphs, after a ``heading``.
+LOOKALIKES = {
+    "linked title": "<h1><a href='/post'>{title}</a></h1>{first}<h2>{heading}</h2><p>{one}</p><p>{two}</p>{rest}",
+    "section anchor": """<h1>{title}</h1>{first}<section id="related-work"><h2>{heading}</h2><p>{one}</p><p>{two}</p>
+        </section>{rest}""",
+    "heading anchor": "<h1>{title}</h1>{first}<h2 id='social-media'>{heading}</h2><p>{one}</p><p>{two}</p>{rest}",
+    "linked paragraph": "<h1>{title}</h1>{first}<h2>{heading}</h2><p><a href='/source'>{one}</a></p><p>{two}</p>{rest}",
+}
+
+# Written after the generator of training layouts, and never used to tune it or the features.
+UNSEEN_LAYOUTS = [
+    """<div class="skip"><a href="#m">Skip to text</a></div><header><p>Daily Paper</p><nav>{menu}</nav></header>
+    <main id="m"><article><header><h1><a href="/p">{title}</a></h1></header><div class="prose">{first}{rest}</div>
+    <footer>{links}</footer></article></main><aside><h2>Elsewhere</h2>{menu}</aside>""",
+    """<div id="hd">{links}</div><div id="bd"><div class="yui-b">{menu}</div><div class="yui-main"><div class="doc">
+    <h1>{title}</h1>{first}{rest}</div></div></div><div id="ft">&copy; Daily Paper, all rights reserved</div>""",
+    """<nav class="crumbs">{links}</nav><div class="grid"><div class="cell"><h2>{title}</h2>{first}<div class="promo-box">
+    <h4>Offer</h4><p>{other}</p></div>{rest}</div><div class="cell rail"><div class="widget"><p>{other}</p></div></div>
+    </div>""",
+    """<center>{links}</center><hr><h1>{title}</h1>{first}{rest}<hr><address>Contact the editor</address>""",
+    """<header>{menu}</header><article><h1>{title}</h1><section>{first}{rest}</section><section class="replies">
+    <article><footer>Ann</footer><p>{other}</p></article><article><footer>Bo</footer><p>{other}</p></article></section>
+    </article>""",
+    """<div class="app"><div class="drawer" role="navigation">{menu}</div><div class="view"><div class="card"><div>
+    <h1>{title}</h1></div><div>{first}{rest}</div></div><div class="card newsletter"><p>{other}</p><button>Join</button>
+    </div></div></div>""",
+    """<dialog open><p>{other}</p><button>Accept</button></dialog><main><h1>{title}</h1>{first}{rest}<nav>
+    <a href="/a">Older</a> <a href="/b">Newer</a></nav></main><footer>{menu}<p>{other}</p></footer>""",
+    """<table class="frame"><tr><td class="menu">{menu}</td><td class="story"><h2>{title}</h2>{first}{rest}</td>
+    <td class="ads"><p>{other}</p></td></tr></table><div class="copyright">{other}</div>""",
+    """<div class="a1">{links}</div><div class="a2"><h1>{title}</h1>{first}{rest}</div><div class="a3"><h3>More from us</h3>
+    <div><h4><a href="/x">Another story</a></h4><p>{other}</p></div><div><h4><a href="/y">A third story</a></h4>
+    <p>{other}</p></div></div>""",
+    """<nav>{menu}</nav><section id="content"><h1>{title}</h1>{first}{rest}</section><section id="sidebar"><h3>About</h3>
+    <p>{other}</p>{menu}</section><section id="footer"><p>&copy; Daily Paper</p></section>""",
+]
+
 
 @pytest.fixture(scope="module")
 def labeller(spark, sample_dir):
@@ -73,6 +110,7 @@ def article_of(page):
         ("<p>a <b>b</b>c<br>d<P>e &amp;lt; &#x41;&nbsp;\n f</p>g", ["a bc d", "e &lt; A f", "g"]),
         ("<title>t</title><script>'</p>'</SCRIPT><style>p{}</style><!-- <p>c --><p title='>'>x<svg/>y", ["xy"]),
         ("<ul><li>a<li>b</ul></div><div hidden>h</div><noscript><p>n</p></noscript>1 < 2 <i", ["a", "b", "1 < 2"]),
+        pytest.param(f"&#{'0' * 5000}65;&#x{'0' * 5000}42;&#000;", ["AB�"], id="padded"),
         pytest.param("<div>" * 20_000 + "deep &#" + "9" * 5000 + "<a " * 20_000, ["deep �"], id="hostile"),
     ],
 )
@@ -131,19 +169,33 @@ def test_the_job_returns_exactly_the_articles(spark, data_root):
     assert sorted(map(tuple, jobs.page_main_texts(spark, data_root / "sf0.1").collect())) == expected
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_held_out_layouts(labeller, layout):
+def exact_of_100(labeller, layout):
     pages, articles = [], []
     for random in map(Random, range(100)):
         title, other = prose(random.random(), random.randint(2, 10)), prose(random.random(), random.randint(8, 50))
         paragraphs = [prose(random.random(), random.choice([3, 20, 60, 120])) for _ in range(random.randint(3, 12))]
+        sizes = {"heading": 3, "one": 40, "two": 30} if "{heading}" in layout else {}
+        further = {name: prose(random.random(), size) for name, size in sizes.items()}
         first, *rest = [f"<p>{paragraph}</p>" for paragraph in paragraphs]
-        pages.append(
-            LAYOUTS[layout].format(title=title, first=first, rest="".join(rest), other=other, menu=MENU, links=LINKS)
-        )
-        articles.append("\n\n".join([title, *paragraphs]))
+        parts = {"title": title, "first": first, "rest": "".join(rest), "other": other, "menu": MENU, "links": LINKS}
+        pages.append(layout.format(**parts, **further))
+        articles.append("\n\n".join([title, paragraphs[0], *further.values(), *paragraphs[1:]]))
+    return sum(found == article for found, article in zip(labeller.main_texts(pages), articles))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_common_layouts(labeller, layout):
+    assert exact_of_100(labeller, LAYOUTS[layout]) >= 90
+
+
+@pytest.mark.parametrize("case", LOOKALIKES)
+def test_links_and_anchors_within_an_article_stay(labeller, case):
+    page = f"<nav>{{menu}}</nav><article>{LOOKALIKES[case]}</article><footer>{{other}}</footer>"
+    assert exact_of_100(labeller, page) == 100
+
 
-    assert sum(found == article for found, article in zip(labeller.main_texts(pages), articles)) >= 90
+def test_most_pages_of_unseen_layouts_come_out_exactly(labeller):
+    assert np.mean([exact_of_100(labeller, layout) for layout in UNSEEN_LAYOUTS]) >= 75
 
 
 def test_an_article_about_cookies_and_comments_stays_whole(labeller):
