@@ -1,6 +1,7 @@
 """Measures, the beta prior and host verdicts. All texts are made up."""
 
-from collections import Counter
+import statistics
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -30,6 +31,36 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     assert judged.where("kept = base_failed").isEmpty()
 
 
+def test_the_job_equals_a_plain_version_of_rates_prior_and_verdicts(spark, tmp_path):
+    sizes = {"farm": (2, 40), "mixed": (20, 25), None: (3, 3), "new": (0, 1), **{f"site{i}": (20, i) for i in range(6)}}
+    rows = [
+        (prose(i, 45 + 7 * i) if i < good else spam(i), host)
+        for host, (good, bad) in sizes.items()
+        for i in range(good + bad)
+    ]
+    given = spark.createDataFrame([(doc_id, *row) for doc_id, row in enumerate(rows)], DOCUMENT)
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+
+    def failures(text):
+        words, chars, symbols, lines, dup_lines, repeats = brute_force.measures(text).values()
+        base = words < 50 or repeats > words / 2
+        return base, base or symbols > words / 10 or dup_lines > 0.4 * lines or not 3 <= chars / words <= 12
+
+    failed = defaultdict(list)
+    for text, host in rows:
+        failed[host].append(failures(text)[1])
+    rates = [statistics.mean(own) for own in failed.values()]
+    mean, noise = statistics.mean(rates), statistics.mean(1 / len(own) for own in failed.values())
+    strength = min(max((1 - noise) / (statistics.variance(rates) / mean / (1 - mean) - noise) - 1, 2), 1000)
+
+    judged = dicts(jobs.host_rule_verdicts(spark, tmp_path).orderBy("doc_id"))
+    for row, (text, host) in zip(judged, rows, strict=True):
+        rate = (sum(failed[host]) + mean * strength) / (len(failed[host]) + strength)
+        assert row["host_rate"] == pytest.approx(rate, abs=1e-5)
+        assert row["kept"] == (rate <= 0.75 and not failures(text)[rate > 0.4])
+    assert {row["host_verdict"] for row in judged} == {"trusted", "suspect", "blocked"}
+
+
 def test_the_base_rules_at_their_limits(spark):
     def text(distinct, repeated=0):
         return " ".join([f"word{i}" for i in range(distinct)] + ["again"] * repeated)

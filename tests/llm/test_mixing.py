@@ -1,15 +1,16 @@
 """Targets, whole copies and the Pareto sample. All texts are made up."""
 
 from collections import Counter
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from skyledger.llm import jobs
 from skyledger.llm.mixing import Mix, mix_sources, plan_mix, with_sizes
 from tests.llm import brute_force
-from tests.llm.samples import DOCUMENT, ODD_TEXTS, dicts, documents, prose, sample_texts, with_clashing_columns
+from tests.llm.samples import DOCUMENT, ODD_TEXTS, dicts, documents, prose, sample_texts, table, with_clashing_columns
 
 
 def assert_on_target(planned):
@@ -32,6 +33,27 @@ def test_the_job_meets_every_target(spark, sample_dir):
     assert_on_target(planned)
 
 
+def test_the_job_selects_what_a_plain_pareto_sample_does(spark, sample_dir):
+    sizes = {}
+    for row in table(sample_dir, "documents"):
+        sizes.setdefault(row["source"], {})[row["doc_id"]] = len(brute_force.words(row["text"]))
+
+    def uniform(doc_id, source):
+        """Spark's ``xxhash64`` starts from 42, and seeds each value's hash with the one before."""
+        draw, size = 42, sizes[source][doc_id]
+        for value in (bytes(4), doc_id.to_bytes(8, "little"), source.encode(), size.to_bytes(8, "little")):
+            draw = xxhash.xxh64_intdigest(value, draw)
+        return ((draw >> 12) + 0.5) / 2**52
+
+    expected, totals = {}, {source: sum(own.values()) for source, own in sizes.items()}
+    for source, target in brute_force.targets(totals, dict(zip(sorted(sizes), cycle([5, 2, 1]))), cap=3).items():
+        own, (whole, wanted) = sizes[source], divmod(target, totals[source])
+        ranked = sorted(own, key=lambda i: uniform(i, source) / (1 - uniform(i, source)) / own[i] ** 0.25)
+        misses = [abs(words - wanted) for words in accumulate(map(own.get, ranked), initial=0)]
+        expected |= {doc_id: whole + (place < misses.index(min(misses))) for place, doc_id in enumerate(ranked)}
+    assert dict(jobs.source_mix(spark, sample_dir).select("doc_id", "copies").collect()) == expected
+
+
 def test_capped_hot_null_and_wordless_sources_whatever_the_partitioning(spark, strained_spark):
     counts = {"B": 2, "a": 600, "é": 30, "😀": 200, "￮": 9, None: 90}
     rows = [(prose(i, 5 + i % 40), source) for source, count in counts.items() for i in range(count)]
