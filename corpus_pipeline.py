@@ -38,7 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``."""
+    """Replace each row's text by its ``token_ids``, as little-endian unsigned 32-bit integers, and ``n_tokens``.
+
+    These two replace any columns of the same names.
+    """
     encoded = multilingual_codec().encode(docs, packed=True, block_bytes=16 << 20)
     return encoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
 

@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     }
     expected = Counter(clean + [row for rows in planted.values() for row in rows])
     given = spark.createDataFrame(list(expected.elements()), DOCUMENT)
-    docs = given = with_clashing_columns(given, "kept", "size", "n_words", "component_id", "copies", "quality_score")
+    names = ["kept", "size", "n_words", "component_id", "copies", "quality_score", "n_tokens", "ranks"]
+    docs = given = with_clashing_columns(given, *names)
 
     results = {}
     for name, stage in corpus_pipeline.STAGES:
