@@ -9,20 +9,19 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from skyledger.llm.arrays import as_lists, from_lists, runs
-from skyledger.llm.frames import Shielded
+from skyledger.llm.arrays import as_lists, from_lists, offsets_of, runs
+from skyledger.llm.frames import Shielded, let
 from skyledger.llm.pretokens import PATTERN, distinct_words
 from skyledger.llm.words import utf8
 
@@ -46,7 +45,8 @@ class BytePairCodec:
         self._bits = (max(ranks.values()) + 1).bit_length()
         # Whatever surrounds a token, it can only arise from the two parts in which merging its own bytes ends.
         parts = {token: _merge(token, ranks, down_to=2) for token in ranks if len(token) > 1}
-        self._merges = {tuple(ids): ranks[token] for token, ids in parts.items() if len(ids) == 2}
+        merges = [(*ids, ranks[token]) for token, ids in parts.items() if len(ids) == 2]
+        self._merges = np.array(merges, np.int64).reshape(-1, 3)
         self._unreachable = [token for token, ids in parts.items() if len(ids) > 2]
 
     @staticmethod
@@ -67,11 +67,14 @@ class BytePairCodec:
         """
         shielded = Shielded(documents, ["text"])
 
-        def encoded(word: Column, ranks: Column) -> Column:
-            cells, id_mask = self._fold(word, ranks), (1 << self._bits) - 1
-            if packed:
-                return F.array_join(F.transform(cells, lambda cell: self._packed_ids()[cell.bitwiseAND(id_mask)]), "")
-            return F.transform(cells, lambda cell: cell.bitwiseAND(id_mask).cast("int"))
+        def encoded(ranks: Column, packed_ids: Column) -> Column:
+            def ids_of(word: Column) -> Column:
+                cells, id_mask = self._fold(word, ranks), (1 << self._bits) - 1
+                if packed:
+                    return F.array_join(F.transform(cells, lambda cell: packed_ids[cell.bitwiseAND(id_mask)]), "")
+                return F.transform(cells, lambda cell: cell.bitwiseAND(id_mask).cast("int"))
+
+            return F.transform("words", ids_of)
 
         def assembled(words: Column) -> Column:
             def with_ids(row: Column) -> Column:
@@ -81,8 +84,13 @@ class BytePairCodec:
 
             return F.transform("rows", with_ids)
 
-        folded = _let(self._rank_map(), lambda ranks: F.transform("words", lambda word: encoded(word, ranks)))
-        rows = self._blocks(shielded.rows, block_bytes).select(F.inline(_let(folded, assembled)))
+        literals = {"ranks": self._rank_map(), "packed_ids": self._packed_ids()}
+        blocks = self._blocks(shielded.rows, block_bytes)
+        blocks = blocks.withColumns({name: _literal(blocks.sparkSession, value) for name, value in literals.items()})
+        # The casts unpack the literals once per block. Only strings join in linear time; the bytes stay as they are.
+        ranks, packed_ids = F.col("ranks").cast("array<map<long, long>>"), F.col("packed_ids").cast("array<string>")
+        folded = let(ranks, lambda unpacked: let(packed_ids, lambda as_strings: encoded(unpacked, as_strings)))
+        rows = blocks.select(F.inline(let(folded, assembled)))
         return shielded.restore(rows.withColumn("text", F.lit("")), ["token_ids"]).drop("text")
 
     def decode(self, ids: Column | str) -> Column:
@@ -134,17 +142,17 @@ class BytePairCodec:
         block = StructType().add("words", ArrayType(ArrayType(IntegerType()))).add("rows", ArrayType(row))
         return rows.withColumn("text", F.col("text").cast("string")).mapInArrow(pack, block)
 
-    def _rank_map(self) -> Column:
-        """The merges as a literal array of small maps, since Spark searches a single map entry by entry."""
-        buckets = [{} for _ in range(1 << self._bits)]
-        for (left, right), rank in self._merges.items():
-            buckets[(left * _SPREAD + right) % len(buckets)][left] = rank << (self._bits + _INDEX_BITS) | left
-        return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+    def _rank_map(self) -> pa.MapArray:
+        """The merges as many small maps, since Spark searches a single map entry by entry."""
+        left, right, rank = self._merges.T
+        buckets = (left * _SPREAD + right) % (1 << self._bits)
+        order, offsets = np.argsort(buckets), offsets_of(np.bincount(buckets, minlength=1 << self._bits))
+        cells = rank << (self._bits + _INDEX_BITS) | left
+        return pa.MapArray.from_arrays(offsets.astype(np.int32), left[order].astype(np.int32), cells[order])
 
-    def _packed_ids(self) -> Column:
-        """The four bytes of every id. Only strings join in linear time, and the casts leave the bytes as they are."""
-        in_base_64 = [base64.b64encode(i.to_bytes(4, "little")).decode() for i in range(1 << self._bits)]
-        return _literal(in_base_64, "array<binary>").cast("array<string>")
+    def _packed_ids(self) -> pa.BinaryArray:
+        """The four bytes of every id."""
+        return pa.array(np.arange(1 << self._bits, dtype="<u4")).view(pa.binary(4)).cast(pa.binary())
 
     def _fold(self, word: Column, ranks: Column) -> Column:
         """Merge a word's lowest-ranked pair until none is left, and return its cells.
@@ -175,22 +183,20 @@ class BytePairCodec:
         def step(cells: Column, _: Column) -> Column:
             def merge(least: Column) -> Column:
                 at = F.shiftright(least, self._bits).bitwiseAND(LONGEST_FOLDED_WORD - 1).cast("int")
-                return F.when(least < unranked, _let(at, lambda index: merged(cells, least, index))).otherwise(cells)
+                return F.when(least < unranked, let(at, lambda index: merged(cells, least, index))).otherwise(cells)
 
-            return _let(F.array_min(cells), merge)
+            return let(F.array_min(cells), merge)
 
         cells = F.transform(word, lambda token, i: cell(token.cast("long"), F.get(word, i + 1), i))
         return F.when(F.size(word) <= LONGEST_FOLDED_WORD, F.aggregate(word, cells, step)).otherwise(word)
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large literal. It reaches Spark as one JSON text, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
+def _literal(spark: SparkSession, elements: pa.Array) -> Column:
+    """A large literal array, as the only value of a local table.
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, in which the value is computed once: the last step of a fold over nothing."""
-    return F.aggregate(F.array(), value, lambda same, _: same, body)
+    Spark puts it into the tasks like any literal, but leaves it out of the text of the plan, which the session keeps.
+    """
+    return spark.createDataFrame(pa.table({"value": as_lists(elements, [0, len(elements)])})).scalar()
 
 
 def _byte_tokens(words: pa.BinaryArray, ranks: Mapping[bytes, int], unreachable: list[bytes]) -> pa.ListArray:

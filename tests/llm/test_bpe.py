@@ -47,6 +47,12 @@ def test_the_job_equals_the_library(spark, sample_dir, library):
     assert result == {doc_id: expected(text) for doc_id, text in sample_texts(sample_dir).items()}
 
 
+def test_the_rank_map_stays_out_of_the_text_of_the_plan(spark, codec, capsys):
+    codec.encode(documents(spark, ["a"]), packed=True).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(plan) < 30_000 and "Exchange" not in plan
+
+
 def test_ties_ranks_out_of_order_and_tokens_that_no_merge_reaches(spark):
     tokens = [bytes([byte]) for byte in range(256)] + [b"abc", b"aa", b"bc", b"aaaa", b"ab", b"cca", b"aab", b"cb"]
     ranks, random = {token: rank for rank, token in enumerate(tokens)}, Random(0)
