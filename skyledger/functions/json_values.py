@@ -2,14 +2,24 @@
 
 Left to itself, ``from_json`` ignores text after the first value, and reads a number or an object into a string field.
 :class:`JsonObject` closes both gaps without leaving the JVM. Sound texts are parsed once and skimmed once; only
-doubtful ones are parsed again.
+doubtful ones are parsed again. The parser's limits on the size of strings, numbers, nesting and names are lifted, so no
+record is refused for being large.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'faulty')"
+NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
+_OPTIONS = f"map({', '.join(f'{name!r}, {value!r}' for name, value in (_STRICT | NO_LIMITS).items())})"
+
+# No option lifts the limit on a member's name. So well-formed names from this length on, which no member of interest
+# has, are made empty. The pattern also consumes every other string, and gives it back as its two groups.
+_LONG_NAME = 10_000
+_CHARACTER = r"""[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}"""
+_STRINGS = rf""""(?:(?:{_CHARACTER}){{{_LONG_NAME},}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))("?)"""
 
 # What a string field may hold when the member was a number, even one beyond doubles, a boolean, an object or an array.
 _MAY_NOT_BE_A_STRING = r'\A([{\[]|(true|false|-?[0-9][-+.0-9eE]*|"?-?Infinity"?)\z)'
@@ -33,14 +43,17 @@ class JsonObject:
     def read(self, result: str) -> str:
         """Parse the text once and evaluate ``result`` on it."""
         fields = f"content struct<{self.members}>, complete boolean, faulty string"
-        return f"transform(array({_parsed(self._wrapped(), fields)}), parsed -> {result})[0]"
+        shortened = f"""regexp_replace({self.column}, r'{_STRINGS}', '"$1$2')"""
+        text = f"if(octet_length({self.column}) > {_LONG_NAME}, {shortened}, {self.column})"
+        return _let("json_text", text, _let("parsed", _parsed(_wrapped("json_text"), fields), result))
 
     def is_object(self) -> str:
         """Whether the text is one well-formed object and nothing else."""
         # After a value, an object allows only a comma or a brace, and an array of one element only a bracket.
-        is_alone = f"json_array_length(concat('[', {self.column}, ']')) = 1"
-        # A parse that reads no member can fail on syntax only.
-        is_well_formed = f"parsed.faulty IS NULL OR {_parsed('parsed.faulty', 'complete boolean')}.complete"
+        listed = "concat('[', json_text, ']')"
+        # The quick way to tell has the parser's usual limits, beyond which it gives null.
+        is_alone = f"coalesce(json_array_length({listed}) = 1, {_is_complete(_wrapped(listed))})"
+        is_well_formed = f"parsed.faulty IS NULL OR {_is_complete('parsed.faulty')}"
         return f"((parsed.complete AND parsed.content IS NOT NULL AND {is_alone} AND ({is_well_formed})) IS TRUE)"
 
     def numbers_fit(self) -> str:
@@ -58,15 +71,25 @@ class JsonObject:
     def is_other_than_string(self, path: str) -> str:
         """Whether a member that is declared a string holds a value of another type."""
         # This puts a space at the start of every member that is a string, and otherwise only between tokens.
-        marked = rf"""regexp_replace({self.column}, r':\s*+"', '$0 ')"""
+        marked = r"""regexp_replace(json_text, r':\s*+"', '$0 ')"""
         *outer, name = path.split(".")
         fields = "".join(f"{step}: struct<" for step in outer) + f"{name}: string" + ">" * len(outer)
         is_unmarked = f"NOT startswith({_parsed(marked, f'struct<{fields}>')}.{path}, ' ')"
         return f"(({self.member(path)} RLIKE r'{_MAY_NOT_BE_A_STRING}') IS TRUE AND ({is_unmarked}) IS TRUE)"
 
-    def _wrapped(self) -> str:
-        """The text as a member of an object. If it is cut or broken, the parser doesn't get to ``complete``."""
-        return f"""concat('{{"content":', {self.column}, ',"complete":true}}')"""
+
+def _let(name: str, value: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _wrapped(text: str) -> str:
+    """A text as a member of an object. If it is cut or broken, the parser doesn't get to ``complete``."""
+    return f"""concat('{{"content":', {text}, ',"complete":true}}')"""
+
+
+def _is_complete(wrapped: str) -> str:
+    """A parse that reads no member, and so can fail on syntax only."""
+    return f"{_parsed(wrapped, 'complete boolean')}.complete"
 
 
 def _parsed(text: str, schema: str) -> str:
