@@ -19,21 +19,28 @@ _TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint, so that they can be read many times."""
+    """Compute ``rows`` once, so that they can be read many times.
+
+    They go to a reliable checkpoint, or within :func:`temporary_tables` to a table that is removed with the others.
+    """
+    if _TEMPORARY_FOLDER.get():
+        return pin_as_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def pin_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Like :func:`pin`, for loops that join a result with itself.
+def pin_as_table(
+    rows: DataFrame, compression: str | None = None, partition_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Like :func:`pin`, for loops that join a result with itself. ``reader`` is another session to read it in.
 
     A checkpoint inherits its plan's size estimate, which such a loop squares on every pass until planning stalls.
     A written table starts again from its real size. It stays unless it is made within :func:`temporary_tables`.
     """
     parent = _TEMPORARY_FOLDER.get()
     folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, compression=compression, partitionBy=partition_by)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

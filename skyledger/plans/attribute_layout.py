@@ -11,6 +11,7 @@ from skyledger.formats.changes import images, rows_of
 from skyledger.model import AIRCRAFT, BOOKING, CLIENT, FLIGHT, MUTABLE_ENTITIES, POSITION
 from skyledger.operators.frames import pin
 from skyledger.operators.ordered import in_order, row_number
+from skyledger.sources.attribute_tables import AttributeTables
 from skyledger.sources.store import Replace, Store, Version, Writes
 from skyledger.sources.tables import Tables, published_table
 
@@ -27,7 +28,7 @@ def split_attribute_histories(spark: SparkSession, data_dir: str, output: str |
         surviving = pin(attributes.surviving_changes(logged))
         live = {entity: rows_of(surviving.where("is_last"), entity) for entity in MUTABLE_ENTITIES}
         anchors = {name: Replace(rows) for name, rows in layout.anchor_tables(live).items()}
-        return anchors | stored.split(attributes.versions_of_changes(surviving), layout.table_name(), layout.TABLES)
+        return anchors | AttributeTables(stored).created(attributes.versions_of_changes(surviving), surviving.count())
 
     stored = Store(spark, output).publish(f"attribute tables of {tables.fingerprint('cdc_log')}", convert)
     return published_table(stored, "attribute_history").select(*POSITION, *layout.COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._made = spark._jvm, set()
 
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -33,6 +34,18 @@ class Folder:
         """The folder with its scheme and escaped, for libraries that don't know Hadoop's default file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    def names(self, name: str) -> list[str]:
+        """What a subfolder holds; nothing if there is no such folder."""
+        return [own.getPath().getName() for own in self._files.listStatus(self._child(name))] if name in self else []
+
+    def has_rows(self, name: str) -> bool:
+        """Whether a Parquet folder that Spark wrote has rows. For none it writes no subfolder, and at most one file."""
+        children = self._files.listStatus(self._child(name))
+        return any(
+            child.isDirectory() or child.getPath().getName().endswith(".parquet") and self._row_count(child) > 0
+            for child in children
+        )
+
     def size(self, name: str) -> int:
         """The bytes of all files under a name."""
         return self._files.getContentSummary(self._child(name)).getLength()
@@ -67,6 +80,22 @@ class Folder:
         if new_name in self or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
+    def fresh(self, prefix: str = "") -> str:
+        """A name that nothing has, for something that may later be discarded."""
+        self._made.add(name := f"{prefix}{uuid.uuid4().hex}")
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove what lies under a name that :meth:`fresh` has given. Nothing else can be removed."""
+        self._made.remove(name)
+        self._files.delete(self._child(name), True)
+
+    def _row_count(self, status) -> int:
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromStatus(status, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount()
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -4,20 +4,21 @@ Plain Parquet has no transactions, yet deleting a flight touches several tables,
 every write goes to a new *part* folder, and a version exists only once a small manifest that lists its parts does::
 
     output/
-        booking/000000-3f9c1a2b/        parts: ordinary Parquet folders, never changed or removed
+        booking/000000-3f9c1a2b/        parts: ordinary Parquet folders, never changed
         changes/000000-8d41e07c/
         _versions/0000000000.json
 
 Each version has a label, and a label is published at most once, which makes reruns and replayed micro-batches
-harmless. A folder has one writer at a time, and any number of readers.
+harmless. A folder has one writer at a time, and any number of readers. Publishing takes no longer for the
+thousandth version than for the second: a write without rows leaves no part, and a manifest lists only recent parts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -34,6 +35,9 @@ REMOVED = "_removed"
 # Where a log's part waits until its version is certain.
 _STAGING = "_staging"
 
+# The most parts of a growing table that one manifest lists. For those before them it names an earlier version.
+PARTS_PER_MANIFEST = 32
+
 
 class ConflictError(ValueError):
     """An output folder was written for other input, or under other rules, than a job now brings."""
@@ -77,13 +81,23 @@ class Upsert:
 
 @dataclass(frozen=True)
 class Stored:
-    """A table whose parts are written. With a ``key``, the first part is a snapshot and the others are changes."""
+    """A table whose parts are written.
+
+    Attributes:
+        parts: Its last parts. Those before them are the table's parts in the version ``earlier``.
+        written: The part with the rows that this version wrote.
+        key: If there is one, the very first part is a snapshot and the others are changes.
+        buckets: If not 0, the table is hashed into so many buckets, and each part is one of them.
+    """
 
     schema: str
     parts: list[str]
     written: str | None = None
     key: list[str] = field(default_factory=list)
     change_bytes: int = 0
+    snapshot_bytes: int = 0
+    earlier: int | None = None
+    buckets: int = 0
 
 
 Write = Append | AppendToLog | Replace | Upsert | Stored
@@ -111,36 +125,62 @@ class Version:
     def table(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A whole table. If it doesn't exist yet and ``like`` is given, no rows with the columns of ``like``."""
         if name in self:
-            return self._content(self._tables[name])
+            return self._content(self._tables[name], self.parts(name))
         if like is None:
             raise KeyError(f"version {self.number} of {self.folder} has no table {name}, only {self.names}")
         return like.limit(0)
 
     def parts(self, name: str) -> list[str]:
         """The folders that make up a table, relative to the output folder."""
-        return list(self._tables[name].parts)
+        table = self._tables[name]
+        parts = deque(table.parts)
+        while table.earlier is not None:
+            table = Store(self.spark, self.folder).version(table.earlier)._tables[name]
+            parts.extendleft(reversed(table.parts))
+        return list(parts)
 
     def written(self, name: str) -> DataFrame:
         """The rows that this version wrote to a table. Upserted rows come with their ``REMOVED`` column."""
         table = self._tables[name]
         return self._read(table, [table.written] if table.written else []).drop("_version")
 
-    def split(self, rows: DataFrame, table: Column, names: Iterable[str]) -> Writes:
-        """Write rows in one pass as the next content of several tables, each row for the ``table`` that it names."""
-        part = self._new_part("split")
-        rows.withColumn("for", table).write.partitionBy("for").parquet(f"{self.folder}/{part}")
-        files, parts = Folder(self.spark, self.folder), {name: f"{part}/for={name}" for name in names}
-        return {name: Stored(_schema_of(rows), [own] if own in files else []) for name, own in parts.items()}
+    def buckets(self, name: str) -> int:
+        """The number of a table's buckets; 0 if it has none or doesn't exist."""
+        return self._tables[name].buckets if name in self else 0
+
+    def in_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets of a table."""
+        return self._read(self._tables[name], [part for part in self.parts(name) if _bucket_of(part) in buckets])
 
-    def _new_part(self, name: str) -> str:
-        return f"{name}/{self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def split(
+        self, rows: DataFrame, table: Column, bucket: Column, buckets: int, places: Collection[tuple[str, int]]
+    ) -> Writes:
+        """Write rows in one pass as the next content of some buckets of some tables, whose other buckets stay.
 
-    def _content(self, table: Stored) -> DataFrame:
+        Each row goes to the ``table`` and the ``bucket`` that it names, which must be among the ``places``.
+        """
+        files, replaced, writes = Folder(self.spark, self.folder), defaultdict(set), {}
+        folder = files.fresh(self._part_prefix("split"))
+        placed = rows.withColumns({"for": table, "bucket": bucket}).hint("rebalance", "for", "bucket")
+        placed.write.partitionBy("for", "bucket").parquet(f"{self.folder}/{folder}")
+        for name, number in places:
+            replaced[name].add(number)
+        for name, numbers in replaced.items():
+            old = self.parts(name) if len(numbers) < buckets else []
+            new = [f"{folder}/for={name}/{own}" for own in files.names(f"{folder}/for={name}")]
+            parts = [part for part in old if _bucket_of(part) not in numbers] + sorted(new)
+            writes[name] = Stored(_schema_of(rows), parts, buckets=buckets)
+        return writes
+
+    def _part_prefix(self, name: str) -> str:
+        return f"{name}/{self.number + 1:06d}-"
+
+    def _content(self, table: Stored, parts: Sequence[str]) -> DataFrame:
         if not table.key:
-            return self._read(table, table.parts)
-        rows = self._read(table, table.parts[:1])
-        if table.parts[1:]:
-            changes = self._read(table, table.parts[1:])
+            return self._read(table, parts)
+        rows = self._read(table, parts[:1])
+        if parts[1:]:
+            changes = self._read(table, parts[1:])
             rows = latest(changes, table.key, ["_version"]).unionByName(rows.join(changes, table.key, "left_anti"))
         return rows.where(~F.col(REMOVED)).drop(REMOVED, "_version")
 
@@ -162,6 +202,9 @@ class Store:
         self._files = Folder(spark, self.folder)
         self._manifests = Folder(spark, f"{self.folder}/_versions")
         self._newest = -1
+        # The parts that this object has upserted, by table, and those that a snapshot has replaced in some version.
+        self._upserted: dict[str, list[str]] = defaultdict(list)
+        self._superseded: deque[tuple[int, list[str]]] = deque()
 
     def current(self) -> Version:
         """The newest complete version. It is found by galloping on from the last one seen, and not by a listing."""
@@ -182,8 +225,12 @@ class Store:
         return Version(self.spark, self.folder, number, manifest["terms"], tables)
 
     def publish(
-        self, label: str, build: Callable[[Version], Writes], terms: Mapping[str, str] | None = None
-    ) -> Version:
+        self,
+        label: str,
+        build: Callable[[Version], Writes],
+        terms: Mapping[str, str] | None = None,
+        if_changed: bool = False,
+    ) -> Version | None:
         """Publish what ``build`` makes of the current version, unless ``label`` has been published before.
 
         Returns the version that carries the label. If a write fails, readers keep seeing the version before it.
@@ -191,6 +238,7 @@ class Store:
 
         Args:
             terms: Facts to which the folder is bound from now on, such as the input that it was loaded from.
+            if_changed: If the writes add no row and no table, publish nothing and return None.
 
         Raises:
             ConflictError: If an earlier version has bound one of the terms to another value.
@@ -211,6 +259,8 @@ class Store:
             writes = build(before)
             written = at_once(self.spark, *[partial(self._write, before, *named) for named in writes.items()])
         tables = {name: replace(table, written=None) for name, table in before._tables.items()}
+        if if_changed and written == [tables.get(name) for name in writes]:
+            return None
         tables.update(zip(writes, written))
 
         if self.version(number):
@@ -223,15 +273,29 @@ class Store:
         }
         self._manifests.create_text(f"{number}.decided", json.dumps(manifest, indent=1))
         self._reveal(number)
+        for name in [name for name, write in writes.items() if isinstance(write, Upsert) and tables[name].written]:
+            self._note_upsert(name, tables[name], number)
         return Version(self.spark, self.folder, number, manifest["terms"], tables)
 
+    def tidy(self, keep_versions: int) -> None:
+        """Remove the parts that this object has upserted and that none of the newest versions needs."""
+        while self._superseded and self._superseded[0][0] <= self.current().number - max(keep_versions, 1):
+            for part in self._superseded.popleft()[1]:
+                self._files.discard(part)
+
+    def _note_upsert(self, name: str, table: Stored, number: int) -> None:
+        self._upserted[name].append(table.written)
+        if table.written not in table.parts:
+            self._superseded.append((number, self._upserted[name]))
+            self._upserted[name] = list(table.parts)
+
     def _reveal(self, number: int) -> None:
         """Show a version that has been decided, if there is one. After a stop, the next writer takes this up again."""
         decided = f"{number}.decided"
         if decided not in self._manifests:
             return
         manifest = json.loads(self._manifests.read_text(decided))
-        for part in manifest["staged"]:
+        for part in filter(None, manifest["staged"]):
             if part not in self._files:
                 self._files.move(f"{_STAGING}/{part}", part)
         if _label_name(manifest["label"]) not in self._manifests:
@@ -242,33 +306,47 @@ class Store:
         """Write one table's new part."""
         if isinstance(write, Stored):
             return write
-        schema, part = _schema_of(write.rows), before._new_part(name)
+        schema = _schema_of(write.rows)
         old = Stored(schema, []) if isinstance(write, Replace) else before._tables.get(name, Stored(schema, []))
         if old.schema != schema:
             raise ConflictError(f"table {name} in {self.folder} has the columns ({old.schema}), not ({schema})")
-        table = replace(old, parts=[*old.parts, part], written=part)
+        part = self._write_part(before, name, write)
+        table = replace(old, written=part, key=list(write.key) if isinstance(write, Upsert) else old.key)
+        if part is None:
+            return table
 
+        if isinstance(write, Upsert) and old.parts:
+            snapshot_bytes = old.snapshot_bytes or self._files.size(before.parts(name)[0])
+            if old.change_bytes > snapshot_bytes:
+                return self._with_new_snapshot(before, name, table)
+            change_bytes = old.change_bytes + self._files.size(part)
+            table = replace(table, snapshot_bytes=snapshot_bytes, change_bytes=change_bytes)
+        if len(old.parts) >= PARTS_PER_MANIFEST:
+            return replace(table, parts=[part], earlier=before.number)
+        return replace(table, parts=[*old.parts, part])
+
+    def _write_part(self, before: Version, name: str, write: Write) -> str | None:
+        rows, staging = write.rows, f"{_STAGING}/" if isinstance(write, AppendToLog) else ""
         if isinstance(write, Upsert):
-            return self._upsert(before, name, replace(table, key=list(write.key)), write.rows)
-        if isinstance(write, AppendToLog):
-            # The folders are named after a copy of the column, so that each file is complete on its own.
-            by_topic = write.rows.withColumn("for", F.col("topic")).write.partitionBy("for")
-            by_topic.parquet(f"{self.folder}/{_STAGING}/{part}")
-        else:
-            write.rows.write.parquet(f"{self.folder}/{part}")
-        return table
-
-    def _upsert(self, before: Version, name: str, table: Stored, rows: DataFrame) -> Stored:
-        changes = rows.withColumn("_version", F.lit(before.number + 1))
-        changes.sortWithinPartitions(*table.key).write.parquet(f"{self.folder}/{table.written}")
-        if len(table.parts) == 1:
-            return table
-        if table.change_bytes <= self._files.size(table.parts[0]):
-            return replace(table, change_bytes=table.change_bytes + self._files.size(table.written))
-        snapshot = before._new_part(name)
-        by_key = before._content(table).repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-        by_key.write.parquet(f"{self.folder}/{snapshot}")
-        return replace(table, parts=[snapshot], change_bytes=0)
+            rows = rows.withColumn("_version", F.lit(before.number + 1)).sortWithinPartitions(*write.key)
+        # A log's folders are named after a copy of the topic, so that each file is complete on its own.
+        writer = rows.withColumn("for", F.col("topic")).write.partitionBy("for") if staging else rows.write
+        place = self._files.fresh(staging + before._part_prefix(name))
+        writer.parquet(f"{self.folder}/{place}")
+        if self._files.has_rows(place):
+            return place.removeprefix(staging)
+        self._files.discard(place)
+        return None
+
+    def _with_new_snapshot(self, before: Version, name: str, table: Stored) -> Stored:
+        snapshot = self._files.fresh(before._part_prefix(name))
+        rows = before._content(table, [*before.parts(name), table.written])
+        rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key).write.parquet(f"{self.folder}/{snapshot}")
+        return Stored(table.schema, [snapshot], table.written, table.key)
+
+
+def _bucket_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
 
 
 def _schema_of(rows: DataFrame) -> str:

@@ -9,7 +9,9 @@ from skyledger.model import BOOKING
 from skyledger.plans import commands, histories, reports, streams
 from skyledger.sources.store import ConflictError, Store
 from skyledger.sources.tables import FEED_SCHEMA, Tables
+from tests.cases import MAY_1
 from tests.support.records import captured
+from tests.support.streams import watch_reads
 from tests.support.tables import add_file, at, tuples, write_tables
 
 NOON = datetime(2024, 1, 2, 12)
@@ -129,6 +131,32 @@ def test_a_second_delete_leaves_the_files_of_untouched_attribute_tables_alone(sp
     assert history_owners(spark, tmp_path) == [(None, 1), (1, None), (2, 1)]
 
 
+def test_deleting_one_booking_or_flight_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    flights = [(flight, MAY_1, "AAA", "BBB", 1) for flight in range(1, 41)]
+    bookings = [(flight, client, client, "new") for flight, *_ in flights for client in (1, 2)]
+    history = [(name, *booking[:2], at()) for booking in bookings for name in ("seat_number", "state")]
+    history += [("datetime", flight, None, at()) for flight, *_ in flights] + [("email", None, 1, at())]
+    folder = write_tables(tmp_path / "input", flight=flights, booking=bookings, attribute_history=history)
+    commands.delete_bookings(spark, folder, tmp_path / "output")
+    store, read = Store(spark, tmp_path / "output"), watch_reads(monkeypatch)
+
+    def rewritten_by(job, command, seq):
+        before = store.current()
+        add_file(folder, "command_queue", queue(command, first_seq=seq))
+        job(spark, folder, store.folder)
+        new = [set(store.current().parts(name)) - set(before.parts(name)) for name in attributes.TABLES]
+        return sorted(part.split("for=")[1].split("/")[0] for part in set().union(*new))
+
+    of_bookings = ["booking_seat_number", "booking_state"]
+    assert len(store.current().parts("booking_state")) == 8
+    assert rewritten_by(commands.delete_bookings, seat("delete_booking", 2), 1) == of_bookings
+    deletion = ("delete_flight", {"flight_id": 1})
+    assert rewritten_by(commands.delete_flights_cascade, deletion, 2) == [*of_bookings, "flight_datetime"]
+    assert len({part.split("bucket=")[1] for part in read if "bucket=" in part}) == 1
+    left = Tables(spark, store.folder)["attribute_history"].select(*attributes.COLUMNS[:4])
+    assert set(tuples(left)) == {version for version in history if version[1] != 1}
+
+
 def test_whole_queue_jobs_with_other_side_effects_refuse_to_share_a_folder(spark, airline, tmp_path):
     folder = airline(command_queue=queue(seat("update_booking_seat", 1, 2)))
     applied = tuples(commands.apply_commands_in_order(spark, folder, tmp_path))

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from skyledger.operators.frames import pin_as_table
+from skyledger.operators.frames import pin, pin_as_table
 from skyledger.session import at_once
+from skyledger.sources import store as store_module
 from skyledger.sources.files import escape_glob
 from skyledger.sources.store import REMOVED, Append, AppendToLog, ConflictError, Replace, Store, Upsert
 from tests.support.tables import tuples
@@ -31,13 +32,13 @@ def test_a_label_is_published_once(spark, store):
 
 @pytest.mark.parametrize("fails", [False, True])
 def test_tables_pinned_for_a_version_are_removed_and_no_others(spark, store, fails):
-    def pinned():
-        table = pin_as_table(spark.range(2))
+    def pinned(how=pin_as_table):
+        table = how(spark.range(2))
         files.append(Path(table.inputFiles()[0].removeprefix("file:")))
         return table
 
     def build(_):
-        rows = earlier.union(pinned()).union(*at_once(spark, pinned))
+        rows = earlier.union(pinned(pin)).union(*at_once(spark, pinned))
         if fails:
             raise InterruptedError
         return {"rows": Replace(rows)}
@@ -90,6 +91,18 @@ def test_a_new_snapshot_changes_no_table_and_appended_parts_are_never_rewritten(
     assert Store(spark, store.folder).current().number == 9
 
 
+def test_manifests_stay_small_and_writes_without_rows_leave_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MANIFEST", 3)
+    nothing = spark.range(5).where("id < rand() - 1")
+    for batch in range(8):
+        store.publish(f"{batch}", lambda _, n=batch: {"log": Append(spark.range(n, n + 1)), "rare": Append(nothing)})
+
+    assert store.publish("idle", lambda _: {"log": Append(nothing)}, if_changed=True) is None
+    assert tuples(store.current().table("log")) == [(batch,) for batch in range(8)]
+    assert tuples(store.current().table("rare")) == list(Path(store.folder, "rare").iterdir()) == []
+    assert max(file.read_text().count("log/") for file in Path(store.folder, "_versions").glob("*.json")) == 4
+
+
 def test_a_log_shows_nothing_of_a_failed_version_and_all_of_a_decided_one(spark, store, monkeypatch):
     def visible():
         return tuples(spark.read.option("recursiveFileLookup", True).parquet(escape_glob(f"{store.folder}/log")))
