@@ -10,27 +10,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import lookups
 from skyledger.commands import serial, side_effects
 from skyledger.commands.database import Database, apply_queue
 from skyledger.formats.changes import stack
-from skyledger.formats.messages import BOOKINGS, CLIENTS, FLIGHTS, TOPICS, is_on
+from skyledger.formats.messages import BOOKINGS, CLIENTS, TOPICS, Topic
 from skyledger.loading import publishing
 from skyledger.model import AIRCRAFT, CLIENT, ENTITIES, MUTABLE_ENTITIES, POSITION, SEPARATOR, stacked_values
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import narrowed
+from skyledger.session import shuffle_partitions
 from skyledger.sources.store import Store, Version, Writes
 from skyledger.sources.tables import LOGS, Tables
-from skyledger.streaming import alerts, capture, events, messages, positions
-from skyledger.streaming.alerts import ALERTS, Bursts
+from skyledger.streaming import capture, departures, events, ledger, messages, positions
+from skyledger.streaming.bursts import ALERTS, Bursts
 from skyledger.streaming.follow import CATCH_UP, Follower, Step, StreamOptions
 from skyledger.streaming.messages import DELIVERED
+from skyledger.streaming.polls import Inbox
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+_SHARDS = "the number of shards of the open windows"
+
 # The position of the record that a republished one came from.
 _SOURCE = ("source_topic AS topic", "partition_no", "offset_no")
 
@@ -41,7 +45,7 @@ def cdc_history_ingest(
     """Follow the capture log and keep the histories of clients, flights and bookings current."""
     run = _Run(spark, data_dir, output, options)
     names = {entity: capture.history_table(entity) for entity in MUTABLE_ENTITIES}
-    stored = run.follow("cdc_log", capture.extend_histories, feeds=[*names.values()])
+    stored = run.follow(capture.classified_records(run.stream("cdc_log")), capture.extend_histories, [*names.values()])
     histories = stack({entity: stored.table(name) for entity, name in names.items()})
     return histories.select(*POSITION, "entity", "entity_key", "op", "changed_at", *stacked_values(MUTABLE_ENTITIES))
 
@@ -73,7 +77,8 @@ def cdc_to_event_log(
 ) -> DataFrame:
     """Bridge the two logs during a migration, by republishing captured changes as delimited events."""
     run = _Run(spark, data_dir, output, options)
-    published = run.follow("cdc_log", capture.bridge_to_events, feeds=["event_log"]).table("event_log")
+    classified = capture.classified_records(run.stream("cdc_log"))
+    published = run.follow(classified, capture.bridge_to_events, feeds=["event_log"]).table("event_log")
     return published.selectExpr(*_SOURCE, "topic AS out_topic", "record_ts", "record_key", "record_value")
 
 
@@ -98,10 +103,33 @@ def live_flight_occupancy(
 ) -> DataFrame:
     """Keep every flight's occupancy current from the captured changes of bookings, flights and aircraft."""
     run = _Run(spark, data_dir, output, options)
-    changes = capture.last_seating_changes(run.stream("cdc_log"))
+    changes = capture.seating(run.stream("cdc_log"))
     return run.keep(changes, capture.track_occupancy, feeds=["occupancy"]).table("occupancy")
 
 
+def long_running_consumer(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: StreamOptions = CATCH_UP,
+    *,
+    days_per_poll: int = 60,
+) -> DataFrame:
+    """Follow the capture log at a steady cost per poll, keeping every key's state and a ledger of each day of arrival.
+
+    The ledger has each entity's changes of the day, and its present and deleted keys when the day closes. The log's
+    files are polled in order of arrival, ``days_per_poll`` days at a time. Pass 0 if they come in that order anyway, as
+    another source must.
+    """
+    run = _Run(spark, data_dir, output, options)
+    feeds = [ledger.LEDGER, *map(events.state_table, ENTITIES)]
+    if options.source is not None or not days_per_poll:
+        return run.follow(ledger.daily_changes(run.stream("cdc_log")), ledger.close_days, feeds).table(ledger.LEDGER)
+    inbox = Inbox(run.store, days_per_poll)
+    consumer = Follower(ledger.daily_changes(inbox.stream()), ledger.close_days, feeds)
+    return inbox.feed(consumer, run.tables.stream("cdc_log"), options).table(ledger.LEDGER)
+
+
 def event_log_fold(
     spark: SparkSession, data_dir: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
@@ -118,8 +146,8 @@ def stream_client_state(
 ) -> DataFrame:
     """Keep each client's values, status and per-attribute change times current from the event log."""
     run = _Run(spark, data_dir, output, options)
-    step = partial(events.track_change_times, entity=CLIENT)
-    return events.tracked_state(run.follow("event_log", step, feeds=["state"], only=F.col("topic") == CLIENT.name))
+    changed = events.fold_with_versions(run.stream("event_log"), [CLIENT], timed=CLIENT.mutable)
+    return run.keep(changed, partial(events.store_change_times, entity=CLIENT), feeds=["state"]).table("state")
 
 
 def json_stream_scan(
@@ -127,7 +155,8 @@ def json_stream_scan(
 ) -> DataFrame:
     """Read the JSON topics as typed streams and pass every message on."""
     run = _Run(spark, data_dir, output, options)
-    return run.follow("json_log", messages.deliver_all, feeds=[DELIVERED]).table(DELIVERED)
+    decoded = messages.decoded_records(run.stream("json_log"))
+    return run.follow(decoded, messages.deliver_all, feeds=[DELIVERED]).table(DELIVERED)
 
 
 def stream_key_trace(
@@ -136,7 +165,7 @@ def stream_key_trace(
     """Pass on every message of the requested clients, with its record time."""
     run = _Run(spark, data_dir, output, options)
     step = partial(messages.deliver_watched, watched=run.tables.requests("client", "client_id"))
-    traced = run.follow("json_log", step, feeds=[DELIVERED], only=is_on(CLIENTS)).table(DELIVERED)
+    traced = run.follow(messages.matching_messages(run.stream("json_log"), CLIENTS), step, [DELIVERED]).table(DELIVERED)
     return traced.selectExpr("partition_no", "offset_no", "record_ts", "client_id AS id", *CLIENTS.members, "op")
 
 
@@ -150,8 +179,8 @@ def stream_prefix_filter(
 ) -> DataFrame:
     """Pass on the client messages whose first name starts with a given letter."""
     run = _Run(spark, data_dir, output, options)
-    step = partial(messages.deliver_matching, topic=CLIENTS, condition=F.col("firstname").startswith(prefix))
-    matching = run.follow("json_log", step, feeds=[DELIVERED], only=is_on(CLIENTS)).table(DELIVERED)
+    wanted = messages.matching_messages(run.stream("json_log"), CLIENTS, F.col("firstname").startswith(prefix))
+    matching = run.follow(wanted, messages.deliver, feeds=[DELIVERED]).table(DELIVERED)
     return matching.selectExpr("partition_no", "offset_no", "client_id AS id", *CLIENTS.members, "op")
 
 
@@ -190,10 +219,11 @@ def client_change_bursts(
     *,
     window_seconds: int = 30,
     threshold: int = 3,
+    shards: int | None = None,
 ) -> DataFrame:
     """Alert on clients with a burst of messages within one window, which stays open for a day."""
     run = _Run(spark, data_dir, output, options)
-    raised = run.alert_on(Bursts(CLIENTS, window_seconds, threshold))
+    raised = run.alert_on(CLIENTS, window_seconds, threshold, shards)
     return raised.withColumnsRenamed({"client_id": "id", **{name: f"last_{name}" for name in CLIENTS.members}})
 
 
@@ -205,9 +235,10 @@ def seat_change_bursts(
     *,
     window_seconds: int = 30,
     threshold: int = 3,
+    shards: int | None = None,
 ) -> DataFrame:
     """Alert on bookings with a burst of messages within one window, which stays open for a day."""
-    return _Run(spark, data_dir, output, options).alert_on(Bursts(BOOKINGS, window_seconds, threshold))
+    return _Run(spark, data_dir, output, options).alert_on(BOOKINGS, window_seconds, threshold, shards)
 
 
 def late_booking_updates(
@@ -215,7 +246,7 @@ def late_booking_updates(
 ) -> DataFrame:
     """Alert on booking updates made at most a day before departure, by the flight's schedule as it then was."""
     run = _Run(spark, data_dir, output, options)
-    stored = run.follow("json_log", alerts.flag_late_updates, feeds=[ALERTS], only=is_on(FLIGHTS, BOOKINGS))
+    stored = run.follow(departures.late_updates(run.stream("json_log")), departures.store_late_updates, feeds=[ALERTS])
     details = ["seat_number", "record_ts", "departure", "diff_ms"]
     return stored.table(ALERTS).select("partition_no", "offset_no", *BOOKINGS.key, *details)
 
@@ -227,7 +258,7 @@ def log_replay_positions(
     run = _Run(spark, data_dir, output, options)
     logs = LOGS if options.source is None else ["source"]
     records = union_all(run.stream(log).withColumn("log_name", F.lit(log)) for log in logs)
-    return run.finish(Follower(records, positions.advance_positions, feeds=["positions"])).table("positions")
+    return run.keep(positions.read_positions(records), positions.store_positions, ["positions"]).table("positions")
 
 
 def stream_apply_commands(
@@ -243,7 +274,7 @@ def stream_apply_commands(
     def apply(commands: DataFrame, stored: Version) -> Writes:
         return Database(run.tables, stored).execute(commands, serial.apply_in_order)
 
-    return run.follow("command_queue", apply, feeds=["changes", "refused"]).table("outcomes")
+    return run.follow(run.stream("command_queue"), apply, feeds=["changes", "refused"]).table("outcomes")
 
 
 def event_sourced_airline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -262,7 +293,8 @@ def event_sourced_airline(spark: SparkSession, data_dir: str, output: str | None
 
     terms = {"the starting database": source.fingerprint(*[entity.table for entity in ENTITIES])}
     writer.publish("starting rows", publish_starting_rows, terms)
-    follower = Follower(Tables(spark, writer.folder).stream("event_log"), events.track_versions, [*names.values()])
+    changed = events.fold_with_versions(Tables(spark, writer.folder).stream("event_log"))
+    follower = Follower(changed, events.store_versions, [*names.values()], has_aggregate=True)
     with follower.running(reader):
         apply_queue(source, writer.folder, None, side_effects.apply_publishable, side_effects.announce_readable_events)
 
@@ -282,21 +314,23 @@ class _Run:
         default_bytes = _BATCH_BYTES_PER_CORE * self.store.spark.sparkContext.defaultParallelism
         return self.tables.stream(name, self.options.files_per_batch, self.options.bytes_per_batch or default_bytes)
 
-    def finish(self, follower: Follower) -> Version:
-        return follower.run(self.store, self.options)
+    def follow(self, stream: DataFrame, step: Step, feeds: Sequence[str]) -> Version:
+        """Run a step on the new rows of a stream."""
+        return Follower(stream, step, feeds).run(self.store, self.options)
 
     def keep(self, changes: DataFrame, step: Step, feeds: Sequence[str]) -> Version:
-        """Run a step on the rows that change in a stateful stream."""
-        return self.finish(Follower(changes, step, feeds, is_stateful=True))
+        """Run a step on the rows that change in a stream with an aggregate."""
+        return Follower(changes, step, feeds, has_aggregate=True).run(self.store, self.options)
 
-    def follow(self, name: str, step: Step, feeds: Sequence[str], only: Column | None = None) -> Version:
-        """Run a step on a log. A filter within the step cannot reach the scan, but the condition ``only`` does."""
-        records = self.stream(name) if only is None else self.stream(name).where(only)
-        return self.finish(Follower(records, step, feeds))
+    def alert_on(self, topic: Topic, window_seconds: int, threshold: int, shards: int | None) -> DataFrame:
+        """Follow a topic's bursts, in as many shards as the first run did: by default one per shuffle partition."""
 
-    def alert_on(self, bursts: Bursts) -> DataFrame:
         def whole_log() -> DataFrame:
             return Tables(self.store.spark, self.tables.folder)["json_log"]
 
-        step = partial(bursts.track, replay=whole_log if self.options.source is None else None)
-        return self.follow("json_log", step, feeds=[ALERTS], only=is_on(bursts.topic)).table(ALERTS)
+        shards = shards or int(self.store.current().terms.get(_SHARDS, shuffle_partitions(self.store.spark)))
+        terms = {_SHARDS: str(shards), "a burst": f"{threshold} messages within {window_seconds} seconds"}
+        bursts = Bursts(topic, window_seconds, threshold, shards)
+        step = partial(bursts.store, replay=whole_log if self.options.source is None else None)
+        follower = Follower(bursts.alerts(self.stream("json_log")), step, [ALERTS], has_aggregate=True, terms=terms)
+        return follower.run(self.store, self.options).table(ALERTS)

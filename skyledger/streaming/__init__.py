@@ -1 +1,8 @@
-"""Continuous jobs. Each is a *step* that turns one micro-batch and the stored tables into the next version's writes."""
+"""Continuous jobs. Each is a stream, whose memory is Spark's state store, and a *step* that stores one batch of it."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the small functions that advance keyed state, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

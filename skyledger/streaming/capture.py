@@ -1,17 +1,15 @@
-"""Steps that follow the capture log."""
+"""Streams and steps that follow the capture log."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.occupancy import capacities, occupancies
 from skyledger.formats import capture, events
 from skyledger.formats.changes import images, rows_of
 from skyledger.formats.records import RECORD, unreadable
 from skyledger.functions.entities import entity_key
+from skyledger.functions.numbers import rounded_ratio
 from skyledger.model import (
     AIRCRAFT,
     BOOKING,
@@ -19,15 +17,18 @@ from skyledger.model import (
     DELETE,
     ENTITIES,
     FLIGHT,
+    LOG_ORDER,
     MUTABLE_ENTITIES,
     POSITION,
     ROW_KEY,
     Entity,
 )
 from skyledger.operators.frames import pin, union_all
-from skyledger.operators.joins import lookup, narrowed, without
+from skyledger.operators.joins import lookup, without
 from skyledger.sources.store import REMOVED, Append, AppendToLog, Upsert, Version, Writes
-from skyledger.streaming.increments import apart, append_unseen, changed_latest, together, unseen
+from skyledger.streaming.copies import first_arrivals, with_copies_known
+from skyledger.streaming.presence import presence
+from skyledger.streaming.state import changed_latest, side
 
 # The topics of re-keyed changes. Like every topic that is published here, each is kept in a table of its name.
 AIRCRAFT_STREAM, CLIENT_STREAM, CLIENT_TABLE = REKEYED_TOPICS = ("aircraft-stream", "client-stream", "client-table")
@@ -35,23 +36,23 @@ AIRCRAFT_STREAM, CLIENT_STREAM, CLIENT_TABLE = REKEYED_TOPICS = ("aircraft-strea
 # A republished record keeps the partition and offset of its source, and names the source's topic.
 _SOURCE_ORDER = ("offset_no", "partition_no", "source_topic")
 
-# What a flight's occupancy depends on.
-_SEATING = (AIRCRAFT, FLIGHT, BOOKING)
-
 
 def history_table(entity: Entity) -> str:
     """The table in which :func:`extend_histories` keeps an entity's changes."""
     return f"{entity.table}_history"
 
 
-def extend_histories(records: DataFrame, stored: Version) -> Writes:
-    """Append the changes of clients, flights and bookings to one history table each."""
-    logged, rejected = _decode(records)
-    histories = {
-        history_table(entity): rows_of(logged, entity, *POSITION, "record_ts", "op", "changed_at")
-        for entity in MUTABLE_ENTITIES
-    }
-    return append_unseen(stored, quarantine=rejected, **histories)
+def classified_records(records: DataFrame) -> DataFrame:
+    """A stream of all records, with their verdicts and the stacked images of the changes, that knows their copies."""
+    return with_copies_known(records, images(capture.classify(records)))
+
+
+def extend_histories(batch: DataFrame, _: Version) -> Writes:
+    """Append the changes of clients, flights and bookings in :func:`classified_records` to one history table each."""
+    classified, details = first_arrivals(batch), [*POSITION, "record_ts", "op", "changed_at"]
+    logged = capture.accepted(classified)
+    histories = {history_table(entity): Append(rows_of(logged, entity, *details)) for entity in MUTABLE_ENTITIES}
+    return {**histories, "quarantine": Append(capture.rejected(classified))}
 
 
 def last_changes(records: DataFrame) -> DataFrame:
@@ -60,13 +61,16 @@ def last_changes(records: DataFrame) -> DataFrame:
     The state also remembers deletes, so an older change that arrives late can neither overwrite a row nor revive it.
     """
     classified = images(capture.classify(records))
-    return together(_last_of_each_row(capture.accepted(classified), ENTITIES), capture.rejected(classified))
+    logged = capture.accepted(classified).withColumn("entity_key", entity_key(*ENTITIES))
+    changed = changed_latest(logged.drop("record_ts", "changed_at"), ROW_KEY)
+    return with_copies_known(records, capture.rejected(classified), changed=changed)
 
 
-def merge_into_replica(batch: DataFrame, stored: Version) -> Writes:
+def merge_into_replica(batch: DataFrame, _: Version) -> Writes:
     """Upsert a batch of :func:`last_changes` into the five tables, or delete from them."""
-    changed, rejected = apart(batch)
-    return {**_as_upserts(changed, ENTITIES), **append_unseen(stored, quarantine=rejected)}
+    marked = side(batch, "changed").withColumn(REMOVED, F.col("op") == DELETE)
+    tables = {entity.table: Upsert(rows_of(marked, entity, REMOVED), entity.key) for entity in ENTITIES}
+    return {**tables, "quarantine": Append(first_arrivals(batch))}
 
 
 def rekeyed_changes(records: DataFrame) -> DataFrame:
@@ -74,17 +78,16 @@ def rekeyed_changes(records: DataFrame) -> DataFrame:
     clients = _as_flat_json(images(capture.read_changes(records, CLIENT)), CLIENT, CLIENT_TABLE)
     is_wanted = (F.col("verdict") != capture.CHANGE) | F.col("entity").isin(AIRCRAFT.name, CLIENT.name)
     passing = images(capture.classify(records)).where(is_wanted)
-    return together(changed_latest(clients, ["record_key"], _SOURCE_ORDER), passing)
+    return with_copies_known(records, passing, changed=changed_latest(clients, ["record_key"], _SOURCE_ORDER))
 
 
-def republish_by_id(batch: DataFrame, stored: Version) -> Writes:
+def republish_by_id(batch: DataFrame, _: Version) -> Writes:
     """Republish a batch of :func:`rekeyed_changes` as flat JSON under each row's id."""
-    changed, classified = apart(batch)
-    writes = {CLIENT_TABLE: Upsert(changed, ["record_key"])}
+    classified, writes = first_arrivals(batch), {CLIENT_TABLE: Upsert(side(batch, "changed"), ["record_key"])}
     for entity, topic in ((AIRCRAFT, AIRCRAFT_STREAM), (CLIENT, CLIENT_STREAM)):
         records = _as_flat_json(rows_of(capture.accepted(classified), entity, *POSITION, "record_ts"), entity, topic)
-        writes[topic] = Append(unseen(records, stored, topic, _SOURCE_ORDER))
-    return {**writes, **append_unseen(stored, quarantine=capture.rejected(classified))}
+        writes[topic] = Append(records)
+    return {**writes, "quarantine": Append(capture.rejected(classified))}
 
 
 def republished(stored: Version) -> DataFrame:
@@ -94,15 +97,14 @@ def republished(stored: Version) -> DataFrame:
     return records.select("*", F.inline(F.array(F.from_json("record_value", members))))
 
 
-def bridge_to_events(records: DataFrame, stored: Version) -> Writes:
-    """Republish every change as a delimited event on its entity's topic, stamped with the time of the change."""
-    logged, rejected = _decode(records)
-    encoded = events.encode(logged)
+def bridge_to_events(batch: DataFrame, _: Version) -> Writes:
+    """Republish each change in :func:`classified_records` as an event on its entity's topic, with its own time."""
+    classified = first_arrivals(batch)
+    encoded = events.encode(capture.accepted(classified))
     publishable = encoded.where("reason IS NULL").withColumn("record_ts", F.col("changed_at"))
-    published = unseen(_moved(publishable, F.col("entity")), stored, "event_log", _SOURCE_ORDER)
     return {
-        "event_log": AppendToLog(published),
-        **append_unseen(stored, quarantine=rejected.unionByName(unreadable(encoded))),
+        "event_log": AppendToLog(_moved(publishable, F.col("entity"))),
+        "quarantine": Append(capture.rejected(classified).unionByName(unreadable(encoded))),
     }
 
 
@@ -117,50 +119,40 @@ def publish_table(changed: DataFrame, _: Version, entity: Entity, topic: str) ->
     return {"latest": Upsert(changed, entity.key), topic: Append(_as_flat_json(changed, entity, topic))}
 
 
-def last_seating_changes(records: DataFrame) -> DataFrame:
-    """A stateful stream of the last change of every aircraft, flight and booking."""
-    return _last_of_each_row(images(capture.read_changes(records, *_SEATING)), _SEATING)
+def seating(records: DataFrame) -> DataFrame:
+    """A streaming aggregate of the ``last`` change of every aircraft and flight, and of the seats ``booked``."""
+    gains = presence(images(capture.read_changes(records, BOOKING)), [BOOKING], F.lit(0)).results()
+    gains = gains.where("present_keys <> 0").selectExpr("flight_id AS id", f"'{FLIGHT.name}' AS entity", "present_keys")
+    parents = images(capture.read_changes(records, AIRCRAFT, FLIGHT))
+    parents = parents.select("id", "entity", F.struct(*LOG_ORDER, "op", "aircraft_id", "seats").alias("last"))
+    booked = F.coalesce(F.sum("present_keys"), F.lit(0)).alias("booked")
+    return union_all([gains, parents]).groupBy("id", "entity").agg(booked, F.max("last").alias("last"))
 
 
 def track_occupancy(changed: DataFrame, stored: Version) -> Writes:
-    """Keep the ``occupancy`` table current, by counting again the flights that a batch of these changes touches.
+    """Keep the ``occupancy`` table current from a batch of :func:`seating`.
 
-    The counts come from each booking's last change, and not from adding up creates and deletes, which may be lost,
-    late or sent twice. Only the touched flights' rows are read, and all flights only when an aircraft changes.
+    Of what is stored, only the ``fleet`` is read, and the ``flights`` when an aircraft has changed.
     """
-    writes = _as_upserts(changed, _SEATING)
-
-    def live(entity: Entity, keys: DataFrame | None = None) -> DataFrame:
-        rows = writes[entity.table].rows
-        held = stored.table(entity.table, like=rows.drop(REMOVED))
-        held = without(held if keys is None else narrowed(held, keys), rows.select(*entity.key))
-        return rows.where(~F.col(REMOVED)).drop(REMOVED).unionByName(held)
-
-    touched = rows_of(changed, BOOKING).select("flight_id").union(rows_of(changed, FLIGHT).select("id"))
-    refitted = rows_of(changed, AIRCRAFT).selectExpr("id AS aircraft_id")
-    if FLIGHT.table in stored and not refitted.isEmpty():
-        flown = lookup(stored.table(FLIGHT.table), refitted, ["aircraft_id"], "inner", ["id"])
-        touched = touched.union(flown.select("id"))
-    touched = pin(touched.distinct())
-    current = occupancies(live(BOOKING, touched), capacities(live(FLIGHT, touched.toDF("id")), live(AIRCRAFT)))
-    revised = touched.join(current, "flight_id", "left").withColumn(REMOVED, F.col("booked").isNull())
-    return {**writes, "occupancy": Upsert(revised, ["flight_id"])}
-
-
-def _last_of_each_row(logged: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    keyed = logged.withColumn("entity_key", entity_key(*entities))
-    return changed_latest(keyed.drop("record_ts", "changed_at"), ROW_KEY)
-
-
-def _as_upserts(changed: DataFrame, entities: Sequence[Entity]) -> dict[str, Upsert]:
-    marked = changed.withColumn(REMOVED, F.col("op") == DELETE)
-    return {entity.table: Upsert(rows_of(marked, entity, REMOVED), entity.key) for entity in entities}
-
-
-def _decode(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse a batch once, into the stacked images of its changes and its unreadable records."""
-    classified = pin(images(capture.classify(records)))
-    return capture.accepted(classified), capture.rejected(classified)
+    rows = changed.selectExpr("*", "last.*", f"(last.op <> '{DELETE}') IS NOT TRUE AS {REMOVED}")
+    aircraft = rows.where(F.col("entity") == AIRCRAFT.name).selectExpr("id AS aircraft_id", "seats", REMOVED)
+    flights = rows.where(F.col("entity") == FLIGHT.name).selectExpr("id AS flight_id", "aircraft_id", "booked", REMOVED)
+
+    fleet, due = stored.table("fleet", like=aircraft.drop(REMOVED)), flights
+    if not aircraft.isEmpty():
+        refitted, held = aircraft.select("aircraft_id"), stored.table("flights", like=flights.drop(REMOVED))
+        fleet = pin(without(fleet, refitted).union(aircraft.where(~F.col(REMOVED)).drop(REMOVED)))
+        flown = lookup(held, refitted, ["aircraft_id"], "left_semi", ["flight_id"])
+        due = pin(union_all([flights, without(flown, flights.select("flight_id"))]))
+
+    revised = lookup(due, fleet, ["aircraft_id"], "left", ["flight_id"])
+    is_gone = F.expr(f"{REMOVED} IS TRUE OR booked = 0 OR seats IS NULL").alias(REMOVED)
+    ratio = rounded_ratio(F.col("booked"), F.col("seats")).alias("occupancy")
+    return {
+        "fleet": Upsert(aircraft, ["aircraft_id"]),
+        "flights": Upsert(flights, ["flight_id"]),
+        "occupancy": Upsert(revised.select("flight_id", "booked", "seats", ratio, is_gone), ["flight_id"]),
+    }
 
 
 def _as_flat_json(rows: DataFrame, entity: Entity, topic: str) -> DataFrame:

@@ -6,14 +6,14 @@ labelled with the batch's id. A batch that Spark repeats after a stop finds its
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.frames import pin
+from skyledger.operators.frames import pin_as_table, temporary_tables
 from skyledger.session import rows_per_task
 from skyledger.sources.store import Store, Version, Writes
 
@@ -35,6 +35,7 @@ class StreamOptions:
         source: A stream to read in place of the input folder's, such as Kafka topics.
         bytes_per_batch: Else the most bytes of input files. A backlog is worked off in batches of this size, so a stop
             loses the work of one at most. By default it is 256 MB for each core.
+        keep_versions: So many versions stay readable. Files of this run that only older ones need are removed.
     """
 
     interval: str | None = None
@@ -42,9 +43,16 @@ class StreamOptions:
     subscriber: Subscriber | None = None
     source: DataFrame | None = None
     bytes_per_batch: int | None = None
+    keep_versions: int = 100
+
+    @property
+    def trigger(self) -> dict:
+        """The arguments of Spark's trigger."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
 CATCH_UP = StreamOptions()
+EVERY_SECOND = StreamOptions("1 second")
 
 
 @dataclass(frozen=True)
@@ -55,30 +63,31 @@ class Follower:
         stream: Its input.
         step: What it makes of each batch.
         feeds: The tables that hold its result. Their new rows go to the subscriber.
-        is_stateful: Whether the stream is an aggregate, whose batches are the rows that changed in Spark's state.
+        has_aggregate: Whether the stream has an aggregate, whose batches are the rows that changed in Spark's state.
+        terms: The settings on which that state depends, and which a later run must therefore keep.
     """
 
     stream: DataFrame
     step: Step
     feeds: Sequence[str]
-    is_stateful: bool = False
+    has_aggregate: bool = False
+    terms: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start in the background, from where the last run on this store stopped."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            rows = _changed_state(batch) if self.is_stateful else batch
             query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            version = store.publish(f"stream {query_id} batch {batch_id}", lambda stored: self.step(rows, stored))
-            for name in self.feeds if options.subscriber else ():
-                options.subscriber(name, version.written(name), version.number)
+            if version := self._publish(batch, f"stream {query_id} batch {batch_id}", store):
+                for name in self.feeds if options.subscriber else ():
+                    options.subscriber(name, version.written(name), version.number)
+                store.tidy(options.keep_versions)
 
-        trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(handle)
-            .outputMode("update" if self.is_stateful else "append")
+            .outputMode("update" if self.has_aggregate else "append")
             .option("checkpointLocation", f"{store.folder}/_stream")
-            .trigger(**trigger)
+            .trigger(**options.trigger)
             .start()
         )
 
@@ -88,9 +97,9 @@ class Follower:
         return self.stored(store)
 
     @contextmanager
-    def running(self, store: Store, interval: str = "1 second") -> Iterator[StreamingQuery]:
+    def running(self, store: Store, options: StreamOptions = EVERY_SECOND) -> Iterator[StreamingQuery]:
         """Follow the stream while the block runs, and at its end catch up with all that has come and stop."""
-        query = self.start(store, StreamOptions(interval))
+        query = self.start(store, options)
         try:
             yield query
             query.processAllAvailable()
@@ -105,11 +114,11 @@ class Follower:
         nothing = store.spark.createDataFrame([], self.stream.schema)
         return store.publish("empty tables", lambda empty: self.step(nothing, empty))
 
-
-def _changed_state(batch: DataFrame) -> DataFrame:
-    """Read a batch of an aggregate exactly once, even a repeated one, because reading it commits Spark's state.
-
-    The batch has a partition per state store however few rows changed, which would make as many files per table.
-    """
-    rows = pin(batch)
-    return rows.coalesce(rows.count() // rows_per_task(rows.sparkSession) + 1)
+    def _publish(self, batch: DataFrame, label: str, store: Store) -> Version | None:
+        """Store a batch, unless it changes nothing. Even a repeated one is read, as that commits Spark's state."""
+        with temporary_tables(store.spark):
+            # The stream's own session has adaptive execution turned off.
+            rows = pin_as_table(batch, reader=store.spark)
+            # There is a partition per state store however few rows changed, which would make as many files per table.
+            rows = rows.coalesce(rows.count() // rows_per_task(store.spark) + 1)
+            return store.publish(label, lambda stored: self.step(rows, stored), self.terms, if_changed=True)

@@ -1,4 +1,4 @@
-"""Steps that follow the JSON topics: typed streams, filters and latest-value tables."""
+"""Streams and steps that follow the JSON topics: typed streams, filters and latest-value tables."""
 
 from __future__ import annotations
 
@@ -10,41 +10,52 @@ from skyledger.formats.records import readable, slim, unreadable
 from skyledger.model import POSITION
 from skyledger.operators.frames import pin
 from skyledger.operators.joins import lookup
-from skyledger.sources.store import Upsert, Version, Writes
-from skyledger.streaming.increments import apart, append_unseen, changed_latest, together
+from skyledger.sources.store import Append, Upsert, Version, Writes
+from skyledger.streaming.copies import first_arrivals, with_copies_known
+from skyledger.streaming.state import changed_latest, side
 
 # The table of the messages that a job has passed on.
 DELIVERED = "delivered"
 
 
-def deliver_all(records: DataFrame, stored: Version) -> Writes:
-    """Pass on every message once, and set other records aside."""
-    decoded = pin(slim(messages.decode(records)))
-    return append_unseen(stored, delivered=readable(decoded), quarantine=unreadable(decoded))
+def decoded_records(records: DataFrame) -> DataFrame:
+    """A stream of all records, decoded, that knows their copies."""
+    return with_copies_known(records, slim(messages.decode(records)))
 
 
-def deliver_matching(records: DataFrame, stored: Version, topic: Topic, condition: Column) -> Writes:
-    """Pass on the messages of one topic that meet a condition."""
-    return append_unseen(stored, delivered=messages.read_messages(records, topic).where(condition))
+def deliver_all(batch: DataFrame, _: Version) -> Writes:
+    """Pass on every message in a batch of :func:`decoded_records` once, and set other records aside."""
+    decoded = first_arrivals(batch)
+    return {DELIVERED: Append(readable(decoded)), "quarantine": Append(unreadable(decoded))}
 
 
-def deliver_watched(records: DataFrame, stored: Version, watched: DataFrame) -> Writes:
-    """Pass on the messages of the clients whose ``client_id`` is ``watched``."""
-    arrived = pin(messages.read_messages(records, CLIENTS).distinct())
-    traced = lookup(arrived, watched.select(*CLIENTS.key).distinct(), CLIENTS.key, "left_semi", POSITION)
-    return append_unseen(stored, delivered=traced)
+def matching_messages(records: DataFrame, topic: Topic, condition: Column | str = "true") -> DataFrame:
+    """A stream of the messages of one topic that meet a condition, which knows their copies."""
+    on_topic = records.where(messages.is_on(topic))
+    return with_copies_known(on_topic, messages.read_messages(on_topic, topic).where(condition))
+
+
+def deliver(batch: DataFrame, _: Version) -> Writes:
+    """Pass on every message in a batch of :func:`matching_messages` once."""
+    return {DELIVERED: Append(first_arrivals(batch))}
+
+
+def deliver_watched(batch: DataFrame, _: Version, watched: DataFrame) -> Writes:
+    """Like :func:`deliver`, for the clients whose ``client_id`` is ``watched``."""
+    clients = watched.select(*CLIENTS.key).distinct()
+    return {DELIVERED: Append(lookup(pin(first_arrivals(batch)), clients, CLIENTS.key, "left_semi", POSITION))}
 
 
 def topic_tables(records: DataFrame) -> DataFrame:
     """A stateful stream of each key's last message, whatever its op, and of the records that are no message."""
     decoded = messages.decode(records)
-    return together(changed_latest(readable(decoded), ["topic", *BOOKINGS.key]), unreadable(decoded))
+    changed = changed_latest(readable(decoded), ["topic", *BOOKINGS.key])
+    return with_copies_known(records, unreadable(decoded), changed=changed)
 
 
 def store_topic_tables(batch: DataFrame, stored: Version) -> Writes:
     """Upsert a batch of :func:`topic_tables` into one table per topic, which never loses a key."""
-    changed, rejected = apart(batch)
-    writes = append_unseen(stored, quarantine=rejected)
+    changed, writes = side(batch, "changed"), {"quarantine": Append(first_arrivals(batch))}
     for topic in TOPICS:
         writes |= store_latest(changed.where(messages.is_on(topic)), stored, topic)
     return writes

@@ -2,47 +2,57 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model import POSITION
-from skyledger.operators.frames import pin, union_all
-from skyledger.sources.store import Append, Replace, Version, Writes
-from skyledger.streaming.increments import unseen
+from skyledger.sources.store import Upsert, Version, Writes
+from skyledger.streaming.copies import marked, offset_block
+from skyledger.streaming.state import KeyedState, combined
 
 _PARTITION = ("log_name", "topic", "partition_no")
 
-# How the figures of a partition add up, over rows and over batches alike.
+# How the figures of a partition add up over its blocks and over batches.
 _FIGURES = {
-    "row_count": F.sum,
-    "record_count": F.sum,
-    "null_values": F.sum,
-    "first_offset": F.min,
-    "last_offset": F.max,
-    "newest_ts": F.max,
+    "row_count": "sum",
+    "record_count": "sum",
+    "null_values": "sum",
+    "first_offset": "min",
+    "last_offset": "max",
+    "newest_ts": "max",
 }
 
 
-def advance_positions(records: DataFrame, stored: Version) -> Writes:
-    """A step that keeps the ``positions`` table for records with a ``log_name``. Only ``row_count`` counts copies."""
-    identity = ["log_name", *POSITION]
-    arrived = pin(records.groupBy(*identity, "record_ts", F.isnull("record_value").alias("is_null")).count())
-    fresh = arrived.drop("count")
-    if "seen" in stored:
-        fresh = pin(unseen(fresh, stored, "seen", identity))
-    gains = union_all(
-        [
-            arrived.selectExpr(*_PARTITION, "count AS row_count"),
-            fresh.selectExpr(
-                *_PARTITION,
-                "1L AS record_count",
-                "bigint(is_null) AS null_values",
-                "offset_no AS first_offset",
-                "offset_no AS last_offset",
-                "record_ts AS newest_ts",
-            ),
-        ]
-    )
-    figures = gains.unionByName(stored.table("positions", like=gains))
-    positions = figures.groupBy(*_PARTITION).agg(*[combine(name).alias(name) for name, combine in _FIGURES.items()])
-    return {"seen": Append(fresh.drop("is_null")), "positions": Replace(positions)}
+def read_positions(records: DataFrame) -> DataFrame:
+    """A streaming aggregate of each partition's figures, for records with a ``log_name``.
+
+    Only ``row_count`` counts copies. They are told by the bitmap of their block of offsets, which passes on to the
+    aggregate just what a batch adds.
+    """
+    details = ["offset_no", F.isnull("record_value").alias("is_null"), F.unix_micros("record_ts").alias("micros")]
+    blocks = combined(records.select(*_PARTITION, offset_block(), *details), [*_PARTITION, "block"], _summary)
+    gains = KeyedState(blocks, _count_new, ", ".join(f"{name} bigint" for name in _FIGURES)).results()
+    figures = gains.groupBy(*_PARTITION).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _FIGURES.items()])
+    return figures.withColumn("newest_ts", F.timestamp_micros("newest_ts"))
+
+
+def store_positions(changed: DataFrame, _: Version) -> Writes:
+    """Upsert a batch of :func:`read_positions` into ``positions``."""
+    return {"positions": Upsert(changed, _PARTITION)}
+
+
+def _summary(rows: list[tuple[int, bool, int]]) -> list:
+    return [len(rows), max(micros for *_, micros in rows), list({row[:2] for row in rows})]
+
+
+def _count_new(bitmap: str | None, summaries: Iterator[list]) -> tuple[str, list[dict]]:
+    rows, newest, is_null = 0, -math.inf, {}
+    for count, micros, records in summaries:
+        rows, newest = rows + count, max(newest, micros)
+        is_null.update(records)
+    bitmap, known = marked(bitmap, is_null)
+    new = is_null.keys() - known
+    figures = (rows, len(new), sum(map(is_null.get, new)), min(is_null), max(is_null), newest)
+    return bitmap, [dict(zip(_FIGURES, figures))]

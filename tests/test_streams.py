@@ -1,5 +1,6 @@
 """Continuous jobs give the same results however their records arrive, and survive being stopped at any point."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -18,9 +19,12 @@ from skyledger.streaming.follow import Follower, StreamOptions
 from tests.support.odd_airline import odd_airline
 from tests.support.parallel import side_by_side
 from tests.support.records import message
+from tests.support.streams import keyed_state, state_of
 from tests.support.tables import add_file, assert_same_rows, at, run_sql, tuples, write_tables
 
 STREAM_JOBS = {name: job for name, job in jobs_of(streams).items() if name in JOBS_WITH_SQL}
+# Its result is about the order of arrival.
+del STREAM_JOBS["long_running_consumer"]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +78,7 @@ def test_a_running_job_pushes_only_the_rows_that_change(spark, tmp_path):
     pushed = []
     options = StreamOptions("1 second", subscriber=lambda _, rows, __: pushed.append(tuples(rows.select("email"))))
     changes = messages.topic_tables(Tables(spark, folder).stream("json_log"))
-    follower = Follower(changes, messages.store_topic_tables, feeds=["clients"], is_stateful=True)
+    follower = Follower(changes, messages.store_topic_tables, feeds=["clients"], has_aggregate=True)
 
     query = follower.start(Store(spark, tmp_path / "output"), options)
     try:
@@ -131,8 +135,11 @@ def test_after_a_month_bursts_hold_one_day_and_neither_a_lagging_partition_nor_a
     hourly = [message(10 * hour, "clients", 1, at(hours=hour)) for hour in range(720)]
     lagging = [message(offset, "clients", 2, at(), partition=1) for offset in range(3)]
     assert run(hourly[:240] + lagging[:2]) == run(hourly[240:480]) == run(hourly[480:]) == []
-    held = Store(spark, tmp_path / "output").current().table("open")
-    assert tuples(held.groupBy("partition_no").count()) == [(0, 25), (1, 2)]
+    windows = [tallies for _, cell in keyed_state(spark, tmp_path / "output") for tallies in cell["windows"].values()]
+    held = Counter()
+    for partition, tally in (item for tallies in windows for item in tallies.items()):
+        held[int(partition)] += sum(bits.bit_count() for bits in tally["seen"].values())
+    assert held == {0: 25, 1: 2}
 
     sent_long_ago = [message(offset, "clients", 1, at(seconds=offset)) for offset in (1, 2)]
     assert run([lagging[2], *sent_long_ago, hourly[0]]) == [(1, 3), (2, 3)]
@@ -143,7 +150,7 @@ def test_broken_events_go_to_the_quarantine_and_not_into_the_state(spark, tmp_pa
     add_file(tmp_path, "event_log", [(offset, "Airport", 0, at(), None, value) for offset, value in enumerate(values)])
     streams.event_log_fold(spark, tmp_path, tmp_path / "output")
 
-    assert spark.read.format("statestore").load(str(tmp_path / "output/_stream")).count() == 1
+    assert state_of(spark, tmp_path / "output", "stateStoreSave").count() == 1
     assert tuples(Store(spark, tmp_path / "output").current().table("quarantine").select("offset_no")) == [(2,), (3,)]
 
 
@@ -176,7 +183,8 @@ def test_a_published_log_is_delivered_once_across_restarts_and_to_a_running_read
     writer, live = Store(strained_spark, folder), Store(strained_spark, tmp_path / "live")
     records = Tables(strained_spark, folder).stream("event_log").withColumn("log_name", F.lit("event_log"))
 
-    with Follower(records, positions.advance_positions, feeds=["positions"]).running(live, "3 seconds"):
+    follower = Follower(positions.read_positions(records), positions.store_positions, ["positions"], has_aggregate=True)
+    with follower.running(live, StreamOptions("3 seconds")):
         for number in range(1, 21):
             publish_one_event(writer, number)
             if number in (15, 16, 20):
