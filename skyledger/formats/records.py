@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.model import POSITION
@@ -30,14 +30,17 @@ def slim(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns({text: F.expr(f"if(reason IS NULL, NULL, {text})") for text in texts})
 
 
-def with_positions(records: DataFrame, order: Sequence[str], after: DataFrame | None = None) -> DataFrame:
+def with_positions(
+    records: DataFrame, order: Sequence[str], after: DataFrame | None = None, partition: Column | None = None
+) -> DataFrame:
     """Give records that have a ``topic`` and a ``record_key`` their ``partition_no`` and ``offset_no``.
 
-    A key always goes to the same partition, within which offsets count up in ``order``. They start beyond the highest
-    offset of the log ``after``, so that the new records come last in log order.
+    A key always goes to the same partition, unless ``partition`` names one. Within it, offsets count up in ``order``.
+    They start beyond the highest offset of the log ``after``, so that the new records come last in log order.
     """
     highest = None if after is None else after.agg(F.max("offset_no")).first()[0]
     partitions = topic_partitions(records.sparkSession)
-    routed = records.withColumn("partition_no", F.pmod(F.hash("record_key"), F.lit(partitions)))
+    hashed = F.pmod(F.hash("record_key"), F.lit(partitions))
+    routed = records.withColumn("partition_no", hashed if partition is None else F.coalesce(partition, hashed))
     numbered = in_order(routed, ["topic", "partition_no"], order).add(offset_no=row_number()).rows
     return numbered.withColumn("offset_no", F.col("offset_no") + (-1 if highest is None else highest))

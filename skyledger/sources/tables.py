@@ -23,6 +23,12 @@ _SPLIT_BYTES = 2 << 20
 # The log of the changes that commands made, and the term that names the folder whose capture log it continues.
 CAPTURED, CAPTURE_ORIGIN = "captured", "the origin of the capture log"
 
+# Likewise the creates that were loaded into an event log which no job of the folder has published.
+LOADED, EVENT_ORIGIN = "loaded_events", "the origin of the event log"
+
+_CONTINUED_BY = {"cdc_log": CAPTURED, "event_log": LOADED}
+_ORIGINS = {"cdc_log": CAPTURE_ORIGIN, "event_log": EVENT_ORIGIN}
+
 LOG_SCHEMA = (
     "offset_no bigint, topic string, partition_no int, record_ts timestamp, record_key string, record_value string"
 )
@@ -61,7 +67,8 @@ class Tables:
 
     A table is ``<folder>/<name>.parquet``, one file or a folder of files. Where a job has published a table of that
     name in the folder, that one is read instead, so the output of one job is a valid input for the next. Where a job
-    has captured its changes, ``cdc_log`` is the log of that job's input followed by them.
+    has captured its changes, ``cdc_log`` is the log of that job's input followed by them, and where one has loaded
+    rows into its input's ``event_log``, that log is continued in the same way.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -107,7 +114,8 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         elif bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        places = [name] if name in self._published else [f"{name}.parquet", CAPTURED if name == "cdc_log" else name]
+        later = dict.fromkeys([name, _CONTINUED_BY.get(name, name)])
+        places = [name] if name in self._published else [f"{name}.parquet", *later]
         # The file source takes a folder or a pattern, but not one file. Braces make a pattern that fits both.
         rows = reader.parquet(f"{escape_glob(self.folder)}/{{{','.join(places)}}}")
         if origin := self._origin(name):
@@ -125,7 +133,9 @@ class Tables:
             rows = origin._scan(name)
         else:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
-        return rows.union(self._published.table(CAPTURED).select(columns)) if self._is_continued(name) else rows
+        if self._is_continued(name):
+            return rows.union(self._published.table(_CONTINUED_BY[name]).select(columns))
+        return rows
 
     def _state(self, name: str) -> object:
         if name in self._published:
@@ -134,12 +144,12 @@ class Tables:
             return self._files.extent("import")
         origin = self._origin(name)
         given = origin._state(name) if origin else self._files.extent(f"{name}.parquet")
-        return (given, self._state(CAPTURED)) if self._is_continued(name) else given
+        return (given, self._state(_CONTINUED_BY[name])) if self._is_continued(name) else given
 
     def _is_continued(self, name: str) -> bool:
-        return name == "cdc_log" and CAPTURED in self._published
+        return _CONTINUED_BY.get(name) in self._published
 
     def _origin(self, name: str) -> Tables | None:
         """The other folder in which a log begins, if it does."""
-        folder = self._published.terms[CAPTURE_ORIGIN] if self._is_continued(name) else self.folder
+        folder = self._published.terms[_ORIGINS[name]] if self._is_continued(name) else self.folder
         return None if folder == self.folder else Tables(self.spark, folder)

@@ -29,6 +29,16 @@ OTHER_EVENTS = [
 ]
 EVENTS = {"event_log": (CLIENT_EVENTS + OTHER_EVENTS)[::-1] * 2}
 
+# A refused row holds no email or seat, and takes its children with it. Ids compare as numbers.
+UNGUARDED = [
+    *[("Airport", value) for value in ("c#AAA#North", "d#AAA#North", f"c#BBB#{'é' * 100}", f"c#CCC#{'x' * 101}")],
+    ("Aircraft", "c#7#Kite#0"),
+    *[("Client", value) for value in (f"c#1#{'x' * 46}#L#a@x", "c#10#Bo#L#A@x", "c#9#Ada#L#a@X", "u#5#Ed#L#e@x")],
+    *[("Client", value) for value in ("c#11#Cy#L#c@x", "d#11#Cy#L#c@x", "u#11#Cy#L#c@x", "c#100#Di#L#d@x")],
+    *[("Flight", f"c#{n}#2024-05-01T09:30#AAA#{to}#7") for n, to in enumerate(["BBB", "CCC", "DDDD"], 1)],
+    *[("Booking", f"{start}#4#new") for start in ("c#1#100", "c#1#10", "c#1#11", "c#2#9", "c#1#9", "d#1#9")],
+]
+
 SEAT, SEAT_RESPELLED = {"flight_id": 1, "client_id": 2}, {"client_id": 2, "flight_id": 1}
 
 # The last message of client 1 is the earliest, deletes, and lacks a member. The fourth seat message is in a new window.
@@ -74,6 +84,46 @@ CASES = {
         "id firstname ts_firstname ts_email versions status",
         [(1, "Ada", h(5), h(2), 2, "PRESENT"), (2, "Bo", h(4), h(4), 1, "PRESENT"), (4, "", h(8), h(8), 1, "DELETED")],
     ),
+    "restore_database_from_event_log": Case(
+        {"event_log": [event(offset, *record) for offset, record in enumerate(UNGUARDED)] * 2},
+        "entity entity_key outcome",
+        [
+            ("Airport", "AAA", "loaded"),
+            ("Airport", "BBB", "loaded"),
+            ("Airport", "CCC", "too_long"),
+            ("Aircraft", "7", "loaded"),
+            ("Client", "1", "too_long"),
+            ("Client", "9", "loaded"),
+            ("Client", "10", "taken"),
+            ("Client", "11", "loaded"),
+            ("Client", "100", "loaded"),
+            ("Flight", "1", "loaded"),
+            ("Flight", "2", "missing_parent"),
+            ("Flight", "3", "too_long"),
+            ("Booking", "1#10", "missing_parent"),
+            ("Booking", "1#11", "loaded"),
+            ("Booking", "1#100", "taken"),
+            ("Booking", "2#9", "missing_parent"),
+        ],
+    ),
+    "log_replay_positions": Case(
+        {"json_log": MESSAGES["json_log"][:7] + MESSAGES["json_log"][4:6], "event_log": [event(8, "clients", "", 2)]},
+        "log_name topic row_count record_count null_values first_offset last_offset newest_ts",
+        [
+            ("json_log", "clients", 8, 6, 1, 1, 6, h(6)),
+            ("json_log", "flights", 1, 1, 0, 1, 1, h(0)),
+            ("event_log", "clients", 1, 1, 0, 8, 8, h(2)),
+        ],
+    ),
+    "json_stream_insert": Case(
+        {"client": [(1, 'A"da', "", "a#x")], "flight": [(1, MAY_1, "A", "B", 7)], "booking": [(1, 2, 3, "new")]},
+        "topic record_key record_value",
+        [
+            ("clients", "1", r'{"firstname":"A\"da","lastname":"","email":"a#x","op":"c"}'),
+            ("flights", "1", '{"departure":"2024-05-01T09:30:00","op":"c"}'),
+            ("bookings", '{"flight_id":1,"client_id":2}', '{"seat_number":3,"op":"c"}'),
+        ],
+    ),
     "attribute_change_times": Case(
         EVENTS,
         "id version ts_firstname ts_email",
