@@ -39,9 +39,9 @@ class TokenAlignment:
     """Every whole text, after one space, as tokens of a byte-level BPE (A) and of a SentencePiece model (B).
 
     There are no special tokens, and their strings are ordinary text. A text has no tokens if it is null or empty, or if
-    either side's tokens don't give its bytes back, as with U+2581. Rows without a ``doc_id`` take no part, and rows that
-    repeat one are a single document with the greatest of their texts. Equal texts under several ids each count. Other
-    columns are ignored, and an empty table gives empty results.
+    either side's tokens don't give its bytes back, as with U+2581. Rows without a ``doc_id`` take no part, and rows
+    that repeat one are a single document with the greatest of their texts. Equal texts under several ids each count.
+    Other columns are ignored, and an empty table gives empty results.
 
     Creating the alignment tokenizes the texts and stores their groups. ``chunk_bytes``, the length of a range, and
     ``fan_in``, the number of fragments that are composed at a time, change no result.

@@ -1,8 +1,8 @@
 """Find the passages of benchmark items in training documents, in DataFrame functions alone.
 
 1. Documents and items are winnowed, and each anchor's k-gram is hashed to a *fingerprint*.
-2. A *sieve* of the items' fingerprints is broadcast: a Bloom filter of bounded size, as a table of 64-bit cells. The few
-   anchors that pass it are stored with the words around them. So the texts are read once and never shuffled.
+2. A *sieve* of the items' fingerprints is broadcast: a Bloom filter of bounded size, as a table of 64-bit cells. The
+   few anchors that pass it are stored with the words around them. So the texts are read once and never shuffled.
 3. These are joined with the items' fingerprints, and each hit is extended to the windows that it anchors there.
 4. An extension counts if its words are exactly a window's. Overlapping ones merge into spans.
 
@@ -29,9 +29,9 @@ class Benchmark:
     """Test items, with an ``item_id`` and a ``text``, prepared for being looked for in documents.
 
     Words are runs of digits, letters and characters beyond ASCII, with A to Z in lower case. A *window* is any
-    ``window_words`` consecutive words of an item, or all words of a shorter one. An item that is null or has no words has
-    no window. Rows that repeat an id are one item with the windows of all, and the windows of a row without an id are
-    found, but name no item.
+    ``window_words`` consecutive words of an item, or all words of a shorter one. An item that is null or has no words
+    has no window. Rows that repeat an id are one item with the windows of all, and the windows of a row without an id
+    are found, but name no item.
 
     ``gram_words``, the k of the k-grams, and ``sieve_cells``, the most rows that are broadcast, change no result.
     """
@@ -84,7 +84,7 @@ class Benchmark:
         return shielded.restore(shielded.rows.withColumn("row", _row_key()).join(hit, "row", "left_anti"))
 
     def _windows_of(self, items: DataFrame) -> DataFrame:
-        """Every ``window`` of every item, with the ``fingerprint`` of its anchor and the ``lead`` of words before it."""
+        """Every ``window`` of every item, with its anchor's ``fingerprint`` and the ``lead`` of words before it."""
         by_length = [(F.col("length") == length, winnowing) for length, winnowing in self._winnowings.items()]
         anchors = F.coalesce(*[F.when(fits, winnowing.anchors(F.col("words"))) for fits, winnowing in by_length])
         gram_words = F.coalesce(*[F.when(fits, winnowing.gram_words) for fits, winnowing in by_length])

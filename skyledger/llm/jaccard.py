@@ -7,9 +7,9 @@ sorted into small circles, such that the two ends of every link share one. A set
 1. A document with more private shingles than its slack has no partner. Counting a fixed slice of the hash space proves
    that for most documents, which never have their sets stored.
 2. Of the other documents, those with equal sets form a class, and only its lowest id goes on.
-3. Two similar sets share one of their ``slack + 1`` rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). The holders of
-   such a shingle in two neighbouring size bands form a circle. Circles overlap, but never chain. Boilerplate is never
-   rare, so it brings together only what has little else.
+3. Two similar sets share one of their ``slack + 1`` rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). The holders
+   of such a shingle in two neighbouring size bands form a circle. Circles overlap, but never chain. Boilerplate is
+   never rare, so it brings together only what has little else.
 
 None of the steps can lose a link. Shingles are compared by 64-bit hashes.
 """

@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a folder, with production settings and a result that is easy to audit.
 
-The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark``, ``conversations`` or ``chat_records`` as Parquet.
-Vocabulary files are looked for in the folder ``tokenizer_dir``, by default the one that ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``pages``, ``embeddings``, ``benchmark``, ``conversations`` or ``chat_records`` as
+Parquet. Vocabulary files are looked for in the folder ``tokenizer_dir``, by default the one that ``TOKENIZER_DIR``
+names.
 """
 
 from __future__ import annotations
@@ -161,7 +162,7 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fill-in-the-middle form and cuts, with digests of its output and of the text restored from it."""
+    """Every document's fill-in-the-middle form and cuts, with digests of its output and of the restored text."""
     infilling = FillInMiddle()
     return infilling.transform(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",

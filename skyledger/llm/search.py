@@ -59,9 +59,10 @@ def top_k(
     ``metric="euclidean"`` the squared distance, lowest first. Ties go to the smaller id. The three sizes change no
     result.
 
-    Rows with a null id, a null vector or a null component take no part. Shorter vectors are padded with zeros. Rows that
-    repeat an id count once, with their greatest vector. Other columns are ignored. Without queries or vectors the result
-    is empty. Scores are exact for components of any size. If one of the result does not fit 64 bits, the job fails.
+    Rows with a null id, a null vector or a null component take no part. Shorter vectors are padded with zeros. Rows
+    that repeat an id count once, with their greatest vector. Other columns are ignored. Without queries or vectors the
+    result is empty. Scores are exact for components of any size. If one of the result does not fit 64 bits, the job
+    fails.
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"k must be positive, and the metric {INNER_PRODUCT!r} or {EUCLIDEAN!r}")

@@ -1,9 +1,9 @@
 """Compare shingle sets in size-banded tiles, behind a bitmap filter (Sandes, Teodoro and Melo, 2020).
 
 Two sets can only be similar if their sizes are. So sizes are cut into geometric *bands*, wide enough for all partners
-of a set to lie in its own band or a neighbouring one. A *circle* has the sets of neighbouring bands that may be similar.
-A large one is hashed into blocks, and a *tile* sets one block of its *leads*, on the left, against one block of all its
-sets, on the right. A tile is the unit of work, and its size is bounded. A set's place in a tile is a *seat*.
+of a set to lie in its own band or a neighbouring one. A *circle* has the sets of neighbouring bands that may be
+similar. A large one is hashed into blocks, and a *tile* sets one block of its *leads*, on the left, against one block
+of all its sets, on the right. A tile is the unit of work, and its size is bounded. A set's place in a tile is a *seat*.
 
 Every set has a bitmap signature, in which each shingle flips one bit. Every bit in which two signatures differ needs a
 shingle that only one of the sets has, so a bit count bounds their overlap from above. Only the pairs whose bound
@@ -48,7 +48,8 @@ def size_band(size: Column, threshold: Fraction) -> Column:
 def seats_with_one_lead_block(visits: DataFrame, block_size: int) -> DataFrame:
     """Seats for ``doc_id`` and ``n_shingles`` in each ``circle`` that they visit, about two per visit at most."""
     loads = visits.groupBy("circle").agg(F.count("*").alias("sets"), F.sum(F.expr(_LOAD)).alias("load"))
-    grids = loads.where("sets > 1").selectExpr("circle", "1L AS left_blocks", f"ceil(load / {block_size}) AS right_blocks")
+    blocks = ["1L AS left_blocks", f"ceil(load / {block_size}) AS right_blocks"]
+    grids = loads.where("sets > 1").selectExpr("circle", *blocks)
     visits = lookup(visits, pin_as_table(grids), ["circle"], "inner", ["doc_id"])
     return _seats(visits.selectExpr("*", "doc_id AS part", "pmod(hash(doc_id), right_blocks) = 0 AS is_lead"))
 
@@ -151,7 +152,8 @@ def _promising_in_lot(lot: pa.Table, threshold: Fraction) -> pa.Table:
     """The seats of the pairs that may reach the threshold, and that meet in no earlier circle."""
     lot = lot.sort_by("tile")
     tile, ids, parts, is_lead, is_left, is_right, sizes = (lot[name].to_numpy() for name in (*_SEAT, "n_shingles"))
-    bitmaps, (circles, offsets) = _folded(lot["signature"].combine_chunks()), from_lists(lot["circles"].combine_chunks())
+    bitmaps = _folded(lot["signature"].combine_chunks())
+    circles, offsets = from_lists(lot["circles"].combine_chunks())
     earlier = row_sums(circles < np.repeat(lot["circle"].to_numpy(), np.diff(offsets)), offsets)
 
     def earlier_circles_by_pair(seats: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Winnowing in Spark's own functions (Schleimer, Wilkerson and Aiken, 2003).
 
-Of every ``window`` consecutive k-grams of words, the one with the least hash is the *anchor*. Neighbouring windows mostly
-agree, so only about ``2 / (window + 1)`` of the k-grams are anchors. Yet two texts that share ``k + window - 1`` words
-share a whole window, and so an anchor.
+Of every ``window`` consecutive k-grams of words, the one with the least hash is the *anchor*. Neighbouring windows
+mostly agree, so only about ``2 / (window + 1)`` of the k-grams are anchors. Yet two texts that share ``k + window - 1``
+words share a whole window, and so an anchor.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class Winnowing:
 
 
 def winnowings_for(lengths: Iterable[int], gram_words: int) -> dict[int, Winnowing]:
-    """For each length in words, a winnowing that finds every shared span of it. All from ``gram_words`` on share one."""
+    """For each length in words, a winnowing that finds every such shared span. All from ``gram_words`` on share one."""
     lengths = sorted(lengths)
     shared = Winnowing(gram_words, next((n - gram_words + 1 for n in lengths if n >= gram_words), 1))
     return {length: shared if length >= gram_words else Winnowing(length, 1) for length in lengths}

@@ -69,9 +69,9 @@ UNSEEN_LAYOUTS = [
     <footer>{links}</footer></article></main><aside><h2>Elsewhere</h2>{menu}</aside>""",
     """<div id="hd">{links}</div><div id="bd"><div class="yui-b">{menu}</div><div class="yui-main"><div class="doc">
     <h1>{title}</h1>{first}{rest}</div></div></div><div id="ft">&copy; Daily Paper, all rights reserved</div>""",
-    """<nav class="crumbs">{links}</nav><div class="grid"><div class="cell"><h2>{title}</h2>{first}<div class="promo-box">
-    <h4>Offer</h4><p>{other}</p></div>{rest}</div><div class="cell rail"><div class="widget"><p>{other}</p></div></div>
-    </div>""",
+    """<nav class="crumbs">{links}</nav><div class="grid"><div class="cell"><h2>{title}</h2>{first}
+    <div class="promo-box"><h4>Offer</h4><p>{other}</p></div>{rest}</div><div class="cell rail"><div class="widget">
+    <p>{other}</p></div></div></div>""",
     """<center>{links}</center><hr><h1>{title}</h1>{first}{rest}<hr><address>Contact the editor</address>""",
     """<header>{menu}</header><article><h1>{title}</h1><section>{first}{rest}</section><section class="replies">
     <article><footer>Ann</footer><p>{other}</p></article><article><footer>Bo</footer><p>{other}</p></article></section>
@@ -83,11 +83,11 @@ UNSEEN_LAYOUTS = [
     <a href="/a">Older</a> <a href="/b">Newer</a></nav></main><footer>{menu}<p>{other}</p></footer>""",
     """<table class="frame"><tr><td class="menu">{menu}</td><td class="story"><h2>{title}</h2>{first}{rest}</td>
     <td class="ads"><p>{other}</p></td></tr></table><div class="copyright">{other}</div>""",
-    """<div class="a1">{links}</div><div class="a2"><h1>{title}</h1>{first}{rest}</div><div class="a3"><h3>More from us</h3>
-    <div><h4><a href="/x">Another story</a></h4><p>{other}</p></div><div><h4><a href="/y">A third story</a></h4>
-    <p>{other}</p></div></div>""",
-    """<nav>{menu}</nav><section id="content"><h1>{title}</h1>{first}{rest}</section><section id="sidebar"><h3>About</h3>
-    <p>{other}</p>{menu}</section><section id="footer"><p>&copy; Daily Paper</p></section>""",
+    """<div class="a1">{links}</div><div class="a2"><h1>{title}</h1>{first}{rest}</div><div class="a3">
+    <h3>More from us</h3><div><h4><a href="/x">Another story</a></h4><p>{other}</p></div>
+    <div><h4><a href="/y">A third story</a></h4><p>{other}</p></div></div>""",
+    """<nav>{menu}</nav><section id="content"><h1>{title}</h1>{first}{rest}</section><section id="sidebar">
+    <h3>About</h3><p>{other}</p>{menu}</section><section id="footer"><p>&copy; Daily Paper</p></section>""",
 ]
 
 

@@ -35,8 +35,8 @@ def test_odd_rows_are_cut_and_restored(spark, unit):
     texts = [*ODD_TEXTS, "a<M>b", "a" * 3000 + "😀" * 3000 + "é" * 3000]
     texts += ["".join(random.choices("<<>PSM \né😀", k=random.randint(1, 12))) for _ in range(300)]
     rows = [(doc_id - 5, text, "a") for doc_id, text in enumerate(texts)] + [(None, "no id, twice", None)] * 2
-    infilling = FillInMiddle(unit=unit)
-    result = infilling.transform(with_clashing_columns(spark.createDataFrame(rows, DOCUMENT), "_cuts", "FORM", "output"))
+    infilling, table = FillInMiddle(unit=unit), spark.createDataFrame(rows, DOCUMENT)
+    result = infilling.transform(with_clashing_columns(table, "_cuts", "FORM", "output"))
     result = dicts(result.withColumn("restored", infilling.restore(F.col("output"), F.col("form"))))
 
     assert Counter((row["doc_id"], row["text"], row["source"]) for row in result) == Counter(rows)
