@@ -79,9 +79,10 @@ def promising_seats(visits: DataFrame, sketches: DataFrame, threshold: Fraction,
     def screen(lot: pa.Table) -> pa.Table:
         return _promising_in_lot(lot, threshold)
 
-    # Most tiles are tiny, so those with sets of like sizes are screened together, in *lots* of about a block.
-    lots = grids.selectExpr(f"sum(load * ceil((load - largest.load) / {block_size})) DIV {block_size}").first()[0] or 1
-    lot = F.xxhash64(F.floor(F.log2("least")), F.pmod("tile", F.lit(lots))).alias("lot")
+    # Most circles are one tiny tile. Those with sets of like sizes are screened together, in *lots* of about a block.
+    lots = grids.where(F.col("load") <= block_size).selectExpr(f"sum(load) DIV {block_size}").first()[0] or 1
+    shared_lot = F.xxhash64(F.floor(F.log2("least")), F.pmod("tile", F.lit(lots)))
+    lot = F.when(F.col("load") <= block_size, shared_lot).otherwise(F.col("tile")).alias("lot")
     seats = _seats(visits).select(*_SEAT, "circle", "n_shingles", lot).join(sketches, "doc_id")
     return seats.groupBy("lot").applyInArrow(screen, ", ".join(map(" ".join, _SEAT.items())))
 
