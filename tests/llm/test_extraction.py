@@ -195,7 +195,7 @@ def test_links_and_anchors_within_an_article_stay(labeller, case):
 
 
 def test_most_pages_of_unseen_layouts_come_out_exactly(labeller):
-    assert np.mean([exact_of_100(labeller, layout) for layout in UNSEEN_LAYOUTS]) >= 75
+    assert np.mean([exact_of_100(labeller, layout) for layout in UNSEEN_LAYOUTS]) >= 90
 
 
 def test_an_article_about_cookies_and_comments_stays_whole(labeller):
