@@ -32,10 +32,18 @@ _RECOMMENDED = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default way to write a stream's checkpoint starts several processes for every file.
+_ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("skyledger").config(map={**_RECOMMENDED, **(settings or {})})
+    local = _ON_ONE_MACHINE if _is_local(master or "") else {}
+    builder = SparkSession.builder.appName("skyledger").config(map={**_RECOMMENDED, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -62,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="skyledger-")
     if context.getCheckpointDir() is None:
@@ -81,3 +89,7 @@ def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def _is_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
