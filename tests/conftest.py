@@ -55,6 +55,6 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def inputs(spark, strained_spark, sample_dir, odd_dir):
-    """The session and the folder of the two settings in which jobs are checked."""
-    return {"sample": (spark, sample_dir), "odd": (strained_spark, odd_dir)}
+def inputs(spark, strained_spark, data_root, sample_dir, odd_dir):
+    """The session and the folder of each setting in which jobs are checked. The untidy sample has nulls and repeats."""
+    return {"sample": (spark, sample_dir), "untidy": (spark, str(data_root / "odd")), "odd": (strained_spark, odd_dir)}

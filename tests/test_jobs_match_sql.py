@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly what its SQL does, on the sample tables and on the odd airline."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.plans.catalog import JOBS
@@ -13,9 +15,11 @@ def result_of(request, inputs):
     yield from side_by_side(request, test_job_matches_sql, lambda job, data: JOBS[job](*inputs[data]).toArrow())
 
 
-@pytest.mark.parametrize("data", ["sample", "odd"])
+@pytest.mark.parametrize("data", ["sample", "untidy", "odd"])
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
 def test_job_matches_sql(result_of, inputs, job, data):
+    if data == "untidy" and not Path(inputs[data][1]).exists():
+        pytest.skip("there is no untidy copy of the sample")
     expected = run_sql(inputs[data][1], expected_sql(job))
     actual = result_of(job=job, data=data)
 

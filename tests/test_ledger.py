@@ -91,3 +91,13 @@ def test_later_arrivals_are_picked_up_without_a_restart_and_leave_no_working_fil
 
     assert tuples(ledger) == [ledger_row(1, 1, 1, 0), ledger_row(2, 1, 0, 1)]
     assert list((tmp_path / "output/_polls").rglob("*.parquet")) == []
+
+
+def test_a_finished_run_goes_on_with_new_files_and_may_start_from_an_empty_log(strained_spark, tmp_path):
+    def run(*records):
+        add_file(tmp_path, "cdc_log", records)
+        return tuples(streams.long_running_consumer(strained_spark, tmp_path, tmp_path / "output"))
+
+    assert run() == []
+    assert run(client(2, "d", 1, day=1)) == [ledger_row(1, 1, 0, 1)]
+    assert run(client(1, "c", 1, day=2)) == [ledger_row(1, 1, 0, 1), ledger_row(2, 1, 0, 1)]
