@@ -7,7 +7,6 @@ of the corpus. :mod:`skyledger.llm.token_files` describes the files.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import offsets_of, runs
-from skyledger.llm.frames import one_text_per_id
+from skyledger.llm.frames import SPLIT_ABOVE, one_text_per_id
 from skyledger.llm.token_files import DESCRIPTION, LOCATION, IndexPart, StoreFiles, shard_name
 from skyledger.llm.tokenizing import token_ids
 from skyledger.operators.frames import pin_as_table
@@ -29,6 +28,9 @@ from skyledger.sources.files import Folder
 
 _IDS_PER_BATCH = 1 << 20
 
+# Less text than this is not worth loading a tokenizer for.
+_SMALL_SHARD_BYTES = 2 << 20
+
 
 class TokenStore:
     """A finished store, opened by its URI or absolute local path."""
@@ -46,14 +48,15 @@ class TokenStore:
         folder: str,
         tokenizer_file: str | Path,
         end_id: int,
-        documents_per_shard: int = 20_000,
+        shard_bytes: int = 64 << 20,
         keys_per_index_part: int = 100_000,
     ) -> TokenStore:
         """Tokenize every whole text, append ``end_id`` to each, and store the ids by ascending ``doc_id``.
 
-        ``folder`` must not exist yet. A null or empty text is stored as the end id alone, and no text is split between
-        shards. Rows without a ``doc_id`` have no key and are left out, and rows that repeat one are a single document
-        with the greatest of their texts. Other columns are ignored. An empty table gives an empty store.
+        ``folder`` must not exist yet. A shard holds the ids of at most ``shard_bytes`` of text and one more document,
+        so no text is split. A null or empty text is stored as the end id alone. Rows without a ``doc_id`` have no key
+        and are left out, and rows that repeat one are a single document with the greatest of their texts. Other columns
+        are ignored. An empty table gives an empty store.
         """
         spark = documents.sparkSession
         target = Folder(spark, str(folder))
@@ -64,10 +67,7 @@ class TokenStore:
         files = StoreFiles(target.uri)
 
         texts, count = one_text_per_id(documents)
-        busy_cores = min(count // 1000 + 1, spark.sparkContext.defaultParallelism)
-        shards = max(math.ceil(count / documents_per_shard), busy_cores)
-        ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-        entries = pin_as_table(_write_shards(ordered, files, definition, end_id, id_type))
+        entries = pin_as_table(_write_shards(_in_shards(texts, shard_bytes), files, definition, end_id, id_type))
         parts = count // keys_per_index_part + 1
         _write_index(entries, files, parts)
         target.create_text(DESCRIPTION, json.dumps({"id_type": id_type, "index_parts": parts}))
@@ -110,6 +110,20 @@ class TokenStore:
         return in_file_order.mapInArrow(read, "doc_id long, start long, n_tokens long, payload binary")
 
 
+def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Texts in sorted partitions of even size, which are smaller than ``shard_bytes`` if cores would else be idle."""
+    spark, size = texts.sparkSession, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    sizes = pin_as_table(texts.select("doc_id", size.alias("size")))
+    per_core = (sizes.agg(F.sum("size")).first()[0] or 0) // spark.sparkContext.defaultParallelism + 1
+    ends = in_order(sizes, [], ["doc_id"], SPLIT_ABOVE).add(end=total(F.col("size"))).rows
+    shards = ends.groupBy(F.expr(f"(end - size) DIV {min(shard_bytes, max(per_core, _SMALL_SHARD_BYTES))}"))
+    # These are eight bytes per shard, as the bounds of any range partitioning are.
+    firsts = spark.sparkContext.broadcast(np.sort(shards.agg(F.min("doc_id")).toArrow()[1].to_numpy())[1:])
+    shard = F.arrow_udf(lambda ids: pa.array(np.searchsorted(firsts.value, ids, "right"), pa.int32()), "int")
+    numbered = texts.withColumn("shard", shard("doc_id")).repartitionById(len(firsts.value) + 1, "shard")
+    return numbered.sortWithinPartitions("doc_id")
+
+
 def _write_shards(texts: DataFrame, files: StoreFiles, definition: str, end_id: int, id_type: str) -> DataFrame:
     """Write each partition as one shard, and give each document's ``shard``, ``offset`` and ``n_tokens``."""
     shared = texts.sparkSession.sparkContext.broadcast(definition)
