@@ -9,6 +9,7 @@ from skyledger.formats import capture, events
 from skyledger.formats.changes import images, rows_of
 from skyledger.formats.records import RECORD, unreadable
 from skyledger.functions.entities import entity_key
+from skyledger.functions.json_values import NO_LIMITS
 from skyledger.functions.numbers import rounded_ratio
 from skyledger.model import (
     AIRCRAFT,
@@ -94,7 +95,7 @@ def republished(stored: Version) -> DataFrame:
     """The records of the re-keyed topics, each with the values that its JSON holds."""
     members = ", ".join(f"{column} {kind}" for column, kind in {**AIRCRAFT.types, **CLIENT.types}.items())
     records = union_all(stored.table(topic) for topic in REKEYED_TOPICS)
-    return records.select("*", F.inline(F.array(F.from_json("record_value", members))))
+    return records.select("*", F.inline(F.array(F.from_json("record_value", members, NO_LIMITS))))
 
 
 def bridge_to_events(batch: DataFrame, _: Version) -> Writes:

@@ -48,8 +48,8 @@ def late_updates(records: DataFrame, notice_ms: int = MILLIS_PER_DAY) -> DataFra
 
     schedules = read_messages(records, FLIGHTS).withColumns(timed)
     schedules = schedules.withColumn("departure_ms", millis_of_wall_clock(F.col("departure")))
-    message = F.to_json(F.struct(F.array(F.array(*_Schedule._fields)).alias("schedules"))).alias("message")
-    versions = schedules.select("flight_id", F.col("day").alias("first_day"), message)
+    schedules = schedules.select("flight_id", F.col("day").alias("first_day"), *_Schedule._fields)
+    versions = combined(schedules, ["flight_id", "first_day"], lambda rows: {"schedules": _ever_in_force(rows)})
     delivered = pages.select(*_PAGE).dropDuplicates().join(versions, "flight_id").where("first_day <= day")
 
     verdict = ", ".join([*map(" ".join, _UPDATE.items()), "departure_ms bigint, diff_ms bigint"])
@@ -80,16 +80,16 @@ def _judge_page(page: dict | None, messages: Iterator[dict], notice_ms: int) ->
         for name, rows in message.items():
             held[name].update(map(tuple, rows))
 
-    page = {"updates": list(held["updates"]), "schedules": _ever_in_force(map(_Schedule._make, held["schedules"]))}
+    page = {"updates": list(held["updates"]), "schedules": _ever_in_force(held["schedules"])}
     after = _alerts(page, notice_ms)
     changed = [update for update in before | after if before.get(update) != after.get(update)]
     return page, [dict(zip(_UPDATE, update)) | after.get(update, {}) for update in changed]
 
 
-def _ever_in_force(schedules: Iterable[_Schedule]) -> list[_Schedule]:
+def _ever_in_force(schedules: Iterable[tuple]) -> list[_Schedule]:
     """In order of time, the versions that come later in the log than all with an earlier time."""
     kept = []
-    for schedule in sorted(schedules, key=lambda own: (own.micros, own.offset_no, own.partition_no)):
+    for schedule in map(_Schedule._make, sorted(schedules, key=lambda fields: fields[:3])):
         if not kept or (schedule.offset_no, schedule.partition_no) > (kept[-1].offset_no, kept[-1].partition_no):
             kept.append(schedule)
     return kept
