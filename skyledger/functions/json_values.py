@@ -8,6 +8,7 @@ record is refused for being large.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
@@ -43,16 +44,16 @@ class JsonObject:
     def read(self, result: str) -> str:
         """Parse the text once and evaluate ``result`` on it."""
         fields = f"content struct<{self.members}>, complete boolean, faulty string"
-        shortened = f"""regexp_replace({self.column}, r'{_STRINGS}', '"$1$2')"""
-        text = f"if(octet_length({self.column}) > {_LONG_NAME}, {shortened}, {self.column})"
-        return _let("json_text", text, _let("parsed", _parsed(_wrapped("json_text"), fields), result))
+        # After a value, an object allows only a comma or a brace, and an array of one element only a bracket.
+        # This skim has the parser's usual limits. It gives null beyond them, as it does for a broken text.
+        is_alone = f"json_array_length({_listed(self.column)}) = 1"
+        text = f"if(is_alone IS NULL, {self._tamed()}, {self.column})"
+        evaluated = _let("parsed", _parsed(_wrapped("json_text"), fields), result)
+        return _let("is_alone", is_alone, _let("json_text", text, evaluated))
 
     def is_object(self) -> str:
         """Whether the text is one well-formed object and nothing else."""
-        # After a value, an object allows only a comma or a brace, and an array of one element only a bracket.
-        listed = "concat('[', json_text, ']')"
-        # The quick way to tell has the parser's usual limits, beyond which it gives null.
-        is_alone = f"coalesce(json_array_length({listed}) = 1, {_is_complete(_wrapped(listed))})"
+        is_alone = f"coalesce(is_alone, {_is_complete(_wrapped(_listed('json_text')))})"
         is_well_formed = f"parsed.faulty IS NULL OR {_is_complete('parsed.faulty')}"
         return f"((parsed.complete AND parsed.content IS NOT NULL AND {is_alone} AND ({is_well_formed})) IS TRUE)"
 
@@ -77,6 +78,21 @@ class JsonObject:
         is_unmarked = f"NOT startswith({_parsed(marked, f'struct<{fields}>')}.{path}, ' ')"
         return f"(({self.member(path)} RLIKE r'{_MAY_NOT_BE_A_STRING}') IS TRUE AND ({is_unmarked}) IS TRUE)"
 
+    def _tamed(self) -> str:
+        """The text without what no option lets the parser take, and with the same verdict.
+
+        Besides long names, that is a deep structure where a string is declared, which the parser would copy. The member
+        gets a number instead, and the structure moves to one without a name.
+        """
+        names = dict.fromkeys(re.findall(r"(\w+): string", self.members))
+        spellings = "|".join("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+        shortened = f"""regexp_replace({self.column}, r'{_STRINGS}', '"$1$2')"""
+        return rf"""regexp_replace({shortened}, r'"(?:{spellings})"\s*+:(?=\s*+[{{\[])', '$0 0,"":')"""
+
+
+def _listed(text: str) -> str:
+    return f"concat('[', {text}, ']')"
+
 
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
