@@ -3,14 +3,17 @@
 An update is judged by the *version* of its flight's schedule that was in force at the update's own time, so a replay
 gives the same alerts. A version that arrives late changes that for updates that were judged long ago.
 
-So updates stay in keyed state, in *pages*: those of one flight, one day and one block of a partition's offsets, which
-bounds a page however hot the flight is. A join of the streams of new pages and of versions brings every version once
-to each page from its day on, whichever comes first. Updates themselves are never paired with versions.
+So updates stay in keyed state, in *pages*: those of one flight, one *slot* of about half a minute and one block of a
+partition's offsets. A join of the streams of new pages and of versions brings a page what it needs, whichever comes
+first: the versions of its own slot, and of all earlier ones just the last in log order. For that, slots form a tree of
+*spans*, and the past of a page is the earlier siblings of the spans that it lies in. Each sends only its last version
+of a batch. So a flight that is hot on either topic is spread over small pages, and updates are never paired with
+versions.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -20,16 +23,22 @@ from pyspark.sql import functions as F
 
 from skyledger.formats.messages import BOOKINGS, FLIGHTS, read_messages
 from skyledger.functions.parsing import wall_clock_of_millis
-from skyledger.functions.times import MILLIS_PER_DAY, millis_of_wall_clock, utc_date
+from skyledger.functions.times import MILLIS_PER_DAY, millis_of_wall_clock
 from skyledger.model import POSITION, UPDATE
 from skyledger.sources.store import REMOVED, Upsert, Version, Writes
 from skyledger.streaming.bursts import ALERTS
 from skyledger.streaming.copies import offset_block
 from skyledger.streaming.state import KeyedState, combined
 
-_PAGE = ["flight_id", "day", "partition_no", "block"]
+_PAGE = ["flight_id", "slot", "partition_no", "block"]
 _UPDATE = {"offset_no": "bigint", "micros": "bigint", "client_id": "bigint", "seat_number": "int"}
 
+# A slot has 2^25 microseconds. With 64 children to a span, those of the top level last a day and a half.
+_SLOT_BITS, _LEVEL_BITS, _LEVELS = 25, 6, 3
+
+# Where pages and versions meet. At level 0 that is their slot, and above it the parent of their spans.
+_MEETING = ["flight_id", "level", "parent"]
+
 
 class _Schedule(NamedTuple):
     micros: int
@@ -40,17 +49,18 @@ class _Schedule(NamedTuple):
 
 def late_updates(records: DataFrame, notice_ms: int = MILLIS_PER_DAY) -> DataFrame:
     """A stream of the alerts on updates made at most ``notice_ms`` before departure, or after it, as they change."""
-    timed = {"day": F.unix_date(utc_date("record_ts")), "micros": F.unix_micros("record_ts")}
+    timed = {"slot": F.shiftright(F.unix_micros("record_ts"), _SLOT_BITS), "micros": F.unix_micros("record_ts")}
     may_be_update = F.col("record_value").contains(f'"{UPDATE}"') | F.col("record_value").contains("\\u")
     updates = read_messages(records.where(may_be_update), BOOKINGS).where(F.col("op") == UPDATE)
     updates = updates.withColumns({**timed, "block": offset_block()}).select(*_PAGE, *_UPDATE)
     pages = combined(updates, _PAGE, lambda rows: {"updates": list(set(rows))})
 
     schedules = read_messages(records, FLIGHTS).withColumns(timed)
-    schedules = schedules.withColumn("departure_ms", millis_of_wall_clock(F.col("departure")))
-    schedules = schedules.select("flight_id", F.col("day").alias("first_day"), *_Schedule._fields)
-    versions = combined(schedules, ["flight_id", "first_day"], lambda rows: {"schedules": _ever_in_force(rows)})
-    delivered = pages.select(*_PAGE).dropDuplicates().join(versions, "flight_id").where("first_day <= day")
+    schedules = _in_spans(schedules.withColumn("departure_ms", millis_of_wall_clock(F.col("departure"))))
+    schedules = schedules.selectExpr(*_MEETING, "span AS sender", "level > 0 AS is_past", *_Schedule._fields)
+    versions = combined(schedules, [*_MEETING, "sender"], _versions_to_send)
+    delivered = _in_spans(pages.select(*_PAGE).dropDuplicates()).join(versions, _MEETING)
+    delivered = delivered.where("level = 0 OR sender < span")
 
     verdict = ", ".join([*map(" ".join, _UPDATE.items()), "departure_ms bigint, diff_ms bigint"])
     messages = pages.union(delivered.select(*pages.columns))
@@ -71,6 +81,20 @@ def store_late_updates(changed: DataFrame, _: Version) -> Writes:
     return {ALERTS: Upsert(alerts, POSITION)}
 
 
+def _in_spans(rows: DataFrame) -> DataFrame:
+    """Each row once per ``level``, with the ``span`` in which its slot lies there and that span's ``parent``."""
+    spans = [f"shiftright(slot, {level * _LEVEL_BITS})" for level in range(_LEVELS)]
+    path = enumerate(zip(["slot", *spans], [*spans, "0L"]))
+    places = [f"struct({level} AS level, {span} AS span, {parent} AS parent)" for level, (span, parent) in path]
+    return rows.selectExpr("*", f"inline(array({', '.join(places)}))")
+
+
+def _versions_to_send(rows: list[tuple]) -> dict:
+    """All that can be in force within a slot, or for later pages only the one that stays in force."""
+    is_past, schedules = rows[0][0], _ever_in_force(row[1:] for row in rows)
+    return {"schedules": schedules[-1:] if is_past else schedules}
+
+
 def _judge_page(page: dict | None, messages: Iterator[dict], notice_ms: int) -> tuple[dict, list[dict]]:
     """Add updates and versions to a page, and report each update whose alert is now another, or none."""
     page = page or {"updates": [], "schedules": []}
@@ -80,19 +104,22 @@ def _judge_page(page: dict | None, messages: Iterator[dict], notice_ms: int) ->
         for name, rows in message.items():
             held[name].update(map(tuple, rows))
 
-    page = {"updates": list(held["updates"]), "schedules": _ever_in_force(held["schedules"])}
+    updates, schedules = list(held["updates"]), _ever_in_force(held["schedules"])
+    _, micros, *_ = updates[0]
+    earlier = bisect_left(schedules, micros >> _SLOT_BITS, key=lambda schedule: schedule.micros >> _SLOT_BITS)
+    page = {"updates": updates, "schedules": schedules[max(earlier - 1, 0) :]}
     after = _alerts(page, notice_ms)
     changed = [update for update in before | after if before.get(update) != after.get(update)]
     return page, [dict(zip(_UPDATE, update)) | after.get(update, {}) for update in changed]
 
 
 def _ever_in_force(schedules: Iterable[tuple]) -> list[_Schedule]:
-    """In order of time, the versions that come later in the log than all with an earlier time."""
+    """In order of time, the versions that come later in the log than all others up to their time."""
     kept = []
     for schedule in map(_Schedule._make, sorted(schedules, key=lambda fields: fields[:3])):
         if not kept or (schedule.offset_no, schedule.partition_no) > (kept[-1].offset_no, kept[-1].partition_no):
             kept.append(schedule)
-    return kept
+    return list({schedule.micros: schedule for schedule in kept}.values())
 
 
 def _alerts(page: dict, notice_ms: int) -> dict[tuple, dict]:

@@ -1,6 +1,7 @@
 """What continuous jobs remember is in Spark's state store, in small rows, and a batch costs only what it touches."""
 
 import json
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from random import Random
 
@@ -133,6 +134,50 @@ def test_a_late_schedule_wakes_only_the_pages_that_it_can_change(spark, tmp_path
     assert store.current().table("alerts").count() == 1100
 
 
+def schedule(offset, flight, time, departure, partition=0):
+    return message(offset, "flights", flight, time, partition, departure=departure and f"{departure:%Y-%m-%dT%H:%M:%S}")
+
+
+def test_late_schedules_reach_their_updates_from_every_level_of_time(strained_spark, tmp_path):
+    random, folder = Random(7), write_tables(tmp_path)
+
+    def time():
+        """At the very edges of a few spans of each level, on both sides of 1970."""
+        micros = sum(random.randrange(-1, 2) << bits for bits in (37, 31, 25, 0))
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+
+    records = []
+    for flight in range(8):
+        for place, sent in enumerate(sorted(time() for _ in range(5 * flight + 1))):
+            departure = None if random.random() < 0.1 else sent + timedelta(seconds=random.randrange(130_000))
+            offset = ((place + random.randrange(4)) * 40 + place) * 8 + flight
+            records.append(schedule(offset, flight, sent, departure, random.randrange(2)))
+        booking = {"flight_id": flight, "client_id": 1}
+        records += [message(100 * flight + n, "bookings", booking, time(), op="u") for n in range(40)]
+    random.shuffle(records)
+
+    for first in range(3):
+        add_file(folder, "json_log", records[first::3] + records[:30])
+        alerts = streams.late_booking_updates(strained_spark, folder, tmp_path / "output")
+        assert_same_rows(alerts, run_sql(folder, expected_sql("late_booking_updates")))
+    assert alerts.count() > 100
+
+
+def test_no_page_grows_with_a_flight_that_is_rescheduled_without_end(strained_spark, tmp_path):
+    every_second = [schedule(n, 1, at(seconds=n), at(seconds=2 * n)) for n in range(12_000)]
+    at_one_instant = [schedule(n, 1, at(seconds=12_000), at(seconds=2 * n)) for n in range(12_000, 15_000)]
+    booking = {"flight_id": 1, "client_id": 1}
+    updates = [message(n, "bookings", booking, at(seconds=400 * n), op="u") for n in range(40)]
+    folder = write_tables(tmp_path, json_log=every_second + at_one_instant + updates)
+
+    alerts = streams.late_booking_updates(strained_spark, folder, tmp_path / "output")
+
+    ahead = [400 * n if n < 30 else 2 * 14_999 - 400 * n for n in range(40)]
+    assert tuples(alerts.select("offset_no", "diff_ms")) == [(n, 1000 * ahead[n]) for n in range(40)]
+    held = [len(page["schedules"]) for _, page in keyed_state(strained_spark, tmp_path / "output")]
+    assert len(held) == 40 and max(held) == 35 and held.count(1) == 9
+
+
 def test_the_count_of_a_burst_adds_up_over_partitions_after_one_has_evicted_it(spark, tmp_path):
     run = partial(streams.client_change_bursts, spark, tmp_path, tmp_path / "output")
     add_file(tmp_path, "json_log", [message(n, "clients", 1, at(seconds=n), email=f"{n}@x") for n in range(5)])
