@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from skyledger.sources.files import temporary_folder
 
 _TEMPORARY_FOLDER: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, so that they can be read many times.
@@ -71,9 +74,11 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows``, by their estimated size and ``spark.sql.autoBroadcastJoinThreshold``."""
-    # The planner compares them itself, as an estimate after many joins has more digits than Python will parse.
-    state = rows.sparkSession._jsparkSession.sessionState()
-    return state.planner().JoinSelection().canBroadcastBySize(rows._jdf.queryExecution().optimizedPlan(), state.conf())
+    spark = rows.sparkSession
+    ((plan,),) = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()
+    estimate = re.search(r", Statistics\(sizeInBytes=([^,)]+)[^)]*\)$", plan, re.MULTILINE)
+    # The plan rounds its estimates, so one that reads the same as the threshold may lie above it.
+    return bool(estimate) and _bytes_of(estimate[1]) < _bytes_of(spark.conf.get(_BROADCAST_THRESHOLD))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -93,3 +98,9 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column, block
     blocks = rows.where(first <= last).withColumn("_block", F.explode(F.sequence(first, last, F.lit(block))))
     start = F.col("_block")
     return blocks.withColumn(name, F.explode(F.sequence(start, F.least(start + (block - 1), last)))).drop("_block")
+
+
+def _bytes_of(size: str) -> float:
+    """A size as Spark writes it in plans and settings, such as ``1.5 KiB``, ``2.75E+30 B``, ``10mb`` or ``-1``."""
+    number, unit = re.fullmatch(r"(.*\d) *([A-Z]*)", size.strip().upper()).groups()
+    return float(number) * 1024 ** "BKMGTPE".index(unit[:1])
