@@ -28,7 +28,7 @@ from skyledger.model import POSITION, UPDATE
 from skyledger.sources.store import REMOVED, Upsert, Version, Writes
 from skyledger.streaming.bursts import ALERTS
 from skyledger.streaming.copies import offset_block
-from skyledger.streaming.state import KeyedState, combined
+from skyledger.streaming.state import KeyedState, combined, last_in_batch
 
 _PAGE = ["flight_id", "slot", "partition_no", "block"]
 _UPDATE = {"offset_no": "bigint", "micros": "bigint", "client_id": "bigint", "seat_number": "int"}
@@ -49,17 +49,12 @@ class _Schedule(NamedTuple):
 
 def late_updates(records: DataFrame, notice_ms: int = MILLIS_PER_DAY) -> DataFrame:
     """A stream of the alerts on updates made at most ``notice_ms`` before departure, or after it, as they change."""
-    timed = {"slot": F.shiftright(F.unix_micros("record_ts"), _SLOT_BITS), "micros": F.unix_micros("record_ts")}
     may_be_update = F.col("record_value").contains(f'"{UPDATE}"') | F.col("record_value").contains("\\u")
     updates = read_messages(records.where(may_be_update), BOOKINGS).where(F.col("op") == UPDATE)
-    updates = updates.withColumns({**timed, "block": offset_block()}).select(*_PAGE, *_UPDATE)
+    updates = _timed(updates).withColumn("block", offset_block()).select(*_PAGE, *_UPDATE)
     pages = combined(updates, _PAGE, lambda rows: {"updates": list(set(rows))})
 
-    schedules = read_messages(records, FLIGHTS).withColumns(timed)
-    schedules = _in_spans(schedules.withColumn("departure_ms", millis_of_wall_clock(F.col("departure"))))
-    schedules = schedules.selectExpr(*_MEETING, "span AS sender", "level > 0 AS is_past", *_Schedule._fields)
-    versions = combined(schedules, [*_MEETING, "sender"], _versions_to_send)
-    delivered = _in_spans(pages.select(*_PAGE).dropDuplicates()).join(versions, _MEETING)
+    delivered = _in_spans(pages.select(*_PAGE).dropDuplicates()).join(_versions(records), _MEETING)
     delivered = delivered.where("level = 0 OR sender < span")
 
     verdict = ", ".join([*map(" ".join, _UPDATE.items()), "departure_ms bigint, diff_ms bigint"])
@@ -81,6 +76,11 @@ def store_late_updates(changed: DataFrame, _: Version) -> Writes:
     return {ALERTS: Upsert(alerts, POSITION)}
 
 
+def _timed(messages: DataFrame) -> DataFrame:
+    micros = F.unix_micros("record_ts")
+    return messages.withColumns({"micros": micros, "slot": F.shiftright(micros, _SLOT_BITS)})
+
+
 def _in_spans(rows: DataFrame) -> DataFrame:
     """Each row once per ``level``, with the ``span`` in which its slot lies there and that span's ``parent``."""
     spans = [f"shiftright(slot, {level * _LEVEL_BITS})" for level in range(_LEVELS)]
@@ -89,10 +89,15 @@ def _in_spans(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({', '.join(places)}))")
 
 
-def _versions_to_send(rows: list[tuple]) -> dict:
-    """All that can be in force within a slot, or for later pages only the one that stays in force."""
-    is_past, schedules = rows[0][0], _ever_in_force(row[1:] for row in rows)
-    return {"schedules": schedules[-1:] if is_past else schedules}
+def _versions(records: DataFrame) -> DataFrame:
+    """The ``message`` of each span, its ``sender``: all that can be in force at level 0, and above it the last."""
+    schedules = _timed(read_messages(records, FLIGHTS))
+    schedules = _in_spans(schedules.withColumn("departure_ms", millis_of_wall_clock(F.col("departure"))))
+    schedules, key = schedules.selectExpr(*_MEETING, "span AS sender", *_Schedule._fields), [*_MEETING, "sender"]
+    of_slots = combined(schedules.where("level = 0"), key, lambda rows: {"schedules": _ever_in_force(rows)})
+    last = last_in_batch(schedules.where("level > 0"), key, ["offset_no", "partition_no"])
+    message = F.to_json(F.struct(F.array(F.array(*_Schedule._fields)).alias("schedules")))
+    return of_slots.union(last.select(*key, message))
 
 
 def _judge_page(page: dict | None, messages: Iterator[dict], notice_ms: int) -> tuple[dict, list[dict]]:

@@ -10,10 +10,12 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,6 +27,9 @@ from skyledger.operators.frames import latest, union_all
 # From a key's state, or None, and its messages in any order, to its next state and its result rows.
 Advance = Callable[[Any, Iterator[Any]], tuple[Any, list[dict]]]
 
+# So many Arrow batches are reduced together, which is a million rows by default.
+_BATCHES_AT_ONCE = 100
+
 
 def changed_latest(stream: DataFrame, key: Sequence[str], order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """A streaming aggregate that holds each key's last row, and emits it when it is replaced.
@@ -81,6 +86,23 @@ def combined(rows: DataFrame, key: Sequence[str], combine: Callable[[list[tuple]
     return rows.mapInArrow(reduce, f"{_columns_of(rows.select(*key))}, message string")
 
 
+def last_in_batch(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Thin a stream of small rows out to each key's last of the micro-batch, where Spark allows no aggregate.
+
+    Each task reduces its own rows first. A task that gets more than it reduces at once leaves a few rows for a key.
+    """
+    columns, others = rows.columns, rows.drop(*key).columns
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_values = [(name, "last", pc.ScalarAggregateOptions(skip_nulls=False)) for name in others]
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            ordered = pa.Table.from_batches(some).sort_by([(name, "ascending") for name in order])
+            last = ordered.group_by(key, use_threads=False).aggregate(last_values)
+            yield from last.rename_columns({f"{name}_last": name for name in others}).select(columns).to_batches()
+
+    return rows.mapInArrow(reduce, _columns_of(rows)).repartition(*key).mapInArrow(reduce, _columns_of(rows))
+
+
 def together(**sides: DataFrame | KeyedState) -> DataFrame:
     """Several streams as one, so that they share their batches. Keyed states share the one operator Spark allows."""
     states = {name: state for name, state in sides.items() if isinstance(state, KeyedState)}

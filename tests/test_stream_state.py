@@ -178,6 +178,20 @@ def test_no_page_grows_with_a_flight_that_is_rescheduled_without_end(strained_sp
     assert len(held) == 40 and max(held) == 35 and held.count(1) == 9
 
 
+def test_a_span_sends_one_version_however_its_schedules_are_dealt_over_tasks(spark, tmp_path):
+    records = [schedule(n, 1, at(seconds=10 * n), at() if n % 2 else None) for n in range(30_001)]
+    add_file(tmp_path, "json_log", records)
+    sent = departures._versions(Tables(spark, tmp_path)["json_log"].repartition(7)).where("level > 0")
+
+    last = {}
+    for n in range(30_001):
+        micros = int(at(seconds=10 * n).timestamp()) * 10**6
+        version = [micros, n, 0, int(at().timestamp()) * 1000 if n % 2 else None]
+        last |= {(level, micros >> bits): {"schedules": [version]} for level, bits in enumerate((25, 31, 37), 1)}
+    found = [((level, span), json.loads(text)) for level, span, text in tuples(sent.drop("flight_id", "parent"))]
+    assert found == sorted(last.items())
+
+
 def test_the_count_of_a_burst_adds_up_over_partitions_after_one_has_evicted_it(spark, tmp_path):
     run = partial(streams.client_change_bursts, spark, tmp_path, tmp_path / "output")
     add_file(tmp_path, "json_log", [message(n, "clients", 1, at(seconds=n), email=f"{n}@x") for n in range(5)])
