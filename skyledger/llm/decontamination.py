@@ -6,7 +6,9 @@
 3. These are joined with the items' fingerprints, and each hit is extended to the windows that it anchors there.
 4. An extension counts if its words are exactly a window's. Overlapping ones merge into spans.
 
-Joins are with distinct fingerprints and windows, so a phrase of many items and many documents makes no pairs.
+Joins are with distinct fingerprints and windows, so a phrase of many items and many documents makes no pairs. A window
+names its items by one digest, its *owners*, which all windows of a shared passage have in common. Items are listed only
+at the end, once for each distinct set of owners that some document has.
 """
 
 from __future__ import annotations
@@ -46,10 +48,14 @@ class Benchmark:
         lengths = worded.where("length > 0").agg(F.collect_set("length")).first()[0]
         self._winnowings = winnowings_for(lengths or [window_words], gram_words)
 
-        self._item_windows = pin_as_table(self._windows_of(worded.where("length > 0")))
-        self._windows = pin_as_table(self._item_windows.select("window").distinct())
+        # A window's words decide its length and its anchor.
+        windows = self._windows_of(worded.where("length > 0")).groupBy("window", "length", "fingerprint", "lead")
+        windows = windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        windows = pin_as_table(windows.withColumn("owners", _digest("item_ids")))
+        self._windows = pin_as_table(windows.select("window", "owners"))
+        self._owners = pin_as_table(windows.groupBy("owners").agg(F.first("item_ids").alias("item_ids")))
         reaches = F.collect_set(F.struct("lead", "length")).alias("reaches")
-        self._fingerprints = pin_as_table(self._item_windows.groupBy("fingerprint").agg(reaches))
+        self._fingerprints = pin_as_table(windows.groupBy("fingerprint").agg(reaches))
 
     def overlaps(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and the ascending ``item_ids`` whose windows occur.
@@ -61,11 +67,11 @@ class Benchmark:
         seeds = self._seeds(documents)
         found = self._occurrences(seeds).groupBy("row").agg(
             F.collect_set(F.struct("start", "length")).alias("places"),
-            F.sort_array(F.collect_set("window")).alias("windows"),
+            F.sort_array(F.collect_set("owners")).alias("owners"),
         )
-        found = pin_as_table(found.withColumn("passages", F.sha2(F.array_join("windows", "\n"), 256)))
-        spanned = found.select("row", "passages", _spans(F.col("places")).alias("spans"))
-        hit = pin_as_table(lookup(spanned, self._items_by_passages(found), ["passages"], "inner", ["row"]))
+        found = found.withColumns({"passages": _digest("owners"), "spans": _spans(F.col("places"))})
+        found = pin_as_table(found.drop("places"))
+        hit = pin_as_table(lookup(found.drop("owners"), self._items_by_passages(found), ["passages"], "inner", ["row"]))
 
         rows = seeds.where("place IS NULL").groupBy("row", "n_words").count().join(hit, "row", "left")
         spans = F.coalesce("spans", F.array())
@@ -124,20 +130,21 @@ class Benchmark:
         )
 
     def _occurrences(self, seeds: DataFrame) -> DataFrame:
-        """The ``row``, ``start`` and ``length`` of every occurrence of a ``window``."""
+        """The ``row``, ``start``, ``length`` and ``owners`` of every occurrence of a window."""
         hits = lookup(seeds.where("place IS NOT NULL"), self._fingerprints, ["fingerprint"], "inner", ["row", "place"])
         extended = hits.select("*", F.inline("reaches")).withColumn("start", F.col("place") - F.col("lead"))
         inside = extended.where("start >= 0 AND start + length <= n_words")
         window = "array_join(slice(context, start - context_start + 1, length), ' ') AS window"
         candidates = pin_as_table(inside.selectExpr("row", "start", "length", window))
-        return lookup(candidates, self._windows, ["window"], "left_semi", ["row", "start"])
+        return lookup(candidates, self._windows, ["window"], "inner", ["row", "start"])
 
     def _items_by_passages(self, found: DataFrame) -> DataFrame:
-        """The ``item_ids`` of each distinct set of windows, which all documents with the same passages share."""
-        sets = found.groupBy("passages").agg(F.first("windows").alias("windows"))
-        uses = pin_as_table(sets.select("passages", F.explode("windows").alias("window")))
-        owners = uses.join(self._item_windows.select("window", "item_id"), "window")
-        return pin_as_table(owners.groupBy("passages").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+        """The ``item_ids`` of each distinct set of owners, which documents with parts of the same passages share."""
+        sets = found.groupBy("passages").agg(F.first("owners").alias("owners"))
+        uses = pin_as_table(sets.select("passages", F.explode("owners").alias("owners")))
+        items = lookup(uses, self._owners, ["owners"], "inner", ["passages"])
+        items = items.select("passages", F.explode_outer("item_ids").alias("item_id"))
+        return pin_as_table(items.groupBy("passages").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
 
 
 def words_of(text: Column) -> Column:
@@ -159,14 +166,21 @@ def _fingerprint(gram_words: Column) -> Column:
     return F.xxhash64(F.slice("words", F.col("place") + 1, gram_words))
 
 
+def _digest(column: str) -> Column:
+    return F.unhex(F.sha2(F.to_json(column), 256))
+
+
 def _spans(places: Column) -> Column:
-    """Merge structs of ``start`` and ``length`` that touch or overlap."""
-    covered = F.flatten(F.transform(places, lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1)))
+    """Merge structs of ``start`` and ``length`` that touch or overlap.
 
-    def runs(words: Column) -> Column:
-        def edges(step: int) -> Column:
-            return F.filter(words, lambda word, i: ~F.get(words, i + step).eqNullSafe(word + step))
+    With starts and ends each sorted on their own, there is a gap wherever an end lies before the next start.
+    """
 
-        return F.zip_with(edges(-1), edges(1), lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+    def merged(sides: Column) -> Column:
+        starts, ends = sides["starts"], sides["ends"]
+        firsts = F.filter(starts, lambda start, i: (i == 0) | (F.get(ends, i - 1) < start))
+        lasts = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
+        return F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.sort_array(F.array_distinct(covered)), runs)
+    ends = F.transform(places, lambda at: at["start"] + at["length"])
+    return let(F.struct(F.sort_array(places["start"]).alias("starts"), F.sort_array(ends).alias("ends")), merged)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import jobs
+from skyledger.llm import decontamination, jobs
 from skyledger.llm.decontamination import Benchmark, words_of
 from skyledger.llm.winnowing import Winnowing
 from tests.llm import brute_force
@@ -68,6 +68,30 @@ def test_odd_items_and_rows(spark):
     assert Counter(tuple(row.values())[:3] for row in dicts(kept)) == Counter(clean)
 
 
+def test_the_items_of_a_shared_passage_are_listed_once_for_all_its_excerpts(strained_spark, monkeypatch):
+    passage, listed, lookup = prose("shared by all items", 60).split(), [], decontamination.lookup
+    items = [(item_id, f"{' '.join(passage)} question{item_id}") for item_id in range(40)]
+    rows = [(first, " ".join(passage[first : first + 25]), "a") for first in range(35)] + [(99, items[7][1], "a")]
+
+    def recording(asking, answers, on, *settings):
+        joined = lookup(asking, answers, on, *settings)
+        listed.extend(len(row["item_ids"]) for row in (dicts(joined) if on == ["owners"] else []))
+        return joined
+
+    monkeypatch.setattr(decontamination, "lookup", recording)
+    benchmark = Benchmark(strained_spark.createDataFrame(items, ITEM))
+    assert_equals_brute_force(benchmark.overlaps(strained_spark.createDataFrame(rows, DOCUMENT)), rows, items, 10)
+    assert sorted(listed) == [1, 40, 40]
+
+
+def test_spans_that_nest_or_touch_merge_and_ids_with_commas_stay_apart(spark):
+    items = [("a,b", "p q r s t"), ("a", "q"), ("b", "q"), ("c", "r s"), ("d", "u v")]
+    texts = ["p q r s t", "q", "p q r s t u v x u v", "q r s x q q", "u v " * 20_000]
+    rows = [(doc_id, text, "a") for doc_id, text in enumerate(texts)]
+    benchmark = Benchmark(spark.createDataFrame(items, "item_id string, text string"))
+    assert_equals_brute_force(benchmark.overlaps(spark.createDataFrame(rows, DOCUMENT)), rows, items, 10)
+
+
 def test_no_items_and_no_documents(spark):
     benchmark = Benchmark(spark.createDataFrame([], ITEM))
     assert dicts(benchmark.overlaps(documents(spark, []))) == []
