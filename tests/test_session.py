@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from skyledger.session import CHECKPOINT_DIR, shared_folder
+from skyledger.session import CHECKPOINT_DIR, STATE_STORE, shared_folder, state_on_disk
 
 
 def session(master, settings):
@@ -22,3 +22,16 @@ def test_only_a_local_session_may_go_without_one():
     assert Path(shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(session("yarn", {}))
+
+
+def test_large_state_goes_to_disk_unless_the_session_has_chosen_a_store(spark):
+    own = spark.newSession()
+    own.conf.unset(STATE_STORE)
+    with state_on_disk(own):
+        assert "RocksDB" in own.conf.get(STATE_STORE)
+    assert own.conf.get(STATE_STORE, None) is None
+
+    own.conf.set(STATE_STORE, "another.Store")
+    with state_on_disk(own):
+        assert own.conf.get(STATE_STORE) == "another.Store"
+    assert own.conf.get(STATE_STORE) == "another.Store"
