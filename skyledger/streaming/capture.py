@@ -122,7 +122,7 @@ def publish_table(changed: DataFrame, _: Version, entity: Entity, topic: str) ->
 
 def seating(records: DataFrame) -> DataFrame:
     """A streaming aggregate of the ``last`` change of every aircraft and flight, and of the seats ``booked``."""
-    gains = presence(images(capture.read_changes(records, BOOKING)), [BOOKING], F.lit(0)).results()
+    gains = presence(images(capture.read_changes(records, BOOKING)), [BOOKING], F.lit(0), per_flight=True).results()
     gains = gains.where("present_keys <> 0").selectExpr("flight_id AS id", f"'{FLIGHT.name}' AS entity", "present_keys")
     parents = images(capture.read_changes(records, AIRCRAFT, FLIGHT))
     parents = parents.select("id", "entity", F.struct(*LOG_ORDER, "op", "aircraft_id", "seats").alias("last"))

@@ -19,6 +19,9 @@ from skyledger.sources.store import Store, Version
 from skyledger.sources.tables import LOG_SCHEMA
 from skyledger.streaming.follow import Follower, StreamOptions
 
+# JSON compresses so well that a whole poll would else fit a few row groups, and be parsed on as few cores.
+_RECORDS_PER_FILE = 40_000
+
 
 class Inbox:
     """The folder, within a job's output folder, through which it is polled."""
@@ -48,7 +51,8 @@ class Inbox:
 
         waiting = self._files.fresh("waiting/")
         try:
-            records.write.partitionBy("period").parquet(f"{self._files.path}/{waiting}")
+            writer = records.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).partitionBy("period")
+            writer.parquet(f"{self._files.path}/{waiting}")
             names = [name for name in self._files.names(waiting) if name.startswith("period=")]
             for period in sorted(int(name.removeprefix("period=")) for name in names):
                 poll = self._files.fresh(f"inbox/{batch_id}_{period}_")

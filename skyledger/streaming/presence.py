@@ -7,60 +7,61 @@ the kind of each key's last change, and reports when another takes over. Keys wi
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.entities import entity_key
 from skyledger.model import DELETE, LOG_ORDER, Entity
-from skyledger.streaming.state import KeyedState, combined
-
-# The low bits in which the ids within one row of state may differ. Of one flight's clients, few lie so close.
-_NEIGHBOUR_BITS = {"id": 6, "client_id": 12}
+from skyledger.streaming.state import BATCHES_FOR_SHARED_ROWS, KeyedState, combined, neighbourhood
 
 _RESULT = (
-    "day int, present_keys bigint, deleted_keys bigint, "
+    "day int, flight_id bigint, present_keys bigint, deleted_keys bigint, "
     "last array<struct<offset_no: bigint, partition_no: int, topic: string>>"
 )
 
 
-def presence(changes: DataFrame, entities: Sequence[Entity], day: Column) -> KeyedState:
+def presence(changes: DataFrame, entities: Sequence[Entity], day: Column, *, per_flight: bool = False) -> KeyedState:
     """Follow the stacked images of changes, which take effect ``day`` by day within a batch.
 
-    A result has an ``entity``, the ``flight_id`` if that is Booking, and a ``day``. It tells what some keys add to the
-    numbers of ``present_keys`` and ``deleted_keys`` on that day, and which of its changes are now their key's ``last``.
+    A result has an ``entity`` and a ``day``. It tells what some keys add to the numbers of ``present_keys`` and
+    ``deleted_keys`` on that day, and which of its changes are now their key's ``last``. With ``per_flight``, the keys
+    of a result for Booking are all of one ``flight_id``.
     """
-    shared = {
-        column: F.shiftright(column, _NEIGHBOUR_BITS[column]) if column in _NEIGHBOUR_BITS else F.col(column)
-        for entity in entities
-        for column in entity.key
-    }
     deletes = (F.col("op") == DELETE).alias("deletes")
-    details = [entity_key(*entities).alias("key"), day.alias("day"), *LOG_ORDER, deletes]
-    rows = changes.select("entity", *[value.alias(column) for column, value in shared.items()], *details)
-    return KeyedState(combined(rows, ["entity", *shared], _last_of_each_day), _advance_keys, _RESULT)
+    flight = (F.col("flight_id") if per_flight else F.lit(None).cast("long")).alias("flight_id")
+    details = [entity_key(*entities).alias("key"), day.alias("day"), flight, *LOG_ORDER, deletes]
+    rows = changes.select("entity", neighbourhood(*entities), *details)
+    messages = combined(rows, ["entity", "neighbourhood"], _last_of_each_day, BATCHES_FOR_SHARED_ROWS)
+    return KeyedState(messages, _advance_keys, _RESULT)
 
 
 def _last_of_each_day(changes: Iterable[Sequence]) -> list[Sequence]:
     last = {}
     for change in changes:
-        key, day, *_ = change
-        last[key, day] = max(change, last.get((key, day), change))
-    return sorted(last.values())
+        key_and_day = change[0], change[1]
+        if change >= last.get(key_and_day, change):
+            last[key_and_day] = change
+    return list(last.values())
 
 
 def _advance_keys(held: dict | None, messages: Iterator[list]) -> tuple[dict, list[dict]]:
     """A key's held change is its place in log order, and then whether it deletes."""
-    held, results, last_days = held or {}, {}, {}
-    for key, day, *change in _last_of_each_day(change for changes in messages for change in changes):
+    held, results, last_results = held or {}, {}, {}
+    for key, day, flight, *change in sorted(_last_of_each_day(chain.from_iterable(messages)), key=itemgetter(1)):
         if change > held.get(key, []):
-            gains = results.setdefault(day, {"day": day, "present_keys": 0, "deleted_keys": 0, "last": []})
+            if (day, flight) not in results:
+                nothing = {"present_keys": 0, "deleted_keys": 0, "last": []}
+                results[day, flight] = {"day": day, "flight_id": flight, **nothing}
+            gains = results[day, flight]
             gains[_counted_among(change)] += 1
             if key in held:
                 gains[_counted_among(held[key])] -= 1
-            held[key], last_days[key] = change, day
-    for key, day in last_days.items():
-        results[day]["last"].append(dict(zip(LOG_ORDER, held[key])))
+            held[key], last_results[key] = change, gains
+    for key, gains in last_results.items():
+        gains["last"].append(dict(zip(LOG_ORDER, held[key])))
     return held, list(results.values())
 
 

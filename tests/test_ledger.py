@@ -8,13 +8,14 @@ from itertools import takewhile
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skyledger.model import CLIENT, ENTITIES
+from skyledger.model import BOOKING, CLIENT, ENTITIES
 from skyledger.plans import streams
 from skyledger.plans.sql import expected_sql
 from skyledger.sources.store import Store
+from skyledger.streaming import polls as polling
 from skyledger.streaming.follow import StreamOptions
 from tests.support.records import captured
-from tests.support.streams import tables_of, watch_reads
+from tests.support.streams import keyed_state, tables_of, watch_reads
 from tests.support.tables import add_file, assert_same_rows, at, read_table, run_sql, tuples, write_tables
 
 
@@ -93,6 +94,21 @@ def test_later_arrivals_are_picked_up_without_a_restart_and_leave_no_working_fil
     assert list((tmp_path / "output/_polls").rglob("*.parquet")) == []
 
 
+def test_a_large_poll_comes_in_several_files_and_its_bookings_share_state(strained_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(polling, "_RECORDS_PER_FILE", 1000)
+    bookings = [captured(n, BOOKING, "ccd"[n % 3], (n % 2 * n, 5000 * n, 1, "new")) for n in range(3000)]
+    add_file(tmp_path, "cdc_log", bookings)
+    output, files = tmp_path / "output", set()
+    options = StreamOptions(subscriber=lambda *_: files.update((output / "_polls/inbox").rglob("*.parquet")))
+
+    ledger = streams.long_running_consumer(strained_spark, tmp_path, output, options)
+
+    assert tuples(ledger) == [("Booking", date(2024, 1, 1), 3000, 2000, 1000)]
+    held = [len(keys) for key, keys in keyed_state(strained_spark, output) if "entity" in key]
+    assert sum(held) == 3000 and len(held) <= 1024 and max(held) < 20
+    assert len(files) == 3
+
+
 def test_a_finished_run_goes_on_with_new_files_and_may_start_from_an_empty_log(strained_spark, tmp_path):
     def run(*records):
         add_file(tmp_path, "cdc_log", records)
