@@ -12,6 +12,7 @@ from skyledger.formats.messages import CLIENTS
 from skyledger.model import AIRCRAFT, BOOKING, FLIGHT
 from skyledger.plans import streams
 from skyledger.plans.sql import expected_sql
+from skyledger.session import STATE_STORE
 from skyledger.sources.store import REMOVED, Store
 from skyledger.sources.tables import Tables
 from skyledger.streaming import capture, departures, events, messages
@@ -111,6 +112,20 @@ def test_no_row_of_state_grows_with_a_hot_client(spark, tmp_path):
     assert state_of(spark, tmp_path / "output", "stateStoreSave").count() == 1
 
 
+def test_clients_share_rows_of_state_on_disk_and_only_changed_ones_are_stored_again(spark, tmp_path):
+    session, output = spark.newSession(), tmp_path / "output"
+    session.conf.unset(STATE_STORE)
+    add_file(tmp_path, "event_log", [event(n, "Client", f"{'cu'[n % 2]}#{n // 2}#Ada#L#{n}@x") for n in range(2048)])
+    streams.stream_client_state(session, tmp_path, output)
+    add_file(tmp_path, "event_log", [event(3000, "Client", "u#7#Ada#L#new@x", hour=5)])
+
+    assert streams.stream_client_state(session, tmp_path, output).count() == 1024
+    written = Store(session, output).current().written("state")
+    assert tuples(written.select("id", "versions", "ts_firstname", "ts_email")) == [(7, 3, at(), at(hours=5))]
+    assert len(keyed_state(spark, output)) == 16
+    assert "RocksDBStateStoreProvider" in (output / "_stream/offsets/0").read_text()
+
+
 def test_a_late_schedule_wakes_only_the_pages_that_it_can_change(spark, tmp_path):
     def update(offset, flight, time):
         return message(offset, "bookings", {"flight_id": flight, "client_id": 2**62 + 1}, time, op="u")
