@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 from itertools import takewhile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -95,18 +96,20 @@ def test_later_arrivals_are_picked_up_without_a_restart_and_leave_no_working_fil
 
 
 def test_a_large_poll_comes_in_several_files_and_its_bookings_share_state(strained_spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(polling, "_RECORDS_PER_FILE", 1000)
+    monkeypatch.setattr(polling, "_RECORDS_PER_FILE", 40)
     bookings = [captured(n, BOOKING, "ccd"[n % 3], (n % 2 * n, 5000 * n, 1, "new")) for n in range(3000)]
     add_file(tmp_path, "cdc_log", bookings)
-    output, files = tmp_path / "output", set()
-    options = StreamOptions(subscriber=lambda *_: files.update((output / "_polls/inbox").rglob("*.parquet")))
+    output, sizes = tmp_path / "output", []
 
-    ledger = streams.long_running_consumer(strained_spark, tmp_path, output, options)
+    def subscriber(*_):
+        sizes[:] = [pq.read_metadata(file).num_rows for file in (output / "_polls/inbox").rglob("*.parquet")]
+
+    ledger = streams.long_running_consumer(strained_spark, tmp_path, output, StreamOptions(subscriber=subscriber))
 
     assert tuples(ledger) == [("Booking", date(2024, 1, 1), 3000, 2000, 1000)]
     held = [len(keys) for key, keys in keyed_state(strained_spark, output) if "entity" in key]
     assert sum(held) == 3000 and len(held) <= 1024 and max(held) < 20
-    assert len(files) == 3
+    assert (sum(sizes), max(sizes)) == (3000, 40)
 
 
 def test_a_finished_run_goes_on_with_new_files_and_may_start_from_an_empty_log(strained_spark, tmp_path):
